@@ -1,0 +1,85 @@
+"""The working table of the chained equations.
+
+It has the key, ``bits`` (the row's random bits), ``gaps`` (a '1' for each column that was missing), ``values``
+(observed values and current fills) and ``dataset_no``. A row with gaps occurs once per dataset. A complete row
+is the same in all of them and occurs once, under ``ALL_DATASETS``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapwright.functions.draws import random_bits
+from gapwright.functions.missing import null_pattern
+from gapwright.functions.quoting import identifier
+from gapwright.functions.statistics import varies
+from gapwright.operators.arrays import to_matrix
+from gapwright.operators.frequencies import present_values
+
+ALL_DATASETS = -1
+
+
+@dataclass(frozen=True)
+class Variables:
+    """The columns that have any value, in visiting order: those with the fewest gaps first."""
+
+    n_rows: int
+    names: tuple[str, ...]
+    n_observed: tuple[int, ...]
+    means: tuple[float, ...]
+    spreads: tuple[float, ...]
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str]) -> Variables:
+        """Measure the columns in one pass. A constant column is given the spread 1."""
+        with_counter = df.withColumn("_counter", F.lit(0))
+        figures = present_values(with_counter, [*columns, "_counter"]).groupBy("column_no").agg(
+            F.count("*"), F.avg("value"), F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
+        )
+        by_number = {number: rest for number, *rest in figures.collect()}
+        n_rows = by_number.pop(len(columns), [0])[0]
+        order = sorted(by_number, key=lambda number: (-by_number[number][0], number))
+        counts, means, spreads = (tuple(by_number[number][i] for number in order) for i in range(3))
+        return cls(n_rows, tuple(columns[number] for number in order), counts, means, spreads)
+
+    @property
+    def incomplete(self) -> list[int]:
+        """The positions of the variables that have gaps."""
+        return [i for i, n_observed in enumerate(self.n_observed) if n_observed < self.n_rows]
+
+    def mean_filled(self, df: DataFrame, key: str, seed: int) -> DataFrame:
+        """The rows in working form, without ``dataset_no``, with every gap at its column's mean."""
+        cells = (f"coalesce({identifier(name)}, {mean:.6g}D)" for name, mean in zip(self.names, self.means))
+        return df.select(
+            F.col(key).alias("key"),
+            random_bits([key], seed, "chained equations").alias("bits"),
+            null_pattern(df, self.names).alias("gaps"),
+            F.expr(f"CAST(array({', '.join(cells)}) AS ARRAY<DOUBLE>) AS values"),
+        )
+
+
+@dataclass(frozen=True)
+class Rows:
+    """Some rows of the working table as NumPy arrays."""
+
+    bits: np.ndarray
+    gaps: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def by_dataset(cls, batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Rows]]:
+        """Each dataset number in a batch, with the positions of its rows and a copy of them."""
+        values = to_matrix(batch["values"])
+        patterns = batch["gaps"].dictionary_encode()
+        gaps = np.array([[mark == "1" for mark in pattern] for pattern in patterns.dictionary.to_pylist()])
+        bits, pattern_nos = batch["bits"].to_numpy().view(np.uint64), patterns.indices.to_numpy()
+        datasets = batch["dataset_no"].to_numpy()
+        for dataset_no in np.unique(datasets):
+            taken = np.flatnonzero(datasets == dataset_no)
+            yield int(dataset_no), taken, cls(bits[taken], gaps[pattern_nos[taken]], values[taken])

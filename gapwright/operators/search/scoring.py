@@ -1,0 +1,57 @@
+"""What a task does in a vector search: score a batch of queries against the items it holds and keep the best."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from gapwright.operators.arrays import to_lists, to_matrix
+
+# On this grid the inner product of unit vectors is exact in doubles, so equal items always tie.
+GRID = 2.0**26
+SCORES_PER_STEP = 2_000_000
+
+
+def row_slices(n_rows: int, n_columns: int) -> list[slice]:
+    """Slices of rows such that a matrix of scores with so many columns stays small."""
+    step = max(SCORES_PER_STEP // max(n_columns, 1), 32)
+    return [slice(start, start + step) for start in range(0, n_rows, step)]
+
+
+class ItemBlock:
+    """Items with ``item_id`` and ``vector``, held in the order of their ids."""
+
+    def __init__(self, items: pa.RecordBatch):
+        self.items = items.sort_by("item_id")
+        self._vectors = to_matrix(self.items["vector"])
+        self._on_grid = np.rint(self._vectors.T * GRID)
+
+    def best(self, queries: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query positions, item positions and scores of each query's best k items outside its ``excluded``."""
+        vectors = to_matrix(queries["vector"])
+        chosen = np.full((len(vectors), k), -1)
+        barred_rows, barred_items = self._positions(queries["excluded"])
+        for part in row_slices(len(vectors), len(self._vectors)):
+            scores = np.rint(vectors[part] * GRID) @ self._on_grid
+            barred = slice(*np.searchsorted(barred_rows, [part.start, part.stop]))
+            scores[barred_rows[barred] - part.start, barred_items[barred]] = -np.inf
+            rows = np.arange(len(scores))
+            for place in range(k):
+                leaders = scores.argmax(axis=1)
+                chosen[part, place] = np.where(scores[rows, leaders] > -np.inf, leaders, -1)
+                scores[rows, leaders] = -np.inf
+        rows, items = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
+        return rows, items, (vectors[rows] * self._vectors[items]).sum(axis=1)
+
+    def answers(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each ``query_id`` with its ``matches``. A match's ``loss`` is minus its score, so the best sorts first."""
+        rows, items, scores = self.best(queries, k)
+        matches = pa.StructArray.from_arrays([-scores, self.items["item_id"].take(items)], ["loss", "item_id"])
+        counts = np.bincount(rows, minlength=queries.num_rows)
+        return pa.record_batch({"query_id": queries["query_id"], "matches": to_lists(matches, counts)})
+
+    def _positions(self, excluded: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        items = pc.index_in(excluded.flatten(), self.items["item_id"])
+        rows = np.repeat(np.arange(len(excluded)), excluded.value_lengths().fill_null(0))
+        return rows[np.asarray(items.is_valid())], items.drop_null().to_numpy()
