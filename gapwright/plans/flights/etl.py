@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gapwright.functions.units import decimal_hours, per_hour, positive_part, weekday_name
 from gapwright.operators.profile import shape
@@ -12,7 +11,7 @@ from gapwright.runtime import checkpoint
 from gapwright.sources.csv_files import write_csv
 from gapwright.sources.delimited import CsvColumn, accepted, parse_files, set_aside
 from gapwright.sources.outputs import Outputs
-from gapwright.sources.tables import ROW_KEY, SCHEMAS, read_table
+from gapwright.sources.tables import read_table, value_types
 
 # The headers of the wanted columns in the delivered files, in the order of the flight table.
 HEADERS = (
@@ -30,8 +29,8 @@ SHORT_NAMES = {
 
 def parse_flight_files(files: DataFrame) -> DataFrame:
     """The records of delivered files, well-formed or not, as ``parse_files`` gives them."""
-    fields = (field for field in T.StructType.fromDDL(SCHEMAS["flights"]) if field.name not in ROW_KEY)
-    columns = [CsvColumn(header, f.name, f.dataType.simpleString()) for header, f in zip(HEADERS, fields, strict=True)]
+    fields = value_types("flights").items()
+    columns = [CsvColumn(header, *field) for header, field in zip(HEADERS, fields, strict=True)]
     return parse_files(files, "file_id", columns)
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from gapwright.runtime import checkpoint
 from gapwright.sources.archives import unzip_texts
 from gapwright.sources.delimited import CsvColumn, accepted, parse_files, set_aside
 from gapwright.sources.outputs import Outputs
-from gapwright.sources.tables import ROW_KEY, SCHEMAS, read_table
+from gapwright.sources.tables import read_table, value_types
 
 RECORD_KEY = ("archive_id", "record_no")
 
@@ -17,9 +16,8 @@ RECORD_KEY = ("archive_id", "record_no")
 def load_archives(archives: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the typed records as ``inventory`` and what can't be read as ``set_aside``. Returns the records."""
     columns = [
-        CsvColumn(field.name.removeprefix("report_").upper(), field.name, field.dataType.simpleString())
-        for field in T.StructType.fromDDL(SCHEMAS["aircraft_inventory"])
-        if field.name not in ROW_KEY
+        CsvColumn(name.removeprefix("report_").upper(), name, data_type)
+        for name, data_type in value_types("aircraft_inventory").items()
     ]
     parsed = checkpoint(parse_files(unzip_texts(archives, "archive_id"), "archive_id", columns))
     return outputs.write_all(inventory=accepted(parsed), set_aside=set_aside(parsed, "archive_id"))["inventory"]

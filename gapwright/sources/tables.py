@@ -70,3 +70,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def value_columns(df: DataFrame) -> list[str]:
     """The columns that hold data, which is all but the load's row number."""
     return [name for name in df.columns if name not in ROW_KEY]
+
+
+def value_types(name: str) -> dict[str, str]:
+    """The declared type of each of a table's value columns, in table order."""
+    fields = (field.split() for field in SCHEMAS[name].split(","))
+    return {column: data_type for column, data_type in fields if column not in ROW_KEY}
