@@ -37,6 +37,12 @@ def from_columns(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
+def evaluate(spark, expression, inputs, data_type="string"):
+    """Map each input to the value that a function of one column gives for it."""
+    rows = spark.createDataFrame([(value,) for value in inputs], f"x {data_type}")
+    return dict(zip(inputs, (row[0] for row in rows.select(expression(rows.x)).collect())))
+
+
 def to_pandas(df, *index):
     frame = df.toArrow().to_pandas()
     return frame.set_index(list(index), verify_integrity=True).sort_index() if index else frame
@@ -93,6 +99,25 @@ def assert_normal(values, mean, std):
     assert abs(np.std(values) - std) <= 5 * std / math.sqrt(2 * len(values))
 
 
+def best_boxcox_exponent(x):
+    """The root of the log-likelihood's derivative, by bisection."""
+    logs = np.log(x) - np.log(x).mean()
+    low, high = -60.0, 61.0
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        y = np.expm1(middle * logs) / middle
+        slope = np.cov(y, (logs * np.exp(middle * logs) - y) / middle)[0, 1]
+        low, high = (low, middle) if slope > 0 else (middle, high)
+    return low
+
+
+def gap_distances(point, points):
+    """The mean squared difference over shared coordinates from one point to many; infinite where none is shared."""
+    squares = (points - point) ** 2
+    n_shared = np.isfinite(squares).sum(axis=1)
+    return np.where(n_shared > 0, np.nansum(squares, axis=1) / np.maximum(n_shared, 1), np.inf).round(8)
+
+
 def _kind(data_type):
     return f"list of {_kind(data_type.value_type)}" if pa.types.is_list(data_type) else str(data_type)
 
