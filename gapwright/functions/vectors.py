@@ -22,3 +22,27 @@ def unit_length(vector: Column) -> Column:
         lambda squares, x: squares + x * x,
         lambda squares: F.when(squares > 0, F.transform(doubles, lambda x: x / F.sqrt(squares))).otherwise(doubles),
     )
+
+
+def array_mean(values: Column) -> Column:
+    """The mean of an array of doubles, which rounding can't push outside their range; null if there are none."""
+    mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), F.array_size(values))
+    return F.least(F.greatest(mean, F.array_min(values)), F.array_max(values))
+
+
+def array_std(values: Column) -> Column:
+    """The sample standard deviation of an array of doubles: exactly 0 if they are all equal, null if there are none."""
+    n = F.array_size(values)
+    shifted = F.transform(values, lambda x: x - values[0])
+    total = F.aggregate(shifted, F.lit(0.0), lambda total, x: total + x)
+    squares = F.aggregate(shifted, F.lit(0.0), lambda squares, x: squares + x * x)
+    return F.sqrt((squares - F.try_divide(F.pow(total, 2), n)) / F.greatest(n - 1, F.lit(1)))
+
+
+def array_mode(values: Column) -> Column:
+    """The most frequent element of a short array, ties to the smallest."""
+
+    def ranked(value: Column) -> Column:
+        return F.struct(F.array_size(F.array_remove(values, value)).alias("n_others"), value.alias("value"))
+
+    return F.array_min(F.transform(values, ranked))["value"]

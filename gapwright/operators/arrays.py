@@ -25,6 +25,17 @@ def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def to_blobs(matrices: Iterable[np.ndarray]) -> pa.BinaryArray:
+    """Matrices of doubles as one binary value each, which Spark moves without looking at single numbers."""
+    return pa.array([np.append(matrix.shape, matrix).tobytes() for matrix in matrices], pa.binary())
+
+
+def from_blob(blob: pa.BinaryScalar) -> np.ndarray:
+    """A read-only view of one matrix of ``to_blobs``."""
+    numbers = np.frombuffer(blob.as_buffer())
+    return numbers[2:].reshape(numbers[:2].astype(int))
+
+
 def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Join small batches until they have about ``n_rows`` rows. No batch comes out empty."""
     waiting, n_waiting = [], 0

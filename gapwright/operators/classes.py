@@ -34,12 +34,13 @@ class QuantileClasses:
         return cls(tuple(labels), edges)
 
     def order(self, value: Column) -> Column:
-        """The number of the value's class, from 1, or null at or below the floor."""
-        return F.nullif(sum((value > edge).cast("int") for edge in self.edges), F.lit(0))
+        """The number of the value's class, from 1; null if it is missing or doesn't exceed the floor."""
+        n_below = sum((value > edge).cast("int") for edge in self.edges)
+        return F.when(~F.isnan(value) & (value > self.edges[0]), n_below)
 
     def label(self, value: Column) -> Column:
         """The label of the value's class."""
-        return F.element_at(F.lit(list(self.labels)), self.order(value))
+        return F.get(F.lit(list(self.labels)), self.order(value) - 1)
 
 
 def category_shares(df: DataFrame, class_column: str, columns: Sequence[str]) -> DataFrame:

@@ -14,8 +14,9 @@ from gapwright.runtime import local_table
 
 
 def stack(versions: Mapping[str, DataFrame], label: str = "method") -> DataFrame:
-    """Versions of a table one below the other, each with its name in a new first column."""
-    return reduce(DataFrame.unionByName, (df.select(F.lit(name).alias(label), "*") for name, df in versions.items()))
+    """Versions of a table one below the other, each with its name in a new first column and null where it lacks one."""
+    named = (df.select(F.lit(name).alias(label), "*") for name, df in versions.items())
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
 
 
 def score_fills(trials: DataFrame, fill_values: Mapping[str, float | None]) -> DataFrame:

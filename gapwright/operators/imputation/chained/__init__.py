@@ -1,4 +1,7 @@
 """Multiple imputation by chained equations with predictive mean matching.
 
 Method: van Buuren (2018), Flexible Imputation of Missing Data, sections 3.4 and 4.5.
+
+The table is shuffled once, into random ``shards``. After that no row moves: a ``sweep`` takes three passes over the
+shards, and only summaries whose size doesn't depend on the table travel between them.
 """

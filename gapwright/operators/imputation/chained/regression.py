@@ -1,32 +1,23 @@
 """The model of each column: ridge regression on the products of the other columns up to some degree.
 
-One pass sums the cross products of all terms, and every column's model is solved from those sums. Terms and
-coefficients lie on binary grids, so sums and predictions are exact in floating point. A chain of draws, in which
-any rounding difference would snowball, therefore comes out the same however the rows are partitioned.
+One pass sums the cross products of all terms, and the model of every column and dataset is solved from those sums.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from gapwright.operators.imputation.chained.state import Rows, Variables
-from gapwright.session import group_rows
+from gapwright.operators.imputation.chained.variables import Variables
 
-TERM_GRID = 2.0**10
-COEFFICIENT_GRID = 2.0**16
 # Products use values clipped to this many standard deviations, so that an outlier can't steer the fit.
 PRODUCT_RANGE = 3.0
 MAX_TERMS = 1000
-SUMS_SCHEMA = "dataset_no int, variable int, sums binary"
-
-CrossProducts = dict[tuple[int, int], np.ndarray]
+# The bits that a partial sum keeps per row of the table. A double has room for the total without any rounding.
+SUM_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -41,83 +32,59 @@ class ModelSettings:
 class Terms:
     """The constant, each standardised variable, and their products. ``factors`` lists the variables of each."""
 
-    centres: np.ndarray
-    scales: np.ndarray
+    variables: Variables
     factors: tuple[tuple[int, ...], ...]
 
     @classmethod
     def of(cls, variables: Variables, degree: int) -> Terms:
-        """All terms up to the degree. Centres and scales are rounded, so that noise in a mean can't move them."""
+        """All terms up to the degree."""
         positions = range(len(variables.names))
         factors = tuple(f for size in range(degree + 1) for f in combinations_with_replacement(positions, size))
         if degree < 1 or len(factors) > MAX_TERMS:
             raise ValueError(f"The degree must be at least 1 and give at most {MAX_TERMS} terms, unlike {degree}.")
-        scales = 2.0 ** np.round(np.log2(variables.spreads))
-        return cls(np.round(np.array(variables.means) / scales * 7) / 7 * scales, scales, factors)
+        return cls(variables, factors)
+
+    def __len__(self) -> int:
+        return len(self.factors)
 
     def expand(self, values: np.ndarray) -> np.ndarray:
-        """The terms of each row of values, as a matrix with one row per term."""
-        standardised = ((values - self.centres) / self.scales).T
-        n_variables = len(standardised)
-        terms = np.empty((len(self.factors), len(values)))
-        terms[0], terms[1 : 1 + n_variables] = 1, standardised
-        if len(terms) > 1 + n_variables:
-            products = {(i,): row for i, row in enumerate(terms[1 : 1 + n_variables].clip(-PRODUCT_RANGE, PRODUCT_RANGE))}
-            for term, factors in zip(terms[1 + n_variables :], self.factors[1 + n_variables :]):
+        """Turn a matrix indexed by variable and row into one indexed by term and row."""
+        n_linear = 1 + len(values)
+        terms = np.empty((len(self), values.shape[1]))
+        terms[0] = 1
+        np.subtract(values, np.vstack(self.variables.means), out=terms[1:n_linear])
+        terms[1:n_linear] /= np.vstack(self.variables.spreads)
+        if len(self) > n_linear:
+            products = {(i,): row for i, row in enumerate(terms[1:n_linear].clip(-PRODUCT_RANGE, PRODUCT_RANGE))}
+            for term, factors in zip(terms[n_linear:], self.factors[n_linear:], strict=True):
                 products[factors] = np.multiply(products[factors[:-1]], products[factors[-1:]], out=term)
-        terms *= TERM_GRID
-        return np.divide(np.rint(terms, out=terms), TERM_GRID, out=terms)
-
-    def solve(self, sums: np.ndarray, variable: int, settings: ModelSettings) -> np.ndarray:
+        return terms
+
+    def cross_products(
+        self, values: np.ndarray, gaps: np.ndarray, targets: Iterable[int]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each target variable, the summed products of all terms over the rows where it was observed.
+
+        The sums lie on a binary grid, so adding them up over the table gives the same total in any order.
+        """
+        unit = 2.0 ** (self.variables.n_rows.bit_length() - SUM_BITS)
+        expanded = self.expand(values)
+        over_all = expanded @ expanded.T
+        for target in targets:
+            unobserved = expanded.compress(gaps[target], axis=1)
+            yield target, np.rint((over_all - unobserved @ unobserved.T) / unit) * unit
+
+    def solve(self, sums: np.ndarray, target: int, settings: ModelSettings) -> np.ndarray:
         """The coefficients that predict a variable. They are 0 for terms that contain it or exceed the degree."""
-        used = [i for i, f in enumerate(self.factors) if variable not in f and len(f) <= settings.degree]
+        used = [i for i, f in enumerate(self.factors) if target not in f and len(f) <= settings.degree]
         penalty = np.full(len(used), max(settings.ridge, 1e-9) * sums[0, 0])
         penalty[0] = 0
-        coefficients = np.zeros(len(self.factors))
-        coefficients[used] = np.linalg.solve(sums[np.ix_(used, used)] + np.diag(penalty), sums[used, 1 + variable])
-        return np.rint(coefficients * COEFFICIENT_GRID) / COEFFICIENT_GRID
+        coefficients = np.zeros(len(self))
+        coefficients[used] = np.linalg.solve(sums[np.ix_(used, used)] + np.diag(penalty), sums[used, 1 + target])
+        return coefficients
 
-    def squared_error(self, sums: np.ndarray, variable: int, coefficients: np.ndarray) -> float:
+    def squared_error(self, sums: np.ndarray, target: int, coefficients: np.ndarray) -> float:
         """The summed squared error of a model, in the variable's units, on the rows behind ``sums``."""
-        residual = coefficients - np.eye(len(coefficients))[1 + variable]
-        return max(float(residual @ sums @ residual), 0.0) * float(self.scales[variable]) ** 2
-
-
-def cross_products(state: DataFrame, n_rows: int, terms: Terms, variables: Sequence[int]) -> CrossProducts:
-    """For each dataset and variable, the summed products of all terms over the rows where it was observed."""
-    size = len(terms.factors)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in batches:
-            for dataset_no, _, rows in Rows.by_dataset(batch):
-                expanded = terms.expand(rows.values)
-                over_all = expanded @ expanded.T
-                for variable in variables:
-                    unobserved = expanded[:, rows.gaps[:, variable]]
-                    totals[dataset_no, variable] += over_all - unobserved @ unobserved.T
-        yield from _packed(totals)
-
-    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _packed(_unpacked(batches, size))
-
-    sums = state.drop("key").mapInArrow(partial_sums, SUMS_SCHEMA)
-    if n_rows > 16 * group_rows(state.sparkSession):
-        # With many tasks, their sums are added on the cluster and only one matrix per model is collected.
-        sums = sums.repartition("dataset_no", "variable").mapInArrow(added_up, SUMS_SCHEMA)
-    return _unpacked(sums.toArrow().to_batches(), size)
-
-
-def _packed(totals: CrossProducts) -> Iterator[pa.RecordBatch]:
-    if totals:
-        datasets, variables = (pa.array(numbers, pa.int32()) for numbers in zip(*totals))
-        sums = pa.array([matrix.tobytes() for matrix in totals.values()])
-        yield pa.record_batch({"dataset_no": datasets, "variable": variables, "sums": sums})
-
-
-def _unpacked(batches: Iterable[pa.RecordBatch], size: int) -> CrossProducts:
-    totals = defaultdict(lambda: np.zeros((size, size)))
-    for batch in batches:
-        for row in batch.to_pylist():
-            totals[row["dataset_no"], row["variable"]] += np.frombuffer(row["sums"]).reshape(size, size)
-    return totals
+        residual = coefficients.copy()
+        residual[1 + target] -= 1
+        return max(float(residual @ sums @ residual), 0.0) * self.variables.spreads[target] ** 2

@@ -1,205 +1,180 @@
 """One sweep of the chained equations: every gap of every dataset gets a new donor, column by column.
 
-Each row has a position on a line per column: its prediction, plus a random amount too small to pass another
-prediction, which shuffles ties and lets a range partition split them. A column's donors are all rows where it was
-observed, at their fitted positions. A gap is placed by the current values of its row, including the fills of
-earlier columns in this sweep, and draws from the donors nearest to it in the whole table.
-
-If all donors of a dataset are few enough for a task to hold, the sweep is a single shuffle. Otherwise each
-column has its own shuffle into ranges of the line. Both ways give the same result.
+A model predicts in fine steps, so in a large table many donors share a prediction. Ties are settled at random, which
+means that k donors of each step are enough to find anyone's k closest among all donors of the table. The passes are:
+
+1. Sum the cross products, and solve all models.
+2. Line up the donors: the first k of each step, in a random order of the whole table. The number of steps bounds
+   this line, so it can be broadcast.
+3. Place each gap on the line by the current values of its row, and draw one of the k closest donors. If the gap's
+   own shard has k or more donors that tie with the drawn one, it takes one of those instead. Shards are random, so
+   that is as fair a choice among ties, and it lets all donors of a crowded step serve, however many they are.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gapwright.functions.draws import uniform
-from gapwright.operators.arrays import from_matrix, rebatch
-from gapwright.operators.blocks import MAX_CELLS, apply_in_blocks
-from gapwright.operators.imputation.chained.regression import COEFFICIENT_GRID, TERM_GRID, Terms
-from gapwright.operators.imputation.chained.state import ALL_DATASETS, Rows, Variables
-from gapwright.runtime import Scratch
-from gapwright.session import group_rows, parallelism
+from gapwright.operators.imputation.chained.regression import ModelSettings, Terms
+from gapwright.operators.imputation.chained.shards import Shard, Shards
+from gapwright.operators.reduction import Label, Summaries
+
+# The steps are made as fine as they can be while the lines of all models together have at most this many places.
+LINE_PLACES = 2**18
+MIN_STEPS, MAX_STEPS = 128, 2**16 - 1
+# Predictions that vary by less than this share of their column's spread aren't stretched any further.
+MIN_PREDICTION_SPREAD = 1e-3
+TIE_ORDER, CHOICES = range(2)
+
+# For each dataset and target variable, one row per donor in rising order: its step plus a ticket below 1, its value.
+DonorLines = Mapping[Label, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Steps:
+    """A fixed number of steps over all standard scores: fine near 0, where most rows lie, and wider in the tails."""
+
+    count: int
 
-TIE_WIDTH = 0.25 / (TERM_GRID * COEFFICIENT_GRID)
-# A donor takes 16 bytes, so a task can hold this many times as many donors as rows.
-DONORS_PER_ROW = 16
-SAMPLE_PER_RANGE = 64
-ROWS_PER_BATCH = 100_000
-DONOR_SCHEMA = "dataset_no int, variable int, range_no int, donors binary"
+    def of(self, scores: np.ndarray) -> np.ndarray:
+        """The number of each score's step."""
+        return ((scores / (1 + np.abs(scores)) + 1) * ((self.count - 1) // 2) + 0.5).astype(np.uint16)
 
-# For each dataset and variable: the inner edges of the ranges, and the span of donors that each range needs.
-Ranges = Mapping[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    def centres(self, steps: np.ndarray) -> np.ndarray:
+        """The score that each step stands for."""
+        half = (self.count - 1) // 2
+        squeezed = steps / half - 1
+        return squeezed / np.maximum(1 - np.abs(squeezed), 0.25 / half)
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """The fitted models of one sweep. ``coefficients`` is indexed by dataset, variable and term."""
+    """The fitted models of one sweep. ``weights``, indexed by dataset, target and term, give standard scores."""
 
-    number: int
     terms: Terms
-    coefficients: np.ndarray
-    incomplete: list[int]
+    targets: tuple[int, ...]
+    weights: np.ndarray
     n_candidates: int
-
-    def positions(self, expanded: np.ndarray, bits: np.ndarray, dataset_no: int, variable: int) -> np.ndarray:
-        """Where rows with these terms lie on the line of a variable."""
-        tie_break = self._draws(bits, dataset_no, variable, 0) * TIE_WIDTH
-        return self.coefficients[dataset_no, variable] @ expanded + tie_break
-
-    def lines(self, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each dataset and variable: the positions, values and gap marks of the batch's rows."""
-        parts = {number: (rows, self.terms.expand(rows.values)) for number, _, rows in Rows.by_dataset(batch)}
-        for dataset_no in range(len(self.coefficients)):
-            own = [parts[number] for number in (ALL_DATASETS, dataset_no) if number in parts]
-            for variable in self.incomplete if own else ():
-                yield (
-                    dataset_no,
-                    variable,
-                    np.concatenate([self.positions(terms, rows.bits, dataset_no, variable) for rows, terms in own]),
-                    np.concatenate([rows.values[:, variable] for rows, _ in own]),
-                    np.concatenate([rows.gaps[:, variable] for rows, _ in own]),
-                )
-
-    def refill(self, batches: Iterator[pa.RecordBatch], packets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Give the rows of one block new fills, in turn, for each variable whose donors the block holds."""
-        runs = defaultdict(list)
-        for variable, packet in zip(packets["variable"].to_pylist(), packets["donors"]):
-            runs[variable].append(np.frombuffer(packet.as_buffer(), complex))
-        pools = {variable: np.sort(np.concatenate(runs[variable]), kind="stable") for variable in sorted(runs)}
-        lines = {variable: np.ascontiguousarray(pool.real) for variable, pool in pools.items()}
-        for batch in batches:
-            ((dataset_no, _, rows),) = Rows.by_dataset(batch)
-            for variable, pool in pools.items():
-                gaps = np.flatnonzero(rows.gaps[:, variable])
-                bits = rows.bits[gaps]
-                positions = self.positions(self.terms.expand(rows.values[gaps]), bits, dataset_no, variable)
-                choices = self._draws(bits, dataset_no, variable, 1)
-                rows.values[gaps, variable] = pool.imag[draw_nearest(lines[variable], positions, self.n_candidates, choices)]
-            yield batch.set_column(batch.schema.get_field_index("values"), "values", from_matrix(rows.values))
-
-    def _draws(self, bits: np.ndarray, dataset_no: int, variable: int, purpose: int) -> np.ndarray:
-        """Uniform numbers from the rows' bits, fresh for every sweep, dataset, variable and purpose (SplitMix64)."""
-        stream = self.number << 48 | dataset_no << 24 | variable << 1 | purpose
-        mixed = bits + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
-        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-        return ((mixed ^ mixed >> 31) >> 11) / 2.0**53
+    entropy: tuple[int, ...]
+
+    @classmethod
+    def fit(
+        cls,
+        shards: Shards,
+        terms: Terms,
+        models: Mapping[int, ModelSettings],
+        n_datasets: int,
+        n_candidates: int,
+        entropy: tuple[int, ...],
+    ) -> Sweep:
+        """Fit each target variable of each dataset on the rows where it was observed. ``entropy`` seeds the draws."""
+
+        def cross_products(shard: Shard) -> Summaries:
+            for dataset_no, values in shard.datasets():
+                for target, sums in terms.cross_products(values, shard.gaps, models):
+                    yield (dataset_no, target), sums
+
+        targets = tuple(models)
+        weights = np.empty((n_datasets, len(targets), len(terms)))
+        for (dataset_no, target), sums in shards.summarise(cross_products, np.add, weights.size * len(terms)).items():
+            weights[dataset_no, targets.index(target)] = _standardised(terms.solve(sums, target, models[target]), sums)
+        return cls(terms, targets, weights, n_candidates, entropy)
+
+    @property
+    def steps(self) -> Steps:
+        """The steps in which the models predict."""
+        return Steps(min(max(LINE_PLACES // self._places_per_step, MIN_STEPS), MAX_STEPS))
+
+    def line_up(self, shards: Shards) -> DonorLines:
+        """The first donors of every step, out of all rows of the table."""
+        merge = partial(_merged_lines, k=self.n_candidates)
+        return shards.summarise(self._lines_of, merge, 2 * self.steps.count * self._places_per_step)
+
+    def refill(self, shard: Shard, lines: DonorLines) -> np.ndarray:
+        """New fills for a shard. Each target sees the fills that earlier targets have just received."""
+        random = self._random(shard, CHOICES)
+        fills = np.empty_like(shard.fills)
+        for dataset_no, values in shard.datasets():
+            for target, weights, own_steps in self._donor_steps(shard, dataset_no, values):
+                rows = np.flatnonzero(shard.gaps[target])
+                wanted = self.steps.of(weights @ self.terms.expand(values.take(rows, axis=1)))
+                values[target, rows] = self._draw(wanted, lines[dataset_no, target], own_steps, values[target], random)
+            fills[dataset_no] = values[shard.gaps]
+        return fills
+
+    @property
+    def _places_per_step(self) -> int:
+        return len(self.weights) * len(self.targets) * self.n_candidates
+
+    def _random(self, shard: Shard, purpose: int) -> np.random.Generator:
+        return np.random.default_rng([*self.entropy, shard.number, purpose])
+
+    def _donor_steps(self, shard: Shard, dataset_no: int, values: np.ndarray) -> zip:
+        """Each target with its weights and the step of every row. Rows that aren't donors come after all steps."""
+        steps = self.steps.of(self.weights[dataset_no] @ self.terms.expand(values))
+        np.putmask(steps, shard.gaps.take(self.targets, axis=0), self.steps.count)
+        return zip(self.targets, self.weights[dataset_no], steps, strict=True)
+
+    def _lines_of(self, shard: Shard) -> Summaries:
+        random = self._random(shard, TIE_ORDER)
+        for dataset_no, values in shard.datasets():
+            shuffled = random.permutation(values.shape[1])
+            for target, _, steps in self._donor_steps(shard, dataset_no, values):
+                steps = steps[shuffled]
+                order = steps.argsort(kind="stable")[: np.count_nonzero(~shard.gaps[target])]
+                first = order[_among_first(steps[order], self.n_candidates)]
+                tickets = (first + random.uniform(0, 0.99)) / len(shuffled)
+                yield (dataset_no, target), np.column_stack([steps[first] + tickets, values[target, shuffled[first]]])
+
+    def _draw(
+        self,
+        wanted: np.ndarray,
+        line: np.ndarray,
+        own_steps: np.ndarray,
+        own_values: np.ndarray,
+        random: np.random.Generator,
+    ) -> np.ndarray:
+        """A donor's value for each of the ``wanted`` steps."""
+        line_steps, centres = line[:, 0].astype(int), self.steps.centres
+        drawn = draw_nearest(centres(line_steps), centres(wanted), self.n_candidates, random.random(len(wanted)))
+        steps, values = line_steps[drawn], line[drawn, 1]
+
+        n_own = np.bincount(own_steps, minlength=self.steps.count)
+        crowded = n_own[steps] >= self.n_candidates
+        ends = n_own.cumsum()[steps[crowded]]
+        places = ends - 1 - (random.random(len(ends)) * n_own[steps[crowded]]).astype(int)
+        values[crowded] = own_values[own_steps.argsort(kind="stable")[places]]
+        return values
 
 
 def draw_nearest(line: np.ndarray, positions: np.ndarray, n_candidates: int, choices: np.ndarray) -> np.ndarray:
     """For each position, the index of one of its nearest points on a sorted line, picked by a uniform choice."""
     k = min(n_candidates, len(line))
-    last_start = len(line) - k
-    start = np.clip(np.searchsorted(line, positions) - k, 0, last_start)
-    for _ in range(k):
-        start += (start < last_start) & (positions - line[start] > line.take(start + k, mode="clip") - positions)
-    return start + (choices * k).astype(int)
-
-
-def run_sweep(sweep: Sweep, variables: Variables, complete: DataFrame, gapped: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``gapped`` with new fills. ``complete`` holds the rows that never had a gap."""
-    n_donors = sum(variables.n_observed[variable] for variable in sweep.incomplete)
-    if n_donors <= DONORS_PER_ROW * group_rows(gapped.sparkSession):
-        return _sweep_at_once(sweep, variables, n_donors, complete.unionByName(gapped), gapped)
-    return _sweep_by_ranges(sweep, variables, complete.unionByName(gapped), gapped, scratch)
-
-
-def _sweep_at_once(sweep: Sweep, variables: Variables, n_donors: int, state: DataFrame, gapped: DataFrame) -> DataFrame:
-    """Deal each dataset's rows out to a few blocks, each of which receives all of that dataset's donors."""
-    spark, n_datasets = state.sparkSession, len(sweep.coefficients)
-    n_gaps = len(sweep.incomplete) * variables.n_rows - n_donors
-    n_salts = math.ceil(n_gaps / group_rows(spark))
-    donors = _donor_packets(sweep, state, None).selectExpr(
-        "variable", "donors", f"explode(sequence(dataset_no * {n_salts}, (dataset_no + 1) * {n_salts} - 1)) AS block"
-    )
-    rows = gapped.selectExpr("*", f"int(dataset_no * {n_salts} + pmod(bits, {n_salts})) AS block")
-    n_tasks = min(n_datasets * n_salts, max(parallelism(spark), n_salts))
-    return apply_in_blocks(rows, donors, sweep.refill, gapped.schema, n_tasks)
-
-
-def _sweep_by_ranges(
-    sweep: Sweep, variables: Variables, state: DataFrame, gapped: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Shuffle once per variable. A row joins at its first gap, so the rarely missing variables move few rows."""
-    spark, n_datasets = state.sparkSession, len(sweep.coefficients)
-    wanted = max(math.ceil(variables.n_rows / (4 * group_rows(spark))), parallelism(spark) // n_datasets)
-    n_ranges = max(min(wanted, MAX_CELLS // n_datasets), 1)
-    ranges = _cut_ranges(sweep, state, variables.n_rows, n_ranges) if n_ranges > 1 else None
-    packets = scratch.save("donors", _donor_packets(sweep, state, ranges), ["variable"])
-    n_tasks = max(parallelism(spark), n_datasets * variables.n_rows // (4 * group_rows(spark)))
-    rows = None
-    for variable in sweep.incomplete:
-        joining = gapped.where(f"instr(gaps, '1') = {variable + 1}")
-        rows = joining if rows is None else rows.unionByName(joining)
-        donors = packets.where(f"variable = {variable}").selectExpr(
-            "variable", "donors", f"dataset_no * {n_ranges} + range_no AS block"
-        )
-        routed = _routed(sweep, rows, variable, ranges, n_ranges)
-        rows = apply_in_blocks(routed, donors, sweep.refill, gapped.schema, min(n_datasets * n_ranges, n_tasks))
-    return rows
-
-
-def _cut_ranges(sweep: Sweep, state: DataFrame, n_rows: int, n_ranges: int) -> Ranges:
-    """Cut each line into ranges with equally many rows, from a sample of bounded size.
-
-    A range's span of donors reaches past k sampled donors on either side. Those are real donors, so the
-    span holds the k nearest of every position in the range, whatever the sample was.
-    """
-    per_range = max(SAMPLE_PER_RANGE, 4000 // n_ranges)
-    sample = state.where(uniform(["bits"], 0, "range edges") < per_range * n_ranges / n_rows).drop("key").toArrow()
-    ranges, k = {}, sweep.n_candidates
-    for dataset_no, variable, positions, _, gaps in sweep.lines(pa.concat_batches(sample.to_batches())):
-        edges = np.sort(positions)[np.arange(1, n_ranges) * len(positions) // n_ranges]
-        donors = np.concatenate([[-np.inf] * k, np.sort(positions[~gaps]), [np.inf] * k])
-        above = np.searchsorted(donors, edges)
-        lows, highs = np.append(-np.inf, donors[above - k]), np.append(donors[above + k - 1], np.inf)
-        ranges[dataset_no, variable] = (edges, lows, highs)
-    return ranges
-
-
-def _donor_packets(sweep: Sweep, state: DataFrame, ranges: Ranges | None) -> DataFrame:
-    """Sorted runs of donors for each range. A donor is the complex number position + i * value."""
-
-    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, ROWS_PER_BATCH):
-            for dataset_no, variable, positions, values, gaps in sweep.lines(batch):
-                donors = np.sort((positions + 1j * values)[~gaps])
-                _, lows, highs = ranges[dataset_no, variable] if ranges else (None, [-np.inf], [np.inf])
-                starts, stops = np.searchsorted(donors.real, lows), np.searchsorted(donors.real, highs, "right")
-                served = np.flatnonzero(starts < stops).astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "dataset_no": np.full_like(served, dataset_no),
-                        "variable": np.full_like(served, variable),
-                        "range_no": served,
-                        "donors": pa.array([donors[starts[i] : stops[i]].tobytes() for i in served], pa.binary()),
-                    }
-                )
-
-    return state.drop("key").mapInArrow(packets, DONOR_SCHEMA)
-
-
-def _routed(sweep: Sweep, rows: DataFrame, variable: int, ranges: Ranges | None, n_ranges: int) -> DataFrame:
-    """Add the ``block`` whose range holds each row's current position."""
-    if ranges is None:
-        return rows.withColumn("block", F.col("dataset_no"))
-    edges = [ranges[dataset_no, variable][0] for dataset_no in range(len(sweep.coefficients))]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = np.empty(batch.num_rows, np.int32)
-            for dataset_no, taken, part in Rows.by_dataset(batch):
-                positions = sweep.positions(sweep.terms.expand(part.values), part.bits, dataset_no, variable)
-                blocks[taken] = dataset_no * n_ranges + np.searchsorted(edges[dataset_no], positions, "right")
-            yield batch.append_column("block", pa.array(blocks))
-
-    return rows.mapInArrow(route, rows.selectExpr("*", "int(NULL) AS block").schema)
+    # A run of k points gives way to the next run halfway between its first point and the one after its last.
+    first = np.searchsorted((line[:-k] + line[k:]) / 2, positions)
+    return first + (choices * k).astype(int)
+
+
+def _standardised(coefficients: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Weights whose predictions have mean 0 and spread 1 over the rows behind ``sums``."""
+    moments = sums / sums[0, 0]
+    centred = coefficients.copy()
+    centred[0] -= coefficients @ moments[0]
+    return centred / np.sqrt(max(centred @ moments @ centred, MIN_PREDICTION_SPREAD**2))
+
+
+def _merged_lines(one: np.ndarray, other: np.ndarray, k: int) -> np.ndarray:
+    both = np.concatenate([one, other])
+    both = both[both[:, 0].argsort(kind="stable")]
+    return both[_among_first(np.floor(both[:, 0]), k)]
+
+
+def _among_first(ordered: np.ndarray, k: int) -> np.ndarray:
+    """Whether each entry of a sorted array is one of the first k with its value."""
+    marks = np.ones(len(ordered), bool)
+    marks[k:] = ordered[k:] != ordered[:-k]
+    return marks

@@ -9,11 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from gapwright.functions.missing import nan_to_null
-from gapwright.operators.imputation.chained.regression import ModelSettings, Terms, cross_products
-from gapwright.operators.imputation.chained.state import Variables
+from gapwright.operators.imputation.chained.regression import ModelSettings, Terms
+from gapwright.operators.imputation.chained.shards import Shard, Shards
+from gapwright.operators.imputation.chained.variables import Variables
+from gapwright.operators.reduction import Label, Summaries
 from gapwright.runtime import local_table
 
 CANDIDATES = tuple(ModelSettings(degree, 10.0**power) for degree in (1, 2, 3) for power in range(0, -6, -1))
@@ -38,11 +41,10 @@ def search_models(
     df = nan_to_null(df, columns)
     variables = Variables.of(df, columns)
     terms = Terms.of(variables, max(candidate.degree for candidate in candidates))
-    folded = variables.mean_filled(df, key, seed).selectExpr("*", f"int(pmod(bits, {n_folds})) AS dataset_no")
-    sums = cross_products(folded, variables.n_rows, terms, range(len(variables.names))) if variables.names else {}
+    sums = _sums_by_fold(df, key, terms, n_folds, seed) if variables.names else {}
 
     trials = []
-    for variable, (name, n_observed) in enumerate(zip(variables.names, variables.n_observed)):
+    for variable, (name, n_observed) in enumerate(zip(variables.names, variables.n_observed, strict=True)):
         folds = [sums[fold, variable] for fold in range(n_folds) if sums[fold, variable][0, 0] > 0]
         if len(folds) < 2:
             continue
@@ -52,7 +54,7 @@ def search_models(
             for model in (ModelSettings(degree=0), *candidates)
         )
         winner = errors.index(min(errors))
-        for i, (model, error) in enumerate(zip(candidates, errors)):
+        for i, (model, error) in enumerate(zip(candidates, errors, strict=True)):
             rmse, baseline_rmse = math.sqrt(error / n_observed), math.sqrt(baseline / n_observed)
             trials.append((name, n_observed, model.degree, model.ridge, rmse, baseline_rmse, i == winner))
     return local_table(df.sparkSession, trials, TRIAL_SCHEMA)
@@ -61,3 +63,17 @@ def search_models(
 def best_models(trials: DataFrame) -> dict[str, ModelSettings]:
     """The winners of ``search_models`` in the form that ``ChainSettings.column_models`` takes."""
     return {row.column_name: ModelSettings(row.degree, row.ridge) for row in trials.where("is_best").collect()}
+
+
+def _sums_by_fold(df: DataFrame, key: str, terms: Terms, n_folds: int, seed: int) -> dict[Label, np.ndarray]:
+    targets = range(len(terms.variables.names))
+
+    def cross_products(shard: Shard) -> Summaries:
+        ((_, values),) = shard.datasets()
+        folds = np.random.default_rng([seed % 2**64, shard.number]).permutation(values.shape[1]) % n_folds
+        for fold in range(n_folds):
+            for target, sums in terms.cross_products(values[:, folds == fold], shard.gaps[:, folds == fold], targets):
+                yield (fold, target), sums
+
+    shards = Shards.deal(df, key, terms.variables, 1, len(terms), seed)
+    return shards.summarise(cross_products, np.add, n_folds * len(targets) * len(terms) ** 2)

@@ -1,17 +1,32 @@
-"""Random-forest regression on numeric inputs and the indicators of one category."""
+"""Random-forest regression on numeric inputs and the indicators of one category.
+
+A tree only ever splits between bins of its inputs, and judges a split by counts and means. So the rows are binned
+and aggregated into cells first, and Spark ML grows the trees on the weighted cells. The table is then scanned twice,
+not once per level of every tree, and the cost of growing stops rising with the number of rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.operators.encoding import Levels
+from gapwright.operators.frequencies import Frequencies
+from gapwright.operators.joins import lookup
 from gapwright.operators.models.training import training_layout
+from gapwright.runtime import measure
+
+# A tree's bootstrap draws cells. One that holds more than this share of the rows is drawn in several equal parts,
+# so that no tree misses it altogether.
+MAX_SHARE_PER_DRAW = 0.001
+CELLS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -25,12 +40,37 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest. Without training rows it predicts null."""
+class Grid:
+    """The cells of the input space: ``edges`` has the lower bin edges of each number, ``levels`` the categories."""
 
-    inputs: list[str]
+    edges: Mapping[str, Sequence[float]]
     levels: Levels
-    model: RandomForestRegressionModel | None
+
+    def with_cell(self, df: DataFrame) -> DataFrame:
+        """Add the struct ``_cell``, of the row's bin numbers and its category."""
+        bins = {name: f"_bin_{i}" for i, name in enumerate(self.edges)}
+        bucketizer = Bucketizer(
+            inputCols=list(bins),
+            outputCols=list(bins.values()),
+            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
+        )
+        cell = F.struct(*(F.col(binned).alias(name) for name, binned in bins.items()), self.levels.column)
+        return bucketizer.transform(df).select(*df.columns, cell.alias("_cell"))
+
+    def with_vectors(self, cells: DataFrame) -> DataFrame:
+        """Add the ``features`` of each ``_cell``."""
+        featured = self.levels.with_features(cells.select("*", "_cell.*"), list(self.edges))
+        return featured.withColumn("features", array_to_vector(F.col("features")))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest and the range of its training target. Without training rows it predicts null."""
+
+    grid: Grid
+    model: RandomForestRegressionModel | None = None
+    least: float | None = None
+    greatest: float | None = None
 
     @classmethod
     def fit(
@@ -39,31 +79,44 @@ class Forest:
         target: str,
         inputs: Sequence[str],
         levels: Levels,
-        key: Sequence[str],
         settings: ForestSettings = ForestSettings(),
     ) -> Forest:
-        """Grow the trees on bootstrap samples of all rows, with every input open to every split."""
-        inputs, n_rows = list(inputs), df.count()
-        if n_rows == 0:
-            return cls(inputs, levels, None)
-        rows = training_layout(df.select(*key, target, *inputs, levels.column), n_rows, key)
+        """Grow the trees on all rows that have the target and the inputs, with every input open to every split."""
+        rows = df.select(target, *inputs, levels.column).dropna(subset=[target, *inputs])
+        grid = Grid(Frequencies.of(rows, inputs).bin_edges(settings.max_bins), levels)
+        if not grid.edges:
+            return cls(grid)
+        cells = measure(
+            grid.with_cell(rows).groupBy("_cell").agg(
+                F.count("*").alias("_n_rows"),
+                F.avg(target).alias("_mean"),
+                F.min(target).alias("_least"),
+                F.max(target).alias("_greatest"),
+            )
+        )
+        n_rows, least, greatest = cells.frame.agg(F.sum("_n_rows"), F.min("_least"), F.max("_greatest")).first()
+        n_parts = F.ceil(F.col("_n_rows") / max(n_rows * MAX_SHARE_PER_DRAW, 1))
+        parts = cells.frame.select(
+            "_cell", "_mean", F.explode(F.array_repeat(F.col("_n_rows") / n_parts, n_parts.cast("int"))).alias("_weight")
+        )
         regressor = RandomForestRegressor(
-            labelCol=target,
+            labelCol="_mean",
+            weightCol="_weight",
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        return cls(inputs, levels, regressor.fit(_with_vectors(rows, inputs, levels)))
+        train = training_layout(grid.with_vectors(parts), cells.n_rows, ["_cell"], CELLS_PER_TASK)
+        return cls(grid, regressor.fit(train), least, greatest)
 
     def predict(self, df: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add the predictions."""
+        """Add the predictions for rows that have all inputs. The trees are asked once per cell, not once per row."""
         if self.model is None:
             return df.withColumn(output, F.lit(None).cast("double"))
-        scored = self.model.transform(_with_vectors(df, self.inputs, self.levels))
-        return scored.select(*df.columns, F.col("prediction").alias(output))
-
-
-def _with_vectors(df: DataFrame, inputs: list[str], levels: Levels) -> DataFrame:
-    return levels.with_features(df, inputs).withColumn("features", array_to_vector(F.col("features")))
+        rows = self.grid.with_cell(df)
+        scored = self.model.transform(self.grid.with_vectors(rows.select("_cell").distinct()))
+        # Rounding in the weighted means must not lead outside the range of the target.
+        prediction = F.least(F.greatest("prediction", F.lit(self.least)), F.lit(self.greatest))
+        return lookup(rows, scored.select("_cell", prediction.alias(output)), ["_cell"]).drop("_cell")

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 
 from gapwright.session import tasks_for
 
-MIN_ROWS_PER_TASK = 8000
 
-
-def training_layout(rows: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
+def training_layout(rows: DataFrame, n_rows: int, key: Sequence[str], min_rows_per_task: int) -> DataFrame:
     """Order rows by their key alone, so that a fit doesn't depend on how the input was stored.
 
     Every pass of a fit pays for each task, so a small table gets few of them.
     """
-    n_tasks = min(tasks_for(rows.sparkSession, n_rows), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    n_tasks = min(tasks_for(rows.sparkSession, n_rows), math.ceil(n_rows / min_rows_per_task))
     return rows.repartition(n_tasks, *key).sortWithinPartitions(*key)

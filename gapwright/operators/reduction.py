@@ -1,0 +1,65 @@
+"""Aggregating a table into a few matrices, such as the sums that a model is solved from.
+
+Each task merges what it has seen before anything is shuffled. If many tasks took part, their results are merged
+further on the cluster, level by level, so that the amount collected doesn't grow with the table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapwright.operators.arrays import from_blob, to_blobs
+from gapwright.session import parallelism
+
+FAN_IN = 64
+MAX_COLLECTED_NUMBERS = 2**18
+PARTIAL_SCHEMA = "label array<int>, matrix binary"
+
+Label = tuple[int, ...]
+Summaries = Iterable[tuple[Label, np.ndarray]]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def merge_summaries(
+    df: DataFrame, n_tasks: int, summarise: Callable[[pa.RecordBatch], Summaries], merge: Merge, n_numbers: int
+) -> dict[Label, np.ndarray]:
+    """Summarise every batch of ``df`` as labelled matrices, and merge those with equal labels in any order.
+
+    ``n_tasks`` bounds the partitions of ``df`` that have rows, and ``n_numbers`` the size of one task's matrices.
+    """
+
+    def merging(read: Callable[[pa.RecordBatch], Summaries]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = _merged(chain.from_iterable(map(read, batches)), merge)
+            labels = pa.array(merged.keys(), pa.list_(pa.int32()))
+            yield pa.record_batch({"label": labels, "matrix": to_blobs(merged.values())})
+
+        return run
+
+    partial, n_copies = df.mapInArrow(merging(summarise), PARTIAL_SCHEMA), n_tasks
+    while n_copies > 1 and n_copies * n_numbers > MAX_COLLECTED_NUMBERS:
+        n_copies = math.ceil(n_copies / FAN_IN)
+        partial = (
+            partial.withColumn("copy_no", F.spark_partition_id() % n_copies)
+            .repartition(max(n_copies, parallelism(df.sparkSession)), "label", "copy_no")
+            .mapInArrow(merging(_partial_results), PARTIAL_SCHEMA)
+        )
+    return _merged(_partial_results(partial.toArrow()), merge)
+
+
+def _partial_results(rows: pa.RecordBatch | pa.Table) -> Summaries:
+    return zip(map(tuple, rows["label"].to_pylist()), map(from_blob, rows["matrix"]), strict=True)
+
+
+def _merged(summaries: Summaries, merge: Merge) -> dict[Label, np.ndarray]:
+    merged = {}
+    for label, matrix in summaries:
+        merged[label] = merge(merged[label], matrix) if label in merged else matrix
+    return merged

@@ -15,7 +15,7 @@ from gapwright.operators.models.forest import Forest, ForestSettings
 from gapwright.operators.models.linear import LinearModel
 from gapwright.operators.sampling import train_test_split, training_rows
 from gapwright.plans.inventory.cleaning import MEASURES, read_cleaned
-from gapwright.runtime import checkpoint, concurrently, spread
+from gapwright.runtime import checkpoint, concurrently
 from gapwright.sources.tables import ROW_KEY
 
 # The numeric inputs for each target. Both models also get one indicator per maker.
@@ -45,7 +45,7 @@ def forest_predictions(split: DataFrame, key: Sequence[str], settings: ForestSet
     makers = Levels.fit(train, "manufacturer")
 
     def predict(target: str) -> DataFrame:
-        return checkpoint(Forest.fit(train, target, INPUTS[target], makers, key, settings).predict(spread(split)))
+        return Forest.fit(train, target, INPUTS[target], makers, settings).predict(split)
 
     return _stacked(concurrently(split.sparkSession, *(partial(predict, target) for target in INPUTS)), key)
 

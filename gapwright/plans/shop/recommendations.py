@@ -52,7 +52,7 @@ class Recommender:
     def recommend(self, latest: DataFrame) -> DataFrame:
         """The ranked list of each user of ``keep_latest``, without the items of their recent events."""
         # Scoring costs far more than a user's few bytes suggest, so Spark mustn't size these tasks by bytes.
-        users = history_texts(latest.repartition(compute_tasks(latest.sparkSession), "user_id"), self.texts)
+        users = history_texts(latest, self.texts).repartition(compute_tasks(latest.sparkSession))
         queries = self.encoder.encode(users.drop("n_texts"), "user_text").selectExpr(
             "user_id AS query_id", "embedding AS vector", "seen_items AS excluded"
         )

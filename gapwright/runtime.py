@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
@@ -82,10 +82,10 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
 
-    def save(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(self, name: str, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         """Write ``df`` as Parquet and return the written table."""
         path = f"{self._folder}/{name}"
-        df.write.partitionBy(*partition_by).parquet(path)
+        df.write.options(**options or {}).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:

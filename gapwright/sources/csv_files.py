@@ -22,4 +22,6 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read files of ``write_csv``. Quoted text may span lines; empty text comes back as null."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine="true", mode="FAILFAST").csv(path)
+    # Left unset, the escape of the escape is the NUL character, which the reader then drops from quoted text.
+    options = DIALECT | {"multiLine": "true", "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**options).csv(path)
