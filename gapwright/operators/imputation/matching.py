@@ -12,7 +12,7 @@ from gapwright.functions.missing import nan_to_null
 from gapwright.operators.imputation.simple import column_means, fill_with
 from gapwright.operators.joins import lookup
 from gapwright.operators.models.linear import LinearModel
-from gapwright.operators.ranking import with_running_total
+from gapwright.operators.ranking import with_sliced_running_total
 from gapwright.runtime import checkpoint
 
 
@@ -34,7 +34,7 @@ def match_predictions(
 
     is_donor = F.col(target).isNotNull()
     order = ["predicted", random_bits([key], seed, "matching ties"), key]
-    placed = checkpoint(with_running_total(predictions, [], order, is_donor.cast("int")))
+    placed = checkpoint(with_sliced_running_total(predictions, [], order, is_donor.cast("int")))
     donors = placed.where(is_donor).select(
         F.col("preceding").alias("position"),
         F.col("predicted").alias("donor_predicted"),

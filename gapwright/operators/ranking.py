@@ -27,12 +27,22 @@ def with_running_total(
     ``order`` must tell all rows of a group apart.
     """
     table, totals = measure(table), totals or {}
-    spark = table.frame.sparkSession
-    if table.n_rows <= group_rows(spark):
-        group = Window.partitionBy(*by)
-        sums = {name: F.sum(value).over(group) for name, value in totals.items()}
-        return table.frame.withColumns({"preceding": _sum_of_earlier(weight, by, order), **sums})
+    if table.n_rows > group_rows(table.frame.sparkSession):
+        return with_sliced_running_total(table, by, order, weight, totals)
+    sums = {name: F.sum(value).over(Window.partitionBy(*by)) for name, value in totals.items()}
+    return table.frame.withColumns({"preceding": _sum_of_earlier(weight, by, order), **sums})
+
 
+def with_sliced_running_total(
+    table: DataFrame | Measured,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    weight: Column,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """As ``with_running_total``, always over many tasks. For raw rows, which are seldom few."""
+    table, totals = measure(table), totals or {}
+    spark = table.frame.sparkSession
     # The checkpoint pins each row to its slice, which both of the following passes rely on.
     sliced = checkpoint(
         table.frame.repartitionByRange(tasks_for(spark, table.n_rows), *by, *order).withColumns(

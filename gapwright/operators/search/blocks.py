@@ -18,11 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.operators.arrays import rebatch
-from gapwright.runtime import checkpoint, local_table
+from gapwright.runtime import Measured, checkpoint, local_table
 from gapwright.session import MAX_TASKS, group_rows, parallelism
 
-# No search makes more cells than this, which bounds every per-cell table that is collected or broadcast.
-MAX_CELLS = 16_384
 QUERIES_PER_BATCH = 30_000
 MIN_QUERIES_PER_BLOCK = 500
 
@@ -31,12 +29,20 @@ BlockWork = Callable[[Iterator[pa.RecordBatch], pa.RecordBatch], Iterator[pa.Rec
 
 @dataclass(frozen=True)
 class Celled:
-    """Stored rows with an int column ``cell``, the columns that tell them apart, and the row count of each cell."""
+    """Stored rows with an int column ``cell``, the columns that tell them apart, and the row count of each cell.
+
+    Every search has a fixed limit on its number of cells, which bounds what is collected and broadcast about them.
+    """
 
     frame: DataFrame
     key: Sequence[str]
     sizes: Mapping[int, int]
 
+    @classmethod
+    def single(cls, table: Measured, key: Sequence[str]) -> Celled:
+        """Put all rows into one cell."""
+        return cls(table.frame.withColumn("cell", F.lit(0)), key, {0: table.n_rows} if table.n_rows else {})
+
     @classmethod
     def count(cls, stored: DataFrame, key: Sequence[str]) -> Celled:
         """Count the cells of rows that are cheap to read again."""
@@ -79,7 +85,7 @@ def search_cells(
         )
 
     n_tasks = max(parallelism(spark), n_queries // queries_per_block, n_candidates // candidates_per_block)
-    return apply_in_blocks(
+    return _apply_in_blocks(
         in_blocks(queries, "query", "candidate"),
         in_blocks(candidates, "candidate", "query"),
         work,
@@ -88,7 +94,7 @@ def search_cells(
     )
 
 
-def apply_in_blocks(
+def _apply_in_blocks(
     queries: DataFrame, candidates: DataFrame, work: BlockWork, schema: T.StructType, n_tasks: int
 ) -> DataFrame:
     """Call ``work(query batches, candidates)`` for each int ``block`` that has both, after one shuffle."""

@@ -20,13 +20,14 @@ from pyspark.sql import types as T
 
 from gapwright.functions.draws import uniform
 from gapwright.operators.arrays import to_lists, to_matrix
-from gapwright.operators.blocks import MAX_CELLS, Celled, search_cells
+from gapwright.operators.search.blocks import Celled, search_cells
+from gapwright.operators.search.centres import nearest_centres, train_centres
 from gapwright.operators.search.scoring import ItemBlock, row_slices
 from gapwright.runtime import Measured, checkpoint, measure
 from gapwright.session import broadcast_bytes, group_rows
 
-MAX_TRAINING_VECTORS = 100_000
-TRAINING_STEPS = 8
+# Bounds the centres that every task holds. Cells that get too large are salted.
+MAX_CELLS = 16_384
 CALIBRATION_QUERIES = 400
 # Covers the rounding of single-precision vectors, which an angle near 0 magnifies.
 ANGLE_MARGIN = 2e-3
@@ -86,10 +87,10 @@ class _Clusters:
 
     @classmethod
     def of(cls, items: Measured, n_cells: int, k: int, max_excluded: int) -> _Clusters:
-        centres = _train_centres(items, min(n_cells, MAX_CELLS))
+        centres = train_centres(items, min(n_cells, MAX_CELLS))
 
         def place(vectors):
-            cells, closeness = _nearest_centres(to_matrix(vectors), centres)
+            cells, closeness = nearest_centres(to_matrix(vectors), centres)
             return pa.StructArray.from_arrays([cells.astype(np.int32), _angles(closeness)], ["cell", "angle"])
 
         # Of equal vectors, only the first few ids can be in any answer.
@@ -201,27 +202,6 @@ class _ProbingIndex:
         return int(np.quantile(depths or [1], self.recall, method="higher"))
 
 
-def _train_centres(items: Measured, n_cells: int) -> np.ndarray:
-    """Spherical k-means on a sample of bounded size. The centres only shape the cells."""
-    drawn = uniform(["item_id"], 0, "centres")
-    share = min(64 * n_cells, MAX_TRAINING_VECTORS) / items.n_rows
-    sample = items.frame.select("vector", drawn.alias("drawn")).where(F.col("drawn") < share).toArrow()
-    vectors = to_matrix(sample.sort_by("drawn")["vector"])
-    vectors = vectors[vectors.any(axis=1)] if vectors.any() else np.eye(1, vectors.shape[1])
-    centres = np.unique(vectors[:n_cells], axis=0)
-    for _ in range(TRAINING_STEPS):
-        sums = centres * 1e-3
-        np.add.at(sums, _nearest_centres(vectors, centres)[0], vectors)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
-def _nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    parts = row_slices(len(vectors), len(centres))
-    cells = np.concatenate([(vectors[part] @ centres.T).argmax(axis=1) for part in parts])
-    return cells, (vectors * centres[cells]).sum(axis=1)
-
-
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(cosines.clip(-1, 1))
 

@@ -15,6 +15,15 @@ def cells(table: str, columns: Sequence[str], data_type: str = "DOUBLE", keep: s
     return f"(SELECT unnest({list(columns)}) AS column_name, unnest([{values}]) AS v, {keep} FROM {table})"
 
 
+def null_patterns(table: str, columns: Sequence[str]) -> str:
+    """Each combination of null columns that occurs, with its number of gaps, row count and share."""
+    return f"""(
+        SELECT array_to_string(gaps, '') AS null_pattern, list_sum(gaps)::INT AS n_missing_columns,
+               count(*) AS n_rows, count(*) / sum(count(*)) OVER () AS share
+        FROM (SELECT [{", ".join(f"({name} IS NULL)::INT" for name in columns)}] AS gaps FROM {table})
+        GROUP BY gaps)"""
+
+
 def correlations(table: str, columns: Sequence[str]) -> str:
     """``n_pairs`` and ``correlation`` for every ordered pair of columns."""
     pairs = ", ".join(

@@ -32,7 +32,7 @@ def flight_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         profile=lambda: numeric_profile(flights, numbers, described),
         shape=lambda: shape(flights.drop(*ROW_KEY)),
         first_rows=lambda: flights.orderBy(*ROW_KEY).limit(5),
-        missing=lambda: missing_counts(flights, value_columns(flights)),
+        missing=lambda: flight_missing_report(spark, data_dir),
         box_summaries=lambda: box_summaries(frequencies, is_continuous()),
         category_counts=lambda: _category_counts(frequencies),
         flights_by_day=lambda: frequencies.only(CALENDAR_COLUMNS).counts.frame,
@@ -48,6 +48,12 @@ def flight_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_profile(flights, numeric_columns(flights, exclude=ROW_KEY))
 
 
+def flight_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the number and percent of gaps in every flight column, text columns included."""
+    flights = read_table(spark, data_dir, "flights")
+    return missing_counts(flights, value_columns(flights))
+
+
 def flight_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the combinations in which flight columns are missing, such as that of a cancelled flight."""
     flights = read_table(spark, data_dir, "flights")

@@ -1,7 +1,7 @@
 """What the flight jobs compute, as DuckDB SQL over a view of each table."""
 
 from gapwright.functions.units import WEEKDAYS
-from gapwright.operators.sql import QUARTILES, STATISTICS, cells, density_grid, histograms
+from gapwright.operators.sql import QUARTILES, STATISTICS, cells, density_grid, histograms, null_patterns
 from gapwright.plans.flights.etl import HEADERS
 from gapwright.sources.sql import number, present_text, without_nan
 from gapwright.sources.tables import value_types
@@ -50,11 +50,11 @@ NUMERIC_PROFILE = f"""
            count(DISTINCT v) AS n_distinct, if(n_distinct >= 100, 'Continuous', 'Categorical') AS var_type
     FROM {cells(_FLIGHTS, _NUMBERS)} GROUP BY column_name"""
 
-NULL_PATTERNS = f"""
-    SELECT array_to_string(gaps, '') AS null_pattern, list_sum(gaps)::INT AS n_missing_columns, count(*) AS n_rows,
-           count(*) / (SELECT count(*) FROM flights) AS share
-    FROM (SELECT [{", ".join(f"({name} IS NULL)::INT" for name in _TYPES)}] AS gaps FROM {_FLIGHTS})
-    GROUP BY gaps"""
+MISSING_COUNTS = f"""
+    SELECT column_name, count(*) AS n_rows, count(*) - count(v) AS n_missing, 100 * n_missing / n_rows AS missing_pct
+    FROM {cells(_FLIGHTS, list(_TYPES), "VARCHAR")} GROUP BY column_name"""
+
+NULL_PATTERNS = f"SELECT * FROM {null_patterns(_FLIGHTS, list(_TYPES))}"
 
 BOX_SUMMARIES = f"""
     WITH present AS (FROM {cells(f"({TABLE_WITH_FEATURES})", ["speed"])} WHERE v IS NOT NULL

@@ -49,6 +49,12 @@ def inventory_missing_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inventory_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the filings of every aircraft type, most frequent first, as the background to the gaps by type."""
+    counts = count_values(read_inventory(spark, data_dir), ["aircraft_type"], data_type="int")
+    return rank_by_count(counts, ["column_name"]).selectExpr("value AS aircraft_type", "n_rows", "count_rank")
+
+
 def inventory_carrier_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every identity of the carriers that sometimes lack a code or a name, to see what could be restored."""
     identity = ["carrier", "unique_carrier", "carrier_name", "airline_id"]

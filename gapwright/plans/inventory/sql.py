@@ -160,3 +160,7 @@ STATUS_SHARES = f"""
     FROM (SELECT DISTINCT status_column, size_class FROM counts)
     JOIN (SELECT DISTINCT status_column, status FROM counts) USING (status_column)
     LEFT JOIN counts USING (status_column, size_class, status)"""
+
+TYPE_COUNTS = """
+    SELECT aircraft_type, count(*) AS n_rows, row_number() OVER (ORDER BY count(*) DESC, aircraft_type) AS count_rank
+    FROM aircraft_inventory WHERE aircraft_type IS NOT NULL GROUP BY aircraft_type"""

@@ -12,8 +12,9 @@ from gapwright.operators.frequencies import Frequencies
 from gapwright.operators.imputation.knn import knn_category_fill, knn_fill
 from gapwright.operators.imputation.noise import mean_plus_noise
 from gapwright.operators.imputation.simple import column_means, column_medians, column_modes, fill_with
+from gapwright.operators.missingness import null_patterns
 from gapwright.runtime import concurrently
-from gapwright.sources.tables import ROW_KEY, read_table
+from gapwright.sources.tables import ROW_KEY, read_table, value_columns
 
 NUMBERS = ("survived", "pclass", "age", "sibsp", "parch", "fare")
 CATEGORIES = ("sex", "embarked", "deck")
@@ -50,6 +51,13 @@ def simple_age_versions(numbers: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def passenger_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the combinations of gaps among all passengers, and those that deleting the ones without an age leaves."""
+    passengers = read_passengers(spark, data_dir)
+    stages = {"all": passengers, "with_age": passengers.dropna(subset="age")}
+    return stack({name: null_patterns(rows, value_columns(rows)) for name, rows in stages.items()}, "stage")
+
+
 def passenger_complete_case_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much the correlations change when passengers without an age are deleted."""
     return deletion_effect(read_numbers(spark, data_dir), NUMBERS, ["age"])

@@ -1,10 +1,12 @@
 """What the passenger jobs without random draws compute, as DuckDB SQL over a view of each table."""
 
-from gapwright.operators.sql import correlations, knn_filled, nearest_values
+from gapwright.operators.sql import correlations, knn_filled, nearest_values, null_patterns
 from gapwright.plans.passengers.single import CATEGORIES, NUMBERS
 from gapwright.sources.sql import without_nan
+from gapwright.sources.tables import value_types
 
 _PASSENGERS = without_nan("ship_passengers", NUMBERS)
+_COLUMNS = list(value_types("ship_passengers"))
 
 
 def _mode(column: str) -> str:
@@ -12,6 +14,10 @@ def _mode(column: str) -> str:
                 GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
 
 
+NULL_PATTERNS = f"""
+    SELECT 'all' AS stage, * FROM {null_patterns(_PASSENGERS, _COLUMNS)}
+    UNION ALL SELECT 'with_age', * FROM {null_patterns(f"{_PASSENGERS} WHERE age IS NOT NULL", _COLUMNS)}"""
+
 DELETION_EFFECT = f"""
     SELECT column_a, column_b, everyone.correlation AS corr_all, with_age.correlation AS corr_complete,
            corr_all - corr_complete AS delta

@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # What the standard library raises on cut-off, corrupted, encrypted or wrongly encoded archives.
@@ -20,6 +20,11 @@ READ_ERRORS = (
 CHARACTERS_PER_BATCH = 32 * 1024 * 1024
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The zip files at a path, in a folder or under a pattern, as a table of ``path`` and ``content``."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
+
+
 def unzip_texts(archives: DataFrame, file_key: str) -> DataFrame:
     """The UTF-8 text of the one file in each archive of the binary column ``content``.
 
@@ -30,7 +35,7 @@ def unzip_texts(archives: DataFrame, file_key: str) -> DataFrame:
         for batch in batches:
             schema = pa.schema([batch.schema.field(file_key), ("content", pa.string()), ("problem", pa.string())])
             rows, n_characters = [], 0
-            for key, archive in zip(batch[file_key], batch["content"]):
+            for key, archive in zip(batch[file_key], batch["content"], strict=True):
                 text, problem = _read_archive(archive.as_py())
                 rows.append({file_key: key.as_py(), "content": text, "problem": problem})
                 n_characters += len(text or "")

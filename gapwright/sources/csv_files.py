@@ -1,10 +1,17 @@
-"""CSV files for sharing, in the common dialect: a header, doubled quotes, and no meaning for a backslash."""
+"""CSV files on disk, in the common dialect: a header, doubled quotes, and no meaning for a backslash."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwright.functions.missing import MISSING_TOKENS, null_if_token
+from gapwright.functions.parsing import parse_as
+from gapwright.functions.quoting import identifier
+
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -13,6 +20,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The types that an undeclared column can get, narrowest first.
+INFERRED_TYPES = ("bigint", "double", "timestamp_ntz", "string")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -25,3 +34,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     # Left unset, the escape of the escape is the NUL character, which the reader then drops from quoted text.
     options = DIALECT | {"multiLine": "true", "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
     return spark.read.schema(schema).options(**options).csv(path)
+
+
+def explore_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """Read all or some columns of files that share a header but have no declared schema, for a first look.
+
+    Missing-value tokens become null. One pass over all rows then finds each column's narrowest type that loses no
+    value. Even a single huge file is split over many tasks, so quoted text must not span lines.
+    """
+    raw = spark.read.options(header="true", escape='"', enforceSchema="false").csv(path)
+    texts = {name: null_if_token(F.col(identifier(name)), missing_tokens) for name in columns or raw.columns}
+    data_types = raw.agg(*map(_narrowest_type, texts.values())).first()
+    return raw.select(*(parse_as(texts[name], kind).alias(name) for name, kind in zip(texts, data_types, strict=True)))
+
+
+def _narrowest_type(text: Column) -> Column:
+    return F.coalesce(*(F.when(F.count(parse_as(text, kind)) == F.count(text), kind) for kind in INFERRED_TYPES))

@@ -56,15 +56,16 @@ def stream_user_recommendations(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         users = _update_histories(histories, batch, batch_id)
-        lists.upsert(batch_id, lambda: recommender.recommend(histories.rows_of(users)))
+        # A user who has seen every product keeps one row of nulls, which replaces the outdated list.
+        lists.upsert(batch_id, lambda: users.join(recommender.recommend(histories.rows_of(users)), "user_id", "left"))
 
     run_until_caught_up(events.writeStream.foreachBatch(store), outputs)
-    return lists.read()
+    return lists.read().where("rec_rank IS NOT NULL")
 
 
 def _update_histories(histories: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch of events into the histories. Returns the users that it concerns."""
     newest = checkpoint(keep_latest(batch))
-    users = newest.select("user_id")
+    users = newest.where("coalesce(seq_no, 1) = 1").select("user_id")
     histories.upsert(batch_id, lambda: keep_latest(newest.unionByName(histories.rows_of(users))))
     return users

@@ -37,3 +37,15 @@ def empty_dir(spark, small_dir, tmp_path_factory):
     for name in SCHEMAS:
         write_table(folder, name, pq.read_table(f"{small_dir}/{name}.parquet") if name == "token_vectors" else [])
     return str(folder)
+
+
+@pytest.fixture(scope="module", params=["given", "messy"])
+def data_dir(request, medium_dir, messy_dir):
+    """Run a test on the given tables, and again on the damaged ones."""
+    return medium_dir if request.param == "given" else messy_dir
+
+
+@pytest.fixture
+def is_given(data_dir, medium_dir):
+    """Whether the tables are large and regular enough to expect accurate models."""
+    return data_dir == medium_dir

@@ -7,7 +7,8 @@ from gapwright.operators.boxcox import BoxCox
 from gapwright.operators.charts import automatic_bins, box_summaries, density_grids, histogram, histogram_by_width
 from gapwright.operators.classes import QuantileClasses, category_shares, wide_shares
 from gapwright.operators.frequencies import Frequencies
-from tests.support import NAN, best_boxcox_exponent, from_columns, to_pandas, tuples
+from tests.brute_force import best_boxcox_exponent
+from tests.support import NAN, from_columns, to_pandas, tuples
 
 
 def counted(spark, values):

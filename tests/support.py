@@ -99,23 +99,11 @@ def assert_normal(values, mean, std):
     assert abs(np.std(values) - std) <= 5 * std / math.sqrt(2 * len(values))
 
 
-def best_boxcox_exponent(x):
-    """The root of the log-likelihood's derivative, by bisection."""
-    logs = np.log(x) - np.log(x).mean()
-    low, high = -60.0, 61.0
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        y = np.expm1(middle * logs) / middle
-        slope = np.cov(y, (logs * np.exp(middle * logs) - y) / middle)[0, 1]
-        low, high = (low, middle) if slope > 0 else (middle, high)
-    return low
-
-
-def gap_distances(point, points):
-    """The mean squared difference over shared coordinates from one point to many; infinite where none is shared."""
-    squares = (points - point) ** 2
-    n_shared = np.isfinite(squares).sum(axis=1)
-    return np.where(n_shared > 0, np.nansum(squares, axis=1) / np.maximum(n_shared, 1), np.inf).round(8)
+def assert_completes(completed, gapped):
+    """Present values are unchanged, and every gap holds an observed value of its column."""
+    for name, values in gapped.items():
+        assert completed[name][values.notna()].equals(values.dropna()), name
+        assert completed[name].isin(values.dropna()).all(), name
 
 
 def _kind(data_type):
