@@ -34,7 +34,7 @@ class ForestSettings:
     """The size of a forest. The cost of a fit and the size of the model about double with each level of depth."""
 
     n_trees: int = 100
-    max_depth: int = 7
+    max_depth: int = 10
     max_bins: int = 64
     seed: int = 42
 
@@ -96,9 +96,8 @@ class Forest:
         )
         n_rows, least, greatest = cells.frame.agg(F.sum("_n_rows"), F.min("_least"), F.max("_greatest")).first()
         n_parts = F.ceil(F.col("_n_rows") / max(n_rows * MAX_SHARE_PER_DRAW, 1))
-        parts = cells.frame.select(
-            "_cell", "_mean", F.explode(F.array_repeat(F.col("_n_rows") / n_parts, n_parts.cast("int"))).alias("_weight")
-        )
+        weights = F.array_repeat(F.col("_n_rows") / n_parts, n_parts.cast("int"))
+        parts = cells.frame.select("_cell", "_mean", F.explode(weights).alias("_weight"))
         regressor = RandomForestRegressor(
             labelCol="_mean",
             weightCol="_weight",

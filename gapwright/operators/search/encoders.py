@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -21,6 +20,7 @@ from gapwright.session import broadcast_bytes
 
 # The input limit of the encoders.
 MAX_TOKENS = 256
+MODEL_FILES = ("model.onnx", "tokenizer.json")
 ENCODED = "n_tokens int, embedding array<float>"
 
 
@@ -77,47 +77,54 @@ class TokenVectorEncoder:
         return summed.withColumn("embedding", unit_length(F.col("embedding")).cast("array<float>"))
 
 
-@dataclass(frozen=True)
 class TransformerEncoder:
     """The state of the first token in a pretrained transformer that has been exported to ONNX.
 
-    Both files must be readable under these paths on every executor, for example through ``--files``.
-    The model takes ``input_ids`` and ``attention_mask``, and its first output is the last hidden state.
-    Needs the packages onnxruntime and tokenizers on the executors.
+    The model takes ``input_ids`` and ``attention_mask``, and its first output is the last hidden state. It is sent
+    to the executors once; the format limits it to 2 GB. They need the packages onnxruntime and tokenizers.
     """
 
-    model_path: str
-    tokenizer_path: str
-    max_tokens: int = MAX_TOKENS
-    texts_per_call: int = 32
+    def __init__(
+        self, spark: SparkSession, model: bytes, tokenizer: str, max_tokens: int = MAX_TOKENS, texts_per_call: int = 32
+    ):
+        self._shared = spark.sparkContext.broadcast((model, tokenizer))
+        self._max_tokens, self._texts_per_call = max_tokens, texts_per_call
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str, **options: int) -> TransformerEncoder:
+        """Read ``model.onnx`` and ``tokenizer.json`` from a folder on any file system that Spark can read."""
+        reader = spark.read.format("binaryFile")
+        model, tokenizer = (reader.load(f"{model_dir}/{name}").first().content for name in MODEL_FILES)
+        return cls(spark, bytes(model), tokenizer.decode(), **options)
 
     def encode(self, df: DataFrame, text: str) -> DataFrame:
-        """See ``Encoder.encode``. Each task loads the model once."""
+        """See ``Encoder.encode``. Each task starts the model once."""
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer, model = self._load()
+            model, tokenizer = self._start()
             for texts in batches:
                 ids = [encoding.ids for encoding in tokenizer.encode_batch(texts.to_pylist())]
                 lengths = np.array([len(row) for row in ids])
                 # Texts of similar length share a call, so little of it is padding.
                 order = lengths.argsort()
-                calls = np.split(order, range(self.texts_per_call, len(order), self.texts_per_call))
+                calls = np.split(order, range(self._texts_per_call, len(order), self._texts_per_call))
                 states = np.vstack([_first_states(model, [ids[i] for i in call]) for call in calls])
                 yield _encoded(lengths, states[order.argsort()])
 
         encoded = df.withColumn(text, F.arrow_udf(encode, ENCODED)(text))
         return encoded.select(*(name for name in df.columns if name != text), f"{text}.*")
 
-    def _load(self):
+    def _start(self):
         import onnxruntime
         import tokenizers
 
-        tokenizer = tokenizers.Tokenizer.from_file(self.tokenizer_path)
-        tokenizer.enable_truncation(self.max_tokens)
+        model, definition = self._shared.value
+        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.enable_truncation(self._max_tokens)
         tokenizer.no_padding()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return tokenizer, onnxruntime.InferenceSession(self.model_path, options)
+        return onnxruntime.InferenceSession(model, options), tokenizer
 
 
 def _first_states(model, ids: list[list[int]]) -> np.ndarray:

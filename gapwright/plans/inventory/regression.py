@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from gapwright.operators.models.forest import Forest, ForestSettings
 from gapwright.operators.models.linear import LinearModel
 from gapwright.operators.sampling import train_test_split, training_rows
 from gapwright.plans.inventory.cleaning import MEASURES, read_cleaned
-from gapwright.runtime import checkpoint, concurrently
+from gapwright.runtime import checkpoint, map_concurrently
 from gapwright.sources.tables import ROW_KEY
 
 # The numeric inputs for each target. Both models also get one indicator per maker.
@@ -36,7 +35,7 @@ def linear_predictions(split: DataFrame, key: Sequence[str]) -> DataFrame:
     def predict(target: str) -> DataFrame:
         return LinearModel.fit(training_rows(split), target, INPUTS[target], "manufacturer").predict(split)
 
-    return _stacked(concurrently(split.sparkSession, *(partial(predict, target) for target in INPUTS)), key)
+    return _stacked(map_concurrently(split.sparkSession, predict, INPUTS), key)
 
 
 def forest_predictions(split: DataFrame, key: Sequence[str], settings: ForestSettings) -> DataFrame:
@@ -47,7 +46,7 @@ def forest_predictions(split: DataFrame, key: Sequence[str], settings: ForestSet
     def predict(target: str) -> DataFrame:
         return Forest.fit(train, target, INPUTS[target], makers, settings).predict(split)
 
-    return _stacked(concurrently(split.sparkSession, *(partial(predict, target) for target in INPUTS)), key)
+    return _stacked(map_concurrently(split.sparkSession, predict, INPUTS), key)
 
 
 def inventory_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +73,10 @@ def inventory_random_forest(spark: SparkSession, data_dir: str, max_depth: int =
     return _with_side_error(forest_predictions(split, ROW_KEY, ForestSettings(max_depth=max_depth)))
 
 
-def _stacked(predictions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+def _stacked(predictions: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
     by_target = {
         target: rows.select(*key, "split_side", F.col(target).alias("actual"), "predicted")
-        for target, rows in zip(INPUTS, predictions)
+        for target, rows in predictions.items()
     }
     return stack(by_target, "target")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from gapwright.plans.inventory.features import (
 )
 from gapwright.plans.inventory.ingest import RECORD_KEY, load_archives
 from gapwright.plans.inventory.regression import forest_predictions, linear_predictions, split_for_models
-from gapwright.runtime import checkpoint, concurrently
+from gapwright.runtime import checkpoint, concurrently, local_table
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table
 
@@ -69,11 +70,13 @@ def _scores(cleaned: DataFrame, forest: ForestSettings) -> DataFrame:
         lambda: forest_predictions(split, RECORD_KEY, forest),
     )
     actual = {side: F.when(F.col("split_side") == side, F.col("actual")) for side in ("train", "test")}
-    predictions = stack({"linear": linear, "random_forest": random_forest}, "regressor")
-    return predictions.groupBy("target", "regressor").agg(
+    regressors = {"linear": linear, "random_forest": random_forest}
+    scores = stack(regressors, "regressor").groupBy("target", "regressor").agg(
         *(F.count(value).alias(f"n_{side}") for side, value in actual.items()),
         *(rmse(value, F.col("predicted")).alias(f"{side}_rmse") for side, value in actual.items()),
     )
+    models = local_table(cleaned.sparkSession, product(MEASURES, regressors), "target string, regressor string")
+    return models.join(F.broadcast(scores), models.columns, "left").fillna({"n_train": 0, "n_test": 0})
 
 
 def _write_features(cleaned: DataFrame, outputs: Outputs) -> None:

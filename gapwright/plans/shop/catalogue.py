@@ -39,10 +39,9 @@ def product_transformer_embeddings(
 ) -> DataFrame:
     """Encode every product text with a pretrained transformer of your own, and store the unit vectors.
 
-    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json`` and must be readable on every executor.
+    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``.
     """
-    encoder = TransformerEncoder(f"{model_dir}/model.onnx", f"{model_dir}/tokenizer.json")
-    vectors = embed_products(product_texts(spark, data_dir), encoder)
+    vectors = embed_products(product_texts(spark, data_dir), TransformerEncoder.load(spark, model_dir))
     return Outputs(spark, "product_transformer_embeddings", out_dir).write("product_vectors", vectors)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.functions.vectors import is_finite_vector, unit_length
-from gapwright.operators.search.encoders import Encoder
+from gapwright.operators.search.encoders import Encoder, TransformerEncoder
 from gapwright.operators.search.vector_index import VectorIndex, approximate_index, exact_index
 from gapwright.plans.shop.catalogue import embed_products, product_texts, token_encoder
 from gapwright.plans.shop.histories import HISTORY_LENGTH, history_texts, interest_events, keep_latest
@@ -39,11 +39,17 @@ class Recommender:
         history_length: int = HISTORY_LENGTH,
         list_length: int = LIST_LENGTH,
         make_index: IndexMaker = exact_index,
+        vectors: DataFrame | None = None,
     ) -> Recommender:
-        """Prepare the products of a table with ``item_id`` and ``item_text``."""
+        """Prepare the products of a table with ``item_id`` and ``item_text``.
+
+        ``vectors`` are their embeddings by the same encoder, if an earlier job has stored them.
+        """
         if min(history_length, list_length) < 1:
             raise ValueError("The history length and the list length must be at least 1.")
-        items = embed_products(texts, encoder).selectExpr("item_id", "embedding AS vector")
+        if vectors is None:
+            vectors = embed_products(texts, encoder)
+        items = vectors.selectExpr("item_id", "embedding AS vector")
         stored_texts, index = concurrently(
             texts.sparkSession, lambda: measure(texts), lambda: make_index(items, list_length, history_length)
         )
@@ -60,17 +66,34 @@ class Recommender:
 
 
 def user_recommendations(
-    spark: SparkSession, data_dir: str, history_length: int = HISTORY_LENGTH, list_length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    history_length: int = HISTORY_LENGTH,
+    list_length: int = LIST_LENGTH,
+    model_dir: str | None = None,
+    vectors_dir: str | None = None,
 ) -> DataFrame:
-    """Recommend to every user the unseen products that are exactly the most similar to their recent ones."""
-    return _for_all_users(spark, data_dir, history_length, list_length, exact_index)
+    """Recommend to every user the unseen products that are exactly the most similar to their recent ones.
+
+    Texts are encoded with the token vectors, or with the transformer in ``model_dir``. ``vectors_dir`` is a table of
+    product vectors that an embedding job has stored with the same encoder; it spares encoding the products again.
+    """
+    return _for_all_users(spark, data_dir, exact_index, history_length, list_length, model_dir, vectors_dir)
 
 
 def user_recommendations_approx(
-    spark: SparkSession, data_dir: str, history_length: int = HISTORY_LENGTH, list_length: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    history_length: int = HISTORY_LENGTH,
+    list_length: int = LIST_LENGTH,
+    model_dir: str | None = None,
+    vectors_dir: str | None = None,
 ) -> DataFrame:
-    """Recommend by searching only the clusters of products nearest to each user, for very large catalogues."""
-    return _for_all_users(spark, data_dir, history_length, list_length, approximate_index)
+    """Recommend by searching only the clusters of products nearest to each user, for very large catalogues.
+
+    The options are those of ``user_recommendations``.
+    """
+    return _for_all_users(spark, data_dir, approximate_index, history_length, list_length, model_dir, vectors_dir)
 
 
 def embedding_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -82,13 +105,22 @@ def embedding_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     )
     stored = measure(items)
     queries = stored.frame.selectExpr("item_id AS query_id", "vector", "array(item_id) AS excluded")
-    return exact_index(stored, k, max_excluded=1).search(queries).toDF("vec_id", "neighbor_rank", "neighbor_id", "score")
+    found = exact_index(stored, k, max_excluded=1).search(queries)
+    return found.toDF("vec_id", "neighbor_rank", "neighbor_id", "score")
 
 
 def _for_all_users(
-    spark: SparkSession, data_dir: str, history_length: int, list_length: int, make_index: IndexMaker
+    spark: SparkSession,
+    data_dir: str,
+    make_index: IndexMaker,
+    history_length: int,
+    list_length: int,
+    model_dir: str | None,
+    vectors_dir: str | None,
 ) -> DataFrame:
-    texts, encoder = product_texts(spark, data_dir), token_encoder(spark, data_dir)
-    recommender = Recommender.build(texts, encoder, history_length, list_length, make_index)
+    texts = product_texts(spark, data_dir)
+    encoder = TransformerEncoder.load(spark, model_dir) if model_dir else token_encoder(spark, data_dir)
+    vectors = spark.read.parquet(vectors_dir) if vectors_dir else None
+    recommender = Recommender.build(texts, encoder, history_length, list_length, make_index, vectors)
     events = interest_events(read_table(spark, data_dir, "shop_events"))
     return recommender.recommend(keep_latest(events, history_length))

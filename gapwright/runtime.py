@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -113,6 +114,13 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def map_concurrently[Name, Result](
+    spark: SparkSession, step: Callable[[Name], Result], names: Collection[Name]
+) -> dict[Name, Result]:
+    """Run one step for each name side by side, and give the results by name."""
+    return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan of few small files. A scan that has enough splits is not shuffled."""
     cores = parallelism(scan.sparkSession)

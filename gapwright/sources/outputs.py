@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwright.runtime import concurrently, new_folder
+from gapwright.runtime import map_concurrently, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,5 +37,4 @@ class Outputs:
 
     def write_all(self, **reports: Report) -> dict[str, DataFrame]:
         """Write several tables side by side. Pass a function for one that runs jobs while it is built."""
-        steps = (partial(self.write, name, report) for name, report in reports.items())
-        return dict(zip(reports, concurrently(self._spark, *steps)))
+        return map_concurrently(self._spark, lambda name: self.write(name, reports[name]), reports)

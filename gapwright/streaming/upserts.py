@@ -47,9 +47,10 @@ class KeyedTable:
         if not self._is_staged(batch_id):
             changed = checkpoint(new_rows())
             kept = self._buckets_of(changed).join(changed, self._key, "left_anti")
-            merged = self._with_bucket(changed).unionByName(kept).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "n_buckets": F.lit(self._n_buckets)}
+            merged = self._with_bucket(changed).unionByName(kept).withColumns(stamp)
             merged.write.mode("overwrite").parquet(self._stage_path)
-        writer = self._staged().drop("batch_id").hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer = self._staged().drop("batch_id", "n_buckets").hint("rebalance", "bucket").write.partitionBy("bucket")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
@@ -68,8 +69,11 @@ class KeyedTable:
         return self._stored().where(F.col("bucket").isin(touched))
 
     def _staged(self) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, bucket int, batch_id bigint").parquet(self._stage_path)
+        schema = f"{self._schema}, bucket int, batch_id bigint, n_buckets int"
+        return self._spark.read.schema(schema).parquet(self._stage_path)
 
     def _is_staged(self, batch_id: int) -> bool:
-        finished = path_exists(self._spark, f"{self._stage_path}/_SUCCESS")
-        return finished and not self._staged().where(F.col("batch_id") == batch_id).isEmpty()
+        last = self._staged().first() if path_exists(self._spark, f"{self._stage_path}/_SUCCESS") else None
+        if last and last.n_buckets != self._n_buckets:
+            raise ValueError(f"{self._path} has {last.n_buckets} buckets and can't go on with {self._n_buckets}.")
+        return last is not None and last.batch_id == batch_id

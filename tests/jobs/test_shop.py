@@ -5,7 +5,7 @@ import pytest
 from gapwright.plans.shop import catalogue, histories, recommendations
 from gapwright.plans.shop.sql import USER_ITEM_SCORES
 from tests.operators.tiny_model import write_model
-from tests.support import run_sql, settings, stored, to_pandas, write_table
+from tests.support import run_sql, settings, stored, to_pandas, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,9 @@ def test_every_product_text_goes_through_an_exported_model(spark, small_dir, tmp
     products = stored(small_dir, "products", "item_id").dropna(subset=["title", "description", "brand", "tags"])
     assert vectors.index.equals(products.index) and vectors.n_tokens.max() <= 256
     np.testing.assert_allclose(np.linalg.norm(np.stack(vectors.embedding), axis=1), 1, rtol=1e-5)
+
+
+def test_stored_vectors_give_the_same_lists(spark, small_dir, tmp_path):
+    catalogue.product_embedding_build(spark, small_dir, str(tmp_path))
+    reused = recommendations.user_recommendations(spark, small_dir, vectors_dir=f"{tmp_path}/product_vectors")
+    assert tuples(reused) == tuples(recommendations.user_recommendations(spark, small_dir))

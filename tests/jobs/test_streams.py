@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from gapwright.plans.flights import sql as flight_sql
 from gapwright.plans.shop import sql as shop_sql
+from gapwright.sources.outputs import Outputs
 from gapwright.streaming import flights, shop
 from gapwright.streaming.upserts import KeyedTable
 from tests.support import assert_same_rows, run_sql, tuples, write_table
@@ -66,3 +67,16 @@ def test_a_list_goes_away_when_the_user_has_seen_everything(spark, tmp_path):
         click = {"user_id": "u", "item_id": item, "event_type": "click", "ts": "2025-09-01 10:00:00"}
         write_table(tmp_path, "shop_events", [click], part=item)
         assert tuples(shop.stream_user_recommendations(spark, str(tmp_path), str(tmp_path / "out"))) == expected
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    def table(n_buckets):
+        return KeyedTable(spark, Outputs(spark, "job", str(tmp_path)), "t", "id bigint, v int", "id", n_buckets)
+
+    table(4).upsert(0, lambda: spark.range(40).selectExpr("id", "0 AS v"))
+    before = set(tmp_path.glob("t/*/*.parquet"))
+    table(4).upsert(1, lambda: spark.range(1).selectExpr("id", "1 AS v"))
+    assert tuples(table(4).read()) == [(i, int(i == 0)) for i in range(40)]
+    assert len(before) == 4 and len(before & set(tmp_path.glob("t/*/*.parquet"))) == 3
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        table(5).upsert(2, table(5).read)

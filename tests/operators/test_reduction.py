@@ -1,0 +1,16 @@
+import numpy as np
+import pytest
+
+from gapwright.operators import reduction
+
+
+@pytest.mark.parametrize("n_numbers", [2, 10**6], ids=["collected at once", "merged in levels"])
+def test_every_row_counts_once(spark, monkeypatch, n_numbers):
+    def count_and_sum(batch):
+        for value in batch["id"].to_pylist():
+            yield (value % 2,), np.array([[1.0, value]])
+
+    monkeypatch.setattr(reduction, "FAN_IN", 3)
+    rows = spark.range(200, numPartitions=10).where("id < 100")
+    merged = reduction.merge_summaries(rows, 10, count_and_sum, np.add, n_numbers)
+    assert {label: matrix.tolist() for label, matrix in merged.items()} == {(0,): [[50, 2450]], (1,): [[50, 2500]]}

@@ -66,7 +66,7 @@ def test_a_transformer_gives_its_first_state_whatever_shares_the_call(spark, tmp
     weights = np.random.default_rng(12).normal(size=(4, 768))
     write_model(tmp_path, ["red", "kettle"], weights)
     token_ids = {"red kettle": [1, 2, 3], "": [1], "red " * 400: [1] + [2] * 255, "blue": [1, 0], "kettle": [1, 3]}
-    encoder = TransformerEncoder(str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"), texts_per_call=2)
+    encoder = TransformerEncoder.load(spark, str(tmp_path), texts_per_call=2)
     encoded = to_pandas(encoder.encode(from_columns(spark, id=np.arange(5), text=list(token_ids)).coalesce(1), "text"), "id")
     states = np.array([weights[1] + weights[ids].sum(axis=0) for ids in token_ids.values()])
     assert encoded.n_tokens.tolist() == [3, 1, 256, 2, 2]

@@ -3,7 +3,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from gapwright.sources.archives import unzip_texts
+from gapwright.sources.archives import read_archives, unzip_texts
 from gapwright.sources.delimited import LINES_PER_CHUNK, CsvColumn, accepted, parse_files, set_aside, split_column
 from tests.support import tuples
 
@@ -71,6 +71,13 @@ def test_archives_that_cannot_be_read_whole_give_no_records(spark):
     assert "CRC" in reasons[1][2] and "2 files" in reasons[3][2]
 
 
+def test_archives_are_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "filing.zip").write_bytes(zipped("Name,N\na,1\n"))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    parsed = parse_files(unzip_texts(read_archives(spark, str(tmp_path)), "path"), "path", COLUMNS)
+    assert tuples(parsed) == [(f"file:{tmp_path}/filing.zip", 1, 1, "a", None, None)]
+
+
 def test_split_column_never_drops_a_row(spark):
     lines = spark.createDataFrame(list(enumerate([" 1e1 , a ,more", '"1,5",b', "7", ",", None])), "id int, line string")
     assert tuples(split_column(lines, "line", {"x": "double", "label": "string"})) == [

@@ -3,7 +3,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from gapwright.runtime import Scratch, measure, shared_folder
-from gapwright.sources.csv_files import read_csv, write_csv
+from gapwright.sources.csv_files import explore_csv, read_csv, write_csv
 from gapwright.sources.outputs import Outputs
 from tests.support import tuples
 
@@ -19,6 +19,15 @@ def test_csv_gives_back_every_combination_of_awkward_text(spark, tmp_path):
     assert back == {i: (text or None, i, price, text or None) for text, i, price, _ in rows}
 
 
+def test_undeclared_columns_get_the_narrowest_type_that_loses_nothing(spark, tmp_path):
+    lines = ["n,x,at,a.code,unused", '"0951",1e3,2025-09-01 10:00:00,7,a', 'NA,2.5,,"6d, ""b""",b', "-6.00,nan,null,,c"]
+    (tmp_path / "made_up.csv").write_text("\r\n".join(lines))
+    table = explore_csv(spark, str(tmp_path), ["n", "x", "at", "a.code"])
+    assert [data_type for _, data_type in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
+    assert tuples(table.drop("at")) == [(None, 2.5, '6d, "b"'), (-6, None, None), (951, 1000.0, "7")]
+    assert explore_csv(spark, str(tmp_path), ["n"], missing_tokens=[""]).where("n = 'NA'").count() == 1
+
+
 def test_a_rerun_replaces_its_own_tables_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     Outputs(spark, "job", str(tmp_path)).write_all(a=spark.range(5), b=lambda: spark.range(1))
