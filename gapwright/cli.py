@@ -20,7 +20,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--out-dir", help="folder for the job's tables; its result is stored there as 'result'")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows (default: 20)")

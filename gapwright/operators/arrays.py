@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+CELLS_PER_SLICE = 2_000_000
+
 
 def to_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles."""
@@ -47,3 +49,9 @@ def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
             waiting, n_waiting = [], 0
     if n_waiting:
         yield pa.concat_batches(waiting)
+
+
+def row_slices(n_rows: int, n_columns: int) -> list[slice]:
+    """Slices of rows such that a matrix with so many columns stays small."""
+    step = max(CELLS_PER_SLICE // max(n_columns, 1), 32)
+    return [slice(start, start + step) for start in range(0, n_rows, step)]

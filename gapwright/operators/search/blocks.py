@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from gapwright.operators.arrays import rebatch
 from gapwright.runtime import Measured, checkpoint, local_table
-from gapwright.session import MAX_TASKS, group_rows, parallelism
+from gapwright.session import MAX_TASKS, parallelism
 
 QUERIES_PER_BATCH = 30_000
 MIN_QUERIES_PER_BLOCK = 500
@@ -55,14 +55,19 @@ class Celled:
 
 
 def search_cells(
-    queries: Celled, candidates: Celled, work: BlockWork, schema: T.StructType, candidates_per_block: int
+    queries: Celled,
+    candidates: Celled,
+    work: BlockWork,
+    schema: T.StructType,
+    candidates_per_block: int,
+    queries_per_block: int,
 ) -> DataFrame:
     """Let every query meet all candidates of its cell. It gets one answer from each block that the cell needs."""
     spark = queries.frame.sparkSession
     cells = sorted(queries.sizes.keys() & candidates.sizes.keys())
     n_queries = sum(queries.sizes[cell] for cell in cells)
     fair_share = max(math.ceil(n_queries / parallelism(spark)), MIN_QUERIES_PER_BLOCK)
-    queries_per_block = min(fair_share, group_rows(spark))
+    queries_per_block = min(fair_share, queries_per_block)
 
     grids, n_blocks, n_candidates = [], 0, 0
     for cell in sorted(cells, key=lambda cell: -queries.sizes[cell] * candidates.sizes[cell]):

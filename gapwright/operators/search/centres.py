@@ -1,4 +1,4 @@
-"""Spherical k-means, which gives a vector index its cells. The centres shape the work, never an exact result."""
+"""Spherical k-means, and the geometry that lets a search skip clusters. Centres shape the work, not an exact result."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gapwright.functions.draws import uniform
-from gapwright.operators.arrays import to_matrix
+from gapwright.operators.arrays import row_slices, to_matrix
 from gapwright.operators.reduction import Summaries, merge_summaries
-from gapwright.operators.search.scoring import GRID, row_slices
 from gapwright.runtime import Measured, checkpoint
 from gapwright.session import parallelism
 
 TRAINING_VECTORS_PER_CENTRE = 256
-TRAINING_STEPS = 5
+TRAINING_STEPS = 4
 MIN_VECTORS_PER_TASK = 2000
+# Vectors are added up in whole multiples of 1 / GRID, so that the order of adding doesn't matter.
+GRID = 2.0**26
+# Covers the rounding of single-precision vectors, which an angle near 0 magnifies.
+ANGLE_MARGIN = 5e-3
 
 
 def train_centres(items: Measured, n_centres: int) -> np.ndarray:
@@ -28,25 +31,50 @@ def train_centres(items: Measured, n_centres: int) -> np.ndarray:
     drawn = items.frame.select("vector", uniform(["item_id"], 0, "centres").alias("ticket"))
     training = checkpoint(drawn.where(F.col("ticket") < n_vectors / items.n_rows).repartition(n_tasks))
 
-    seeds = to_matrix(training.orderBy("ticket").limit(n_centres).toArrow()["vector"])
-    centres = np.unique(seeds[seeds.any(axis=1)], axis=0) if seeds.any() else np.eye(1, seeds.shape[1])
+    centres = _first_centres(to_matrix(training.orderBy("ticket").limit(n_centres).toArrow()["vector"]))
     for _ in range(TRAINING_STEPS):
-        (sums,) = merge_summaries(training, n_tasks, partial(_sums, centres), np.add, centres.size).values()
-        # Adding the old centre keeps one that has attracted nothing in its place.
-        moved = sums + centres
-        centres = moved / np.linalg.norm(moved, axis=1, keepdims=True)
+        (sums,) = merge_summaries(training, n_tasks, partial(_batch_sums, centres), np.add, centres.size).values()
+        centres = _moved(centres, sums)
     return centres
 
 
+def rough_centres(vectors: np.ndarray, n_centres: int) -> np.ndarray:
+    """Centres for the vectors within one task, from a single step of k-means."""
+    centres = _first_centres(vectors[:: math.ceil(len(vectors) / n_centres)])
+    return _moved(centres, _sums(centres, vectors))
+
+
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each vector's nearest centre, and its inner product with that centre."""
-    parts = row_slices(len(vectors), len(centres))
-    cells = np.concatenate([(vectors[part] @ centres.T).argmax(axis=1) for part in parts])
+    rough, parts = centres.astype(np.float32).T, row_slices(len(vectors), len(centres))
+    cells = np.concatenate([(vectors[part].astype(np.float32) @ rough).argmax(axis=1) for part in parts])
     return cells, (vectors * centres[cells]).sum(axis=1)
 
 
-def _sums(centres: np.ndarray, batch: pa.RecordBatch) -> Summaries:
-    """The sum of the vectors at each centre, in whole units of a fine grid so that the order doesn't matter."""
-    vectors, sums = to_matrix(batch["vector"]), np.zeros(centres.shape)
-    np.add.at(sums, nearest_centres(vectors, centres)[0], np.rint(vectors * GRID))
-    yield (), sums
+def angles(inner_products: np.ndarray) -> np.ndarray:
+    """The angles between unit vectors that have these inner products."""
+    return np.arccos(inner_products.clip(-1, 1))
+
+
+def could_reach(centre_angles: np.ndarray, radii: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether a cluster could hold an item within the angle ``reach`` of a query, by the triangle inequality."""
+    return centre_angles - radii <= reach + ANGLE_MARGIN
+
+
+def _first_centres(seeds: np.ndarray) -> np.ndarray:
+    return np.unique(seeds[seeds.any(axis=1)], axis=0) if seeds.any() else np.eye(1, seeds.shape[1])
+
+
+def _sums(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    cells, _ = nearest_centres(vectors, centres)
+    return np.column_stack([np.bincount(cells, axis, len(centres)) for axis in np.rint(vectors * GRID).T])
+
+
+def _batch_sums(centres: np.ndarray, batch: pa.RecordBatch) -> Summaries:
+    yield (), _sums(centres, to_matrix(batch["vector"]))
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Adding the old centre keeps one that has attracted nothing in its place."""
+    moved = sums + centres
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)

@@ -1,223 +1,165 @@
 """Top-k search by inner product over vectors of length 1 (or 0).
 
-Items have ``item_id`` and ``vector``. Queries have ``query_id``, ``vector`` and ``excluded``, a list of item ids that
-they must not get. A search gives ``query_id``, ``rank``, ``item_id`` and ``score``; equal scores go to the smaller id.
-Scores are computed as matrix products inside tasks, and only the best k per query ever leave a task.
+Items have ``item_id`` and ``vector``. Queries have ``query_id``, ``vector`` and ``excluded``, a list of at most
+``max_excluded`` item ids that they must not get. Scores are matrix products inside tasks, and only the best few per
+query ever leave a task. Copies of a vector, among items or queries, are collapsed before they cost any work.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gapwright.functions.draws import uniform
-from gapwright.operators.arrays import to_lists, to_matrix
-from gapwright.operators.search.blocks import Celled, search_cells
-from gapwright.operators.search.centres import nearest_centres, train_centres
-from gapwright.operators.search.scoring import ItemBlock, row_slices
+from gapwright.operators.arrays import to_matrix
+from gapwright.operators.joins import lookup
+from gapwright.operators.search.block_vectors import ItemBlock
+from gapwright.operators.search.vector_cells import MAX_CELLS, VectorCells, match_list_type
 from gapwright.runtime import Measured, checkpoint, measure
-from gapwright.session import broadcast_bytes, group_rows
+from gapwright.session import broadcast_bytes, group_rows, tasks_for
 
-# Bounds the centres that every task holds. Cells that get too large are salted.
-MAX_CELLS = 16_384
 CALIBRATION_QUERIES = 400
-# Covers the rounding of single-precision vectors, which an angle near 0 magnifies.
-ANGLE_MARGIN = 2e-3
+# An approximate search takes no chances on a vector that more than this share of all queries ask with.
+POPULAR_SHARE = 0.001
 
 
-class VectorIndex(Protocol):
+class VectorIndex(ABC):
     """Items that have been prepared once for any number of searches."""
 
+    def __init__(self, k: int, max_excluded: int):
+        self._k, self._n_matches = k, k + max_excluded
+
     def search(self, queries: DataFrame) -> DataFrame:
-        """The best items of each query."""
+        """``query_id``, ``rank``, ``item_id`` and ``score`` of each query's best k items, ties to the smaller id."""
+        allowed = "filter(matches, found -> array_contains(excluded, found.item_id) IS NOT TRUE)"
+        listed = self._with_matches(queries).selectExpr("query_id", f"posexplode(slice({allowed}, 1, {self._k}))")
+        return listed.selectExpr("query_id", "pos + 1 AS rank", "col.item_id AS item_id", "0 - col.loss AS score")
+
+    @abstractmethod
+    def _with_matches(self, queries: DataFrame) -> DataFrame:
+        """Add the sorted ``matches``: enough of them that k remain after any exclusions."""
 
 
-def exact_index(items: DataFrame | Measured, k: int, max_excluded: int) -> VectorIndex:
+def exact_index(items: DataFrame, k: int, max_excluded: int) -> VectorIndex:
     """An index that finds the true top k: broadcast if the items are measured to be few, clustered otherwise."""
-    stored = measure(items)
-    spark = stored.frame.sparkSession
-    if stored.n_rows == 0 or stored.n_bytes <= broadcast_bytes(spark):
-        return _BroadcastIndex(stored, k)
-    n_cells = math.ceil(16 * stored.n_rows / group_rows(spark))
-    return _PrunedIndex(_Clusters.of(stored, n_cells, k, max_excluded))
+    stored = _without_spare_copies(items, k + max_excluded)
+    if stored.n_rows == 0 or stored.n_bytes <= broadcast_bytes(items.sparkSession):
+        return _BroadcastIndex(stored, k, max_excluded)
+    n_cells = math.ceil(16 * stored.n_rows / group_rows(items.sparkSession))
+    return _PrunedIndex(VectorCells.of(stored, n_cells), k, max_excluded)
 
 
-def approximate_index(items: DataFrame, k: int, max_excluded: int, recall: float = 0.92) -> VectorIndex:
-    """An inverted-file index that searches just enough of the nearest clusters to find about ``recall`` of the top k."""
-    stored = measure(items)
+def approximate_index(items: DataFrame, k: int, max_excluded: int, recall: float = 0.95) -> VectorIndex:
+    """An inverted-file index that searches just enough of the nearest cells to find about ``recall`` of the top k."""
+    stored = _without_spare_copies(items, k + max_excluded)
     if stored.n_rows == 0:
-        return _BroadcastIndex(stored, k)
-    return _ProbingIndex(_Clusters.of(stored, math.isqrt(stored.n_rows), k, max_excluded), recall, k + max_excluded)
+        return _BroadcastIndex(stored, k, max_excluded)
+    return _ProbingIndex(VectorCells.of(stored, math.isqrt(stored.n_rows)), k, max_excluded, recall)
 
 
-class _BroadcastIndex:
-    """All items on every executor, so that queries need no shuffle."""
+def _without_spare_copies(items: DataFrame, n_matches: int) -> Measured:
+    """Of equal vectors, only the first few ids can be in any answer."""
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("item_id"))
+    useful = items.withColumn("copy_no", copy_no).where(F.col("copy_no") <= n_matches)
+    return measure(useful.select("item_id", "vector"))
 
-    def __init__(self, items: Measured, k: int):
-        self._k, self._items = k, items.frame
-        self._shared = items.frame.sparkSession.sparkContext.broadcast(items.frame.toArrow())
 
-    def search(self, queries: DataFrame) -> DataFrame:
-        shared, k = self._shared, self._k
+class _BroadcastIndex(VectorIndex):
+    """All items on every executor, so that queries need no shuffle."""
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if shared.value.num_rows:
-                block = ItemBlock(pa.concat_batches(shared.value.to_batches()))
-                yield from (block.answers(batch, k) for batch in batches)
+    def __init__(self, items: Measured, k: int, max_excluded: int):
+        super().__init__(k, max_excluded)
+        self._match_list = match_list_type(items.frame)
+        self._shared = items.frame.sparkSession.sparkContext.broadcast(items.frame.toArrow()) if items.n_rows else None
 
-        return _ranked(queries.mapInArrow(answer, _answer_schema(queries, self._items)))
+    def _with_matches(self, queries: DataFrame) -> DataFrame:
+        shared, n_matches = self._shared, self._n_matches
+        unmatched = queries.drop("vector").withColumn("matches", F.lit(None).cast(self._match_list))
 
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = ItemBlock(shared.value)
+            for batch in batches:
+                matches = block.best(to_matrix(batch["vector"]), n_matches)
+                yield batch.drop_columns("vector").append_column("matches", matches)
 
-@dataclass(frozen=True)
-class _Clusters:
-    """Items in cells around unit centres. ``radii`` has the widest angle between each centre and its items."""
+        return queries.mapInArrow(match, unmatched.schema) if shared else unmatched
 
-    items: Celled
-    centres: np.ndarray
-    radii: np.ndarray
-    k: int
 
-    @classmethod
-    def of(cls, items: Measured, n_cells: int, k: int, max_excluded: int) -> _Clusters:
-        centres = train_centres(items, min(n_cells, MAX_CELLS))
+class _ClusteredIndex(VectorIndex):
+    """Items in cells. Each distinct query vector travels to the cells that it needs."""
 
-        def place(vectors):
-            cells, closeness = nearest_centres(to_matrix(vectors), centres)
-            return pa.StructArray.from_arrays([cells.astype(np.int32), _angles(closeness)], ["cell", "angle"])
+    def __init__(self, cells: VectorCells, k: int, max_excluded: int):
+        super().__init__(k, max_excluded)
+        self._cells = cells
 
-        # Of equal vectors, only the first few ids can be in any answer.
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("item_id"))
-        useful = items.frame.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + max_excluded)
-        placed = checkpoint(
-            useful.withColumn("place", F.arrow_udf(place, "cell int, angle double")("vector")).select(
-                "item_id", "vector", "place.*"
-            )
+    def _with_matches(self, queries: DataFrame) -> DataFrame:
+        # Spark sorts by a leading hash far faster than by an array.
+        stored, key = measure(queries.withColumn("hash", F.xxhash64("vector"))), ["hash", "vector"]
+        vectors = stored.frame.groupBy(*key).agg(
+            F.min("query_id").alias("query_id"), (F.count("*") > 1 + POPULAR_SHARE * stored.n_rows).alias("is_popular")
         )
-        sizes, radii = {}, np.zeros(len(centres))
-        for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("angle")).collect():
-            sizes[cell], radii[cell] = size, radius
-        return cls(Celled(placed.drop("angle"), ["item_id"], sizes), centres, radii, k)
-
-    def nearest_cells(self, n_probes: int, min_items: int) -> Column:
-        """A query's nearest ``n_probes`` cells, and further ones until they hold ``min_items`` together."""
-        sizes = np.array([self.items.sizes.get(cell, 0) for cell in range(len(self.centres))])
-
-        def choose(closeness: np.ndarray) -> np.ndarray:
-            order = np.argsort(-closeness, axis=1, kind="stable")
-            needed = (np.arange(len(sizes)) < n_probes) | (sizes[order].cumsum(axis=1) - sizes[order] < min_items)
-            chosen = np.empty(closeness.shape, bool)
-            np.put_along_axis(chosen, order, needed, axis=1)
-            return chosen
-
-        return self._cells(choose)
-
-    def promising_cells(self, to_beat: Column) -> Column:
-        """The cells that could hold an item with a score of at least ``to_beat``, by the triangle inequality."""
-        radii = self.radii
-
-        def choose(closeness: np.ndarray, scores: np.ndarray) -> np.ndarray:
-            return _angles(closeness) - radii <= _angles(scores)[:, None] + ANGLE_MARGIN
-
-        return self._cells(choose, to_beat)
-
-    def answers(self, queries: DataFrame) -> DataFrame:
-        """The best k from each block of the ``cells`` that a query lists."""
-        k = self.k
-
-        def answer(batches: Iterator[pa.RecordBatch], items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            block = ItemBlock(items)
-            return (block.answers(batch, k) for batch in batches)
+        distinct = measure(vectors.repartition(tasks_for(queries.sparkSession, stored.n_rows)))
+        matched = distinct.frame.join(self._matches(distinct).hint("merge"), "query_id")
+        return lookup(stored.frame, matched.select(*key, "matches"), key)
 
-        visiting = Celled.visiting(queries.select("query_id", "vector", "excluded", "cells"), ["query_id"])
-        schema = _answer_schema(queries, self.items.frame)
-        return search_cells(visiting, self.items, answer, schema, max(group_rows(queries.sparkSession) // 4, 1))
+    @abstractmethod
+    def _matches(self, queries: Measured) -> DataFrame:
+        """``query_id`` and ``matches`` of distinct query vectors."""
 
-    def _cells(self, choose: Callable[..., np.ndarray], *figures: Column) -> Column:
-        centres = self.centres
+    def _first_matches(self, queries: DataFrame) -> DataFrame:
+        return self._merged(self._cells.answers(queries.withColumn("to_beat", F.lit(-math.inf)), self._n_matches))
 
-        def cells(vectors, *columns):
-            matrix, lists = to_matrix(vectors), []
-            for part in row_slices(len(matrix), len(centres)):
-                chosen = choose(matrix[part] @ centres.T, *(column[part].to_numpy() for column in columns))
-                lists.append(to_lists(pa.array(np.nonzero(chosen)[1], pa.int32()), chosen.sum(axis=1)))
-            return pa.concat_arrays(lists)
+    def _merged(self, answers: DataFrame) -> DataFrame:
+        """A query's best matches out of the few that each block found for it."""
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, self._n_matches)
+        return answers.groupBy("query_id").agg(best.alias("matches"))
 
-        return F.arrow_udf(cells, "array<int>")("vector", *figures)
 
+class _PrunedIndex(_ClusteredIndex):
+    """Exact: the nearest cell sets a score to beat, and only cells that could reach it are searched next."""
 
-@dataclass(frozen=True)
-class _PrunedIndex:
-    """Exact: the nearest cell sets a k-th score to beat, and only cells that could reach it are searched next."""
-
-    clusters: _Clusters
-
-    def search(self, queries: DataFrame) -> DataFrame:
-        clusters, k = self.clusters, self.clusters.k
-        at_home = checkpoint(queries.withColumn("cells", clusters.nearest_cells(1, k)))
-        first = checkpoint(_merged(clusters.answers(at_home), k))
-        to_beat = F.coalesce(-F.get("matches", k - 1)["loss"], F.lit(-1.0))
-        further = F.array_except(clusters.promising_cells(to_beat), "cells")
-        second = clusters.answers(at_home.join(first.hint("merge"), "query_id").withColumn("cells", further))
-        return _ranked(_merged(first.unionByName(second), k))
+    def _matches(self, queries: Measured) -> DataFrame:
+        at_home = checkpoint(queries.frame.withColumn("cells", self._cells.nearest(F.lit(1), self._n_matches)))
+        first = checkpoint(self._first_matches(at_home))
+        to_beat = F.coalesce(-F.get("matches", self._n_matches - 1)["loss"], F.lit(-math.inf))
+        travelling = at_home.join(first.hint("merge"), "query_id").withColumns(
+            {"to_beat": to_beat, "cells": F.array_except(self._cells.promising(to_beat), "cells")}
+        )
+        return self._merged(first.unionByName(self._cells.answers(travelling, self._n_matches)))
 
 
-@dataclass(frozen=True)
-class _ProbingIndex:
+class _ProbingIndex(_ClusteredIndex):
     """Approximate: every query searches the same number of nearest cells, found by a trial on some queries."""
 
-    clusters: _Clusters
-    recall: float
-    min_items: int
+    def __init__(self, cells: VectorCells, k: int, max_excluded: int, recall: float):
+        super().__init__(cells, k, max_excluded)
+        self._recall = recall
 
-    def search(self, queries: DataFrame) -> DataFrame:
-        stored = measure(queries)
-        cells = self.clusters.nearest_cells(self._n_probes(stored) if stored.n_rows else 1, self.min_items)
-        return _ranked(_merged(self.clusters.answers(stored.frame.withColumn("cells", cells)), self.clusters.k))
+    def _matches(self, queries: Measured) -> DataFrame:
+        n_probes = F.when(F.col("is_popular"), MAX_CELLS).otherwise(self._n_probes(queries) if queries.n_rows else 1)
+        return self._first_matches(queries.frame.withColumn("cells", self._cells.nearest(n_probes, self._n_matches)))
 
     def _n_probes(self, queries: Measured) -> int:
         """Search all items for a few hundred queries, and see how far down their cells the true matches lie."""
-        centres, k = self.clusters.centres, self.clusters.k
         drawn = uniform(["query_id"], 0, "calibration") < CALIBRATION_QUERIES / queries.n_rows
-        sample = pa.concat_batches(queries.frame.where(drawn).toArrow().to_batches())
+        sample, n_matches = to_matrix(queries.frame.where(drawn).toArrow()["vector"]), self._n_matches
 
-        def true_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                block = ItemBlock(batch)
-                rows, items, scores = block.best(sample, k)
-                yield pa.record_batch({"row": rows, "cell": block.items["cell"].take(items), "score": scores})
-
-        matches = self.clusters.items.frame.mapInArrow(true_matches, "row bigint, cell int, score double")
-        place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "cell"))
-        best = matches.withColumn("place", place).where(F.col("place") <= k).select("row", "cell").collect()
-        closeness = to_matrix(sample["vector"]) @ centres.T
-        depths = [1 + np.count_nonzero(closeness[row] > closeness[row, cell]) for row, cell in best]
-        return int(np.quantile(depths or [1], self.recall, method="higher"))
-
-
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(cosines.clip(-1, 1))
-
-
-def _answer_schema(queries: DataFrame, items: DataFrame) -> T.StructType:
-    match = T.StructType().add("loss", "double").add("item_id", items.schema["item_id"].dataType)
-    return T.StructType().add("query_id", queries.schema["query_id"].dataType).add("matches", T.ArrayType(match))
-
-
-def _merged(answers: DataFrame, k: int) -> DataFrame:
-    """A query's best k out of the at most k that each block found for it."""
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k)
-    return answers.groupBy("query_id").agg(best.alias("matches"))
-
-
-def _ranked(answers: DataFrame) -> DataFrame:
-    return answers.selectExpr("query_id", "posexplode(sort_array(matches)) AS (place, found)").selectExpr(
-        "query_id", "place + 1 AS rank", "found.item_id AS item_id", "0 - found.loss AS score"
-    )
+                found = ItemBlock(batch).best(sample, n_matches)
+                yield pa.record_batch({"row": np.arange(len(sample)), "matches": found})
+
+        # Only the cell of a match matters here, so it stands in for the id.
+        items = self._cells.items.frame.selectExpr("cell AS item_id", "vector")
+        matches = items.mapInArrow(match, f"row bigint, matches {match_list_type(items).simpleString()}")
+        place = F.row_number().over(Window.partitionBy("row").orderBy("loss", "item_id"))
+        best = matches.selectExpr("row", "inline(matches)").withColumn("place", place).where(f"place <= {n_matches}")
+        closeness = sample @ self._cells.centres.T
+        depths = [1 + np.count_nonzero(closeness[row] > closeness[row, cell]) for row, _, cell, _ in best.collect()]
+        return int(np.quantile(depths, self._recall, method="higher"))

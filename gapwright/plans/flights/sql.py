@@ -31,7 +31,8 @@ def _field(header: str, data_type: str) -> str:
 _TYPED_FIELDS = ", ".join(f"{_field(header, _TYPES[name])} AS {name}" for header, name in zip(HEADERS, _TYPES))
 _RECORDS = rf"""(
     WITH files AS (
-        SELECT file_id, list_filter(regexp_split_to_array(ltrim(content, chr(65279)), '\r?\n'), lambda l: l != '') AS lines
+        SELECT file_id,
+               list_filter(regexp_split_to_array(ltrim(content, chr(65279)), '\r?\n'), lambda l: l != '') AS lines
         FROM flight_files),
     records AS (
         SELECT file_id, record_no,
@@ -63,7 +64,8 @@ BOX_SUMMARIES = f"""
         SELECT column_name, {QUARTILES}, q25 - 1.5 * (q75 - q25) AS low, q75 + 1.5 * (q75 - q25) AS high
         FROM present GROUP BY column_name HAVING count(DISTINCT v) >= 100 OR column_name = 'speed')
     SELECT column_name, count(*) AS n_values, q25, q50, q75,
-           least(min(v) FILTER (v >= low), q25) AS whisker_low, greatest(max(v) FILTER (v <= high), q75) AS whisker_high,
+           least(min(v) FILTER (v >= low), q25) AS whisker_low,
+           greatest(max(v) FILTER (v <= high), q75) AS whisker_high,
            count(*) FILTER (v < low) AS n_below, count(*) FILTER (v > high) AS n_above
     FROM present JOIN boxes USING (column_name) GROUP BY column_name, q25, q50, q75"""
 

@@ -13,7 +13,7 @@ from gapwright.operators.search.encoders import Encoder, TransformerEncoder
 from gapwright.operators.search.vector_index import VectorIndex, approximate_index, exact_index
 from gapwright.plans.shop.catalogue import embed_products, product_texts, token_encoder
 from gapwright.plans.shop.histories import HISTORY_LENGTH, history_texts, interest_events, keep_latest
-from gapwright.runtime import Measured, concurrently, measure, spread
+from gapwright.runtime import Measured, checkpoint, concurrently, measure, spread
 from gapwright.session import compute_tasks
 from gapwright.sources.tables import read_table
 
@@ -103,8 +103,8 @@ def embedding_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
         .where(is_finite_vector(F.col("embedding"), EMBEDDING_SIZE))
         .select(F.col("vec_id").alias("item_id"), unit_length(F.col("embedding")).alias("vector"))
     )
-    stored = measure(items)
-    queries = stored.frame.selectExpr("item_id AS query_id", "vector", "array(item_id) AS excluded")
+    stored = checkpoint(items)
+    queries = stored.selectExpr("item_id AS query_id", "vector", "array(item_id) AS excluded")
     found = exact_index(stored, k, max_excluded=1).search(queries)
     return found.toDF("vec_id", "neighbor_rank", "neighbor_id", "score")
 

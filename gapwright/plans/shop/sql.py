@@ -43,7 +43,8 @@ def _encoded(table: str, key: str, text: str) -> str:
         SELECT {key}, n_tokens, {_unit("total")}::FLOAT[] AS embedding
         FROM (SELECT {key}, count(weights)::INT AS n_tokens,
                      [{", ".join(f"coalesce(sum(weights[{axis}]), 0)" for axis in range(1, 65))}] AS total
-              FROM (SELECT {key}, unnest(regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')[:256] || [NULL]) AS token
+              FROM (SELECT {key},
+                           unnest(regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}]+')[:256] || [NULL]) AS token
                     FROM ({table}) WHERE {text} IS NOT NULL)
               LEFT JOIN token_vectors USING (token) GROUP BY {key})"""
 

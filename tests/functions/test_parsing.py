@@ -8,7 +8,9 @@ from gapwright.functions.parsing import parse_as
 from tests.support import NAN, evaluate, settings, tuples
 
 # The malformed texts in this file are made up for the tests.
-NOT_NUMBERS = [None, "", " ", "nan", "inf", "Infinity", "6d", "1f", "0x1A", "1.2.3", "1e", ".", "- 1", "\t1", "1\n", "١"]
+NOT_NUMBERS = [
+    None, "", " ", "nan", "inf", "Infinity", "6d", "1f", "0x1A", "1.2.3", "1e", ".", "- 1", "\t1", "1\n", "١",
+]
 
 
 def test_decimal_numbers(spark):

@@ -52,7 +52,8 @@ def test_regression_noise_has_the_scatter_of_the_residuals(spark, data_dir, flig
     line = least_squares(flights.distance, flights.air_time, both)
     np.testing.assert_allclose(result.predicted, line)
     assert result.was_missing.equals(missing) and result.air_time[~missing].equals(flights.air_time[~missing])
-    assert_normal((result.air_time - line)[missing & flights.distance.notna()], 0, (flights.air_time - line).std(ddof=2))
+    noise = (result.air_time - line)[missing & flights.distance.notna()]
+    assert_normal(noise, 0, (flights.air_time - line).std(ddof=2))
 
 
 def test_chained_equations_complete_every_number(spark, data_dir, is_given, flights, numbers):

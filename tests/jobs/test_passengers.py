@@ -28,7 +28,8 @@ def test_noise_fills_keep_the_mean_and_the_spread(spark, data_dir, numbers):
     ages, missing = numbers.age, numbers.age.isna()
     assert result.drawn_mean.nunique() == 4 and (result.drawn_mean - ages.mean()).abs().max() < 5 * ages.sem()
     for dataset in (result.loc[dataset_no] for dataset_no in range(4)):
-        assert dataset.age_noise[~missing].equals(ages.dropna()) and dataset.age_uncertain[~missing].equals(ages.dropna())
+        assert dataset.age_noise[~missing].equals(ages.dropna())
+        assert dataset.age_uncertain[~missing].equals(ages.dropna())
         assert_normal(dataset.age_noise[missing], ages.mean(), ages.std())
         assert_normal(dataset.age_uncertain[missing], dataset.drawn_mean.iloc[0], ages.std())
 

@@ -42,7 +42,9 @@ def test_constant_and_redundant_inputs_do_no_harm(spark):
 
 
 def test_a_forest_learns_a_step_and_does_not_depend_on_the_layout(spark):
-    table = spark.range(400).selectExpr("id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y")
+    table = spark.range(400).selectExpr(
+        "id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y"
+    )
     levels, small = Levels.fit(table, "t"), ForestSettings(n_trees=5)
     first, second = (
         to_pandas(Forest.fit(rows, "y", ["x"], levels, small).predict(table), "id")

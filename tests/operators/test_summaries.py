@@ -73,7 +73,8 @@ def test_correlations_use_each_pair_of_present_values(spark):
     random = np.random.default_rng(2)
     frame = pd.DataFrame(random.normal(size=(60, 3)).cumsum(axis=1), columns=list("abc"))
     frame = frame.mask(random.random(frame.shape) < 0.2).assign(constant=0.1, empty=NAN)
-    matrix = to_pandas(correlation_matrix(from_columns(spark, **frame).repartition(7), list(frame)), "column_a", "column_b")
+    table = from_columns(spark, **frame).repartition(7)
+    matrix = to_pandas(correlation_matrix(table, list(frame)), "column_a", "column_b")
     np.testing.assert_allclose(matrix.correlation.unstack(), frame.corr(), atol=1e-12)
     np.testing.assert_array_equal(matrix.n_pairs.unstack(), frame.notna().T.astype(int) @ frame.notna().astype(int))
 

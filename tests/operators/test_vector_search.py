@@ -53,7 +53,8 @@ def test_short_lists_are_not_padded(spark, either_plan, make_index):
 
 
 def test_token_vectors_are_summed_within_the_token_limit(spark, either_plan):
-    vocabulary = spark.createDataFrame([("é", [3.0, 0.0]), ("b", [0.0, 2.0]), ("c", [0.0, -2.0])], "token string, weights array<float>")
+    weights = [("é", [3.0, 0.0]), ("b", [0.0, 2.0]), ("c", [0.0, -2.0])]
+    vocabulary = spark.createDataFrame(weights, "token string, weights array<float>")
     texts = from_columns(spark, id=[1, 2, 3, 4], text=["É, b-B", "x x b é", "b c", ""])
     encoded = to_pandas(TokenVectorEncoder(vocabulary, max_tokens=3).encode(texts, "text"), "id")
     assert encoded.n_tokens.tolist() == [3, 1, 2, 0]
@@ -67,7 +68,8 @@ def test_a_transformer_gives_its_first_state_whatever_shares_the_call(spark, tmp
     write_model(tmp_path, ["red", "kettle"], weights)
     token_ids = {"red kettle": [1, 2, 3], "": [1], "red " * 400: [1] + [2] * 255, "blue": [1, 0], "kettle": [1, 3]}
     encoder = TransformerEncoder.load(spark, str(tmp_path), texts_per_call=2)
-    encoded = to_pandas(encoder.encode(from_columns(spark, id=np.arange(5), text=list(token_ids)).coalesce(1), "text"), "id")
+    texts = from_columns(spark, id=np.arange(5), text=list(token_ids)).coalesce(1)
+    encoded = to_pandas(encoder.encode(texts, "text"), "id")
     states = np.array([weights[1] + weights[ids].sum(axis=0) for ids in token_ids.values()])
     assert encoded.n_tokens.tolist() == [3, 1, 256, 2, 2]
     np.testing.assert_allclose(np.stack(encoded.embedding), states / np.linalg.norm(states, axis=1)[:, None], atol=1e-5)

@@ -62,7 +62,9 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 def test_archives_that_cannot_be_read_whole_give_no_records(spark):
     good = zipped("N,Name\n1,é\n")
-    broken = [good[:-30], good.replace(b"1,", b"2,"), zipped(b"N,Name\n1,\xff\n"), zipped("N\n1", "N\n2"), zipped(), b""]
+    broken = [
+        good[:-30], good.replace(b"1,", b"2,"), zipped(b"N,Name\n1,\xff\n"), zipped("N\n1", "N\n2"), zipped(), b"",
+    ]
     archives = spark.createDataFrame(list(enumerate([good, *broken])), "id long, content binary")
     parsed = parse_files(unzip_texts(archives, "id"), "id", COLUMNS)
     assert tuples(accepted(parsed)) == [(0, 1, 1, "é")]
