@@ -132,12 +132,13 @@ def density_grids(df: DataFrame, pairs: Sequence[tuple[str, str]], n_bins: int =
         *(F.expr(f"min({axis}) AS {axis}_min") for axis in "xy"),
         *(F.expr(f"max({axis}) - min({axis}) AS {axis}_span") for axis in "xy"),
     )
-    bins = (
-        F.expr(f"int(if({a}_span = 0, 0, least(floor(({a} - {a}_min) * {n_bins} / {a}_span), {n_bins - 1})))")
-        for a in "xy"
-    )
+
+    def bin_of(axis: str) -> Column:
+        position = f"floor(({axis} - {axis}_min) * {n_bins} / {axis}_span)"
+        return F.expr(f"int(if({axis}_span = 0, 0, least({position}, {n_bins - 1})))")
+
     # There is one range per pair of columns.
-    binned = points.join(F.broadcast(ranges), "pair_no").withColumns(dict(zip(("x_bin", "y_bin"), bins)))
+    binned = points.join(F.broadcast(ranges), "pair_no").withColumns({"x_bin": bin_of("x"), "y_bin": bin_of("y")})
     return binned.groupBy(*ranges.columns, "x_bin", "y_bin").count().selectExpr(
         f"{string_array(x for x, _ in pairs)}[pair_no] AS x_column",
         f"{string_array(y for _, y in pairs)}[pair_no] AS y_column",

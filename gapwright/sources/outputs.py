@@ -23,7 +23,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, job: str, out_dir: str | None):
         self._spark = spark
         self.folder = out_dir or new_folder(spark, job)
-        log.info("%s writes to %s", job, self.folder)
+        if not out_dir:
+            log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
