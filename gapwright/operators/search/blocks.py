@@ -1,7 +1,7 @@
 """Bringing queries and their candidates together in blocks of bounded size, for every kind of neighbour search.
 
 A search first puts both sides into cells. A crowded cell is then salted on whichever side is large, so that a
-task holds a bounded number of candidates and streams its share of the queries past them.
+task holds a bounded number of queries and candidates, and every query still meets every candidate of its cell.
 """
 
 from __future__ import annotations
@@ -9,22 +9,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwright.operators.arrays import rebatch
 from gapwright.runtime import Measured, checkpoint, local_table
 from gapwright.session import MAX_TASKS, parallelism
 
 QUERIES_PER_BATCH = 30_000
 MIN_QUERIES_PER_BLOCK = 500
 
-BlockWork = Callable[[Iterator[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
+# Answers batches of queries from the candidates of one block.
+BlockWork = Callable[[Sequence[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -43,15 +41,11 @@ class Celled:
         """Put all rows into one cell."""
         return cls(table.frame.withColumn("cell", F.lit(0)), key, {0: table.n_rows} if table.n_rows else {})
 
-    @classmethod
-    def count(cls, stored: DataFrame, key: Sequence[str]) -> Celled:
-        """Count the cells of rows that are cheap to read again."""
-        return cls(stored, key, dict(stored.groupBy("cell").count().collect()))
-
     @classmethod
     def visiting(cls, df: DataFrame, key: Sequence[str]) -> Celled:
         """Store rows that list their ``cells``, and let each appear once in each of them."""
-        return cls.count(checkpoint(df).withColumn("cell", F.explode("cells")).drop("cells"), key)
+        visits = checkpoint(df).withColumn("cell", F.explode("cells")).drop("cells")
+        return cls(visits, key, dict(visits.groupBy("cell").count().collect()))
 
 
 def search_cells(
@@ -69,6 +63,7 @@ def search_cells(
     fair_share = max(math.ceil(n_queries / parallelism(spark)), MIN_QUERIES_PER_BLOCK)
     queries_per_block = min(fair_share, queries_per_block)
 
+    # Blocks are numbered from the costliest cell down, so that dealing them out in turn evens the tasks.
     grids, n_blocks, n_candidates = [], 0, 0
     for cell in sorted(cells, key=lambda cell: -queries.sizes[cell] * candidates.sizes[cell]):
         query_salts = math.ceil(queries.sizes[cell] / queries_per_block)
@@ -77,52 +72,26 @@ def search_cells(
         n_blocks += query_salts * candidate_salts
         n_candidates += query_salts * candidates.sizes[cell]
     layout = F.broadcast(local_table(spark, grids, "cell int, first_block int, query_salts int, candidate_salts int"))
+    n_tasks = max(parallelism(spark), n_queries // queries_per_block, n_candidates // candidates_per_block)
 
-    def in_blocks(side: Celled, own: str, other: str) -> DataFrame:
+    def in_blocks(side: Celled, own: str, other: str) -> GroupedData:
+        # Both sides often stem from one table. New aliases let Spark tell their columns apart.
+        columns = [F.col(name).alias(name) for name in side.frame.columns if name != "cell"]
         return (
             side.frame.join(layout, "cell")
             .withColumn(f"{own}_salt", F.pmod(F.hash(*side.key), f"{own}_salts"))
             .withColumn(f"{other}_salt", F.expr(f"explode(sequence(0, {other}_salts - 1))"))
-            .selectExpr(
-                *(name for name in side.frame.columns if name != "cell"),
-                "first_block + query_salt * candidate_salts + candidate_salt AS block",
-            )
+            .withColumn("block", F.expr("first_block + query_salt * candidate_salts + candidate_salt"))
+            .select("block", *columns)
+            .repartitionById(min(n_tasks, max(n_blocks, 1), MAX_TASKS), "block")
+            .groupBy("block")
         )
 
-    n_tasks = max(parallelism(spark), n_queries // queries_per_block, n_candidates // candidates_per_block)
-    return _apply_in_blocks(
-        in_blocks(queries, "query", "candidate"),
-        in_blocks(candidates, "candidate", "query"),
-        work,
-        schema,
-        min(n_tasks, max(n_blocks, 1)),
-    )
-
+    def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not (asking.num_rows and offered.num_rows):
+            return pa.table({})
+        batches = asking.drop_columns("block").combine_chunks().to_batches(QUERIES_PER_BATCH)
+        return pa.Table.from_batches(list(work(batches, pa.concat_batches(offered.to_batches()))))
 
-def _apply_in_blocks(
-    queries: DataFrame, candidates: DataFrame, work: BlockWork, schema: T.StructType, n_tasks: int
-) -> DataFrame:
-    """Call ``work(query batches, candidates)`` for each int ``block`` that has both, after one shuffle."""
-    query_columns, candidate_columns = ([n for n in side.columns if n != "block"] for side in (queries, candidates))
-
-    def run_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_turn, held = None, None
-        for turn, pieces in groupby(_turns(batches), key=lambda piece: piece[0]):
-            if turn % 2 == 0:
-                held_turn, held = turn, pa.concat_batches([rows.select(candidate_columns) for _, rows in pieces])
-            elif held_turn == turn - 1:
-                yield from work(rebatch((rows.select(query_columns) for _, rows in pieces), QUERIES_PER_BATCH), held)
-
-    # A block's candidates take an even turn and its queries the next one.
-    both = candidates.selectExpr("*", "2L * block AS turn").unionByName(
-        queries.selectExpr("*", "2L * block + 1 AS turn"), allowMissingColumns=True
-    )
-    ordered = both.repartitionById(min(n_tasks, MAX_TASKS), "block").sortWithinPartitions("turn")
-    return ordered.mapInArrow(run_blocks, schema)
-
-
-def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        turns = batch["turn"].to_numpy()
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(turns)) + 1), len(turns)]):
-            yield int(turns[start]), batch.slice(start, stop - start)
+    blocks = in_blocks(queries, "query", "candidate").cogroup(in_blocks(candidates, "candidate", "query"))
+    return blocks.applyInArrow(answer, schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,7 +72,7 @@ class VectorCells:
     def answers(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id`` with the best k ``matches`` that reach ``to_beat``, from each block of a query's ``cells``."""
 
-        def answer(batches: Iterator[pa.RecordBatch], items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        def answer(batches: Sequence[pa.RecordBatch], items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             block = ItemBlock(items)
             for batch in batches:
                 matches = block.best(to_matrix(batch["vector"]), k, batch["to_beat"].to_numpy())

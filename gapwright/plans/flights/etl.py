@@ -25,6 +25,7 @@ SHORT_NAMES = {
     "flight_number_reporting_airline": "flight_num",
     "tail_number": "tail_num",
 }
+PARTITION_COLUMNS = ("flight_year", "flight_month")
 
 
 def parse_flight_files(files: DataFrame) -> DataFrame:
@@ -69,6 +70,6 @@ def flight_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def flight_features_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the features to the whole flight table and store it as Parquet for analytics."""
+    """Add the features to the whole flight table and store it as Parquet, partitioned by month, for analytics."""
     flights = with_features(read_table(spark, data_dir, "flights"))
-    return Outputs(spark, "flight_features_table", out_dir).write("flights", flights)
+    return Outputs(spark, "flight_features_table", out_dir).write("flights", flights, PARTITION_COLUMNS)

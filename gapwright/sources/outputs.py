@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,13 @@ class Outputs:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
-    def write(self, name: str, report: Report) -> DataFrame:
+    def write(self, name: str, report: Report, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table, or the result of a function that builds one, and return what is stored."""
         table = report if isinstance(report, DataFrame) else report()
-        table.write.mode("overwrite").parquet(self.path(name))
-        return self._spark.read.schema(table.schema).parquet(self.path(name))
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
+        stored = self._spark.read.schema(table.schema).parquet(self.path(name))
+        return stored.select(table.columns) if partition_by else stored
 
     def write_all(self, **reports: Report) -> dict[str, DataFrame]:
         """Write several tables side by side. Pass a function for one that runs jobs while it is built."""

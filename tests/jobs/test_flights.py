@@ -6,7 +6,7 @@ from gapwright.plans.flights import etl, exploration, imputation
 from gapwright.plans.flights.imputation import TARGET
 from gapwright.sources.csv_files import read_csv
 from tests.brute_force import gap_distances, least_squares, rmse
-from tests.support import assert_completes, assert_normal, assert_share, stored, to_pandas, tuples
+from tests.support import assert_completes, assert_normal, assert_share, stored, to_pandas, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,13 @@ def test_the_export_reads_back_and_a_rerun_replaces_it(spark, small_dir, medium_
     assert pd.read_parquet(tmp_path / "shape").to_numpy().tolist() == [[loaded.count(), 29]]
 
 
+def test_a_rerun_leaves_no_month_of_the_earlier_feature_table(spark, tmp_path):
+    for months in ([1, 2], [2, None]):
+        write_table(tmp_path, "flights", ({"row_id": i, "flight_month": month} for i, month in enumerate(months)))
+        table = etl.flight_features_table(spark, str(tmp_path), str(tmp_path / "out"))
+        assert tuples(table.select("row_id", "flight_month")) == list(enumerate(months))
+
+
 def test_the_sketched_profile_stays_within_its_errors(spark, data_dir, numbers):
     profile = to_pandas(exploration.flight_profile_approx(spark, data_dir), "column_name")
     assert set(profile.index) == set(numbers)

@@ -54,6 +54,12 @@ def test_a_forest_learns_a_step_and_does_not_depend_on_the_layout(spark):
     pd.testing.assert_frame_equal(first, second)
 
 
+def test_every_tree_sees_a_cell_that_holds_a_third_of_the_rows(spark, either_plan):
+    table = spark.range(3000).selectExpr("if(id % 3 = 0, 500, id) AS x", "string(NULL) AS t", "if(x = 500, 9, 1) AS y")
+    forest = Forest.fit(table, "y", ["x"], Levels.fit(table, "t"), ForestSettings(n_trees=20, max_depth=3))
+    assert forest.predict(table.where("x = 500")).first().predicted == pytest.approx(9, abs=0.5)
+
+
 def test_a_single_class_is_always_predicted(spark):
     table = from_columns(spark, id=[1, 2], x=[1.0, 2.0], label=["only", "only"])
     predictions = Classifier.fit(table, "label", ["x"], ["id"]).predict(table)

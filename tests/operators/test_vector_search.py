@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gapwright.operators.search.block_vectors import ItemBlock
 from gapwright.operators.search.encoders import TokenVectorEncoder, TransformerEncoder
 from gapwright.operators.search.vector_index import approximate_index, exact_index
 from tests.operators.tiny_model import write_model
@@ -35,6 +37,15 @@ def test_exact_search_equals_brute_force_with_copies_and_zero_vectors(spark, eit
     np.testing.assert_allclose(found.score.unstack(), np.take_along_axis(scores, best, 1), atol=1e-12)
 
 
+def test_a_block_skips_clusters_without_losing_a_match():
+    vectors = clustered_vectors(3200)
+    vectors[[7, 8]], vectors[[9, 3001]] = vectors[3000], 0
+    items, queries = vectors[:3000], np.vstack([vectors[3000:], -vectors[:5], vectors[3000:3002]])
+    found = ItemBlock(pa.table({"item_id": np.arange(3000), "vector": items.tolist()})).best(queries, 4)
+    expected = np.argsort(-(queries[:, None] * items).sum(axis=2), axis=1, kind="stable")[:, :4]
+    assert [[match["item_id"] for match in matches] for matches in found.to_pylist()] == expected.tolist()
+
+
 @pytest.mark.parametrize("clustered", [True, False])
 def test_approximate_search_reaches_its_recall_whatever_the_structure(spark, clustered):
     noise = np.random.default_rng(11).normal(size=(900, 16))

@@ -1,7 +1,10 @@
 import itertools
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pytest
+
 from gapwright.runtime import Scratch, measure, shared_folder
 from gapwright.sources.csv_files import explore_csv, read_csv, write_csv
 from gapwright.sources.outputs import Outputs
@@ -41,6 +44,15 @@ def test_outputs_default_to_a_new_folder_in_the_shared_one(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={}, **{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///checkpoints"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///checkpoints")
+
+
 def test_scratch_removes_only_its_own_folder(spark):
     kept, removed = Scratch(spark, "kept"), Scratch(spark, "removed")
     table = kept.save("rows", spark.range(3))
