@@ -11,6 +11,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 
+from gapwright.operators.imputation.chained.settings import ModelSettings
 from gapwright.operators.imputation.chained.variables import Variables
 
 # Products use values clipped to this many standard deviations, so that an outlier can't steer the fit.
@@ -18,14 +19,8 @@ PRODUCT_RANGE = 3.0
 MAX_TERMS = 1000
 # The bits that a partial sum keeps per row of the table. A double has room for the total without any rounding.
 SUM_BITS = 40
-
-
-@dataclass(frozen=True)
-class ModelSettings:
-    """The highest degree of a product of inputs, and the ridge penalty per row on standardised terms."""
-
-    degree: int = 1
-    ridge: float = 1e-5
+# Predictions that vary by less than this share of their column's spread aren't stretched any further.
+MIN_PREDICTION_SPREAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -88,3 +83,11 @@ class Terms:
         residual = coefficients.copy()
         residual[1 + target] -= 1
         return max(float(residual @ sums @ residual), 0.0) * self.variables.spreads[target] ** 2
+
+
+def standardised(coefficients: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Shift and scale a model so that its predictions have mean 0 and spread 1 over the rows behind ``sums``."""
+    moments = sums / sums[0, 0]
+    centred = coefficients.copy()
+    centred[0] -= coefficients @ moments[0]
+    return centred / np.sqrt(max(centred @ moments @ centred, MIN_PREDICTION_SPREAD**2))

@@ -56,6 +56,10 @@ class Shard:
             values[self.gaps] = fills
             yield dataset_no, values
 
+    def random(self, seed: int, *purpose: int) -> np.random.Generator:
+        """Random numbers that are independent for each shard and purpose, and the same when a task is retried."""
+        return np.random.default_rng([seed % 2**64, self.number, *purpose])
+
 
 @dataclass(frozen=True)
 class Shards:

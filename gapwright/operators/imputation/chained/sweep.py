@@ -1,15 +1,4 @@
-"""One sweep of the chained equations: every gap of every dataset gets a new donor, column by column.
-
-A model predicts in fine steps, so in a large table many donors share a prediction. Ties are settled at random, which
-means that k donors of each step are enough to find anyone's k closest among all donors of the table. The passes are:
-
-1. Sum the cross products, and solve all models.
-2. Line up the donors: the first k of each step, in a random order of the whole table. The number of steps bounds
-   this line, so it can be broadcast.
-3. Place each gap on the line by the current values of its row, and draw one of the k closest donors. If the gap's
-   own shard has k or more donors that tie with the drawn one, it takes one of those instead. Shards are random, so
-   that is as fair a choice among ties, and it lets all donors of a crowded step serve, however many they are.
-"""
+"""One sweep of the chained equations: every gap of every dataset gets a new donor, column by column."""
 
 from __future__ import annotations
 
@@ -19,162 +8,88 @@ from functools import partial
 
 import numpy as np
 
-from gapwright.operators.imputation.chained.regression import ModelSettings, Terms
+from gapwright.operators.imputation.chained.donors import ShardDonors, Steps, merge_lines
+from gapwright.operators.imputation.chained.regression import Terms, standardised
+from gapwright.operators.imputation.chained.settings import ChainSettings
 from gapwright.operators.imputation.chained.shards import Shard, Shards
 from gapwright.operators.reduction import Label, Summaries
+from gapwright.runtime import Scratch
 
 # The steps are made as fine as they can be while the lines of all models together have at most this many places.
 LINE_PLACES = 2**18
 MIN_STEPS, MAX_STEPS = 128, 2**16 - 1
-# Predictions that vary by less than this share of their column's spread aren't stretched any further.
-MIN_PREDICTION_SPREAD = 1e-3
+# The purposes for which a shard draws random numbers.
 TIE_ORDER, CHOICES = range(2)
 
-# For each dataset and target variable, one row per donor in rising order: its step plus a ticket below 1, its value.
-DonorLines = Mapping[Label, np.ndarray]
+# An array for each model, under its dataset number and target variable.
+ByModel = Mapping[Label, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Steps:
-    """A fixed number of steps over all standard scores: fine near 0, where most rows lie, and wider in the tails."""
+def run_sweep(shards: Shards, terms: Terms, settings: ChainSettings, number: int, scratch: Scratch) -> Shards:
+    """The shards with new fills, after three passes: fit the models, line up their donors, and draw."""
+    weights, k = _fit_models(shards, terms, settings), settings.n_candidates
+    scale = Steps(min(max(LINE_PLACES // (len(weights) * k), MIN_STEPS), MAX_STEPS))
+    matching = _Matching(terms, weights, scale, settings, number)
 
-    count: int
+    # The lines hold at most k donors for each step, whatever the size of the table.
+    n_places = len(weights) * scale.count * k
+    lines = shards.summarise(matching.lines_of, partial(merge_lines, k=k), n_numbers=2 * n_places)
+    shared = shards.frame.sparkSession.sparkContext.broadcast(lines)
+    swept = shards.refilled(lambda shard: matching.refill(shard, shared.value)).saved(scratch)
+    shared.destroy()
+    return swept
 
-    def of(self, scores: np.ndarray) -> np.ndarray:
-        """The number of each score's step."""
-        return ((scores / (1 + np.abs(scores)) + 1) * ((self.count - 1) // 2) + 0.5).astype(np.uint16)
 
-    def centres(self, steps: np.ndarray) -> np.ndarray:
-        """The score that each step stands for."""
-        half = (self.count - 1) // 2
-        squeezed = steps / half - 1
-        return squeezed / np.maximum(1 - np.abs(squeezed), 0.25 / half)
+def _fit_models(shards: Shards, terms: Terms, settings: ChainSettings) -> ByModel:
+    """Fit each incomplete variable of each dataset where it was observed. The weights give standard scores."""
+    targets, names = terms.variables.incomplete, terms.variables.names
+
+    def cross_products(shard: Shard) -> Summaries:
+        for dataset_no, values in shard.datasets():
+            for target, sums in terms.cross_products(values, shard.gaps, targets):
+                yield (dataset_no, target), sums
+
+    totals = shards.summarise(cross_products, np.add, n_numbers=settings.n_datasets * len(targets) * len(terms) ** 2)
+    return {
+        (dataset_no, target): standardised(terms.solve(sums, target, settings.model_of(names[target])), sums)
+        for (dataset_no, target), sums in totals.items()
+    }
 
 
 @dataclass(frozen=True)
-class Sweep:
-    """The fitted models of one sweep. ``weights``, indexed by dataset, target and term, give standard scores."""
+class _Matching:
+    """What a task does with the fitted models of one sweep."""
 
     terms: Terms
-    targets: tuple[int, ...]
-    weights: np.ndarray
-    n_candidates: int
-    entropy: tuple[int, ...]
-
-    @classmethod
-    def fit(
-        cls,
-        shards: Shards,
-        terms: Terms,
-        models: Mapping[int, ModelSettings],
-        n_datasets: int,
-        n_candidates: int,
-        entropy: tuple[int, ...],
-    ) -> Sweep:
-        """Fit each target variable of each dataset on the rows where it was observed. ``entropy`` seeds the draws."""
-
-        def cross_products(shard: Shard) -> Summaries:
-            for dataset_no, values in shard.datasets():
-                for target, sums in terms.cross_products(values, shard.gaps, models):
-                    yield (dataset_no, target), sums
-
-        targets = tuple(models)
-        weights = np.empty((n_datasets, len(targets), len(terms)))
-        for (dataset_no, target), sums in shards.summarise(cross_products, np.add, weights.size * len(terms)).items():
-            weights[dataset_no, targets.index(target)] = _standardised(terms.solve(sums, target, models[target]), sums)
-        return cls(terms, targets, weights, n_candidates, entropy)
-
-    @property
-    def steps(self) -> Steps:
-        """The steps in which the models predict."""
-        return Steps(min(max(LINE_PLACES // self._places_per_step, MIN_STEPS), MAX_STEPS))
-
-    def line_up(self, shards: Shards) -> DonorLines:
-        """The first donors of every step, out of all rows of the table."""
-        merge = partial(_merged_lines, k=self.n_candidates)
-        return shards.summarise(self._lines_of, merge, 2 * self.steps.count * self._places_per_step)
-
-    def refill(self, shard: Shard, lines: DonorLines) -> np.ndarray:
-        """New fills for a shard. Each target sees the fills that earlier targets have just received."""
-        random = self._random(shard, CHOICES)
+    weights: ByModel
+    scale: Steps
+    settings: ChainSettings
+    sweep_no: int
+
+    def lines_of(self, shard: Shard) -> Summaries:
+        """The shard's part of every model's line."""
+        random = shard.random(self.settings.seed, self.sweep_no, TIE_ORDER)
+        for dataset_no, values in shard.datasets():
+            for target, donors in self._donors(shard, dataset_no, values).items():
+                yield (dataset_no, target), donors.line(self.settings.n_candidates, random)
+
+    def refill(self, shard: Shard, lines: ByModel) -> np.ndarray:
+        """New fills for the shard. Each variable is predicted from the fills that earlier ones have just received."""
+        random = shard.random(self.settings.seed, self.sweep_no, CHOICES)
         fills = np.empty_like(shard.fills)
         for dataset_no, values in shard.datasets():
-            for target, weights, own_steps in self._donor_steps(shard, dataset_no, values):
-                rows = np.flatnonzero(shard.gaps[target])
-                wanted = self.steps.of(weights @ self.terms.expand(values.take(rows, axis=1)))
-                values[target, rows] = self._draw(wanted, lines[dataset_no, target], own_steps, values[target], random)
+            for target, donors in self._donors(shard, dataset_no, values).items():
+                model, rows = (dataset_no, target), np.flatnonzero(shard.gaps[target])
+                wanted = self.scale.of(self.weights[model] @ self.terms.expand(values.take(rows, axis=1)))
+                values[target, rows] = donors.draw(wanted, lines[model], self.settings.n_candidates, random)
             fills[dataset_no] = values[shard.gaps]
         return fills
 
-    @property
-    def _places_per_step(self) -> int:
-        return len(self.weights) * len(self.targets) * self.n_candidates
-
-    def _random(self, shard: Shard, purpose: int) -> np.random.Generator:
-        return np.random.default_rng([*self.entropy, shard.number, purpose])
-
-    def _donor_steps(self, shard: Shard, dataset_no: int, values: np.ndarray) -> zip:
-        """Each target with its weights and the step of every row. Rows that aren't donors come after all steps."""
-        steps = self.steps.of(self.weights[dataset_no] @ self.terms.expand(values))
-        np.putmask(steps, shard.gaps.take(self.targets, axis=0), self.steps.count)
-        return zip(self.targets, self.weights[dataset_no], steps, strict=True)
-
-    def _lines_of(self, shard: Shard) -> Summaries:
-        random = self._random(shard, TIE_ORDER)
-        for dataset_no, values in shard.datasets():
-            shuffled = random.permutation(values.shape[1])
-            for target, _, steps in self._donor_steps(shard, dataset_no, values):
-                steps = steps[shuffled]
-                order = steps.argsort(kind="stable")[: np.count_nonzero(~shard.gaps[target])]
-                first = order[_among_first(steps[order], self.n_candidates)]
-                tickets = (first + random.uniform(0, 0.99)) / len(shuffled)
-                yield (dataset_no, target), np.column_stack([steps[first] + tickets, values[target, shuffled[first]]])
-
-    def _draw(
-        self,
-        wanted: np.ndarray,
-        line: np.ndarray,
-        own_steps: np.ndarray,
-        own_values: np.ndarray,
-        random: np.random.Generator,
-    ) -> np.ndarray:
-        """A donor's value for each of the ``wanted`` steps."""
-        line_steps, centres = line[:, 0].astype(int), self.steps.centres
-        drawn = draw_nearest(centres(line_steps), centres(wanted), self.n_candidates, random.random(len(wanted)))
-        steps, values = line_steps[drawn], line[drawn, 1]
-
-        n_own = np.bincount(own_steps, minlength=self.steps.count)
-        crowded = n_own[steps] >= self.n_candidates
-        ends = n_own.cumsum()[steps[crowded]]
-        places = ends - 1 - (random.random(len(ends)) * n_own[steps[crowded]]).astype(int)
-        values[crowded] = own_values[own_steps.argsort(kind="stable")[places]]
-        return values
-
-
-def draw_nearest(line: np.ndarray, positions: np.ndarray, n_candidates: int, choices: np.ndarray) -> np.ndarray:
-    """For each position, the index of one of its nearest points on a sorted line, picked by a uniform choice."""
-    k = min(n_candidates, len(line))
-    # A run of k points gives way to the next run halfway between its first point and the one after its last.
-    first = np.searchsorted((line[:-k] + line[k:]) / 2, positions)
-    return first + (choices * k).astype(int)
-
-
-def _standardised(coefficients: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Weights whose predictions have mean 0 and spread 1 over the rows behind ``sums``."""
-    moments = sums / sums[0, 0]
-    centred = coefficients.copy()
-    centred[0] -= coefficients @ moments[0]
-    return centred / np.sqrt(max(centred @ moments @ centred, MIN_PREDICTION_SPREAD**2))
-
-
-def _merged_lines(one: np.ndarray, other: np.ndarray, k: int) -> np.ndarray:
-    both = np.concatenate([one, other])
-    both = both[both[:, 0].argsort(kind="stable")]
-    return both[_among_first(np.floor(both[:, 0]), k)]
-
-
-def _among_first(ordered: np.ndarray, k: int) -> np.ndarray:
-    """Whether each entry of a sorted array is one of the first k with its value."""
-    marks = np.ones(len(ordered), bool)
-    marks[k:] = ordered[k:] != ordered[:-k]
-    return marks
+    def _donors(self, shard: Shard, dataset_no: int, values: np.ndarray) -> dict[int, ShardDonors]:
+        """The shard's donors for each incomplete variable, in visiting order, at their fitted values."""
+        targets = self.terms.variables.incomplete
+        scores = np.array([self.weights[dataset_no, target] for target in targets]) @ self.terms.expand(values)
+        return {
+            target: ShardDonors(self.scale, steps[observed], values[target, observed])
+            for target, steps, observed in zip(targets, self.scale.of(scores), ~shard.gaps[targets], strict=True)
+        }

@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gapwright.functions.missing import nan_to_null
-from gapwright.operators.imputation.chained.regression import ModelSettings, Terms
+from gapwright.operators.imputation.chained.regression import Terms
+from gapwright.operators.imputation.chained.settings import ModelSettings
 from gapwright.operators.imputation.chained.shards import Shard, Shards
 from gapwright.operators.imputation.chained.variables import Variables
 from gapwright.operators.reduction import Label, Summaries
@@ -70,7 +71,7 @@ def _sums_by_fold(df: DataFrame, key: str, terms: Terms, n_folds: int, seed: int
 
     def cross_products(shard: Shard) -> Summaries:
         ((_, values),) = shard.datasets()
-        folds = np.random.default_rng([seed % 2**64, shard.number]).permutation(values.shape[1]) % n_folds
+        folds = shard.random(seed).permutation(values.shape[1]) % n_folds
         for fold in range(n_folds):
             for target, sums in terms.cross_products(values[:, folds == fold], shard.gaps[:, folds == fold], targets):
                 yield (fold, target), sums

@@ -19,7 +19,8 @@ from gapwright.runtime import Measured, checkpoint, local_table
 from gapwright.session import MAX_TASKS, parallelism
 
 QUERIES_PER_BATCH = 30_000
-MIN_QUERIES_PER_BLOCK = 500
+# Every block gets its own copy of the candidates and indexes it, which fewer queries than this don't repay.
+MIN_QUERIES_PER_BLOCK = 128
 
 # Answers batches of queries from the candidates of one block.
 BlockWork = Callable[[Sequence[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
@@ -60,8 +61,8 @@ def search_cells(
     spark = queries.frame.sparkSession
     cells = sorted(queries.sizes.keys() & candidates.sizes.keys())
     n_queries = sum(queries.sizes[cell] for cell in cells)
-    fair_share = max(math.ceil(n_queries / parallelism(spark)), MIN_QUERIES_PER_BLOCK)
-    queries_per_block = min(fair_share, queries_per_block)
+    fair_share = math.ceil(n_queries / parallelism(spark))
+    queries_per_block = max(min(fair_share, queries_per_block), MIN_QUERIES_PER_BLOCK)
 
     # Blocks are numbered from the costliest cell down, so that dealing them out in turn evens the tasks.
     grids, n_blocks, n_candidates = [], 0, 0

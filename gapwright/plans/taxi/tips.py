@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.operators.evaluation import score_fills, stack
-from gapwright.operators.imputation.chained.completions import ChainSettings, complete
+from gapwright.operators.imputation.chained.completions import complete
+from gapwright.operators.imputation.chained.settings import ChainSettings
 from gapwright.operators.imputation.knn import knn_fill
 from gapwright.operators.imputation.matching import match_predictions
 from gapwright.operators.imputation.simple import column_means, column_medians, fill_with
