@@ -24,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--out-dir", help="folder for the job's tables; its result is stored there as 'result'")
+        command.add_argument("--no-result", action="store_true", help="store only the job's own tables, not 'result'")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "out_dir"):
@@ -35,6 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(argv))
     name, out_dir, n_shown = options.pop("job"), options.pop("out_dir"), options.pop("show")
+    no_result = options.pop("no_result")
     if "out_dir" in inspect.signature(JOBS[name]).parameters:
         options["out_dir"] = out_dir
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -42,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"gapwright {name}")
     result = JOBS[name](spark, **options)
-    if out_dir:
+    if out_dir and not no_result:
         result = Outputs(spark, name, out_dir).write("result", result)
     if n_shown:
         result.show(n_shown)

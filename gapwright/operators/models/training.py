@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gapwright.runtime import checkpoint
 from gapwright.session import tasks_for
 
 
 def training_layout(rows: DataFrame, n_rows: int, key: Sequence[str], min_rows_per_task: int) -> DataFrame:
     """Order rows by their key alone, so that a fit doesn't depend on how the input was stored.
 
-    Every pass of a fit pays for each task, so a small table gets few of them.
+    Every pass of a fit pays for each task and for shipping the rows' lineage with it. So a small table gets few
+    tasks, and the lineage is cut.
     """
     n_tasks = min(tasks_for(rows.sparkSession, n_rows), math.ceil(n_rows / min_rows_per_task))
-    return rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
+    return checkpoint(rows.repartition(n_tasks, *key).sortWithinPartitions(*key))

@@ -21,3 +21,8 @@ def test_a_job_stores_its_result_beside_its_other_tables(spark, small_dir, tmp_p
     main(["flight_fast_share", "--data-dir", small_dir, "--out-dir", str(tmp_path), "--min-speed", "500"])
     assert pd.read_parquet(tmp_path / "result").n_fast[0] == len(pd.read_parquet(tmp_path / "fast_flights")) > 0
     assert "fast_share" in capsys.readouterr().out
+
+
+def test_a_job_that_stores_its_rows_needs_no_second_copy(spark, small_dir, tmp_path):
+    main(["flight_features_table", "--data-dir", small_dir, "--out-dir", str(tmp_path), "--no-result", "--show", "0"])
+    assert [path.name for path in tmp_path.iterdir()] == ["flights"]
