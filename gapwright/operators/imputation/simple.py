@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwright.functions.missing import gap_count, nan_to_null
+from gapwright.functions.missing import nan_to_null
 from gapwright.functions.statistics import bounded_mean
 from gapwright.operators.frequencies import Frequencies, count_values, most_frequent
 from gapwright.operators.joins import lookup
@@ -72,5 +72,4 @@ def fill_from_groups(df: DataFrame, figures: DataFrame | Measured, group: str) -
     for name, fill in fills.items():
         changes[name] = F.coalesce(name, fill)
         changes[f"{name}_filled"] = F.col(name).isNull() & F.col(fill).isNotNull()
-    joined = lookup(df, renamed, [group], needed=gap_count(df, list(fills)) > 0)
-    return joined.withColumns(changes).drop(*fills.values())
+    return lookup(df, renamed, [group]).withColumns(changes).drop(*fills.values())

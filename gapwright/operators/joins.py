@@ -11,40 +11,54 @@ from gapwright.functions.quoting import identifier
 from gapwright.runtime import Measured, measure
 from gapwright.session import broadcast_bytes, group_rows
 
-# Any key outside the most frequent thousand holds less than a thousandth of the rows and joins unsalted.
-MAX_SALTED_KEYS = 1000
+# The list of hot keys is broadcast up to this size even if tables aren't: shuffling by those keys would undo its use.
+HOT_KEY_BYTES = 64 * 1024 * 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], needed: Column | None = None) -> DataFrame:
     """Left-join a table that has at most one row per key. Null keys match nothing.
 
-    The table is measured first. It is broadcast if it is small enough; otherwise both sides are shuffled,
-    with the rows of each hot key salted over as many tasks as they need. If only the rows that meet ``needed``
-    have a use for the match, the others stay out of that shuffle and may come back without one.
+    The table is measured first. It is broadcast if it is small enough; otherwise the keys of the rows are counted
+    once, and ``salted_lookup`` does the join. If only the rows that meet ``needed`` have a use for the match, the
+    others are read apart, stay out of that shuffle and may come back without one.
     """
     table, on = measure(table), list(on)
-    columns = [identifier(name) for name in rows.columns + [name for name in table.frame.columns if name not in on]]
     if table.n_bytes <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(table.frame), on, "left").selectExpr(*columns)
+        return rows.join(F.broadcast(table.frame), on, "left").selectExpr(*_columns(rows, table.frame, on))
+    wanted = rows if needed is None else rows.where(needed)
+    matched = salted_lookup(wanted, table.frame, on, wanted.groupBy(*on).agg(F.count("*").alias("n_rows")))
     if needed is None:
-        return _salted_join(rows, table.frame, on).selectExpr(*columns)
-    matched = _salted_join(rows.where(needed), table.frame, on).selectExpr(*columns)
+        return matched
     return matched.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-    hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / group_rows(rows.sparkSession)).alias("_n_salts"))
-        .where("_n_salts > 1")
-        .orderBy(F.desc("_n_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    row_hash = F.xxhash64(*map(identifier, rows.columns))
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], counts: DataFrame) -> DataFrame:
+    """As ``lookup``, always by shuffling. ``counts`` gives ``n_rows`` for at least every frequent key of the rows.
+
+    The rows of a hot or null key are salted by the partition that they come from. That parts identical rows too,
+    and reads no column but the key, so the scan of the rows is still pruned.
+    """
+    on, columns = list(on), _columns(rows, table, on)
+    hot_keys, n_salts = _hot_keys(counts, on), F.lit(1)
+    if hot_keys.n_rows:
+        rows, table = (side.join(F.broadcast(hot_keys.frame), on, "left") for side in (rows, table))
+        n_salts = F.coalesce("_n_salts", n_salts)
     keyless = F.expr(" OR ".join(f"{identifier(name)} IS NULL" for name in on))
-    salted_rows = rows.join(hot_keys, on, "left").withColumn(
-        "_salt", F.when(keyless, row_hash).otherwise(F.pmod(row_hash, n_salts))
-    )
-    salted_table = table.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_table.drop("_n_salts").hint("merge"), [*on, "_salt"], "left")
+    origin = F.spark_partition_id()
+    salted_rows = rows.withColumn("_salt", F.when(keyless, origin).otherwise(origin % n_salts))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_n_salts")
+    return salted_rows.join(salted_table.hint("merge"), [*on, "_salt"], "left").selectExpr(*columns)
+
+
+def _hot_keys(counts: DataFrame, on: list[str]) -> Measured:
+    """Every key with more rows than one task should get. If they are too many to broadcast, tasks get more rows."""
+    n_salts = F.ceil(F.col("n_rows") / group_rows(counts.sparkSession)).cast("int")
+    hot_keys = measure(counts.select(*on, n_salts.alias("_n_salts")).where("_n_salts > 1"))
+    while hot_keys.n_bytes > HOT_KEY_BYTES:
+        halved = hot_keys.frame.withColumn("_n_salts", F.ceil(F.col("_n_salts") / 2).cast("int"))
+        hot_keys = measure(halved.where("_n_salts > 1"))
+    return hot_keys
+
+
+def _columns(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> list[str]:
+    return [identifier(name) for name in rows.columns + [name for name in table.columns if name not in on]]

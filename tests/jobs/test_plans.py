@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwright.jobs import JOBS
+from gapwright.plans.inventory.cleaning import read_cleaned
+from gapwright.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
+from tests.support import settings
 
 
 @pytest.fixture
@@ -35,6 +38,15 @@ def test_row_wise_jobs_read_only_their_columns_and_neither_shuffle_nor_call_pyth
     assert not re.search("Exchange|Python|InArrow", plan)
 
 
+def test_chained_large_lookups_scan_their_input_once_and_only_its_needed_columns(spark, small_dir, capsys):
+    with settings(spark, {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 10}):
+        read_cleaned(spark, small_dir).select("number_of_seats").explain("formatted")
+    plan = capsys.readouterr().out
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert not {"serial_number", "manufacturer", "report_year"} & set(re.findall(r"(\w+):", schema))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 4
+
+
 def test_an_exact_sample_is_a_filter(plan_of):
     assert not re.search("Exchange|Sort|TakeOrdered", plan_of("flight_sample"))
 

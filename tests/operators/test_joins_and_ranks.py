@@ -37,6 +37,20 @@ def test_lookup_spreads_hot_and_null_keys(spark):
         assert largest_task_share(lookup(rows, spark.range(6000).selectExpr("id AS k", "id AS v"), ["k"]), "v") < 0.2
 
 
+def test_lookup_spreads_identical_rows(spark):
+    rows = spark.range(6000, numPartitions=12).selectExpr("least(id, 0) AS k")
+    with settings(spark, SPLIT_EVERYTHING):
+        assert largest_task_share(lookup(rows, spark.range(3).selectExpr("id AS k", "id AS v"), ["k"]), "v") < 0.4
+
+
+def test_lookup_salts_any_number_of_hot_keys(spark):
+    rows = spark.range(1500 * 8, numPartitions=8).selectExpr("id % 1500 AS k")
+    with settings(spark, SPLIT_EVERYTHING | {GROUP_ROWS_SETTING: 1}):
+        joined = lookup(rows, spark.range(1500).selectExpr("id AS k", "id AS v"), ["k"])
+        placed = to_pandas(joined.withColumn("task", F.spark_partition_id()))
+    assert (placed.k == placed.v).all() and placed.groupby("k").task.nunique().min() > 1
+
+
 def test_running_totals_equal_cumulative_sums(spark, either_plan):
     random = np.random.default_rng(0)
     groups = random.choice(["hot", "hot", "hot", "a", "b", None], 500).tolist()
