@@ -6,6 +6,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 from __future__ import annotations
 
 import atexit
+import pickle
 import shutil
 import tempfile
 import uuid
@@ -16,7 +17,7 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +147,18 @@ def map_concurrently[Name, Result](
     return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))
 
 
+def broadcast[Value](spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Send an object of bounded size to every executor, with the code of its class, which they may not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode(NamedTuple):
+    value: Any
+
+    def __reduce__(self) -> tuple[Callable[[bytes], Any], tuple[bytes]]:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for a scan of few small files. A scan that has enough splits is not shuffled."""
     cores = parallelism(scan.sparkSession)
