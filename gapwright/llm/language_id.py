@@ -21,7 +21,7 @@ from gapwright.functions.draws import uniform
 from gapwright.llm.expressions import constant
 from gapwright.llm.text_arrays import Characters, Words, ranges, run_starts, runs, text_function, text_slices
 from gapwright.operators.joins import lookup
-from gapwright.runtime import checkpoint
+from gapwright.runtime import broadcast, checkpoint
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -70,7 +70,7 @@ class LanguageIdentifier:
         shares = lookup(counts, totals, ["language", "order"]).withColumn("share", F.col("n") / F.col("total"))
         kept = shares.orderBy(F.desc("share"), "language", "order", "hash").limit(max_cells // max(len(sizes), 1))
         model = _tabulated(list(sizes), kept.drop("n", "total").toArrow().to_pandas())
-        return cls(documents.sparkSession.sparkContext.broadcast(model))
+        return cls(broadcast(documents.sparkSession, model))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of the whole text and its posterior probability as ``score``.

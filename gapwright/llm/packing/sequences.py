@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gapwright.llm.packing.bm25 import CorpusStatistics, ShardIndex
 from gapwright.llm.packing.tokenizer import Encoder, Vocabulary
 from gapwright.llm.text_arrays import ranges, run_starts, runs, text_function
+from gapwright.runtime import broadcast
 from gapwright.session import MAX_TASKS
 
 ID_BYTES = 4
@@ -57,10 +58,10 @@ def pack(documents: DataFrame, tokenizer_file: str, settings: PackSettings) -> D
     repeats or has no id; ``record`` tells such rows apart, and copies of a text aren't each other's neighbours. An
     empty table gives no rows.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    vocabulary = context.broadcast(Vocabulary.read(tokenizer_file))
-    statistics = context.broadcast(CorpusStatistics.of(texts))
+    vocabulary = broadcast(texts.sparkSession, Vocabulary.read(tokenizer_file))
+    corpus = CorpusStatistics.of(texts)
+    statistics = broadcast(texts.sparkSession, corpus)
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, n_ids, n_records = Encoder(vocabulary.value), 0, 0
@@ -72,7 +73,7 @@ def pack(documents: DataFrame, tokenizer_file: str, settings: PackSettings) -> D
             n_ids, n_records = n_ids + len(ids), n_records + len(order)
 
     schema = f"doc_id {texts.schema[0].dataType.simpleString()}, {PIECES_SCHEMA}"
-    return _lanes(texts, statistics, settings).mapInArrow(pack_lane, schema)
+    return _lanes(texts, statistics, _n_lanes(corpus, settings)).mapInArrow(pack_lane, schema)
 
 
 def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -111,11 +112,15 @@ def fill_order(
     return np.array(order)
 
 
-def _lanes(texts: DataFrame, statistics: Broadcast[CorpusStatistics], settings: PackSettings) -> DataFrame:
-    """One partition for each ``lane``, sorted so that documents with one key term, and copies, lie side by side."""
-    n_bytes = statistics.value.n_bytes + statistics.value.n_documents * DOCUMENT_BYTES
+def _n_lanes(corpus: CorpusStatistics, settings: PackSettings) -> int:
+    """A lane is the few shards that one task packs in a row. Their number follows from the corpus alone."""
+    n_bytes = corpus.n_bytes + corpus.n_documents * DOCUMENT_BYTES
     n_needed = math.ceil(n_bytes / (SHARDS_PER_LANE * settings.shard_bytes))
-    n_lanes = min(max(n_needed, min(n_bytes // MIN_LANE_BYTES, MIN_LANES), 1), MAX_TASKS)
+    return min(max(n_needed, min(n_bytes // MIN_LANE_BYTES, MIN_LANES), 1), MAX_TASKS)
+
+
+def _lanes(texts: DataFrame, statistics: Broadcast[CorpusStatistics], n_lanes: int) -> DataFrame:
+    """One partition for each ``lane``, sorted so that documents with one key term, and copies, lie side by side."""
     key_term = text_function(lambda part: statistics.value.key_terms(part), "struct<term: long, n_documents: long>")
     keyed = texts.withColumns({"key": key_term("text"), "digest": F.xxhash64("text")})
     salt = F.pmod(F.xxhash64("doc_id", "digest"), F.ceil(F.col("key.n_documents") / CELL_DOCUMENTS))

@@ -15,6 +15,7 @@ from gapwright.llm.text_arrays import text_function
 from gapwright.llm.toxicity.crf import Field
 from gapwright.llm.toxicity.scoring import Calibration, evidence, offending_spans
 from gapwright.llm.toxicity.tokens import Tokens
+from gapwright.runtime import broadcast
 
 MAX_DOCUMENTS = 2000
 MAX_CHARS = 4_000_000
@@ -47,7 +48,7 @@ class ToxicityTagger:
         sample = _within_chars(drawn.orderBy("draw").limit(max_documents), [], max_chars)
         tokens = Tokens.of_sample(sample["text"].combine_chunks())
         field = Field.fit(tokens.chains(), tokens.tags_from_spans(sample["spans"].to_pylist()), penalty)
-        return cls(examples.sparkSession.sparkContext.broadcast(field), Calibration())
+        return cls(broadcast(examples.sparkSession, field), Calibration())
 
     @classmethod
     def from_labels(
@@ -69,7 +70,7 @@ class ToxicityTagger:
         texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
         sample = _within_chars(texts, ["label"], max_chars // 2)
         field, calibration = _fitted_to_labels(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, penalty)
-        return cls(documents.sparkSession.sparkContext.broadcast(field), calibration)
+        return cls(broadcast(documents.sparkSession, field), calibration)
 
     def tag(self, text: Column | str) -> Column:
         """A struct of the text's ``score`` from 0 to 1 and its offending ``spans``, however long the text is.
