@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +35,10 @@ _ASSIGNED_SECRET = (
     r"""(?=[^\s"'\d]{0,63}+\d)(?<=(?i:password|passwd|secret|token|api_key|apikey)["']? ?[=:] ?["']?)"""
     r"""[^\s"',;]{5,255}[^\s"',;.]"""
 )
-_FORMATTED = "|".join([*PATTERNS.values(), _ASSIGNED_SECRET])
+# None of these is a short word of letters, and saying so first spares most words the other tests.
+_FORMATTED = rf"(?!\p{{L}}{{1,15}}+[,.]?\s)(?:{'|'.join([*PATTERNS.values(), _ASSIGNED_SECRET])})"
+# Each of them has one of these characters, or is a key with one of these prefixes.
+_TELLTALE, _PLAIN_KEY_PREFIXES = r"[\d@:_-]", ("AKIA", "ASIA")
 
 _CAPITALISED = r"\p{Lu}(?:['’]?\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(ALL_GIVEN_NAMES)
@@ -41,8 +46,10 @@ _FULL_NAME = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})(?: (?:{_GIVEN
 
 
 def has_mention(text: Column) -> Column:
-    """Whether a text has any personal data. False for null."""
-    return text.rlike(f"{_START}(?:{_FORMATTED}|{_FULL_NAME}){_END}").eqNullSafe(True)
+    """Whether a text has any personal data. False for null. Most texts are cleared without the long patterns."""
+    is_suspect = reduce(or_, map(text.contains, _PLAIN_KEY_PREFIXES), text.rlike(_TELLTALE))
+    has_formatted = is_suspect & text.rlike(f"{_START}{_FORMATTED}{_END}")
+    return (has_formatted | (_full_names(text) != "")).eqNullSafe(True)
 
 
 def mention_pattern(text: Column) -> Column:
@@ -51,8 +58,7 @@ def mention_pattern(text: Column) -> Column:
     A person is recognised by a title or a known given name before a capitalised word. Each word of such a name is
     then a mention wherever it stands in the text, also on its own.
     """
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 0), " ")
-    words = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
+    words = F.array_except(F.regexp_extract_all(_full_names(text), F.lit(_CAPITALISED), 0), F.lit(TITLES))
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_FORMATTED), words), F.lit(f"){_END}"))
 
 
@@ -77,3 +83,10 @@ def entity(mention: Column) -> Column:
         return F.struct(kind.alias("kind"), identity.alias("identity"))
 
     return F.when(mention.isNotNull(), let(kind, identified))
+
+
+def _full_names(text: Column) -> Column:
+    """The names in a text, joined by spaces. They are only looked for if a word that opens one precedes a capital."""
+    openers = F.regexp_extract_all(text, F.lit(r"(\p{Lu}\p{Ll}{1,30}+)\.? (?=\p{Lu})"), 1)
+    names = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 0), " ")
+    return F.when(F.exists(openers, lambda word: word.isin(*TITLES, *ALL_GIVEN_NAMES)), names).otherwise("")
