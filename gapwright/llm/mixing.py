@@ -259,7 +259,9 @@ def _drawn_blocks(spark: SparkSession, sources: list[dict], settings: MixSetting
 
     A source's short last block is also last in every epoch, and its very last draw is cut to meet the quota.
     """
-    ranges = _shard_ranges(spark, sources, settings).repartition("shard")
+    # A range is a few bytes that unfold into many draws, so Spark mustn't size these tasks by bytes.
+    n_tasks = tasks_for(spark, PERMUTATION_ROUNDS * sum(source["n_draws"] for source in sources))
+    ranges = _shard_ranges(spark, sources, settings).repartition(n_tasks, "shard")
     draws = ranges.select("shard", "number", F.explode(F.sequence("first", F.col("stop") - 1)).alias("draw"))
     source = _figures(sources, "source_size: long, quota: long, n_blocks: long")[F.col("number")]
     shuffled = Window.partitionBy("shard").orderBy(random_bits(["number", "draw"], settings.seed, "slot"))
