@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gapwright.errors import UnsuitableDataError
@@ -45,12 +45,14 @@ def top_k(queries: DataFrame, items: DataFrame, k: int, block_bytes: int = BLOCK
     n_blocks = max(math.ceil(queries.n_bytes / block_bytes), 1)
     n_idle = math.ceil(parallelism(items.frame.sparkSession) / n_blocks)
     n_shards = max(math.ceil(items.n_bytes / block_bytes), min(n_idle, items.n_rows // MIN_SHARD_ITEMS), 1)
+    if n_blocks * n_shards >= 2**31:
+        raise UnsuitableDataError("There are too many pairs of a block and a shard. Raise block_bytes.")
 
-    def dealt(table: Measured, own: str, n_own: int, other: str, n_other: int):
-        placed = table.frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1).cast("long"))))
+    def dealt(table: Measured, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        placed = table.frame.withColumn(own, F.pmod(F.hash("id"), F.lit(n_own)))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         cells = copies.withColumn("cell", F.col("block") * n_shards + F.col("shard")).drop("block", "shard")
-        return cells.repartition(min(2 * n_blocks * n_shards, MAX_TASKS), "cell").groupBy("cell")
+        return cells.repartitionById(min(n_blocks * n_shards, MAX_TASKS), "cell").groupBy("cell")
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(_Vectors.of(block), _Vectors.of(shard), k)
