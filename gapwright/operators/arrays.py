@@ -1,4 +1,4 @@
-"""Moving between Arrow list columns and NumPy inside a task, without touching single rows."""
+"""Moving between Arrow list columns and NumPy, without touching single rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CELLS_PER_SLICE = 2_000_000
 
@@ -27,15 +29,10 @@ def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def to_blobs(matrices: Iterable[np.ndarray]) -> pa.BinaryArray:
-    """Matrices of doubles as one binary value each, which Spark moves without looking at single numbers."""
-    return pa.array([np.append(matrix.shape, matrix).tobytes() for matrix in matrices], pa.binary())
-
-
-def from_blob(blob: pa.BinaryScalar) -> np.ndarray:
-    """A read-only view of one matrix of ``to_blobs``."""
-    numbers = np.frombuffer(blob.as_buffer())
-    return numbers[2:].reshape(numbers[:2].astype(int))
+def summed(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the equally long lists in ``cells`` with Spark's own aggregation, and give the total in a shape."""
+    totals = parts.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("total"))
+    return totals.toArrow().sort_by("pos")["total"].to_numpy().reshape(shape)
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,6 @@
 
 Method: van Buuren (2018), Flexible Imputation of Missing Data, sections 3.4 and 4.5.
 
-The table is shuffled once, into random ``shards``. After that no row moves: a ``sweep`` takes three passes over the
-shards, and only summaries whose size doesn't depend on the table travel between them.
+A chain is a series of ``steps``, each of which refits one column on the current values of the others and redraws its
+gaps from the exactly closest ``donors`` of the whole table. ``chains`` runs the steps over the table's ``shards``.
 """

@@ -5,7 +5,6 @@ One pass sums the cross products of all terms, and the model of every column and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -19,8 +18,6 @@ PRODUCT_RANGE = 3.0
 MAX_TERMS = 1000
 # The bits that a partial sum keeps per row of the table. A double has room for the total without any rounding.
 SUM_BITS = 40
-# Predictions that vary by less than this share of their column's spread aren't stretched any further.
-MIN_PREDICTION_SPREAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -55,19 +52,19 @@ class Terms:
                 products[factors] = np.multiply(products[factors[:-1]], products[factors[-1:]], out=term)
         return terms
 
-    def cross_products(
-        self, values: np.ndarray, gaps: np.ndarray, targets: Iterable[int]
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each target variable, the summed products of all terms over the rows where it was observed.
+    def refresh(self, expanded: np.ndarray, values: np.ndarray, variable: int, rows: np.ndarray) -> None:
+        """Bring a result of ``expand`` up to date after one variable has changed in some rows."""
+        changed = [i for i, factors in enumerate(self.factors) if variable in factors]
+        expanded[np.ix_(changed, rows)] = self.expand(values.take(rows, axis=1))[changed]
+
+    def cross_products(self, expanded: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """The summed products of all terms over the counted rows.
 
         The sums lie on a binary grid, so adding them up over the table gives the same total in any order.
         """
         unit = 2.0 ** (self.variables.n_rows.bit_length() - SUM_BITS)
-        expanded = self.expand(values)
-        over_all = expanded @ expanded.T
-        for target in targets:
-            unobserved = expanded.compress(gaps[target], axis=1)
-            yield target, np.rint((over_all - unobserved @ unobserved.T) / unit) * unit
+        kept = expanded.compress(counted, axis=1)
+        return np.rint(kept @ kept.T / unit) * unit
 
     def solve(self, sums: np.ndarray, target: int, settings: ModelSettings) -> np.ndarray:
         """The coefficients that predict a variable. They are 0 for terms that contain it or exceed the degree."""
@@ -83,11 +80,3 @@ class Terms:
         residual = coefficients.copy()
         residual[1 + target] -= 1
         return max(float(residual @ sums @ residual), 0.0) * self.variables.spreads[target] ** 2
-
-
-def standardised(coefficients: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Shift and scale a model so that its predictions have mean 0 and spread 1 over the rows behind ``sums``."""
-    moments = sums / sums[0, 0]
-    centred = coefficients.copy()
-    centred[0] -= coefficients @ moments[0]
-    return centred / np.sqrt(max(centred @ moments @ centred, MIN_PREDICTION_SPREAD**2))

@@ -1,4 +1,4 @@
-"""The working table of the chained equations: the rows in random groups of bounded size, each stored as matrices.
+"""The working table of the chained equations: the rows in random groups of bounded size.
 
 A row's shard follows from its key alone, so no value can crowd a shard, and results don't depend on how the input
 was stored or on the size of the cluster.
@@ -7,135 +7,50 @@ was stored or on the size of the cluster.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gapwright.functions.draws import random_bits
 from gapwright.functions.quoting import identifier
-from gapwright.operators.arrays import from_blob, to_blobs, to_lists
 from gapwright.operators.imputation.chained.variables import Variables
-from gapwright.operators.reduction import Label, Merge, Summaries, merge_summaries
-from gapwright.runtime import Scratch
-from gapwright.session import MAX_TASKS
 
+ROWS_PER_SHARD = 2**15
 CELLS_PER_SHARD = 2**22
-# A small table is still cut this often, as long as each shard gets some hundred rows, so that it uses several cores.
-MIN_SHARDS, MIN_ROWS_PER_SHARD = 8, 500
-# Parquet must check the size of its row group after every shard, not after a hundred.
-STORAGE_OPTIONS = {
-    "parquet.block.size": str(8 * CELLS_PER_SHARD),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.enable.dictionary": "false",
-}
+
+
+def deal(df: DataFrame, key: str, variables: Variables, cells_per_row: int, seed: int) -> tuple[DataFrame, int]:
+    """Each row's ``shard``, ``key`` and variables ``x0``, ``x1`` and so on, and the number of shards."""
+    count = math.ceil(variables.n_rows / min(ROWS_PER_SHARD, CELLS_PER_SHARD / cells_per_row))
+    rows = df.select(
+        F.pmod(random_bits([key], seed, "shard"), F.lit(count)).cast("int").alias("shard"),
+        F.col(identifier(key)).alias("key"),
+        *(F.expr(f"{identifier(name)} AS x{i}") for i, name in enumerate(variables.names)),
+    )
+    return rows, count
 
 
 @dataclass(frozen=True)
 class Shard:
-    """``observed`` is indexed by variable and row and has NaN for a gap. ``fills`` is indexed by dataset and gap."""
+    """The rows of one shard in the order of their keys. The matrices are indexed by variable and row."""
 
     number: int
-    observed: np.ndarray
-    fills: np.ndarray
-
-    @cached_property
-    def gaps(self) -> np.ndarray:
-        """Which cells of ``observed`` are missing."""
-        return np.isnan(self.observed)
+    keys: pa.Array
+    gaps: np.ndarray
+    start_values: np.ndarray
 
-    def datasets(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each dataset's number, with a new copy of ``observed`` that has its fills in the gaps."""
-        for dataset_no, fills in enumerate(self.fills):
-            values = self.observed.copy()
-            values[self.gaps] = fills
-            yield dataset_no, values
+    @classmethod
+    def of(cls, rows: pa.Table, variables: Variables) -> Shard:
+        """Read rows of ``deal``. Every gap starts at the mean of its column."""
+        rows = rows.sort_by("key")
+        observed = np.array([rows[f"x{i}"].to_numpy() for i in range(len(variables.names))])
+        gaps = np.isnan(observed)
+        start_values = np.where(gaps, np.vstack(variables.means), observed)
+        return cls(rows["shard"][0].as_py(), rows["key"].combine_chunks(), gaps, start_values)
 
     def random(self, seed: int, *purpose: int) -> np.random.Generator:
         """Random numbers that are independent for each shard and purpose, and the same when a task is retried."""
         return np.random.default_rng([seed % 2**64, self.number, *purpose])
-
-
-@dataclass(frozen=True)
-class Shards:
-    """A table with one row per shard. ``keys`` lists the keys of the shard's rows that have a gap."""
-
-    frame: DataFrame
-    count: int
-
-    @classmethod
-    def deal(cls, df: DataFrame, key: str, variables: Variables, n_datasets: int, n_terms: int, seed: int) -> Shards:
-        """Deal the rows out, with every gap at its column's mean. Models will expand each row to ``n_terms``."""
-        n_cells = variables.n_rows * n_terms + variables.n_gaps * n_datasets
-        count = max(math.ceil(n_cells / CELLS_PER_SHARD), min(MIN_SHARDS, variables.n_rows // MIN_ROWS_PER_SHARD))
-        means = np.array(variables.means)
-
-        def pack(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("key")
-            observed = np.array([rows[f"x{i}"].to_numpy() for i in range(len(means))])
-            gaps = np.isnan(observed)
-            keys = rows["key"].filter(gaps.any(axis=0)).combine_chunks()
-            fills = np.tile(np.repeat(means, gaps.sum(axis=1)), (n_datasets, 1))
-            packed = {"keys": to_lists(keys, [len(keys)]), "observed": to_blobs([observed]), "fills": to_blobs([fills])}
-            return pa.table({"number": rows["number"][:1], **packed})
-
-        rows = df.select(
-            F.pmod(random_bits([key], seed, "shard"), F.lit(count)).cast("int").alias("number"),
-            F.col(identifier(key)).alias("key"),
-            *(F.expr(f"{identifier(name)} AS x{i}") for i, name in enumerate(variables.names)),
-        )
-        schema = f"number int, keys array<{df.schema[key].dataType.simpleString()}>, observed binary, fills binary"
-        dealt = rows.repartitionById(min(count, MAX_TASKS), "number")
-        return cls(dealt.groupBy("number").applyInArrow(pack, schema), count)
-
-    def saved(self, scratch: Scratch) -> Shards:
-        """The same shards, written to the shared folder and without lineage."""
-        return replace(self, frame=scratch.save("shards", self.frame, STORAGE_OPTIONS))
-
-    def summarise(
-        self, summarise: Callable[[Shard], Summaries], merge: Merge, n_numbers: int
-    ) -> dict[Label, np.ndarray]:
-        """Merge the summaries of all shards. Together they never have more than ``n_numbers`` numbers."""
-
-        def of_batch(batch: pa.RecordBatch) -> Summaries:
-            for shard in _unpacked(batch):
-                yield from summarise(shard)
-
-        return merge_summaries(self.frame.drop("keys"), self.count, of_batch, merge, n_numbers)
-
-    def refilled(self, refill: Callable[[Shard], np.ndarray]) -> Shards:
-        """The shards with the new ``fills`` that a function gives for each."""
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                fills = to_blobs(map(refill, _unpacked(batch)))
-                yield batch.drop_columns("fills").append_column("fills", fills)
-
-        return replace(self, frame=self.frame.mapInArrow(update, self.frame.schema))
-
-    def fills_by_row(self, key: str, columns: Mapping[int, str]) -> DataFrame:
-        """Each row that has a gap, with a column per variable that lists its fill in every dataset, or nothing."""
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for keys, shard in zip(batch["keys"], _unpacked(batch), strict=True):
-                    gaps = shard.gaps[:, shard.gaps.any(axis=0)]
-                    fills = np.split(shard.fills.T, gaps.sum(axis=1).cumsum())
-                    lengths = gaps * len(shard.fills)
-                    lists = {name: to_lists(pa.array(fills[i].ravel()), lengths[i]) for i, name in columns.items()}
-                    yield pa.record_batch({key: keys.values, **lists})
-
-        schema = T.StructType().add(key, self.frame.schema["keys"].dataType.elementType)
-        for name in columns.values():
-            schema.add(name, T.ArrayType(T.DoubleType()))
-        return self.frame.mapInArrow(unpack, schema)
-
-
-def _unpacked(batch: pa.RecordBatch) -> Iterator[Shard]:
-    for number, observed, fills in zip(batch["number"], batch["observed"], batch["fills"], strict=True):
-        yield Shard(number.as_py(), from_blob(observed), from_blob(fills))

@@ -10,14 +10,15 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gapwright.functions.missing import nan_to_null
+from gapwright.operators.arrays import from_matrix, summed
 from gapwright.operators.imputation.chained.regression import Terms
 from gapwright.operators.imputation.chained.settings import ModelSettings
-from gapwright.operators.imputation.chained.shards import Shard, Shards
+from gapwright.operators.imputation.chained.shards import Shard, deal
 from gapwright.operators.imputation.chained.variables import Variables
-from gapwright.operators.reduction import Label, Summaries
 from gapwright.runtime import local_table
 
 CANDIDATES = tuple(ModelSettings(degree, 10.0**power) for degree in (1, 2, 3) for power in range(0, -6, -1))
@@ -66,15 +67,15 @@ def best_models(trials: DataFrame) -> dict[str, ModelSettings]:
     return {row.column_name: ModelSettings(row.degree, row.ridge) for row in trials.where("is_best").collect()}
 
 
-def _sums_by_fold(df: DataFrame, key: str, terms: Terms, n_folds: int, seed: int) -> dict[Label, np.ndarray]:
-    targets = range(len(terms.variables.names))
+def _sums_by_fold(df: DataFrame, key: str, terms: Terms, n_folds: int, seed: int) -> np.ndarray:
+    """The cross products for each fold and variable, over the fold's rows in which the variable was observed."""
 
-    def cross_products(shard: Shard) -> Summaries:
-        ((_, values),) = shard.datasets()
-        folds = shard.random(seed).permutation(values.shape[1]) % n_folds
-        for fold in range(n_folds):
-            for target, sums in terms.cross_products(values[:, folds == fold], shard.gaps[:, folds == fold], targets):
-                yield (fold, target), sums
+    def cross_products(rows: pa.Table) -> pa.Table:
+        shard = Shard.of(rows, terms.variables)
+        expanded, folds = terms.expand(shard.start_values), shard.random(seed).permutation(len(rows)) % n_folds
+        sums = [terms.cross_products(expanded, ~gaps & (folds == fold)) for fold in range(n_folds) for gaps in shard.gaps]
+        return pa.table({"cells": from_matrix(np.reshape(sums, (1, -1)))})
 
-    shards = Shards.deal(df, key, terms.variables, 1, len(terms), seed)
-    return shards.summarise(cross_products, np.add, n_folds * len(targets) * len(terms) ** 2)
+    rows, _ = deal(df, key, terms.variables, len(terms), seed)
+    parts = rows.groupBy("shard").applyInArrow(cross_products, "cells array<double>")
+    return summed(parts, (n_folds, -1, len(terms), len(terms)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -10,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gapwright.functions.draws import uniform
-from gapwright.operators.arrays import row_slices, to_matrix
-from gapwright.operators.reduction import Summaries, merge_summaries
+from gapwright.operators.arrays import from_matrix, row_slices, summed, to_matrix
 from gapwright.runtime import Measured, checkpoint
 from gapwright.session import parallelism
 
@@ -33,8 +33,8 @@ def train_centres(items: Measured, n_centres: int) -> np.ndarray:
 
     centres = _first_centres(to_matrix(training.orderBy("ticket").limit(n_centres).toArrow()["vector"]))
     for _ in range(TRAINING_STEPS):
-        (sums,) = merge_summaries(training, n_tasks, partial(_batch_sums, centres), np.add, centres.size).values()
-        centres = _moved(centres, sums)
+        parts = training.mapInArrow(partial(_task_sums, centres), "cells array<double>")
+        centres = _moved(centres, summed(parts, centres.shape))
     return centres
 
 
@@ -70,8 +70,9 @@ def _sums(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(cells, axis, len(centres)) for axis in np.rint(vectors * GRID).T])
 
 
-def _batch_sums(centres: np.ndarray, batch: pa.RecordBatch) -> Summaries:
-    yield (), _sums(centres, to_matrix(batch["vector"]))
+def _task_sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = sum((_sums(centres, to_matrix(batch["vector"])) for batch in batches), np.zeros(centres.shape))
+    yield pa.record_batch({"cells": from_matrix(sums.reshape(1, -1))})
 
 
 def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
