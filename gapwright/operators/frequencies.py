@@ -6,7 +6,6 @@ which shrinks hot values before the shuffle, and quantiles are read off the runn
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -90,19 +89,6 @@ class Frequencies:
             F.sum("n_rows").alias("n_values"), *(_quantile(level).alias(name) for name, level in levels.items())
         )
 
-    def bin_edges(self, n_bins: int) -> dict[str, list[float]]:
-        """For each column, the least values of at most ``n_bins`` bins that hold about equally many rows.
-
-        A column with no more distinct values than bins gets a bin for each.
-        """
-        totals = {"n": F.col("n_rows"), "n_distinct": F.lit(1)}
-        ranked = with_running_total(self.counts, self.keys, ["value"], F.col("n_rows"), totals)
-        bin_no = F.expr(f"if(n_distinct <= {n_bins}, preceding, (preceding + n_rows - 1) * {n_bins} div n)")
-        edges = defaultdict(list)
-        for name, _, edge in sorted(ranked.groupBy("column_name", bin_no).min("value").collect()):
-            edges[name].append(edge)
-        return dict(edges)
-
     def describe(self) -> DataFrame:
         """Count, mean, sample standard deviation, extremes, exact quartiles and exact distinct count."""
         totals = {"n": F.col("n_rows"), "total": F.col("n_rows") * F.col("value")}

@@ -1,76 +1,57 @@
 """Random-forest regression on numeric inputs and the indicators of one category.
 
-A tree only ever splits between bins of its inputs, and judges a split by counts and means. So the rows are binned
-and aggregated into cells first, and Spark ML grows the trees on the weighted cells. The table is then scanned twice,
-not once per level of every tree, and the cost of growing stops rising with the number of rows.
+Each tree draws its own bootstrap of the rows, tries every threshold, and grows until its leaves are pure.
+
+A table with more distinct rows than a task should hold is first cut into cells by a top tree, which all trees share,
+and the trees go on within each cell. Method: Gieseke and Igel (2018), Training big random forests with little resources.
+The forest grows with the table, so it is kept as a table too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gapwright.functions.draws import uniform
+from gapwright.operators.arrays import to_lists, to_matrix
 from gapwright.operators.encoding import Levels
-from gapwright.operators.frequencies import Frequencies
 from gapwright.operators.joins import lookup
-from gapwright.operators.models.training import training_layout
-from gapwright.runtime import measure
+from gapwright.operators.models.tree import Tree
+from gapwright.operators.search.blocks import Celled, search_cells
+from gapwright.runtime import Measured, checkpoint, local_table, measure
+from gapwright.session import MAX_TASKS, group_rows, parallelism
 
-# A tree's bootstrap draws cells. One that holds more than this share of the rows is drawn in several equal parts,
-# so that no tree misses it altogether.
-MAX_SHARE_PER_DRAW = 0.001
-CELLS_PER_TASK = 2000
+# These bound the top tree and the sample that it is grown on. Cells that get too large are split at random.
+MAX_SAMPLE, SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 2**19, 2000, 16
+TREES_PER_BLOCK = 13
+TREE_SCHEMA = """
+    cell int, part int, tree_no int, axis array<long>, threshold array<double>, left array<long>, right array<long>,
+    mean array<double>"""
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. The cost of a fit and the size of the model about double with each level of depth."""
+    """The number of trees, and the seed of their bootstraps."""
 
     n_trees: int = 100
-    max_depth: int = 10
-    max_bins: int = 64
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The cells of the input space: ``edges`` has the lower bin edges of each number, ``levels`` the categories."""
-
-    edges: Mapping[str, Sequence[float]]
-    levels: Levels
-
-    def with_cell(self, df: DataFrame) -> DataFrame:
-        """Add the struct ``_cell``, of the row's bin numbers and its category."""
-        bins = {name: f"_bin_{i}" for i, name in enumerate(self.edges)}
-        bucketizer = Bucketizer(
-            inputCols=list(bins),
-            outputCols=list(bins.values()),
-            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
-        )
-        cell = F.struct(*(F.col(binned).alias(name) for name, binned in bins.items()), self.levels.column)
-        return bucketizer.transform(df).select(*df.columns, cell.alias("_cell"))
-
-    def with_vectors(self, cells: DataFrame) -> DataFrame:
-        """Add the ``features`` of each ``_cell``."""
-        featured = self.levels.with_features(cells.select("*", "_cell.*"), list(self.edges))
-        return featured.withColumn("features", array_to_vector(F.col("features")))
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest and the range of its training target. Without training rows it predicts null."""
+    """A fitted forest. It depends on the rows and the seed, not on the cluster. Without rows it predicts null."""
 
-    grid: Grid
-    model: RandomForestRegressionModel | None = None
-    least: float | None = None
-    greatest: float | None = None
+    inputs: tuple[str, ...]
+    levels: Levels
+    top: Tree | None = None
+    trees: Celled | None = None
 
     @classmethod
     def fit(
@@ -82,40 +63,97 @@ class Forest:
         settings: ForestSettings = ForestSettings(),
     ) -> Forest:
         """Grow the trees on all rows that have the target and the inputs, with every input open to every split."""
-        rows = df.select(target, *inputs, levels.column).dropna(subset=[target, *inputs])
-        grid = Grid(Frequencies.of(rows, inputs).bin_edges(settings.max_bins), levels)
-        if not grid.edges:
-            return cls(grid)
-        cells = measure(
-            grid.with_cell(rows).groupBy("_cell").agg(
-                F.count("*").alias("_n_rows"),
-                F.avg(target).alias("_mean"),
-                F.min(target).alias("_least"),
-                F.max(target).alias("_greatest"),
-            )
-        )
-        n_rows, least, greatest = cells.frame.agg(F.sum("_n_rows"), F.min("_least"), F.max("_greatest")).first()
-        n_parts = F.ceil(F.col("_n_rows") / max(n_rows * MAX_SHARE_PER_DRAW, 1))
-        weights = F.array_repeat(F.col("_n_rows") / n_parts, n_parts.cast("int"))
-        parts = cells.frame.select("_cell", "_mean", F.explode(weights).alias("_weight"))
-        regressor = RandomForestRegressor(
-            labelCol="_mean",
-            weightCol="_weight",
-            numTrees=settings.n_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-        )
-        train = training_layout(grid.with_vectors(parts), cells.n_rows, ["_cell"], CELLS_PER_TASK)
-        return cls(grid, regressor.fit(train), least, greatest)
+        forest, cell_size = cls(tuple(inputs), levels), max(group_rows(df.sparkSession) // 4, 2)
+        rows = forest._with_point(df.dropna(subset=[target, *inputs]))
+        distinct = measure(rows.groupBy("_point", F.col(target).cast("double").alias("target")).count())
+        if distinct.n_rows == 0:
+            return forest
+        forest = replace(forest, top=_top_tree(distinct, cell_size, settings.seed))
+        placed = Celled.visiting(distinct.frame.withColumn("cells", forest._cells()), ["_point", "target"])
+        return replace(forest, trees=_grown(placed, 2 * cell_size, settings))
 
     def predict(self, df: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add the predictions for rows that have all inputs. The trees are asked once per cell, not once per row."""
-        if self.model is None:
+        """Add the predictions for rows that have all inputs. The trees are asked once for all equal inputs."""
+        if self.trees is None:
             return df.withColumn(output, F.lit(None).cast("double"))
-        rows = self.grid.with_cell(df)
-        scored = self.model.transform(self.grid.with_vectors(rows.select("_cell").distinct()))
-        # Rounding in the weighted means must not lead outside the range of the target.
-        prediction = F.least(F.greatest("prediction", F.lit(self.least)), F.lit(self.greatest))
-        return lookup(rows, scored.select("_cell", prediction.alias(output)), ["_cell"]).drop("_cell")
+        rows = self._with_point(df)
+        points = Celled.visiting(rows.select("_point").distinct().withColumn("cells", self._cells()), ["_point"])
+        schema = T.StructType.fromDDL("total double, n long, least double, greatest double").add(rows.schema["_point"])
+        votes = search_cells(points, self.trees, _votes, schema, TREES_PER_BLOCK, group_rows(df.sparkSession))
+        total = F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), lambda so_far, x: so_far + x)
+        # Rounding must not lead outside the range of the votes.
+        mean = F.least(F.greatest(total / F.sum("n"), F.min("least")), F.max("greatest"))
+        return lookup(rows, votes.groupBy("_point").agg(mean.alias(output)), ["_point"]).drop("_point")
+
+    def _with_point(self, df: DataFrame) -> DataFrame:
+        coordinates = (*(F.col(name) for name in self.inputs), F.coalesce("_point", F.lit(-1)))
+        return self.levels.encode(df, "_point").withColumn("_point", F.array(*(x.cast("double") for x in coordinates)))
+
+    def _cells(self) -> Column:
+        top = self.top
+
+        def cell(points: pa.Array) -> pa.Array:
+            return pa.array(top.leaves(to_matrix(points)), pa.int32())
+
+        return F.array(F.arrow_udf(cell, "int")("_point") if len(top.axis) > 1 else F.lit(0))
+
+
+def _top_tree(distinct: Measured, cell_size: int, seed: int) -> Tree:
+    n_cells = distinct.n_rows / cell_size
+    drawn = uniform(["_point", "target"], seed, "top tree") < min(SAMPLE_PER_CELL * math.ceil(n_cells), MAX_SAMPLE) / distinct.n_rows
+    points, targets, _ = _in_order(distinct.frame.where(drawn).toArrow())
+    return Tree.grow(points, targets, np.ones(len(points)), max(len(points) / n_cells, MIN_SAMPLE_PER_CELL))
+
+
+def _grown(rows: Celled, part_size: int, settings: ForestSettings) -> Celled:
+    """The trees of every cell. If cells are few, several tasks share the trees of each."""
+    spark = rows.frame.sparkSession
+    n_parts = {cell: math.ceil(size / part_size) for cell, size in sorted(rows.sizes.items())}
+    firsts = np.cumsum([0, *n_parts.values()]).tolist()
+    n_teams = min(math.ceil(parallelism(spark) / firsts[-1]), settings.n_trees)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches))
+        points, targets, counts = _in_order(table)
+        part, team = divmod(table["task"][0].as_py(), n_teams)
+        for tree_no in range(team, settings.n_trees, n_teams):
+            weights = _bootstrap(counts, np.random.default_rng([settings.seed % 2**64, part, tree_no]))
+            tree = Tree.grow(points[weights > 0], targets[weights > 0], weights[weights > 0])
+            tree = tree._replace(mean=tree.mean.clip(targets.min(), targets.max()))
+            labels = {"cell": table["cell"][0].as_py(), "part": part, "tree_no": tree_no}
+            arrays = {name: to_lists(pa.array(values), [len(values)]) for name, values in tree._asdict().items()}
+            yield pa.record_batch({name: pa.array([value], pa.int32()) for name, value in labels.items()} | arrays)
+
+    layout = local_table(spark, zip(n_parts, n_parts.values(), firsts), "cell int, n_parts int, first int")
+    tasks = (
+        rows.frame.join(F.broadcast(layout), "cell")
+        .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(n_teams - 1))))
+        .withColumn("task", (F.col("first") + F.pmod(F.hash(*rows.key), "n_parts")) * n_teams + F.col("team"))
+        .select("task", "cell", "_point", "target", "count")
+        .repartitionById(min(firsts[-1] * n_teams, MAX_TASKS), "task")
+    )
+    trees = checkpoint(tasks.groupBy("task").applyInArrow(grow, TREE_SCHEMA))
+    return Celled(trees, ["part", "tree_no"], {cell: n * settings.n_trees for cell, n in n_parts.items()})
+
+
+def _bootstrap(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Every row is drawn a Poisson number of times with mean 1, so equal rows together have their count as mean."""
+    while not (weights := random.poisson(counts)).any():
+        pass
+    return weights.astype(float)
+
+
+def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    points, targets = to_matrix(rows["_point"]), rows["target"].to_numpy()
+    order = np.lexsort([targets, *points.T])
+    return points[order], targets[order], rows["count"].to_numpy()[order]
+
+
+def _votes(batches: Sequence[pa.RecordBatch], rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = rows.sort_by([("part", "ascending"), ("tree_no", "ascending")])
+    trees = [Tree(*(rows[name][i].values.to_numpy() for name in Tree._fields)) for i in range(len(rows))]
+    for batch in batches:
+        points = to_matrix(batch["_point"])
+        votes = np.array([tree.mean[tree.leaves(points)] for tree in trees])
+        figures = {"total": sum(votes), "n": np.full(len(points), len(trees)), "least": votes.min(axis=0), "greatest": votes.max(axis=0)}
+        yield pa.record_batch(figures | {"_point": batch["_point"]})

@@ -67,10 +67,10 @@ def inventory_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame
     return _with_side_error(linear_predictions(split_for_models(read_cleaned(spark, data_dir), ROW_KEY), ROW_KEY))
 
 
-def inventory_random_forest(spark: SparkSession, data_dir: str, max_depth: int = ForestSettings.max_depth) -> DataFrame:
-    """Predict seats and capacity with forests of 100 trees, with the error of each side of the split."""
+def inventory_random_forest(spark: SparkSession, data_dir: str, n_trees: int = ForestSettings.n_trees) -> DataFrame:
+    """Predict seats and capacity with forests of 100 full-grown trees, with the error of each side of the split."""
     split = split_for_models(read_cleaned(spark, data_dir), ROW_KEY)
-    return _with_side_error(forest_predictions(split, ROW_KEY, ForestSettings(max_depth=max_depth)))
+    return _with_side_error(forest_predictions(split, ROW_KEY, ForestSettings(n_trees)))
 
 
 def _stacked(predictions: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:

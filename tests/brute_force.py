@@ -41,8 +41,8 @@ def least_squares(inputs, target, fitted_on):
     return design @ np.linalg.lstsq(design[fitted_on], np.asarray(target, float)[fitted_on])[0]
 
 
-def logistic_labels(inputs, labels, fitted_on):
-    """The labels that the exact minimiser of log loss plus half the squared weights predicts, by Newton's method."""
+def logistic_probabilities(inputs, labels, fitted_on):
+    """Each label's probability under the exact minimiser of log loss plus half the squared weights."""
     classes = pd.get_dummies(labels[fitted_on])
     design = np.column_stack([inputs - inputs.mean(axis=0), np.ones(len(inputs))])
     x, y = design[fitted_on], classes.to_numpy(float)
@@ -64,10 +64,28 @@ def logistic_labels(inputs, labels, fitted_on):
         hessian = same_class * np.tile(spread.T @ x, len(weights)) - spread.T @ spread
         step = np.linalg.solve(hessian + np.diag(np.tile(penalty, len(weights))), gradient.ravel())
         if gradient.ravel() @ step < 1e-8:
-            return classes.columns[(design @ weights.T).argmax(axis=1)]
+            scores = design @ weights.T
+            scores -= np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            return pd.DataFrame(np.exp(scores), inputs.index, classes.columns)
         weights = min((weights - step.reshape(weights.shape) / 2**i for i in range(12)), key=loss)
     raise AssertionError("Newton's method didn't converge.")
 
 
+def tree_predictions(inputs, targets, asked):
+    """What a regression tree predicts that tries every threshold of every input, until its leaves are pure."""
+    best = None
+    for axis in range(inputs.shape[1] if np.ptp(targets) else 0):
+        values = np.unique(inputs[:, axis])
+        for threshold in (values[1:] + values[:-1]) / 2:
+            left = inputs[:, axis] <= threshold
+            error = sum(targets[side].var() * side.sum() for side in (left, ~left))
+            if best is None or error < best[0] - 1e-9:
+                best = error, left, asked[:, axis] <= threshold
+    predictions = np.full(len(asked), targets.mean())
+    for rows, own in [(best[1], best[2]), (~best[1], ~best[2])] if best else []:
+        predictions[own] = tree_predictions(inputs[rows], targets[rows], asked[own])
+    return predictions
+
+
 def rmse(actual, estimate):
     return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(estimate)) ** 2)))

@@ -2,10 +2,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gapwright.errors import UnsuitableDataError
 from gapwright.operators.encoding import Levels
+from gapwright.operators.models import forest as forest_module
 from gapwright.operators.models.forest import Forest, ForestSettings
 from gapwright.operators.models.linear import LinearModel
 from gapwright.operators.models.logistic import Classifier
+from gapwright.operators.models.tree import Tree
+from tests.brute_force import rmse, tree_predictions
 from tests.support import NAN, from_columns, to_pandas, tuples
 
 
@@ -41,26 +45,62 @@ def test_constant_and_redundant_inputs_do_no_harm(spark):
     np.testing.assert_allclose(to_pandas(model.predict(table), "x").predicted, 1 + 3 * x)
 
 
-def test_a_forest_learns_a_step_and_does_not_depend_on_the_layout(spark):
-    table = spark.range(400).selectExpr(
-        "id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y"
-    )
-    levels, small = Levels.fit(table, "t"), ForestSettings(n_trees=5)
-    first, second = (
-        to_pandas(Forest.fit(rows, "y", ["x"], levels, small).predict(table), "id")
-        for rows in (table, table.repartition(5))
-    )
-    np.testing.assert_allclose(first.predicted, first.y)
-    pd.testing.assert_frame_equal(first, second)
+def wavy_rows(n_rows):
+    random = np.random.default_rng(4)
+    x, level = random.uniform(0, 6, n_rows).round(1), random.integers(0, 3, n_rows)
+    return x, level, np.sin(x) + (level == 1) * x + random.normal(0, 0.3, n_rows)
 
 
-def test_every_tree_sees_a_cell_that_holds_a_third_of_the_rows(spark, either_plan):
-    table = spark.range(3000).selectExpr("if(id % 3 = 0, 500, id) AS x", "string(NULL) AS t", "if(x = 500, 9, 1) AS y")
-    forest = Forest.fit(table, "y", ["x"], Levels.fit(table, "t"), ForestSettings(n_trees=20, max_depth=3))
-    assert forest.predict(table.where("x = 500")).first().predicted == pytest.approx(9, abs=0.5)
+def test_a_tree_equals_one_that_tries_every_split_on_repeated_rows():
+    x, level, y = wavy_rows(300)
+    weights, points = np.arange(300) % 3 + 1, np.column_stack([x, level])
+    tree = Tree.grow(points, y, weights.astype(float))
+    inputs, drawn = np.column_stack([x, np.eye(3)[level]]), np.repeat(np.arange(300), weights)
+    np.testing.assert_allclose(tree.mean[tree.leaves(points)], tree_predictions(inputs[drawn], y[drawn], inputs))
+    between = tree_predictions(inputs[drawn], y[drawn], inputs + [0.07, 0, 0, 0])
+    assert np.isclose(tree.mean[tree.leaves(points + [0.07, 0])], between).mean() > 0.95
+
+
+def test_a_forest_is_as_good_as_one_fitted_on_bootstrapped_rows(spark):
+    x, level, y = wavy_rows(600)
+    table, inputs = from_columns(spark, id=np.arange(600), x=x, t=level.astype(str), y=y), np.column_stack([x, np.eye(3)[level]])
+    draws = np.random.default_rng(5).integers(0, 300, (30, 300))
+    expected = np.mean([tree_predictions(inputs[drawn], y[drawn], inputs) for drawn in draws], axis=0)
+    forest = Forest.fit(table.where("id < 300"), "y", ["x"], Levels.fit(table, "t"))
+    predicted = to_pandas(forest.predict(table), "id").predicted
+    assert rmse(predicted, expected) < 0.06
+    for side in (slice(300), slice(300, None)):
+        assert rmse(predicted[side], y[side]) == pytest.approx(rmse(expected[side], y[side]), rel=0.05)
+
+
+def test_a_forest_learns_a_step_and_depends_on_neither_layout_nor_cores(spark, either_plan, monkeypatch):
+    table = spark.range(1200).selectExpr("id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y")
+    noisy, levels, small = table.withColumn("y", table.y + table.id % 7 / 1e6), Levels.fit(table, "t"), ForestSettings(n_trees=5)
+    first = to_pandas(Forest.fit(noisy, "y", ["x"], levels, small).predict(table), "id")
+    monkeypatch.setattr(forest_module, "parallelism", lambda _: 500)
+    second = to_pandas(Forest.fit(noisy.repartition(5), "y", ["x"], levels, small).predict(table), "id")
+    np.testing.assert_allclose(first.predicted, first.y, atol=1e-5)
+    assert first.equals(second)
+
+
+def test_inputs_that_a_third_of_the_rows_share_are_split_over_tasks_and_all_count(spark, either_plan):
+    table = spark.range(900).selectExpr("if(id % 3 = 0, 500.5D, id) AS x", "string(NULL) AS t", "if(x = 500.5, 9 + id / 900, 1) AS y")
+    forest = Forest.fit(table, "y", ["x"], Levels.fit(table, "t"), ForestSettings(n_trees=8))
+    assert forest.predict(table.where("x = 500.5")).first().predicted == pytest.approx(9.5, abs=0.05)
 
 
 def test_a_single_class_is_always_predicted(spark):
     table = from_columns(spark, id=[1, 2], x=[1.0, 2.0], label=["only", "only"])
-    predictions = Classifier.fit(table, "label", ["x"], ["id"]).predict(table)
+    predictions = Classifier.fit(table, "label", ["x"]).predict(table)
     assert tuples(predictions.select("predicted_label", "probability")) == [("only", 1.0)] * 2
+
+
+def test_the_classifier_ends_where_the_gradient_vanishes_or_fails(spark):
+    x, level, y = wavy_rows(500)
+    table = from_columns(spark, x=1000 * x, y=y, label=level.astype(str)).repartition(3)
+    weights, design = Classifier.fit(table, "label", ["x", "y"]).weights, np.column_stack([1000 * x, y, np.ones(500)])
+    odds = np.exp(design @ weights.T)
+    gradient = (odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[level]).T @ design + weights * [1, 1, 0]
+    np.testing.assert_allclose(gradient, 0, atol=1e-4)
+    with pytest.raises(UnsuitableDataError, match="didn't converge"):
+        Classifier.fit(table, "label", ["x", "y"], max_passes=2)

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -58,6 +59,16 @@ def stored(data_dir, name, *index):
     return frame.set_index(list(index)).sort_index() if index else frame
 
 
+def report(out_dir, name, *index):
+    """A table that a job has stored, by default indexed by ``column_name``."""
+    return pd.read_parquet(Path(out_dir) / name).set_index(list(index or ["column_name"])).sort_index()
+
+
+def gap_patterns(frame):
+    """How often each combination of missing columns occurs, written as zeros and ones."""
+    return Counter(map("".join, frame.isna().astype(int).astype(str).to_numpy()))
+
+
 def write_table(data_dir, name, rows, part=None):
     """Store dictionaries as an input table, or as one more file of it. Columns that they lack are null."""
     path = Path(data_dir) / f"{name}.parquet"
