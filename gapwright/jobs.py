@@ -73,10 +73,12 @@ _JOBS = (
     flight_exploration.flight_fast_share,
     flight_imputation.flight_holdout_mask,
     flight_imputation.flight_mice_complete,
+    flight_imputation.flight_imputed_distributions,
     flight_imputation.flight_knn_fill_approx,
     flight_imputation.flight_regression_noise_fill,
     flight_imputation.flight_imputation_comparison,
     quake_exploration.quake_eda_report,
+    quake_exploration.quake_inferred_types,
     quake_exploration.quake_duplicates,
     quake_exploration.quake_normality_test,
     quake_exploration.quake_correlation_matrix,
@@ -95,6 +97,7 @@ _JOBS = (
     passenger_multiple.passenger_pmm_pooled,
     passenger_multiple.passenger_pooled_correlations,
     passenger_multiple.passenger_imputed_distributions,
+    passenger_multiple.passenger_pmm_distributions,
     passenger_multiple.passenger_age_box_summaries,
     passenger_multiple.passenger_imputer_tuning,
     passenger_study.passenger_age_imputation_study,

@@ -55,7 +55,7 @@ def category_shares(df: DataFrame, class_column: str, columns: Sequence[str]) ->
         F.map_from_entries(F.collect_list(F.struct(class_column, "n_rows"))).alias("rows_by_class")
     )
     n_rows = F.try_element_at("rows_by_class", F.col(class_column))
-    return values.join(F.broadcast(class_sizes), "column_name").select(
+    return values.join(class_sizes, "column_name").select(
         *group, "value", F.coalesce(n_rows, F.lit(0)).alias("n_rows"), (n_rows / F.col("class_size")).alias("share")
     )
 

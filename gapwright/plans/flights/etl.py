@@ -9,7 +9,7 @@ from gapwright.functions.units import decimal_hours, per_hour, positive_part, we
 from gapwright.operators.profile import shape
 from gapwright.runtime import checkpoint
 from gapwright.sources.csv_files import write_csv
-from gapwright.sources.delimited import CsvColumn, accepted, parse_files, set_aside
+from gapwright.sources.delimited import CsvColumn, accepted, parse_files, parse_path, set_aside
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table, value_types
 
@@ -20,6 +20,7 @@ HEADERS = (
     "AirTime", "ArrDelay", "DepDelay", "Origin", "Dest", "Distance", "TaxiIn", "TaxiOut", "Cancelled",
     "CancellationCode", "Diverted", "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
 )
+COLUMNS = [CsvColumn(header, *field) for header, field in zip(HEADERS, value_types("flights").items(), strict=True)]
 SHORT_NAMES = {
     "reporting_airline": "unique_carrier",
     "flight_number_reporting_airline": "flight_num",
@@ -30,9 +31,7 @@ PARTITION_COLUMNS = ("flight_year", "flight_month")
 
 def parse_flight_files(files: DataFrame) -> DataFrame:
     """The records of delivered files, well-formed or not, as ``parse_files`` gives them."""
-    fields = value_types("flights").items()
-    columns = [CsvColumn(header, *field) for header, field in zip(HEADERS, fields, strict=True)]
-    return parse_files(files, "file_id", columns)
+    return parse_files(files, "file_id", COLUMNS)
 
 
 def with_speed(flights: DataFrame) -> DataFrame:
@@ -55,13 +54,19 @@ def with_features(flights: DataFrame) -> DataFrame:
     return with_speed(flights.withColumnsRenamed(SHORT_NAMES).withColumns(features))
 
 
-def flight_etl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def flight_etl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load 29 columns of the delivered CSV files, add the features, and export the records as CSV.
 
-    Malformed records and the size of the load are stored beside the export.
+    Malformed records and the size of the load are stored beside the export. ``csv_path`` names CSV files of any size
+    to read in place of the table of files: a file, a folder or a pattern. ``file_id`` is then a file's path.
     """
     outputs = Outputs(spark, "flight_etl", out_dir)
-    parsed = checkpoint(parse_flight_files(read_table(spark, data_dir, "flight_files")))
+    if csv_path:
+        parsed = checkpoint(parse_path(spark, csv_path, "file_id", COLUMNS))
+    else:
+        parsed = checkpoint(parse_flight_files(read_table(spark, data_dir, "flight_files")))
     loaded = accepted(parsed)
     flights = with_features(loaded)
     write_csv(flights, outputs.path("flights"))

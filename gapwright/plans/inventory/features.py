@@ -89,11 +89,15 @@ def inventory_size_classes(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def inventory_status_shares_by_size(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give the share of each status within each size class, and store a wide table for each status column."""
+    """Give the share of each status within each size class, and store a wide table for each status column.
+
+    The shares are stored first, so they are there even if a column has too many statuses for a wide table.
+    """
     cleaned = checkpoint(read_cleaned(spark, data_dir).select("number_of_seats", *STATUS_COLUMNS))
     labelled = with_size_class(cleaned, fit_size_classes(cleaned))
-    shares = checkpoint(category_shares(labelled, "size_class", STATUS_COLUMNS))
-    Outputs(spark, "inventory_status_shares_by_size", out_dir).write_all(
+    outputs = Outputs(spark, "inventory_status_shares_by_size", out_dir)
+    shares = outputs.write("shares", category_shares(labelled, "size_class", STATUS_COLUMNS))
+    outputs.write_all(
         **{f"{name}_by_size": partial(wide_shares, shares, "size_class", name) for name in STATUS_COLUMNS}
     )
     return shares.withColumnsRenamed({"column_name": "status_column", "value": "status"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.runtime import checkpoint
-from gapwright.sources.archives import unzip_texts
+from gapwright.sources.archives import read_archives, unzip_texts
 from gapwright.sources.delimited import CsvColumn, accepted, parse_files, set_aside
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table, value_types
@@ -13,6 +13,13 @@ from gapwright.sources.tables import read_table, value_types
 RECORD_KEY = ("archive_id", "record_no")
 
 
+def delivered_archives(spark: SparkSession, data_dir: str, zip_path: str | None) -> DataFrame:
+    """The zip files at ``zip_path``, each with its path as ``archive_id``, or else the folder's table of archives."""
+    if zip_path:
+        return read_archives(spark, zip_path).withColumnRenamed("path", "archive_id")
+    return read_table(spark, data_dir, "inventory_archives")
+
+
 def load_archives(archives: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the typed records as ``inventory`` and what can't be read as ``set_aside``. Returns the records."""
     columns = [
@@ -23,10 +30,13 @@ def load_archives(archives: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.write_all(inventory=accepted(parsed), set_aside=set_aside(parsed, "archive_id"))["inventory"]
 
 
-def inventory_zip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inventory_zip_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zip_path: str | None = None
+) -> DataFrame:
     """Load the zipped filings into one typed table, and keep broken archives and records aside with the reason.
 
     Missing-value tokens become null in every column. That also hits the carrier code 'NA', which cleaning restores.
+    ``zip_path`` names zip files to read in place of the table of archives: a file, a folder or a pattern.
     """
-    archives = read_table(spark, data_dir, "inventory_archives")
+    archives = delivered_archives(spark, data_dir, zip_path)
     return load_archives(archives, Outputs(spark, "inventory_zip_ingest", out_dir))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwright.errors import UnsuitableDataError
 from gapwright.functions.statistics import rmse
 from gapwright.operators.boxcox import BoxCox
 from gapwright.operators.classes import category_shares
@@ -26,32 +23,34 @@ from gapwright.plans.inventory.features import (
     with_boxcox,
     with_size_class,
 )
-from gapwright.plans.inventory.ingest import RECORD_KEY, load_archives
+from gapwright.plans.inventory.ingest import RECORD_KEY, delivered_archives, load_archives
 from gapwright.plans.inventory.regression import forest_predictions, linear_predictions, split_for_models
 from gapwright.runtime import checkpoint, concurrently, local_table
 from gapwright.sources.outputs import Outputs
-from gapwright.sources.tables import read_table
-
-log = logging.getLogger(__name__)
 
 
 def inventory_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = ForestSettings.max_depth
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    zip_path: str | None = None,
+    n_trees: int = ForestSettings.n_trees,
 ) -> DataFrame:
     """Load and clean the zipped filings, then compare linear and forest models of seats and capacity.
 
     Returns the training and test error of each. On the way it stores the loaded and the cleaned table, the
     gaps before and after cleaning, the rows removed, skewness and histograms before and after Box-Cox, and
-    the status shares by size class.
+    the status shares by size class. Data that rules a step out, such as tied quartiles of seats, fails the job.
+    ``zip_path`` names zip files to read in place of the table of archives.
     """
     outputs = Outputs(spark, "inventory_study", out_dir)
-    raw = load_archives(read_table(spark, data_dir, "inventory_archives"), outputs)
+    raw = load_archives(delivered_archives(spark, data_dir, zip_path), outputs)
     repaired = checkpoint(repair(raw))
     cleaned = drop_incomplete(repaired)
     columns = [name for name in raw.columns if name not in RECORD_KEY]
     scores, *_ = concurrently(
         spark,
-        lambda: outputs.write("scores", _scores(cleaned, ForestSettings(max_depth=max_depth))),
+        lambda: outputs.write("scores", _scores(cleaned, ForestSettings(n_trees))),
         lambda: _write_features(cleaned, outputs),
         lambda: outputs.write_all(
             missing_before=missing_report(raw, columns),
@@ -81,26 +80,11 @@ def _scores(cleaned: DataFrame, forest: ForestSettings) -> DataFrame:
 
 def _write_features(cleaned: DataFrame, outputs: Outputs) -> None:
     before = Frequencies.of(cleaned, MEASURES)
-    transform, classes = concurrently(
-        cleaned.sparkSession,
-        lambda: _if_possible(lambda: BoxCox.fit(before)),
-        lambda: _if_possible(lambda: fit_size_classes(cleaned)),
+    transform, classes = concurrently(cleaned.sparkSession, lambda: BoxCox.fit(before), lambda: fit_size_classes(cleaned))
+    featured = outputs.write("cleaned", with_size_class(with_boxcox(cleaned, transform), classes))
+    outputs.write_all(
+        skewness=lambda: transform.report(before),
+        histograms_before=lambda: measure_histograms(before),
+        histograms_after=lambda: measure_histograms(Frequencies.of(featured, list(BOXCOX_COLUMNS))),
+        status_shares=lambda: category_shares(featured, "size_class", STATUS_COLUMNS),
     )
-    featured = with_boxcox(cleaned, transform) if transform else cleaned
-    featured = outputs.write("cleaned", with_size_class(featured, classes) if classes else featured)
-    reports = {"histograms_before": lambda: measure_histograms(before)}
-    if transform:
-        reports["skewness"] = lambda: transform.report(before)
-        reports["histograms_after"] = lambda: measure_histograms(Frequencies.of(featured, list(BOXCOX_COLUMNS)))
-    if classes:
-        reports["status_shares"] = lambda: category_shares(featured, "size_class", STATUS_COLUMNS)
-    outputs.write_all(**reports)
-
-
-def _if_possible[Fitted](fit: Callable[[], Fitted]) -> Fitted | None:
-    """The models don't use the derived variables, so data that rules one out shouldn't cost the scores."""
-    try:
-        return fit()
-    except UnsuitableDataError as reason:
-        log.warning("A derived variable and its reports are left out. %s", reason)
-        return None

@@ -11,6 +11,7 @@ from gapwright.operators.frequencies import Frequencies
 from gapwright.operators.missingness import missing_report
 from gapwright.operators.normality import normality_test
 from gapwright.operators.profile import describe_all, duplicate_rows, numeric_columns
+from gapwright.sources.csv_files import explore_csv, write_csv
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table
 
@@ -35,6 +36,21 @@ def quake_eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reports["summary"]
 
 
+def quake_inferred_types(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Export the catalogue as CSV, and give each column's type and gaps as a reader without the schema finds them.
+
+    ``csv_path`` names CSV files to look at in place of that export.
+    """
+    if not csv_path:
+        quakes, csv_path = read_table(spark, data_dir, "quakes"), Outputs(spark, "quake_inferred_types", out_dir).path("quakes")
+        # Every record stays on one line, so that a file of any size can be split over tasks.
+        write_csv(quakes.select(*(F.translate(F.col(x).cast("string"), "\r\n", "  ").alias(x) for x in quakes.columns)), csv_path)
+    found = explore_csv(spark, csv_path)
+    return missing_report(found, found.columns).select("column_name", "data_type", "n_rows", "n_missing")
+
+
 def quake_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the second and later copies of records that the catalogue holds more than once."""
     return duplicate_rows(read_table(spark, data_dir, "quakes"))

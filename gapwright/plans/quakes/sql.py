@@ -1,5 +1,6 @@
 """What the earthquake jobs compute, as DuckDB SQL over a view of each table."""
 
+from gapwright.functions.missing import MISSING_TOKENS
 from gapwright.operators.sql import QUARTILES, STATISTICS, cells, correlations, density_grid, histograms
 from gapwright.sources.sql import without_nan
 
@@ -17,6 +18,16 @@ COLUMN_SUMMARIES = f"""
     SELECT column_name, count(*) AS n_rows, count(v) AS n_present, {STATISTICS}
     FROM {cells(_QUAKES, _NUMBERS)} GROUP BY column_name"""
 
+INFERRED_TYPES = f"""
+    SELECT column_name, CASE count(v) WHEN count(*) FILTER (TRY_CAST(v AS DOUBLE) % 1 = 0) THEN 'bigint'
+                                      WHEN count(TRY_CAST(v AS DOUBLE)) THEN 'double'
+                                      WHEN count(TRY_CAST(v AS TIMESTAMP)) THEN 'timestamp_ntz'
+                                      ELSE 'string' END AS data_type,
+           count(*) AS n_rows, count(*) - count(v) AS n_missing
+    FROM (SELECT column_name, if(v IN {MISSING_TOKENS}, NULL, v) AS v
+          FROM {cells(_QUAKES, ["occurred_at", *_NUMBERS, "magnitude_type", "place"], "VARCHAR")})
+    GROUP BY column_name"""
+
 DUPLICATES = f"""
     SELECT *, row_number() OVER (
         PARTITION BY occurred_at, latitude, longitude, depth, magnitude, magnitude_type, place) AS copy_no

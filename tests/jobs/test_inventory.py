@@ -14,7 +14,7 @@ from gapwright.plans.inventory.cleaning import MEASURES, REQUIRED
 from gapwright.plans.inventory.sql import CLEANED
 from gapwright.sources.tables import value_types
 from tests.brute_force import best_boxcox_exponent, least_squares, rmse
-from tests.support import assert_share, run_sql, stored, to_pandas, tuples, write_table
+from tests.support import assert_share, report, run_sql, stored, to_pandas, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -69,19 +69,39 @@ def test_approximate_medians_are_close_in_rank(spark, data_dir):
             assert max((present < fill).sum(), (present > fill).sum()) <= np.ceil(0.51 * len(present))
 
 
-def test_boxcox_exponents_skewness_and_values(spark, data_dir, cleaned):
-    report = to_pandas(features.inventory_boxcox_fit(spark, data_dir), "column_name")
-    transformed = to_pandas(features.inventory_boxcox_transform(spark, data_dir), "row_id")
+def test_boxcox_exponents_skewness_and_values(spark, data_dir, cleaned, tmp_path):
+    fitted = to_pandas(features.inventory_boxcox_fit(spark, data_dir), "column_name")
+    transformed = to_pandas(features.inventory_boxcox_transform(spark, data_dir, str(tmp_path)), "row_id")
     bins = to_pandas(features.inventory_boxcox_histograms(spark, data_dir), "column_name", "bin_no")
     for name in MEASURES:
         values, exponent = cleaned[name], best_boxcox_exponent(cleaned[name] + 1)
         after = ((values + 1) ** exponent - 1) / exponent
         expected = [len(values), values.min(), exponent, values.skew(), after.skew()]
-        np.testing.assert_allclose(report.loc[name], expected, atol=1e-5)
+        np.testing.assert_allclose(fitted.loc[name], expected, atol=1e-5)
+        assert report(tmp_path, "exponents").boxcox_lambda[name] == pytest.approx(exponent, abs=1e-5)
         np.testing.assert_allclose(transformed[f"{name}_boxcox"], after, rtol=1e-5)
         np.testing.assert_array_equal(bins.n_rows[f"{name}_boxcox"], np.histogram(after, 50)[0])
 
 
+def test_size_classes_store_their_edges_and_sizes(spark, data_dir, cleaned, tmp_path):
+    features.inventory_size_classes(spark, data_dir, str(tmp_path))
+    labels, quartiles = ["SMALL", "MEDIUM", "LARGE", "XLARGE"], cleaned.number_of_seats.quantile([0.25, 0.5, 0.75])
+    classes = pd.cut(cleaned.number_of_seats, [-1, *quartiles, np.inf], labels=labels)
+    assert report(tmp_path, "class_edges", "size_class").upper_edge.to_dict() == dict(zip(labels, quartiles))
+    assert report(tmp_path, "class_sizes", "size_class").n_rows.to_dict() == classes.value_counts().to_dict()
+
+
+def test_the_study_of_zip_files_on_disk_fails_on_tied_quartiles(spark, tmp_path):
+    # Made-up filings, most of them of freighters.
+    headers = [name.replace("report_", "").upper() for name in value_types("aircraft_inventory")]
+    records = [dict.fromkeys(headers, 1) | {"NUMBER_OF_SEATS": max(i - 30, 0), "CAPACITY_IN_POUNDS": i} for i in range(50)]
+    with zipfile.ZipFile(tmp_path / "filings.zip", "w") as archive:
+        archive.writestr("filings.csv", pd.DataFrame(records).to_csv(index=False))
+    with pytest.raises(UnsuitableDataError, match="class edges of number_of_seats"):
+        study.inventory_study(spark, "unused", str(tmp_path / "out"), str(tmp_path / "filings.zip"), n_trees=2)
+    assert pd.read_parquet(tmp_path / "out/inventory").archive_id.str.endswith("filings.zip").sum() == 50
+
+
 def test_constant_seats_are_refused(spark, tmp_path):
     codes = {"carrier": "A", "carrier_name": "A", "unique_carrier": "A", "operating_status": "Y"}
     rows = [dict.fromkeys(REQUIRED, 1) | codes | {"row_id": i, "capacity_in_pounds": i} for i in range(5)]
@@ -136,4 +156,10 @@ def test_the_study_scores_four_models_and_stores_its_reports(spark, medium_dir,
     assert not reports["missing_after"].set_index("column_name").n_missing[list(REQUIRED)].any()
     assert reports["histograms_before"].n_rows.sum() == reports["histograms_after"].n_rows.sum() == 2 * len(cleaned)
     assert {"size_class", *features.BOXCOX_COLUMNS} <= set(cleaned)
-    assert {"missing_before", "skewness", "status_shares", "set_aside"} <= set(reports)
+    loaded = reports["inventory"].drop(columns=["archive_id", "record_no"])
+    assert report(tmp_path, "missing_before").n_missing.to_dict() == loaded.isna().sum().to_dict() and len(reports["set_aside"])
+    for name, skewness in report(tmp_path, "skewness").iterrows():
+        assert [skewness.skew_before, skewness.skew_after] == pytest.approx(list(cleaned[[name, f"{name}_boxcox"]].skew()))
+    shares = report(tmp_path, "status_shares", "column_name", "size_class", "value").share.dropna()
+    for name in ("operating_status", "aircraft_status"):
+        assert shares[name].to_dict() == pytest.approx(cleaned.groupby("size_class")[name].value_counts(normalize=True).to_dict())
