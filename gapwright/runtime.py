@@ -10,7 +10,7 @@ import pickle
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
@@ -109,10 +109,10 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
 
-    def save(self, name: str, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as Parquet and return the written table."""
         path = f"{self._folder}/{name}"
-        df.write.options(**options or {}).parquet(path)
+        df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
@@ -121,10 +121,11 @@ class Scratch:
         file_system.delete(path, True)
 
 
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
+def finished_folders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders within one that Spark has written to the end, on any file system that it can read."""
     file_system, path = _hadoop_path(spark, location)
-    return file_system.exists(path)
+    children = [status.getPath() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+    return [child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS"))]
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:

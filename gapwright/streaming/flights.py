@@ -40,7 +40,7 @@ def stream_flight_missing_monitor(
     The state is one row of counters per airline, so no record is ever too late.
     """
     outputs = Outputs(spark, "stream_flight_missing_monitor", out_dir)
-    figures = KeyedTable(spark, outputs, "missing_by_airline", MONITOR_SCHEMA, "reporting_airline", n_buckets=1)
+    figures = KeyedTable(spark, outputs, "missing_by_airline", MONITOR_SCHEMA, "reporting_airline")
     flights = stream_table(spark, data_dir, "flights", files_per_batch).where("reporting_airline IS NOT NULL")
     counts = missing_counts(flights, value_columns(flights.drop("reporting_airline")), ["reporting_airline"])
 

@@ -18,19 +18,14 @@ from gapwright.streaming.upserts import KeyedTable, run_until_caught_up
 
 HISTORY_SCHEMA = "user_id string, seq_no int, item_id string, ts timestamp_ntz"
 RECOMMENDATION_SCHEMA = "user_id string, rec_rank int, item_id string, score double"
-N_BUCKETS = 16
 
 
 def stream_user_recent_events(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    n_buckets: int = N_BUCKETS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every user's last three clicks, cart additions or purchases current."""
     outputs = Outputs(spark, "stream_user_recent_events", out_dir)
-    histories = KeyedTable(spark, outputs, "histories", HISTORY_SCHEMA, "user_id", n_buckets)
+    histories = KeyedTable(spark, outputs, "histories", HISTORY_SCHEMA, "user_id")
     events = interest_events(stream_table(spark, data_dir, "shop_events", files_per_batch)).where("ts IS NOT NULL")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -41,16 +36,12 @@ def stream_user_recent_events(
 
 
 def stream_user_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    files_per_batch: int | None = None,
-    n_buckets: int = N_BUCKETS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Refresh the three recommendations of each user who has new events. Products are encoded once, beforehand."""
     outputs = Outputs(spark, "stream_user_recommendations", out_dir)
-    histories = KeyedTable(spark, outputs, "histories", HISTORY_SCHEMA, "user_id", n_buckets)
-    lists = KeyedTable(spark, outputs, "recommendations", RECOMMENDATION_SCHEMA, "user_id", n_buckets)
+    histories = KeyedTable(spark, outputs, "histories", HISTORY_SCHEMA, "user_id")
+    lists = KeyedTable(spark, outputs, "recommendations", RECOMMENDATION_SCHEMA, "user_id")
     recommender = Recommender.build(product_texts(spark, data_dir), token_encoder(spark, data_dir))
     events = interest_events(stream_table(spark, data_dir, "shop_events", files_per_batch))
 

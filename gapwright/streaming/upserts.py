@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapwright.runtime import checkpoint, local_table, path_exists
+from gapwright.runtime import finished_folders, local_table
 from gapwright.sources.outputs import Outputs
 
+SEGMENTS_PER_MERGE = 8
+SUCCESS_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Up to this many keys are named to the scan, which then skips the row groups that can't hold them.
+MAX_NAMED_KEYS = 1000
+
 
 def run_until_caught_up(writer: DataStreamWriter, outputs: Outputs) -> None:
     """Process everything that has arrived since the last run."""
@@ -21,59 +27,68 @@ def run_until_caught_up(writer: DataStreamWriter, outputs: Outputs) -> None:
         query.stop()
 
 
+class _Segment(NamedTuple):
+    """A folder with the latest rows that the batches from ``first`` to ``last`` brought."""
+
+    first: int
+    last: int
+    n_merges: int
+
+
 class KeyedTable:
-    """A plain Parquet table in which a batch replaces all rows of the keys that it brings.
+    """A Parquet table in which a batch replaces all rows of the keys that it brings.
 
-    Rows lie in hash buckets of the key, and a batch rewrites only the buckets that it touches. The new buckets are
-    staged with the batch's number before they are put in place. A batch that is repeated after a failure finds
-    either an untouched table or its finished stage, so it never merges twice. ``n_buckets`` must stay the same
-    for the life of the table.
+    A batch writes only its own rows, as a new segment, and on reading the latest batch of a key wins. A segment counts
+    once it is complete and never changes, so readers see whole batches, and a batch that is repeated after a failure
+    does nothing twice. Eight segments of one generation are merged into one, so a row is rewritten about once for every
+    eightfold growth of the stream. Merged segments stay for readers that are under way, and may be deleted later.
     """
 
-    def __init__(self, spark: SparkSession, outputs: Outputs, name: str, schema: str, key: str, n_buckets: int):
-        self._spark, self._schema, self._key, self._n_buckets = spark, schema, key, n_buckets
-        self._path, self._stage_path = outputs.path(name), outputs.path(f"_staged_{name}")
+    def __init__(self, spark: SparkSession, outputs: Outputs, name: str, schema: str, key: str):
+        self._spark, self._path, self._schema, self._key = spark, outputs.path(name), f"{schema}, batch_id bigint", key
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._stored().drop("bucket")
+        """The rows as of the last finished batch."""
+        return self._latest(self._scan(self._segments())).drop("batch_id")
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, from only the buckets that hold them."""
-        return self._buckets_of(keys).join(keys, self._key, "left_semi").drop("bucket")
+        """The current rows of some keys."""
+        rows, named = self._scan(self._segments()), keys.select(self._key).take(MAX_NAMED_KEYS + 1)
+        if len(named) > MAX_NAMED_KEYS:
+            return self._latest(rows.join(keys, self._key, "left_semi")).drop("batch_id")
+        return self._latest(rows.where(F.col(self._key).isin([key for (key,) in named]))).drop("batch_id")
 
     def upsert(self, batch_id: int, new_rows: Callable[[], DataFrame]) -> None:
         """Replace the rows of every key in ``new_rows()``, which may read this table as it was before the batch."""
-        if not self._is_staged(batch_id):
-            changed = checkpoint(new_rows())
-            kept = self._buckets_of(changed).join(changed, self._key, "left_anti")
-            stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "n_buckets": F.lit(self._n_buckets)}
-            merged = self._with_bucket(changed).unionByName(kept).withColumns(stamp)
-            merged.write.mode("overwrite").parquet(self._stage_path)
-        writer = self._staged().drop("batch_id", "n_buckets").hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self._key), F.lit(self._n_buckets)).cast("int"))
-
-    def _stored(self) -> DataFrame:
-        schema = f"{self._schema}, bucket int"
-        if not path_exists(self._spark, self._path):
-            return local_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(self._path)
-
-    def _buckets_of(self, keys: DataFrame) -> DataFrame:
-        if not path_exists(self._spark, self._path):
-            return self._stored()
-        touched = [row.bucket for row in self._with_bucket(keys).select("bucket").distinct().collect()]
-        return self._stored().where(F.col("bucket").isin(touched))
-
-    def _staged(self) -> DataFrame:
-        schema = f"{self._schema}, bucket int, batch_id bigint, n_buckets int"
-        return self._spark.read.schema(schema).parquet(self._stage_path)
-
-    def _is_staged(self, batch_id: int) -> bool:
-        last = self._staged().first() if path_exists(self._spark, f"{self._stage_path}/_SUCCESS") else None
-        if last and last.n_buckets != self._n_buckets:
-            raise ValueError(f"{self._path} has {last.n_buckets} buckets and can't go on with {self._n_buckets}.")
-        return last is not None and last.batch_id == batch_id
+        segments = self._segments()
+        if not segments or segments[-1].last < batch_id:
+            segments.append(_Segment(batch_id, batch_id, 0))
+            self._write(segments[-1], new_rows().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        while len(due := [x for x in segments if x.n_merges == segments[-1].n_merges]) >= SEGMENTS_PER_MERGE:
+            segments[-len(due) :] = [_Segment(due[0].first, due[-1].last, due[0].n_merges + 1)]
+            self._write(segments[-1], self._latest(self._scan(due).repartitionByRange(self._key)))
+
+    def _segments(self) -> list[_Segment]:
+        """The finished segments that no larger one covers, oldest first."""
+        found = [_Segment(*map(int, name.split("-"))) for name in finished_folders(self._spark, self._path)]
+        current = []
+        for segment in sorted(found, key=lambda segment: (segment.first, -segment.last)):
+            if not current or segment.first > current[-1].last:
+                current.append(segment)
+        return current
+
+    def _folder(self, segment: _Segment) -> str:
+        return f"{self._path}/{'-'.join(map(str, segment))}"
+
+    def _write(self, segment: _Segment, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions(self._key).write.option(SUCCESS_MARK_OPTION, "true")
+        writer.mode("overwrite").parquet(self._folder(segment))
+
+    def _scan(self, segments: list[_Segment]) -> DataFrame:
+        if not segments:
+            return local_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, segments))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("batch_id")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

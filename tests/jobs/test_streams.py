@@ -1,14 +1,18 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the restarts."""
 
+import csv
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gapwright.plans.flights import etl
 from gapwright.plans.flights import sql as flight_sql
 from gapwright.plans.shop import sql as shop_sql
 from gapwright.sources.outputs import Outputs
-from gapwright.streaming import flights, shop
+from gapwright.streaming import flights, shop, upserts
 from gapwright.streaming.upserts import KeyedTable
 from tests.support import assert_same_rows, run_sql, tuples, write_table
 
@@ -28,6 +32,15 @@ def test_flight_files_are_loaded_once_across_runs(spark, small_dir, tmp_path):
         assert_same_rows(loaded.toArrow(), run_sql(tmp_path, flight_sql.LOADED_WITH_FEATURES))
 
 
+def test_the_stream_sets_aside_the_same_records_as_the_batch(spark, medium_dir, tmp_path):
+    flights.stream_flight_etl(spark, medium_dir, str(tmp_path / "stream"))
+    etl.flight_etl(spark, medium_dir, str(tmp_path / "batch"))
+    expected = spark.read.parquet(f"{tmp_path}/batch/set_aside")
+    malformed = spark.read.parquet(f"{tmp_path}/stream/flights").where("outcome = 'set_aside'").select(expected.columns)
+    assert tuples(malformed) == tuples(expected) != []
+    assert all(len(next(csv.reader([row.line]))) != 109 for row in malformed.collect())
+
+
 @pytest.mark.parametrize(
     ("job", "table", "definition"),
     [
@@ -69,14 +82,39 @@ def test_a_list_goes_away_when_the_user_has_seen_everything(spark, tmp_path):
         assert tuples(shop.stream_user_recommendations(spark, str(tmp_path), str(tmp_path / "out"))) == expected
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
-    def table(n_buckets):
-        return KeyedTable(spark, Outputs(spark, "job", str(tmp_path)), "t", "id bigint, v int", "id", n_buckets)
-
-    table(4).upsert(0, lambda: spark.range(40).selectExpr("id", "0 AS v"))
-    before = set(tmp_path.glob("t/*/*.parquet"))
-    table(4).upsert(1, lambda: spark.range(1).selectExpr("id", "1 AS v"))
-    assert tuples(table(4).read()) == [(i, int(i == 0)) for i in range(40)]
-    assert len(before) == 4 and len(before & set(tmp_path.glob("t/*/*.parquet"))) == 3
-    with pytest.raises(ValueError, match="has 4 buckets"):
-        table(5).upsert(2, table(5).read)
+def test_a_small_batch_writes_only_the_rows_of_its_users(spark, small_dir, tmp_path):
+    events = pq.read_table(f"{small_dir}/shop_events.parquet")
+    write_table(tmp_path, "shop_events", events[300:], part=0)
+    shop.stream_user_recent_events(spark, str(tmp_path), str(tmp_path / "out"))
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/**/*.parquet")}
+    write_table(tmp_path, "shop_events", events[:300], part=1)
+    histories = shop.stream_user_recent_events(spark, str(tmp_path), str(tmp_path / "out"))
+
+    written = pq.read_table([path for path in tmp_path.glob("out/**/*.parquet") if before.get(path) != path.stat().st_mtime_ns])
+    users = set(events["user_id"][:300].to_pylist())
+    assert set(written["user_id"].to_pylist()) <= users and 0 < len(written) <= 3 * len(users)
+    assert_same_rows(histories.toArrow(), run_sql(small_dir, shop_sql.LATEST_EVENTS))
+
+
+def test_readers_see_whole_batches_through_failures_and_merges(spark, tmp_path, monkeypatch):
+    def store(batch_id):
+        table.upsert(batch_id, lambda: spark.range(batch_id, 10).selectExpr("id", f"explode(array({batch_id}, -1)) AS v"))
+
+    def as_of(batch_id):
+        return [(i, v) for i in range(10) for v in (-1, min(i, batch_id))]
+
+    monkeypatch.setattr(upserts, "SEGMENTS_PER_MERGE", 2)
+    monkeypatch.setattr(upserts, "MAX_NAMED_KEYS", 3)
+    table = KeyedTable(spark, Outputs(spark, "job", str(tmp_path)), "t", "id bigint, v int", "id")
+    store(0)
+    early_reader = table.read()
+    # A batch that was cut off after writing one made-up file.
+    (tmp_path / "t/1-1-0").mkdir()
+    pq.write_table(pa.table({"id": [5], "v": pa.array([99], pa.int32()), "batch_id": [1]}), tmp_path / "t/1-1-0/part.parquet")
+    assert tuples(table.read()) == as_of(0)
+    for batch_id in (1, 2, 3, 3, 4):
+        store(batch_id)
+        assert tuples(table.read()) == as_of(batch_id)
+    assert tuples(early_reader) == as_of(0)
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3-2", "4-4-0"}
+    assert all(tuples(table.rows_of(spark.range(n))) == as_of(4)[: 2 * n] for n in (0, 2, 7))
