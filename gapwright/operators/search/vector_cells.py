@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,12 @@ from gapwright.operators.arrays import row_slices, to_lists, to_matrix
 from gapwright.operators.search.block_vectors import ItemBlock
 from gapwright.operators.search.blocks import Celled, search_cells
 from gapwright.operators.search.centres import angles, could_reach, nearest_centres, train_centres
-from gapwright.runtime import Measured, checkpoint
+from gapwright.runtime import Measured, checkpoint, measure
 from gapwright.session import group_rows
 
 # Bounds the centres that every task holds. Cells that get too large are salted.
 MAX_CELLS = 16_384
+QUERY_COLUMNS = ("query_id", "vector", "to_beat")
 
 
 def match_list_type(items: DataFrame) -> T.ArrayType:
@@ -71,18 +73,21 @@ class VectorCells:
 
     def answers(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id`` with the best k ``matches`` that reach ``to_beat``, from each block of a query's ``cells``."""
-
-        def answer(batches: Sequence[pa.RecordBatch], items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            block = ItemBlock(items)
-            for batch in batches:
-                matches = block.best(to_matrix(batch["vector"]), k, batch["to_beat"].to_numpy())
-                yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
-
-        visiting = Celled.visiting(queries.select("query_id", "vector", "to_beat", "cells"), ["query_id"])
-        schema = T.StructType([queries.schema["query_id"]]).add("matches", match_list_type(self.items.frame))
+        visiting = Celled.visiting(queries.select(*QUERY_COLUMNS, "cells"), ["query_id"])
         # A block may have to score all its pairs, so it gets fewer rows than other groups.
         limit = group_rows(queries.sparkSession)
-        return search_cells(visiting, self.items, answer, schema, max(limit // 4, 1), max(limit // 8, 1))
+        return _answers(visiting, self.items, k, max(limit // 4, 1), max(limit // 8, 1))
+
+    @property
+    def n_large_blocks(self) -> int:
+        """The number of copies that ``answers_from_all`` makes of a query."""
+        return math.ceil(sum(self.items.sizes.values()) / group_rows(self.items.frame.sparkSession))
+
+    def answers_from_all(self, queries: DataFrame, k: int) -> DataFrame:
+        """As ``answers``, from all items: a product of blocks that are equally large on both sides."""
+        asking, limit = Celled.single(measure(queries.select(*QUERY_COLUMNS)), ["query_id"]), group_rows(queries.sparkSession)
+        everything = Celled(self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: sum(self.items.sizes.values())})
+        return _answers(asking, everything, k, limit, limit)
 
     def _chosen(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], figure: Column) -> Column:
         """The cells that ``choose`` marks, given the closeness of queries to all centres and one figure per query."""
@@ -96,3 +101,14 @@ class VectorCells:
             return pa.concat_arrays(lists)
 
         return F.arrow_udf(cells, "array<int>")("vector", figure)
+
+
+def _answers(queries: Celled, items: Celled, k: int, items_per_block: int, queries_per_block: int) -> DataFrame:
+    def answer(batches: Sequence[pa.RecordBatch], held: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        block = ItemBlock(held)
+        for batch in batches:
+            matches = block.best(to_matrix(batch["vector"]), k, batch["to_beat"].to_numpy())
+            yield pa.record_batch({"query_id": batch["query_id"], "matches": matches})
+
+    schema = T.StructType([queries.frame.schema["query_id"]]).add("matches", match_list_type(items.frame))
+    return search_cells(queries, items, answer, schema, items_per_block, queries_per_block)

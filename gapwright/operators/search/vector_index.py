@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,22 @@ from gapwright.operators.arrays import to_matrix
 from gapwright.operators.joins import lookup
 from gapwright.operators.search.block_vectors import ItemBlock
 from gapwright.operators.search.vector_cells import MAX_CELLS, VectorCells, match_list_type
-from gapwright.runtime import Measured, checkpoint, measure
+from gapwright.runtime import Measured, broadcast, checkpoint, measure
 from gapwright.session import broadcast_bytes, group_rows, tasks_for
 
-CALIBRATION_QUERIES = 400
-# An approximate search takes no chances on a vector that more than this share of all queries ask with.
-POPULAR_SHARE = 0.001
+
+@dataclass(frozen=True)
+class Probing:
+    """How an approximate search spends its effort.
+
+    Queries search just enough cells to find about ``recall`` of their top k, as measured by an exact search for about
+    ``n_trial_queries`` of them. A vector that more than ``popular_share`` of all queries ask with is searched exactly,
+    because one miss would count that often. With the share 1, none is.
+    """
+
+    recall: float = 0.95
+    n_trial_queries: int = 400
+    popular_share: float = 0.001
 
 
 class VectorIndex(ABC):
@@ -55,12 +66,12 @@ def exact_index(items: DataFrame, k: int, max_excluded: int) -> VectorIndex:
     return _PrunedIndex(VectorCells.of(stored, n_cells), k, max_excluded)
 
 
-def approximate_index(items: DataFrame, k: int, max_excluded: int, recall: float = 0.95) -> VectorIndex:
-    """An inverted-file index that searches just enough of the nearest cells to find about ``recall`` of the top k."""
+def approximate_index(items: DataFrame, k: int, max_excluded: int, probing: Probing = Probing()) -> VectorIndex:
+    """An inverted-file index that searches only the cells nearest to each query."""
     stored = _without_spare_copies(items, k + max_excluded)
     if stored.n_rows == 0:
         return _BroadcastIndex(stored, k, max_excluded)
-    return _ProbingIndex(VectorCells.of(stored, math.isqrt(stored.n_rows)), k, max_excluded, recall)
+    return _ProbingIndex(VectorCells.of(stored, math.isqrt(stored.n_rows)), k, max_excluded, probing)
 
 
 def _without_spare_copies(items: DataFrame, n_matches: int) -> Measured:
@@ -71,21 +82,20 @@ def _without_spare_copies(items: DataFrame, n_matches: int) -> Measured:
 
 
 class _BroadcastIndex(VectorIndex):
-    """All items on every executor, so that queries need no shuffle."""
+    """All items, clustered once, on every executor, so that queries need no shuffle."""
 
     def __init__(self, items: Measured, k: int, max_excluded: int):
         super().__init__(k, max_excluded)
         self._match_list = match_list_type(items.frame)
-        self._shared = items.frame.sparkSession.sparkContext.broadcast(items.frame.toArrow()) if items.n_rows else None
+        self._shared = broadcast(items.frame.sparkSession, ItemBlock(items.frame.toArrow())) if items.n_rows else None
 
     def _with_matches(self, queries: DataFrame) -> DataFrame:
         shared, n_matches = self._shared, self._n_matches
         unmatched = queries.drop("vector").withColumn("matches", F.lit(None).cast(self._match_list))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = ItemBlock(shared.value)
             for batch in batches:
-                matches = block.best(to_matrix(batch["vector"]), n_matches)
+                matches = shared.value.best(to_matrix(batch["vector"]), n_matches)
                 yield batch.drop_columns("vector").append_column("matches", matches)
 
         return queries.mapInArrow(match, unmatched.schema) if shared else unmatched
@@ -102,7 +112,7 @@ class _ClusteredIndex(VectorIndex):
         # Spark sorts by a leading hash far faster than by an array.
         stored, key = measure(queries.withColumn("hash", F.xxhash64("vector"))), ["hash", "vector"]
         vectors = stored.frame.groupBy(*key).agg(
-            F.min("query_id").alias("query_id"), (F.count("*") > 1 + POPULAR_SHARE * stored.n_rows).alias("is_popular")
+            F.min("query_id").alias("query_id"), ((F.count("*") - 1) / stored.n_rows).alias("repeat_share")
         )
         distinct = measure(vectors.repartition(tasks_for(queries.sparkSession, stored.n_rows)))
         matched = distinct.frame.join(self._matches(distinct).hint("merge"), "query_id")
@@ -122,7 +132,11 @@ class _ClusteredIndex(VectorIndex):
 
 
 class _PrunedIndex(_ClusteredIndex):
-    """Exact: the nearest cell sets a score to beat, and only cells that could reach it are searched next."""
+    """Exact: the nearest cell sets a score to beat, and only cells that could reach it are searched next.
+
+    A query for which that leaves many cells, as among vectors without structure, meets all items in a few large blocks
+    instead of being copied to each cell.
+    """
 
     def _matches(self, queries: Measured) -> DataFrame:
         at_home = checkpoint(queries.frame.withColumn("cells", self._cells.nearest(F.lit(1), self._n_matches)))
@@ -131,23 +145,28 @@ class _PrunedIndex(_ClusteredIndex):
         travelling = at_home.join(first.hint("merge"), "query_id").withColumns(
             {"to_beat": to_beat, "cells": F.array_except(self._cells.promising(to_beat), "cells")}
         )
-        return self._merged(first.unionByName(self._cells.answers(travelling, self._n_matches)))
+        travelling, is_unpruned = checkpoint(travelling), F.size("cells") > self._cells.n_large_blocks
+        pruned = travelling.where(~is_unpruned)
+        answers = pruned.select(*first.columns).unionByName(self._cells.answers(pruned, self._n_matches))
+        from_all = self._cells.answers_from_all(travelling.where(is_unpruned), self._n_matches)
+        return self._merged(answers.unionByName(from_all))
 
 
 class _ProbingIndex(_ClusteredIndex):
     """Approximate: every query searches the same number of nearest cells, found by a trial on some queries."""
 
-    def __init__(self, cells: VectorCells, k: int, max_excluded: int, recall: float):
+    def __init__(self, cells: VectorCells, k: int, max_excluded: int, probing: Probing):
         super().__init__(cells, k, max_excluded)
-        self._recall = recall
+        self._probing = probing
 
     def _matches(self, queries: Measured) -> DataFrame:
-        n_probes = F.when(F.col("is_popular"), MAX_CELLS).otherwise(self._n_probes(queries) if queries.n_rows else 1)
+        is_popular = F.col("repeat_share") > self._probing.popular_share
+        n_probes = F.when(is_popular, MAX_CELLS).otherwise(self._n_probes(queries) if queries.n_rows else 1)
         return self._first_matches(queries.frame.withColumn("cells", self._cells.nearest(n_probes, self._n_matches)))
 
     def _n_probes(self, queries: Measured) -> int:
         """Search all items for a few hundred queries, and see how far down their cells the true matches lie."""
-        drawn = uniform(["query_id"], 0, "calibration") < CALIBRATION_QUERIES / queries.n_rows
+        drawn = uniform(["query_id"], 0, "calibration") < self._probing.n_trial_queries / queries.n_rows
         sample, n_matches = to_matrix(queries.frame.where(drawn).toArrow()["vector"]), self._n_matches
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,4 +181,4 @@ class _ProbingIndex(_ClusteredIndex):
         best = matches.selectExpr("row", "inline(matches)").withColumn("place", place).where(f"place <= {n_matches}")
         closeness = sample @ self._cells.centres.T
         depths = [1 + np.count_nonzero(closeness[row] > closeness[row, cell]) for row, _, cell, _ in best.collect()]
-        return int(np.quantile(depths, self._recall, method="higher"))
+        return int(np.quantile(depths, self._probing.recall, method="higher"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwright.functions.vectors import is_finite_vector, unit_length
 from gapwright.operators.search.encoders import Encoder, TransformerEncoder
-from gapwright.operators.search.vector_index import VectorIndex, approximate_index, exact_index
+from gapwright.operators.search.vector_index import Probing, VectorIndex, approximate_index, exact_index
 from gapwright.plans.shop.catalogue import embed_products, product_texts, token_encoder
 from gapwright.plans.shop.histories import HISTORY_LENGTH, history_texts, interest_events, keep_latest
 from gapwright.runtime import Measured, checkpoint, concurrently, measure, spread
@@ -88,12 +89,18 @@ def user_recommendations_approx(
     list_length: int = LIST_LENGTH,
     model_dir: str | None = None,
     vectors_dir: str | None = None,
+    recall: float = Probing.recall,
+    n_trial_queries: int = Probing.n_trial_queries,
+    popular_share: float = Probing.popular_share,
 ) -> DataFrame:
     """Recommend by searching only the clusters of products nearest to each user, for very large catalogues.
 
-    The options are those of ``user_recommendations``.
+    Users search enough clusters to get about ``recall`` of their exact list, as tried on about ``n_trial_queries`` of
+    them. A history that more than ``popular_share`` of all users have is searched exactly. The other options are those
+    of ``user_recommendations``.
     """
-    return _for_all_users(spark, data_dir, approximate_index, history_length, list_length, model_dir, vectors_dir)
+    make_index = partial(approximate_index, probing=Probing(recall, n_trial_queries, popular_share))
+    return _for_all_users(spark, data_dir, make_index, history_length, list_length, model_dir, vectors_dir)
 
 
 def embedding_top_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

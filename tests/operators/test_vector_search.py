@@ -2,11 +2,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gapwright.operators.search import vector_cells
 from gapwright.operators.search.block_vectors import ItemBlock
 from gapwright.operators.search.encoders import TokenVectorEncoder, TransformerEncoder
 from gapwright.operators.search.vector_index import approximate_index, exact_index
+from gapwright.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.operators.tiny_model import write_model
-from tests.support import from_columns, to_pandas, tuples
+from tests.support import from_columns, settings, to_pandas, tuples
 
 
 def clustered_vectors(n_vectors):
@@ -37,6 +39,21 @@ def test_exact_search_equals_brute_force_with_copies_and_zero_vectors(spark, eit
     np.testing.assert_allclose(found.score.unstack(), np.take_along_axis(scores, best, 1), atol=1e-12)
 
 
+def test_queries_that_cannot_prune_are_not_copied_to_every_cell(spark, monkeypatch):
+    vectors, n_copies, answers = np.random.default_rng(9).normal(size=(800, 64)), [], vector_cells._answers
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def counting(queries, items, k, items_per_block, queries_per_block):
+        n_copies.extend(n * np.ceil(items.sizes.get(cell, 0) / items_per_block) for cell, n in queries.sizes.items())
+        return answers(queries, items, k, items_per_block, queries_per_block)
+
+    monkeypatch.setattr(vector_cells, "_answers", counting)
+    with settings(spark, {GROUP_ROWS_SETTING: 400, BROADCAST_BYTES_SETTING: 0}):
+        found = to_pandas(neighbours(spark, exact_index, vectors, 3), "query_id", "rank")
+    np.testing.assert_array_equal(found.item_id.unstack(), np.argsort(-all_scores(vectors), axis=1)[:, :3])
+    assert sum(n_copies) <= 3 * 800
+
+
 def test_a_block_skips_clusters_without_losing_a_match():
     vectors = clustered_vectors(3200)
     vectors[[7, 8]], vectors[[9, 3001]] = vectors[3000], 0
