@@ -1,12 +1,27 @@
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from gapwright.plans.flights import etl, exploration, imputation
+from gapwright.plans.flights import etl, exploration, imputation, sql
 from gapwright.plans.flights.imputation import TARGET
 from gapwright.sources.csv_files import read_csv
 from tests.brute_force import gap_distances, least_squares, rmse
-from tests.support import assert_completes, assert_normal, assert_share, stored, to_pandas, tuples, write_table
+from tests.support import (
+    assert_completes,
+    assert_normal,
+    assert_same_rows,
+    assert_share,
+    gap_patterns,
+    report,
+    run_sql,
+    settings,
+    stored,
+    to_pandas,
+    tuples,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +42,31 @@ def test_the_export_reads_back_and_a_rerun_replaces_it(spark, small_dir, medium_
     assert pd.read_parquet(tmp_path / "shape").to_numpy().tolist() == [[loaded.count(), 29]]
 
 
+def test_files_on_disk_load_like_the_table_of_files_even_in_many_splits(spark, small_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    for file_id, content in stored(small_dir, "flight_files", "file_id").content.items():
+        (tmp_path / f"in/{file_id}.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 100}):
+        loaded = etl.flight_etl(spark, "unused", str(tmp_path / "out"), csv_path=str(tmp_path / "in"))
+    assert loaded.rdd.getNumPartitions() > 2 * len(list(tmp_path.glob("in/*")))
+    numbered = loaded.withColumn("file_id", F.regexp_extract("file_id", r"(\d+)\.csv$", 1).cast("long"))
+    assert_same_rows(numbered.toArrow(), run_sql(small_dir, sql.LOADED_WITH_FEATURES))
+
+
+def test_the_report_stores_the_table_behind_every_chart(spark, messy_dir, tmp_path):
+    exploration.flight_eda_report(spark, messy_dir, str(tmp_path))
+    definitions = {"missing": sql.MISSING_COUNTS, "category_counts": sql.CATEGORY_COUNTS, "density_grids": sql.DENSITY_GRIDS}
+    definitions["histograms"] = sql.AUTOMATIC_HISTOGRAMS
+    definitions["box_summaries"] = f"FROM ({sql.BOX_SUMMARIES}) WHERE column_name != 'speed'"
+    for name, definition in definitions.items():
+        assert_same_rows(pq.read_table(tmp_path / name), run_sql(messy_dir, definition))
+    flights = stored(messy_dir, "flights", "row_id")
+    assert pd.read_parquet(tmp_path / "shape").to_numpy().tolist() == [[len(flights), 29]]
+    pd.testing.assert_frame_equal(report(tmp_path, "first_rows", "row_id"), flights.head(5), check_dtype=False)
+    for name in ("day_of_month", "day_of_week"):
+        assert report(tmp_path, "flights_by_day", "column_name", "value").n_rows[name].to_dict() == flights[name].value_counts().to_dict()
+
+
 def test_a_rerun_leaves_no_month_of_the_earlier_feature_table(spark, tmp_path):
     for months in ([1, 2], [2, None]):
         write_table(tmp_path, "flights", ({"row_id": i, "flight_month": month} for i, month in enumerate(months)))
@@ -72,6 +112,13 @@ def test_chained_equations_complete_every_number(spark, data_dir, is_given, flig
         assert result[TARGET][flights[TARGET].isna()].corr(flights.taxi_out + flights.air_time + flights.taxi_in) > 0.9
 
 
+def test_the_distributions_cover_every_observed_value_and_every_fill(spark, small_dir):
+    numbers = stored(small_dir, "flights", "row_id").select_dtypes("number")
+    sizes = to_pandas(imputation.flight_imputed_distributions(spark, small_dir)).groupby(["source", "column_name"]).n_values.max()
+    n_gaps = numbers.isna().sum()
+    assert sizes["observed"].to_dict() == numbers.count().to_dict() and sizes["imputed"].to_dict() == n_gaps[n_gaps > 0].to_dict()
+
+
 def test_most_approximate_donors_are_true_neighbours(spark, data_dir, numbers):
     result = to_pandas(imputation.flight_knn_fill_approx(spark, data_dir), "row_id")
     donors = numbers.dropna(subset=TARGET)
@@ -96,6 +143,11 @@ def test_all_methods_are_scored_on_the_one_mask(spark, data_dir, is_given, fligh
     hidden = truth[mask.held_out]
     assert fills.index.equals(hidden.index) and (scores.n_hidden == len(hidden)).all()
     assert (fills.constant == median).all() and scores.fill_value.dropna().to_dict() == {"constant": median}
+    assert report(tmp_path, "present_counts").n_present.to_dict() == flights.count().to_dict()
+    assert report(tmp_path, "null_patterns", "null_pattern").n_rows.to_dict() == gap_patterns(flights)
+    described = report(tmp_path, "filled_column", "method").drop(columns=["column_name", "n_distinct"])
+    assert described.n_values.to_dict() == dict.fromkeys(["constant", "knn", "mice"], len(flights))
+    np.testing.assert_allclose(described.loc["constant"], mask.masked_value.fillna(median).describe())
     assert scores.rmse.to_dict() == pytest.approx({method: rmse(hidden, fills[method]) for method in fills})
     assert scores.correlation.dropna().to_dict() == pytest.approx(fills[["knn", "mice"]].corrwith(hidden).to_dict())
     if is_given:

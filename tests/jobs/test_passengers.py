@@ -1,11 +1,12 @@
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from gapwright.plans.passengers import multiple, single, study
+from gapwright.plans.passengers import multiple, single, sql, study
 from gapwright.plans.passengers.single import NUMBERS
 from tests.brute_force import knn_filled
-from tests.support import assert_completes, assert_normal, stored, to_pandas
+from tests.support import assert_completes, assert_normal, assert_same_rows, gap_patterns, report, run_sql, stored, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,12 @@ def test_boxes_and_densities_come_from_those_completions(spark, data_dir, number
         assert len(curve) == 1 or np.trapezoid(curve.density, curve.grid_value) == pytest.approx(1, abs=0.05)
 
 
+def test_each_of_the_fifty_completions_gets_a_curve(spark, small_dir):
+    curves = to_pandas(multiple.passenger_pmm_distributions(spark, small_dir).where("column_name = 'age'"))
+    sizes, ages = curves.groupby(["source", "dataset_no"]).n_values.max(), stored(small_dir, "ship_passengers").age
+    assert sizes["imputed"].tolist() == [ages.isna().sum()] * 50 and sizes["observed"].tolist() == [ages.count()]
+
+
 def test_the_study_describes_all_versions(spark, data_dir, is_given, numbers, datasets, tmp_path):
     described = to_pandas(study.passenger_age_imputation_study(spark, data_dir, str(tmp_path)), "method", "dataset_no")
     ages, age_column = numbers.age, NUMBERS.index("age")
@@ -81,6 +88,17 @@ def test_the_study_describes_all_versions(spark, data_dir, is_given, numbers, da
     for version, values in versions.items():
         np.testing.assert_allclose(described.loc[version], values.describe())
 
+    passengers, bins = stored(data_dir, "ship_passengers", "row_id"), report(tmp_path, "histograms", "method", "dataset_no", "bin_no")
+    for moment, rows in (("before", passengers), ("after", passengers.dropna(subset="age"))):
+        assert report(tmp_path, f"present_{moment}").n_present.to_dict() == rows.count().to_dict()
+        assert report(tmp_path, f"patterns_{moment}", "null_pattern").n_rows.to_dict() == gap_patterns(rows)
+    assert_same_rows(pq.read_table(tmp_path / "correlation_change"), run_sql(data_dir, sql.DELETION_EFFECT))
+    assert set(bins.index.droplevel("bin_no")) == {*versions, *(("pmm", dataset_no) for dataset_no in range(4))}
+    for version, values in versions.items():
+        edges = values.min() + 5 * np.arange(np.ceil((values.max() - values.min()) / 5) + 1)
+        counts = np.histogram(values.dropna(), edges)[0]
+        assert bins.n_rows[version].to_dict() == {bin_no: n for bin_no, n in enumerate(counts) if n}
+
     fifty, pooled = described.loc["pmm"], to_pandas(multiple.passenger_pmm_pooled(spark, data_dir), "row_id")
     drawn, kept = pooled[ages.isna()], pooled[ages.notna()]
     assert fifty["mean"].nunique() > 1 and fifty["mean"].mean() == pytest.approx(pooled.age_mean.mean())
