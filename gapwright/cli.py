@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from gapwright.jobs import JOBS
 from gapwright.session import build_session
@@ -13,12 +15,14 @@ from gapwright.sources.outputs import Outputs
 
 OPTION_TYPES = {"int": int, "float": float}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser("gapwright", description="Profile, clean, impute, model and search tables.")
+    parser = argparse.ArgumentParser("gapwright", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -32,18 +36,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job."""
     options = vars(build_parser().parse_args(argv))
     name, out_dir, n_shown = options.pop("job"), options.pop("out_dir"), options.pop("show")
     no_result = options.pop("no_result")
-    if "out_dir" in inspect.signature(JOBS[name]).parameters:
+    if "out_dir" in inspect.signature(jobs[name]).parameters:
         options["out_dir"] = out_dir
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gapwright").setLevel(logging.INFO)
 
     spark = build_session(f"gapwright {name}")
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if out_dir and not no_result:
         result = Outputs(spark, name, out_dir).write("result", result)
     if n_shown:

@@ -73,7 +73,9 @@ def _sums_by_fold(df: DataFrame, key: str, terms: Terms, n_folds: int, seed: int
     def cross_products(rows: pa.Table) -> pa.Table:
         shard = Shard.of(rows, terms.variables)
         expanded, folds = terms.expand(shard.start_values), shard.random(seed).permutation(len(rows)) % n_folds
-        sums = [terms.cross_products(expanded, ~gaps & (folds == fold)) for fold in range(n_folds) for gaps in shard.gaps]
+        sums = [
+            terms.cross_products(expanded, ~gaps & (folds == fold)) for fold in range(n_folds) for gaps in shard.gaps
+        ]
         return pa.table({"cells": from_matrix(np.reshape(sums, (1, -1)))})
 
     rows, _ = deal(df, key, terms.variables, len(terms), seed)

@@ -3,8 +3,9 @@
 Each tree draws its own bootstrap of the rows, tries every threshold, and grows until its leaves are pure.
 
 A table with more distinct rows than a task should hold is first cut into cells by a top tree, which all trees share,
-and the trees go on within each cell. Method: Gieseke and Igel (2018), Training big random forests with little resources.
-The forest grows with the table, so it is kept as a table too.
+and the trees go on within each cell. The forest grows with the table, so it is kept as a table too.
+
+Method: Gieseke and Igel (2018), Training big random forests with little resources.
 """
 
 from __future__ import annotations
@@ -100,7 +101,8 @@ class Forest:
 
 def _top_tree(distinct: Measured, cell_size: int, seed: int) -> Tree:
     n_cells = distinct.n_rows / cell_size
-    drawn = uniform(["_point", "target"], seed, "top tree") < min(SAMPLE_PER_CELL * math.ceil(n_cells), MAX_SAMPLE) / distinct.n_rows
+    n_drawn = min(SAMPLE_PER_CELL * math.ceil(n_cells), MAX_SAMPLE)
+    drawn = uniform(["_point", "target"], seed, "top tree") < n_drawn / distinct.n_rows
     points, targets, _ = _in_order(distinct.frame.where(drawn).toArrow())
     return Tree.grow(points, targets, np.ones(len(points)), max(len(points) / n_cells, MIN_SAMPLE_PER_CELL))
 
@@ -155,5 +157,10 @@ def _votes(batches: Sequence[pa.RecordBatch], rows: pa.RecordBatch) -> Iterator[
     for batch in batches:
         points = to_matrix(batch["_point"])
         votes = np.array([tree.mean[tree.leaves(points)] for tree in trees])
-        figures = {"total": sum(votes), "n": np.full(len(points), len(trees)), "least": votes.min(axis=0), "greatest": votes.max(axis=0)}
+        figures = {
+            "total": sum(votes),
+            "n": np.full(len(points), len(trees)),
+            "least": votes.min(axis=0),
+            "greatest": votes.max(axis=0),
+        }
         yield pa.record_batch(figures | {"_point": batch["_point"]})

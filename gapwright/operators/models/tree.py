@@ -34,7 +34,9 @@ class Tree(NamedTuple):
             totals = np.add.reduceat(weights[rows], starts)
             means = np.add.reduceat(weights[rows] * targets[rows], starts) / totals
             options = [
-                _best_splits(x[order], weights[order], targets[order] - means[nodes], nodes, starts, totals, i == len(axes) - 1)
+                _best_splits(
+                    x[order], weights[order], targets[order] - means[nodes], nodes, starts, totals, i == len(axes) - 1
+                )
                 for i, (x, order) in enumerate(zip(axes, orders, strict=True))
             ]
             gains, thresholds = np.array(options).transpose(1, 0, 2)
@@ -45,7 +47,8 @@ class Tree(NamedTuple):
 
             # All left children come first and then all right ones, so two filters keep every order sorted.
             numbers, n_splits, n_earlier = splits.cumsum() - 1, splits.sum(), n_earlier + n_nodes
-            levels.append((np.where(splits, axis, LEAF), threshold, n_earlier + numbers, n_earlier + n_splits + numbers, means))
+            left = n_earlier + numbers
+            levels.append((np.where(splits, axis, LEAF), threshold, left, left + n_splits, means))
             sides = np.empty(len(points), np.int8)
             sides[rows] = np.where(splits[nodes], ~_goes_left(axes, rows, axis[nodes], threshold[nodes]), LEAF)
             nodes = np.concatenate([side * n_splits + numbers[nodes[sides[rows] == side]] for side in (0, 1)])

@@ -85,8 +85,11 @@ class VectorCells:
 
     def answers_from_all(self, queries: DataFrame, k: int) -> DataFrame:
         """As ``answers``, from all items: a product of blocks that are equally large on both sides."""
-        asking, limit = Celled.single(measure(queries.select(*QUERY_COLUMNS)), ["query_id"]), group_rows(queries.sparkSession)
-        everything = Celled(self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: sum(self.items.sizes.values())})
+        asking = Celled.single(measure(queries.select(*QUERY_COLUMNS)), ["query_id"])
+        limit = group_rows(queries.sparkSession)
+        everything = Celled(
+            self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: sum(self.items.sizes.values())}
+        )
         return _answers(asking, everything, k, limit, limit)
 
     def _chosen(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], figure: Column) -> Column:

@@ -80,7 +80,9 @@ def _scores(cleaned: DataFrame, forest: ForestSettings) -> DataFrame:
 
 def _write_features(cleaned: DataFrame, outputs: Outputs) -> None:
     before = Frequencies.of(cleaned, MEASURES)
-    transform, classes = concurrently(cleaned.sparkSession, lambda: BoxCox.fit(before), lambda: fit_size_classes(cleaned))
+    transform, classes = concurrently(
+        cleaned.sparkSession, lambda: BoxCox.fit(before), lambda: fit_size_classes(cleaned)
+    )
     featured = outputs.write("cleaned", with_size_class(with_boxcox(cleaned, transform), classes))
     outputs.write_all(
         skewness=lambda: transform.report(before),

@@ -44,9 +44,11 @@ def quake_inferred_types(
     ``csv_path`` names CSV files to look at in place of that export.
     """
     if not csv_path:
-        quakes, csv_path = read_table(spark, data_dir, "quakes"), Outputs(spark, "quake_inferred_types", out_dir).path("quakes")
+        quakes = read_table(spark, data_dir, "quakes")
+        csv_path = Outputs(spark, "quake_inferred_types", out_dir).path("quakes")
         # Every record stays on one line, so that a file of any size can be split over tasks.
-        write_csv(quakes.select(*(F.translate(F.col(x).cast("string"), "\r\n", "  ").alias(x) for x in quakes.columns)), csv_path)
+        flat = {name: F.translate(F.col(name).cast("string"), "\r\n", "  ") for name in quakes.columns}
+        write_csv(quakes.withColumns(flat), csv_path)
     found = explore_csv(spark, csv_path)
     return missing_report(found, found.columns).select("column_name", "data_type", "n_rows", "n_missing")
 

@@ -55,7 +55,9 @@ def test_files_on_disk_load_like_the_table_of_files_even_in_many_splits(spark, s
 
 def test_the_report_stores_the_table_behind_every_chart(spark, messy_dir, tmp_path):
     exploration.flight_eda_report(spark, messy_dir, str(tmp_path))
-    definitions = {"missing": sql.MISSING_COUNTS, "category_counts": sql.CATEGORY_COUNTS, "density_grids": sql.DENSITY_GRIDS}
+    definitions = {
+        "missing": sql.MISSING_COUNTS, "category_counts": sql.CATEGORY_COUNTS, "density_grids": sql.DENSITY_GRIDS
+    }
     definitions["histograms"] = sql.AUTOMATIC_HISTOGRAMS
     definitions["box_summaries"] = f"FROM ({sql.BOX_SUMMARIES}) WHERE column_name != 'speed'"
     for name, definition in definitions.items():
@@ -63,8 +65,9 @@ def test_the_report_stores_the_table_behind_every_chart(spark, messy_dir, tmp_pa
     flights = stored(messy_dir, "flights", "row_id")
     assert pd.read_parquet(tmp_path / "shape").to_numpy().tolist() == [[len(flights), 29]]
     pd.testing.assert_frame_equal(report(tmp_path, "first_rows", "row_id"), flights.head(5), check_dtype=False)
+    by_day = report(tmp_path, "flights_by_day", "column_name", "value").n_rows
     for name in ("day_of_month", "day_of_week"):
-        assert report(tmp_path, "flights_by_day", "column_name", "value").n_rows[name].to_dict() == flights[name].value_counts().to_dict()
+        assert by_day[name].to_dict() == flights[name].value_counts().to_dict()
 
 
 def test_a_rerun_leaves_no_month_of_the_earlier_feature_table(spark, tmp_path):
@@ -114,9 +117,11 @@ def test_chained_equations_complete_every_number(spark, data_dir, is_given, flig
 
 def test_the_distributions_cover_every_observed_value_and_every_fill(spark, small_dir):
     numbers = stored(small_dir, "flights", "row_id").select_dtypes("number")
-    sizes = to_pandas(imputation.flight_imputed_distributions(spark, small_dir)).groupby(["source", "column_name"]).n_values.max()
+    curves = to_pandas(imputation.flight_imputed_distributions(spark, small_dir))
+    sizes = curves.groupby(["source", "column_name"]).n_values.max()
     n_gaps = numbers.isna().sum()
-    assert sizes["observed"].to_dict() == numbers.count().to_dict() and sizes["imputed"].to_dict() == n_gaps[n_gaps > 0].to_dict()
+    assert sizes["observed"].to_dict() == numbers.count().to_dict()
+    assert sizes["imputed"].to_dict() == n_gaps[n_gaps > 0].to_dict()
 
 
 def test_most_approximate_donors_are_true_neighbours(spark, data_dir, numbers):

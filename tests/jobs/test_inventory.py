@@ -94,7 +94,9 @@ def test_size_classes_store_their_edges_and_sizes(spark, data_dir, cleaned, tmp_
 def test_the_study_of_zip_files_on_disk_fails_on_tied_quartiles(spark, tmp_path):
     # Made-up filings, most of them of freighters.
     headers = [name.replace("report_", "").upper() for name in value_types("aircraft_inventory")]
-    records = [dict.fromkeys(headers, 1) | {"NUMBER_OF_SEATS": max(i - 30, 0), "CAPACITY_IN_POUNDS": i} for i in range(50)]
+    records = [
+        dict.fromkeys(headers, 1) | {"NUMBER_OF_SEATS": max(i - 30, 0), "CAPACITY_IN_POUNDS": i} for i in range(50)
+    ]
     with zipfile.ZipFile(tmp_path / "filings.zip", "w") as archive:
         archive.writestr("filings.csv", pd.DataFrame(records).to_csv(index=False))
     with pytest.raises(UnsuitableDataError, match="class edges of number_of_seats"):
@@ -157,9 +159,14 @@ def test_the_study_scores_four_models_and_stores_its_reports(spark, medium_dir,
     assert reports["histograms_before"].n_rows.sum() == reports["histograms_after"].n_rows.sum() == 2 * len(cleaned)
     assert {"size_class", *features.BOXCOX_COLUMNS} <= set(cleaned)
     loaded = reports["inventory"].drop(columns=["archive_id", "record_no"])
-    assert report(tmp_path, "missing_before").n_missing.to_dict() == loaded.isna().sum().to_dict() and len(reports["set_aside"])
+    assert report(tmp_path, "missing_before").n_missing.to_dict() == loaded.isna().sum().to_dict()
+    assert len(reports["set_aside"])
     for name, skewness in report(tmp_path, "skewness").iterrows():
-        assert [skewness.skew_before, skewness.skew_after] == pytest.approx(list(cleaned[[name, f"{name}_boxcox"]].skew()))
+        assert [skewness.skew_before, skewness.skew_after] == pytest.approx(
+            list(cleaned[[name, f"{name}_boxcox"]].skew())
+        )
     shares = report(tmp_path, "status_shares", "column_name", "size_class", "value").share.dropna()
     for name in ("operating_status", "aircraft_status"):
-        assert shares[name].to_dict() == pytest.approx(cleaned.groupby("size_class")[name].value_counts(normalize=True).to_dict())
+        assert shares[name].to_dict() == pytest.approx(
+            cleaned.groupby("size_class")[name].value_counts(normalize=True).to_dict()
+        )

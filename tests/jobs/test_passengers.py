@@ -6,7 +6,16 @@ import pytest
 from gapwright.plans.passengers import multiple, single, sql, study
 from gapwright.plans.passengers.single import NUMBERS
 from tests.brute_force import knn_filled
-from tests.support import assert_completes, assert_normal, assert_same_rows, gap_patterns, report, run_sql, stored, to_pandas
+from tests.support import (
+    assert_completes,
+    assert_normal,
+    assert_same_rows,
+    gap_patterns,
+    report,
+    run_sql,
+    stored,
+    to_pandas,
+)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +97,8 @@ def test_the_study_describes_all_versions(spark, data_dir, is_given, numbers, da
     for version, values in versions.items():
         np.testing.assert_allclose(described.loc[version], values.describe())
 
-    passengers, bins = stored(data_dir, "ship_passengers", "row_id"), report(tmp_path, "histograms", "method", "dataset_no", "bin_no")
+    passengers = stored(data_dir, "ship_passengers", "row_id")
+    bins = report(tmp_path, "histograms", "method", "dataset_no", "bin_no")
     for moment, rows in (("before", passengers), ("after", passengers.dropna(subset="age"))):
         assert report(tmp_path, f"present_{moment}").n_present.to_dict() == rows.count().to_dict()
         assert report(tmp_path, f"patterns_{moment}", "null_pattern").n_rows.to_dict() == gap_patterns(rows)

@@ -32,10 +32,16 @@ def test_the_list_length_is_a_parameter(spark, data_dir, unseen_scores):
 def test_the_history_length_is_a_parameter(spark, tmp_path, history_length, expected):
     # A made-up shop, in which one user clicks two teas and then a jam.
     items = ["tea 1", "tea 2", "jam 1", "tea 3", "jam 2"]
-    write_table(tmp_path, "products", [{"item_id": x, "title": x, "description": "", "brand": "", "tags": ""} for x in items])
-    write_table(tmp_path, "token_vectors", [{"token": "tea", "weights": [1.0, 0.0]}, {"token": "jam", "weights": [0.0, 1.0]}])
+    write_table(
+        tmp_path, "products", [{"item_id": x, "title": x, "description": "", "brand": "", "tags": ""} for x in items]
+    )
+    write_table(
+        tmp_path, "token_vectors", [{"token": "tea", "weights": [1.0, 0.0]}, {"token": "jam", "weights": [0.0, 1.0]}]
+    )
     click = {"user_id": "u", "event_type": "click"}
-    write_table(tmp_path, "shop_events", [click | {"item_id": items[i], "ts": f"2025-09-01 10:00:0{i}"} for i in range(3)])
+    write_table(
+        tmp_path, "shop_events", [click | {"item_id": items[i], "ts": f"2025-09-01 10:00:0{i}"} for i in range(3)]
+    )
     lists = recommendations.user_recommendations(spark, str(tmp_path), history_length, list_length=2)
     assert [row[2] for row in tuples(lists)] == expected
 

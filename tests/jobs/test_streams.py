@@ -90,7 +90,9 @@ def test_a_small_batch_writes_only_the_rows_of_its_users(spark, small_dir, tmp_p
     write_table(tmp_path, "shop_events", events[:300], part=1)
     histories = shop.stream_user_recent_events(spark, str(tmp_path), str(tmp_path / "out"))
 
-    written = pq.read_table([path for path in tmp_path.glob("out/**/*.parquet") if before.get(path) != path.stat().st_mtime_ns])
+    written = pq.read_table(
+        [path for path in tmp_path.glob("out/**/*.parquet") if before.get(path) != path.stat().st_mtime_ns]
+    )
     users = set(events["user_id"][:300].to_pylist())
     assert set(written["user_id"].to_pylist()) <= users and 0 < len(written) <= 3 * len(users)
     assert_same_rows(histories.toArrow(), run_sql(small_dir, shop_sql.LATEST_EVENTS))
@@ -98,7 +100,9 @@ def test_a_small_batch_writes_only_the_rows_of_its_users(spark, small_dir, tmp_p
 
 def test_readers_see_whole_batches_through_failures_and_merges(spark, tmp_path, monkeypatch):
     def store(batch_id):
-        table.upsert(batch_id, lambda: spark.range(batch_id, 10).selectExpr("id", f"explode(array({batch_id}, -1)) AS v"))
+        table.upsert(
+            batch_id, lambda: spark.range(batch_id, 10).selectExpr("id", f"explode(array({batch_id}, -1)) AS v")
+        )
 
     def as_of(batch_id):
         return [(i, v) for i in range(10) for v in (-1, min(i, batch_id))]
@@ -110,7 +114,9 @@ def test_readers_see_whole_batches_through_failures_and_merges(spark, tmp_path,
     early_reader = table.read()
     # A batch that was cut off after writing one made-up file.
     (tmp_path / "t/1-1-0").mkdir()
-    pq.write_table(pa.table({"id": [5], "v": pa.array([99], pa.int32()), "batch_id": [1]}), tmp_path / "t/1-1-0/part.parquet")
+    pq.write_table(
+        pa.table({"id": [5], "v": pa.array([99], pa.int32()), "batch_id": [1]}), tmp_path / "t/1-1-0/part.parquet"
+    )
     assert tuples(table.read()) == as_of(0)
     for batch_id in (1, 2, 3, 3, 4):
         store(batch_id)

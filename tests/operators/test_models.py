@@ -63,7 +63,8 @@ def test_a_tree_equals_one_that_tries_every_split_on_repeated_rows():
 
 def test_a_forest_is_as_good_as_one_fitted_on_bootstrapped_rows(spark):
     x, level, y = wavy_rows(600)
-    table, inputs = from_columns(spark, id=np.arange(600), x=x, t=level.astype(str), y=y), np.column_stack([x, np.eye(3)[level]])
+    table = from_columns(spark, id=np.arange(600), x=x, t=level.astype(str), y=y)
+    inputs = np.column_stack([x, np.eye(3)[level]])
     draws = np.random.default_rng(5).integers(0, 300, (30, 300))
     expected = np.mean([tree_predictions(inputs[drawn], y[drawn], inputs) for drawn in draws], axis=0)
     forest = Forest.fit(table.where("id < 300"), "y", ["x"], Levels.fit(table, "t"))
@@ -74,8 +75,12 @@ def test_a_forest_is_as_good_as_one_fitted_on_bootstrapped_rows(spark):
 
 
 def test_a_forest_learns_a_step_and_depends_on_neither_layout_nor_cores(spark, either_plan, monkeypatch):
-    table = spark.range(1200).selectExpr("id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y")
-    noisy, levels, small = table.withColumn("y", table.y + table.id % 7 / 1e6), Levels.fit(table, "t"), ForestSettings(n_trees=5)
+    table = spark.range(1200).selectExpr(
+        "id", "id % 20 AS x", "string(id % 3) AS t", "if(x > 9 AND t = '1', 9D, 1D) AS y"
+    )
+    noisy = table.withColumn("y", table.y + table.id % 7 / 1e6)
+    levels = Levels.fit(table, "t")
+    small = ForestSettings(n_trees=5)
     first = to_pandas(Forest.fit(noisy, "y", ["x"], levels, small).predict(table), "id")
     monkeypatch.setattr(forest_module, "parallelism", lambda _: 500)
     second = to_pandas(Forest.fit(noisy.repartition(5), "y", ["x"], levels, small).predict(table), "id")
@@ -84,7 +89,9 @@ def test_a_forest_learns_a_step_and_depends_on_neither_layout_nor_cores(spark, e
 
 
 def test_inputs_that_a_third_of_the_rows_share_are_split_over_tasks_and_all_count(spark, either_plan):
-    table = spark.range(900).selectExpr("if(id % 3 = 0, 500.5D, id) AS x", "string(NULL) AS t", "if(x = 500.5, 9 + id / 900, 1) AS y")
+    table = spark.range(900).selectExpr(
+        "if(id % 3 = 0, 500.5D, id) AS x", "string(NULL) AS t", "if(x = 500.5, 9 + id / 900, 1) AS y"
+    )
     forest = Forest.fit(table, "y", ["x"], Levels.fit(table, "t"), ForestSettings(n_trees=8))
     assert forest.predict(table.where("x = 500.5")).first().predicted == pytest.approx(9.5, abs=0.05)
 
