@@ -45,7 +45,8 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     links = replies.join(known, F.col("parent") == F.col("ancestor"), "left")
     levels = _pointer_levels(links.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length")))
 
-    leaves = levels[-1].where("ancestor IS NULL").join(levels[0].selectExpr("ancestor AS node").distinct(), "node", "anti")
+    parents = levels[0].selectExpr("ancestor AS node").distinct()
+    leaves = levels[-1].where("ancestor IS NULL").join(parents, "node", "anti")
     scored = leaves.withColumn("score", F.col("score") / F.col("length"))
     best_first = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)

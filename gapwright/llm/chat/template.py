@@ -52,7 +52,9 @@ class ChatTemplate:
         """
         header = F.concat(F.lit(self.turn_start), self.escape(F.col("role")), F.lit(self.text_start))
         path = ["tree_id", "branch", "score"]
-        turns = branches.select(*path, "position", "role", header.alias("header"), self.escape(F.col("text")).alias("body"))
+        turns = branches.select(
+            *path, "position", "role", header.alias("header"), self.escape(F.col("text")).alias("body")
+        )
         turns = turns.withColumn("turn", F.concat("header", "body", F.lit(self.turn_end)))
         end = F.sum(F.length("turn")).over(Window.partitionBy(*path[:2]).orderBy("position")) - len(self.turn_end)
         span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
@@ -77,7 +79,9 @@ class ChatTemplate:
     def audit(self, conversations: DataFrame) -> DataFrame:
         """Counts and SHA-256 digests, read back from the output of ``format``, to compare with the source."""
         loss = F.array_join(self.loss_texts(F.col("text"), F.col("loss_spans")), "")
-        read = conversations.select("tree_id", "branch", "text", self.parse(F.col("text")).alias("turns"), loss.alias("loss"))
+        read = conversations.select(
+            "tree_id", "branch", "text", self.parse(F.col("text")).alias("turns"), loss.alias("loss")
+        )
         lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
         return read.select(
             "tree_id",

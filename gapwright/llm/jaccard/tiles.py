@@ -34,7 +34,9 @@ def families(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     marked = anchored.join(linked.select(F.col("node").alias("row"), "first"), "row", "left")
     is_settled = F.col("first").isNotNull() | (F.col("row") == F.col("anchor"))
     part = F.when(is_settled, SETTLED).when(F.col("leads"), LOOSE).otherwise(FRINGE)
-    return checkpoint(marked.select("row", "size", _group(part).alias("group"), F.coalesce("first", "row").alias("node")))
+    return checkpoint(
+        marked.select("row", "size", _group(part).alias("group"), F.coalesce("first", "row").alias("node"))
+    )
 
 
 def group_pairs(matrix: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -45,10 +45,11 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 def maxscore_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product once quantised to integers."""
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    quantised = F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTISATION_STEPS))
     vectors = read_corpus(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda _, position: position).alias("terms"),
-        F.when(is_finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTISATION_STEPS))).alias("weights"),
+        F.when(is_finite, quantised).alias("weights"),
     )
     found = top_k(vectors.where(F.col("id") % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
     return found.withColumnRenamed("item_id", "vec_id")

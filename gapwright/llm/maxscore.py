@@ -65,7 +65,9 @@ def top_k(queries: DataFrame, items: DataFrame, k: int, block_bytes: int = BLOCK
 
 
 def _usable(vectors: DataFrame) -> Measured:
-    typed = vectors.select(F.col("id").cast("long"), *(F.col(name).cast("array<long>") for name in ("terms", "weights")))
+    typed = vectors.select(
+        F.col("id").cast("long"), *(F.col(name).cast("array<long>") for name in ("terms", "weights"))
+    )
     whole = [F.forall(name, lambda x: x.isNotNull()) for name in ("terms", "weights")]
     usable = typed.where(F.col("id").isNotNull() & whole[0] & whole[1] & (F.size("terms") == F.size("weights")))
     return measure(usable.withColumn("digest", F.xxhash64("terms", "weights")))
@@ -91,7 +93,9 @@ class _Vectors:
     def part(self, start: int, size: int) -> _Vectors:
         offsets = self.offsets[start : start + size + 1]
         entries = slice(offsets[0], offsets[-1])
-        return _Vectors(self.ids[start : start + size], offsets - offsets[0], self.terms[entries], self.weights[entries])
+        return _Vectors(
+            self.ids[start : start + size], offsets - offsets[0], self.terms[entries], self.weights[entries]
+        )
 
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))

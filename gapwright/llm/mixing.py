@@ -134,7 +134,8 @@ class Mix:
 
         cuts = F.inline(let(F.regexp_extract_all("document.text", F.lit(WORD), 0), cut))
         parts = F.sort_array(F.collect_list(F.struct("offset", "key.doc_id", "words"))).alias("parts")
-        blocks = self._with_documents(uses).select("document.source", cuts).groupBy("shard", "slot", "source").agg(parts)
+        worded = self._with_documents(uses).select("document.source", cuts)
+        blocks = worded.groupBy("shard", "slot", "source").agg(parts)
         return blocks.withColumns({"doc_ids": F.col("parts.doc_id"), "words": F.flatten("parts.words")}).drop("parts")
 
     def documents(self) -> DataFrame:

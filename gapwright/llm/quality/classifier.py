@@ -92,7 +92,7 @@ class QualityClassifier:
 
 
 def isotonic(scores: np.ndarray, counts: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among groups of rising score. Gives both ends of each pool, with its share of positives."""
+    """Pool adjacent violators among groups of rising score. Gives each pool's two ends and share of positives."""
     pools = []
     for score, count, n_positive in zip(scores, counts, positives, strict=True):
         lowest = score

@@ -1,4 +1,4 @@
-"""The corpus results that plain SQL can state, for DuckDB over views of the tables. Tests compare the jobs with them."""
+"""The corpus results that plain SQL can state, for DuckDB over views of the tables."""
 
 QUANTISED_NEIGHBOURS = """
 WITH vectors AS (

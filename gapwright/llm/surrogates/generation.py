@@ -53,9 +53,10 @@ def candidate(entity: Column, attempt: Column, secret: str) -> Column:
 def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     """A surrogate's identity, written with the separators and capitals of one mention."""
     characters = _characters(surrogate)
+    cased = F.array_join(F.zip_with(characters, _characters(mention), _cased), "")
     return (
         F.when(kind.isin(*NUMERIC_KINDS, "iban"), interleaved(F.split(mention, r"[A-Z\d]"), characters))
-        .when(kind.isin("email", "ipv6", "surname"), F.array_join(F.zip_with(characters, _characters(mention), _cased), ""))
+        .when(kind.isin("email", "ipv6", "surname"), cased)
         .otherwise(surrogate)
     )
 
@@ -96,7 +97,8 @@ def _with_luhn(number: Column) -> Column:
     payload = F.left(number, F.length(number) - 1)
     digits = _characters(F.reverse(payload)).cast("array<int>")
     weighted = F.transform(digits, lambda x, i: F.when(i % 2 == 1, x).when(x < 5, 2 * x).otherwise(2 * x - 9))
-    return F.concat(payload, F.pmod(-F.aggregate(weighted, F.lit(0), lambda total, x: total + x), F.lit(10)).cast("string"))
+    check_digit = F.pmod(-F.aggregate(weighted, F.lit(0), lambda total, x: total + x), F.lit(10))
+    return F.concat(payload, check_digit.cast("string"))
 
 
 def _with_mod_97(iban: Column) -> Column:

@@ -49,9 +49,12 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     value or already given away. Those that win nothing bid again.
     """
     kind, identity = F.col("entity.kind"), F.col("entity.identity")
-    table = entities.distinct().withColumn("surrogate", F.when(kind == "given_name", given_name_surrogates(secret)[identity]))
+    traded = F.when(kind == "given_name", given_name_surrogates(secret)[identity])
+    table = entities.distinct().withColumn("surrogate", traded)
     for attempts in ROUNDS:
-        taken = table.select("entity", F.lit(-1).alias("attempt"), F.explode(F.array(identity, "surrogate")).alias("value"))
+        taken = table.select(
+            "entity", F.lit(-1).alias("attempt"), F.explode(F.array(identity, "surrogate")).alias("value")
+        )
         bidders = table.where("surrogate IS NULL").select("entity", F.explode(F.lit(list(attempts))).alias("attempt"))
         bids = bidders.withColumn("value", candidate(F.col("entity"), F.col("attempt"), secret))
         claims = bids.union(taken.where("value IS NOT NULL")).groupBy(kind, "value")
@@ -67,7 +70,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
-    """Each text cut into numbered pieces: a ``gap`` and the ``mention`` after it. The first carries the other columns."""
+    """Each text cut into numbered pieces: a ``gap`` and the ``mention`` after it. The first has the other columns."""
     text = F.col("text")
     cut = let(
         mention_pattern(text),

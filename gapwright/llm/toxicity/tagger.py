@@ -68,8 +68,10 @@ class ToxicityTagger:
         drawn = known.withColumn("draw", F.xxhash64("doc_id"))
         clean, toxic = (drawn.where(F.col("label") == x).orderBy("draw").limit(max_documents // 2) for x in (0, 1))
         texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
-        sample = _within_chars(texts, ["label"], max_chars // 2)
-        field, calibration = _fitted_to_labels(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, penalty)
+        # An id may have any number of texts, so the bound is applied again.
+        sample = _within_chars(texts.orderBy("draw", "text").limit(max_documents), ["label"], max_chars // 2)
+        is_toxic = sample["label"].to_numpy() == 1
+        field, calibration = _fitted_to_labels(sample["text"].combine_chunks(), is_toxic, penalty)
         return cls(broadcast(documents.sparkSession, field), calibration)
 
     def tag(self, text: Column | str) -> Column:
@@ -91,7 +93,8 @@ def _within_chars(sample: DataFrame, by: list[str], max_chars: int) -> pa.Table:
     in_order = Window.partitionBy(*by).orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
     short_enough = sample.where(F.length("text") <= max_chars)
     counted = short_enough.withColumn("n_chars", F.sum(F.length("text")).over(in_order))
-    return counted.where(F.col("n_chars") <= max_chars).toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
+    collected = counted.where(F.col("n_chars") <= max_chars).toArrow()
+    return collected.sort_by([("draw", "ascending"), ("text", "ascending")])
 
 
 def _tagged(field: Field, calibration: Calibration, texts: pa.Array) -> pa.StructArray:

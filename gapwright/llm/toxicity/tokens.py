@@ -62,9 +62,10 @@ class Tokens:
         tags = np.zeros(len(self.owners), bool)
         bounds = np.searchsorted(self.owners, np.arange(len(spans) + 1))
         for first, last, annotated in zip(bounds[:-1], bounds[1:], spans, strict=True):
+            starts, ends = self.starts[first:last], self.ends[first:last]
             for span in annotated or ():
                 if span and None not in (span["start"], span["end"]):
-                    tags[first:last] |= (self.starts[first:last] < span["end"]) & (self.ends[first:last] > span["start"])
+                    tags[first:last] |= (starts < span["end"]) & (ends > span["start"])
         return tags
 
     def tags_from_labels(self, labels: np.ndarray) -> np.ndarray:
@@ -88,7 +89,9 @@ def _cues(forms: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
     toxic, share = np.bincount(numbers, in_toxic), in_toxic.mean()
     clean = totals - toxic
     evidence = sum(
-        count * np.log(count.clip(min=1) / (totals * expected)) for count, expected in ((toxic, share), (clean, 1 - share))
+        count * np.log(count.clip(min=1) / (totals * expected)) for count, expected in (
+            (toxic, share), (clean, 1 - share)
+        )
     )
     is_typical = toxic / share >= MIN_CUE_RATIO * clean / (1 - share)
     # Only forms frequent enough to reach the level count as tests (Tarone, 1990).

@@ -39,17 +39,27 @@ def best_paths_by_hand(messages, n_branches):
 
 def read_back(formatted):
     turns, loss = TEMPLATE.parse(F.col("text")), TEMPLATE.loss_texts(F.col("text"), F.col("loss_spans"))
-    return {row[0]: ([tuple(turn) for turn in row[1]], row[2]) for row in formatted.select("tree_id", turns, loss).collect()}
+    return {
+        row[0]: ([tuple(turn) for turn in row[1]], row[2]) for row in formatted.select("tree_id", turns, loss).collect()
+    }
 
 
 def test_the_best_branches_equal_brute_force(spark):
     random = np.random.default_rng(0)
     messages = [
-        (tree, i, max(i - int(random.integers(1, 2 + tree)), 0) if i else None, "user", f"m{i}", float(random.integers(3)))
+        (
+            tree,
+            i,
+            max(i - int(random.integers(1, 2 + tree)), 0) if i else None,
+            "user",
+            f"m{i}",
+            float(random.integers(3)),
+        )
         for tree in range(12)
         for i in range(random.integers(1, 40) if tree else 33)
     ]
-    assert paths_of(best_branches(with_clashing_columns(local_table(spark, messages, MESSAGES)), 3)) == best_paths_by_hand(messages, 3)
+    branches = best_branches(with_clashing_columns(local_table(spark, messages, MESSAGES)), 3)
+    assert paths_of(branches) == best_paths_by_hand(messages, 3)
 
 
 def test_orphans_cycles_nulls_and_repeated_ids(spark):
@@ -57,10 +67,12 @@ def test_orphans_cycles_nulls_and_repeated_ids(spark):
         *[(1, 1, 99, "user", "orphan", None), (1, 2, 1, None, None, NAN), (1, None, 2, "user", "no id", 9.0)],
         *[(2, 1, 2, "user", "cycle", 9.0), (2, 2, 1, "user", "cycle", 9.0), (2, 3, 2, "user", "hangs on it", 9.0)],
         *[(2, 4, 4, "user", "own parent", 9.0), (2, 5, None, "user", "sound", 0.0)],
-        *[(None, 1, None, "user", "worse", 1.0), (None, 1, None, "user", "better", 2.0), (None, 1, None, "user", "better", 2.0)],
+        (None, 1, None, "user", "worse", 1.0),
+        *[(None, 1, None, "user", "better", 2.0)] * 2,
     ]
-    assert tuples(best_branches(local_table(spark, messages, MESSAGES), 5).select("tree_id", "position", "text", "score")) == [
-        *[(None, 0, "better", 2.0), (1, 0, "orphan", 0.0), (1, 1, None, 0.0), (2, 0, "sound", 0.0)]
+    branches = best_branches(local_table(spark, messages, MESSAGES), 5)
+    assert tuples(branches.select("tree_id", "position", "text", "score")) == [
+        (None, 0, "better", 2.0), (1, 0, "orphan", 0.0), (1, 1, None, 0.0), (2, 0, "sound", 0.0),
     ]
 
 
@@ -82,10 +94,20 @@ def test_any_roles_and_texts_survive_the_round_trip_and_forge_no_marker(spark):
 
 def test_odd_turns_are_all_kept_in_a_defined_order(spark):
     long_text = "é</s>" * 200_000
-    rows = [(1, None, "user", "last"), (1, 5, "assistant", "b"), (1, 5, "assistant", "b"), (1, 5, "assistant", None), (1, -2, None, "first")]
-    turns = with_clashing_columns(local_table(spark, [*rows, (None, 0, "assistant", long_text)], SCHEMAS["conversations"]))
+    rows = [
+        (1, None, "user", "last"),
+        (1, 5, "assistant", "b"),
+        (1, 5, "assistant", "b"),
+        (1, 5, "assistant", None),
+        (1, -2, None, "first"),
+    ]
+    turns = with_clashing_columns(
+        local_table(spark, [*rows, (None, 0, "assistant", long_text)], SCHEMAS["conversations"])
+    )
     assert read_back(jobs.format_turns(turns)) == {
-        1: ([("", "first"), ("assistant", ""), ("assistant", "b"), ("assistant", "b"), ("user", "last")], ["", "b", "b"]),
+        1: (
+            [("", "first"), ("assistant", ""), ("assistant", "b"), ("assistant", "b"), ("user", "last")], ["", "b", "b"]
+        ),
         None: ([("assistant", long_text)], [long_text]),
     }
 
@@ -99,4 +121,6 @@ def test_the_job_formats_every_conversation(spark, small_dir):
     turns = stored(small_dir, "conversations", "conv_id", "turn")
     lines = (turns.role + "\n" + turns.text + "\n").groupby("conv_id").sum()
     audit = TEMPLATE.audit(jobs.formatted_conversations(spark, small_dir))
-    assert tuples(audit.select("tree_id", "turns_sha256")) == [(i, hashlib.sha256(x.encode()).hexdigest()) for i, x in lines.items()]
+    assert tuples(audit.select("tree_id", "turns_sha256")) == [
+        (i, hashlib.sha256(x.encode()).hexdigest()) for i, x in lines.items()
+    ]

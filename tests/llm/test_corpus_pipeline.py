@@ -21,7 +21,14 @@ def tables():
     """Every fourth of the first 160 documents is toxic, and the others up to 163 are copies of 1 and 2."""
     random = np.random.default_rng(0)
     texts = [" ".join(insulting(random, prose(random, 90)) if i % 4 == 0 else prose(random, 90)) for i in range(160)]
-    texts += [texts[1], texts[1].upper(), texts[2] + " more", texts[2], f"write to {ADDRESS} now", " ".join(prose(random, 30_000))]
+    texts += [
+        texts[1],
+        texts[1].upper(),
+        texts[2] + " more",
+        texts[2],
+        f"write to {ADDRESS} now",
+        " ".join(prose(random, 30_000)),
+    ]
     documents = [document(i, text, ["web", "books", None][i % 3]) for i, text in enumerate(texts)]
     documents += [documents[3], document(200, None), document(201, ""), (None, "no id at all", None, None, None)]
     return {"documents": documents, "labels": [(i, int(i % 4 != 0), int(i % 4 == 0)) for i in range(160)]}

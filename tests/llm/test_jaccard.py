@@ -42,7 +42,9 @@ def tangled_texts(random):
     texts += [stream[start : start + 100] for start in range(0, 500, 12)] + [stream[-n:] for n in range(1, 30)]
     for _ in range(120):
         texts.append(passages[random.integers(4)] + prose(random, random.integers(25)) + passages[random.integers(2)])
-    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["Éa B", "éa b", "Éa\nb", "b Éa", "a a a a a", "a a a a a a a"]
+    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + [
+        "Éa B", "éa b", "Éa\nb", "b Éa", "a a a a a", "a a a a a a a"
+    ]
     return [texts[i] for i in random.permutation(len(texts))]
 
 
@@ -55,7 +57,10 @@ def test_components_equal_brute_force(spark, either_plan, monkeypatch):
 @pytest.mark.parametrize(("n_words", "percent"), [(1, 60), (2, 34)])
 def test_other_settings_on_a_tiny_vocabulary(spark, n_words, percent):
     random = np.random.default_rng(percent)
-    texts = [" ".join(random.choice(list("abcdefghijklmnopqrstuvwx"[: 24 // n_words]), random.integers(14))) for _ in range(250)]
+    texts = [
+        " ".join(random.choice(list("abcdefghijklmnopqrstuvwx"[: 24 // n_words]), random.integers(14)))
+        for _ in range(250)
+    ]
     expected = brute_force(texts, n_words, percent)
     assert 20 < len({component for _, _, component in expected}) < 240
     assert tuples(jaccard_components(texts_table(spark, texts), Similarity(n_words, percent))) == expected
@@ -77,7 +82,9 @@ def test_the_product_counts_shared_columns_over_several_panels(monkeypatch):
 def test_neither_a_huge_group_nor_a_common_passage_is_multiplied_with_itself(spark):
     random = np.random.default_rng(2)
     original, passage = " ".join(prose(random, 100)), " ".join(prose(random, 84))
-    texts = [f"{original} only{i}" for i in range(1500)] + [" ".join([passage, *(f"{i}.{j}" for j in range(20))]) for i in range(500)]
+    texts = [f"{original} only{i}" for i in range(1500)] + [
+        " ".join([passage, *(f"{i}.{j}" for j in range(20))]) for i in range(500)
+    ]
     table, similarity = texts_table(spark, texts).withColumn("record", F.col("doc_id")), Similarity()
     matrix = incidence_matrix(table, shingle_sets(table, similarity), similarity)
     members = families(matrix, similarity)
@@ -102,4 +109,6 @@ def test_null_and_repeated_ids_and_the_rows_that_stay(spark):
 
 
 def test_the_job_equals_its_sql(spark, medium_dir):
-    assert_same_rows(jobs.near_duplicate_components(spark, medium_dir).toArrow(), corpus_sql(medium_dir, sql.SHINGLE_COMPONENTS))
+    assert_same_rows(
+        jobs.near_duplicate_components(spark, medium_dir).toArrow(), corpus_sql(medium_dir, sql.SHINGLE_COMPONENTS)
+    )

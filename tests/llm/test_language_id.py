@@ -19,7 +19,9 @@ SYLLABLES = {"aa": "ba de fi go ku".split(), "bb": "ba de mö ni sch".split(), "
 @pytest.fixture(scope="module")
 def rows():
     random = np.random.default_rng(0)
-    return [(i, ", ".join(prose(random, 30, SYLLABLES[lang])).title(), lang) for i, lang in enumerate([*SYLLABLES] * 10)]
+    return [
+        (i, ", ".join(prose(random, 30, SYLLABLES[lang])).title(), lang) for i, lang in enumerate([*SYLLABLES] * 10)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,9 @@ def identifier(spark, rows):
 
 
 def identified(spark, model, texts):
-    return [tuple(row[1]) for row in sorted(texts_table(spark, texts).select("doc_id", model.identify("text")).collect())]
+    return [
+        tuple(row[1]) for row in sorted(texts_table(spark, texts).select("doc_id", model.identify("text")).collect())
+    ]
 
 
 def features(word, order):
@@ -43,14 +47,20 @@ def words_of(text):
 def by_hand(rows, texts):
     orders = (0, 5, 4, 3, 2, 1)
     counts = {
-        order: [Counter(x for _, text, own in rows if own == lang for word in words_of(text) for x in features(word, order)) for lang in SYLLABLES]
+        order: [
+            Counter(x for _, text, own in rows if own == lang for word in words_of(text) for x in features(word, order))
+            for lang in SYLLABLES
+        ]
         for order in orders
     }
 
     def word_scores(word):
         for order in orders:
             if known := [x for x in features(word, order) if any(x in own for own in counts[order])]:
-                return [np.mean([math.log(own[x] / own.total()) if x in own else UNSEEN for x in known]) for own in counts[order]]
+                return [
+                    np.mean([math.log(own[x] / own.total()) if x in own else UNSEEN for x in known])
+                    for own in counts[order]
+                ]
 
     for text in texts:
         totals = np.sum([word_scores(word) for word in words_of(text)], axis=0)

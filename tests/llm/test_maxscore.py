@@ -14,7 +14,10 @@ SCHEMA = "id bigint, terms array<bigint>, weights array<bigint>"
 def random_vectors(random, n, n_terms, lengths, weights):
     odds = 1 / np.arange(1, n_terms + 1)
     terms = [random.choice(n_terms, random.integers(*lengths), False, odds / odds.sum()) for _ in range(n)]
-    return [(int(i), own.tolist(), random.integers(*weights, len(own)).tolist()) for i, own in zip(random.permutation(n), terms)]
+    return [
+        (int(i), own.tolist(), random.integers(*weights, len(own)).tolist())
+        for i, own in zip(random.permutation(n), terms)
+    ]
 
 
 def brute_force(queries, items, k):
@@ -75,6 +78,16 @@ def test_scores_that_could_overflow_are_refused(spark):
 
 
 def test_the_job_equals_its_sql(spark, small_dir, tmp_path):
-    odd = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, None), (4, [NAN, 1.0]), (50, [None, 1.0]), (5, [np.inf, 0.0])]
+    odd = [
+        (0, [0.5, -0.001]),
+        (1, [1.0, 1.0]),
+        (2, [1.0, 1.0]),
+        (3, None),
+        (4, [NAN, 1.0]),
+        (50, [None, 1.0]),
+        (5, [np.inf, 0.0]),
+    ]
     for folder in (small_dir, write_corpus(spark, tmp_path, embeddings=odd)):
-        assert_same_rows(jobs.maxscore_neighbours(spark, folder).toArrow(), corpus_sql(folder, sql.QUANTISED_NEIGHBOURS))
+        assert_same_rows(
+            jobs.maxscore_neighbours(spark, folder).toArrow(), corpus_sql(folder, sql.QUANTISED_NEIGHBOURS)
+        )

@@ -21,7 +21,9 @@ def reshared(sizes, weights, total):
     """Cap the sources that are above their limit and share the rest again, until none is."""
     sizes, weights, capped = np.array(sizes, float), np.array(weights, float), np.zeros(len(sizes), bool)
     while True:
-        targets = np.where(capped, 2 * sizes, (total - 2 * sizes[capped].sum()) * weights / max(weights[~capped].sum(), 1))
+        targets = np.where(
+            capped, 2 * sizes, (total - 2 * sizes[capped].sum()) * weights / max(weights[~capped].sum(), 1)
+        )
         if not (targets > 2 * sizes).any():
             return targets
         capped |= targets > 2 * sizes
@@ -31,7 +33,9 @@ def reshared(sizes, weights, total):
 def rows():
     random = np.random.default_rng(0)
     sources = random.choice(["a", "a", "a", "B", "é", "z", None], 150).tolist()
-    return [(i, "\n ".join(f"{i}.{j}" for j in range(random.integers(1, 60))), source) for i, source in enumerate(sources)]
+    return [
+        (i, "\n ".join(f"{i}.{j}" for j in range(random.integers(1, 60))), source) for i, source in enumerate(sources)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +46,9 @@ def mix(spark, rows):
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), min_size=1, max_size=8))
 def test_targets_equal_repeated_resharing(sources):
     sizes, weights = zip(*sources)
-    np.testing.assert_allclose(capped_targets(sizes, weights, SETTINGS), reshared(sizes, weights, 1.5 * sum(sizes)), atol=1e-6)
+    np.testing.assert_allclose(
+        capped_targets(sizes, weights, SETTINGS), reshared(sizes, weights, 1.5 * sum(sizes)), atol=1e-6
+    )
 
 
 def test_permutations_are_bijections_that_depend_on_the_key(spark):
@@ -54,7 +60,9 @@ def test_permutations_are_bijections_that_depend_on_the_key(spark):
 
 def test_each_source_supplies_its_target_to_the_word(mix, capsys):
     usage = to_pandas(mix.usage(), "doc_id")
-    sources = usage.groupby("source", dropna=False).agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    sources = usage.groupby("source", dropna=False).agg(
+        {"size": "sum", "source_size": "max", "target": "max", "taken": "sum"}
+    )
     assert list(sources.index[:4]) == ["B", "a", "z", "é"] and sources["size"].equals(sources.source_size)
     np.testing.assert_allclose(sources.target, reshared(sources["size"], [5, 2, 1, 5, 2], 1.5 * usage["size"].sum()))
     assert (sources.taken == sources.target.round()).all() and (usage.taken <= 2 * usage["size"]).all()
@@ -66,7 +74,9 @@ def test_blocks_and_documents_hold_the_words_that_the_plan_takes(mix, rows):
     in_blocks = Counter(word for words in blocks.words for word in words)
     texts = tuples(documents.select("doc_id", "text"))
     assert in_blocks == Counter(word for _, text in texts for word in words_of(text)) and max(in_blocks.values()) == 2
-    assert Counter(int(word.split(".")[0]) for word in in_blocks.elements()) == +Counter(dict(mix.usage().select("doc_id", "taken").collect()))
+    assert Counter(int(word.split(".")[0]) for word in in_blocks.elements()) == +Counter(
+        dict(mix.usage().select("doc_id", "taken").collect())
+    )
     assert (blocks.words.map(len) != 16).sum() <= 2 * 5 and documents.columns == mix.corpus.columns
     assert all(list(own.index.get_level_values("slot")) == list(range(len(own))) for _, own in blocks.groupby("shard"))
     assert all(text == rows[i][1] for i, text in texts if len(words_of(text)) == len(words_of(rows[i][1])))
@@ -80,20 +90,28 @@ def test_the_plan_ignores_the_order_of_the_rows(spark, mix, rows):
 def test_source_counts_vary_between_shards_as_a_multinomial_does(spark):
     documents = local_table(spark, [(0, "w " * 40_000, "a"), (1, "w " * 40_000, "b"), (2, "w", "unweighted")], SCHEMA)
     pieces = Mix.plan(documents, {"a": 3, "b": 1}, MixSettings(scale=0.5, block_words=2, shard_blocks=100)).pieces
-    counts = to_pandas(pieces.groupBy("shard").agg(F.count_if(F.col("key.doc_id") == 1).alias("b"), F.count("*").alias("n")))
-    assert counts.b.mean() == pytest.approx(25, abs=0.2) and counts.b.var() == pytest.approx(100 * 0.25 * 0.75, rel=0.35)
+    counts = to_pandas(
+        pieces.groupBy("shard").agg(F.count_if(F.col("key.doc_id") == 1).alias("b"), F.count("*").alias("n"))
+    )
+    assert counts.b.mean() == pytest.approx(25, abs=0.2)
+    assert counts.b.var() == pytest.approx(100 * 0.25 * 0.75, rel=0.35)
     assert counts.n.between(96, 104).all() and pieces.where("key.doc_id = 2").isEmpty()
 
 
 def test_nulls_empty_texts_and_repeated_rows(spark):
-    rows = [(1, " a b ", "s"), (1, " a b ", "s"), (None, "c d", "s"), (2, None, "s"), (3, "", "wordless"), (4, "e", None)]
+    rows = [
+        (1, " a b ", "s"), (1, " a b ", "s"), (None, "c d", "s"), (2, None, "s"), (3, "", "wordless"), (4, "e", None)
+    ]
     mix = Mix.plan(local_table(spark, rows, SCHEMA), repeating_weights(1), MixSettings(scale=2))
-    assert tuples(mix.usage().select("doc_id", "size", "taken")) == [(None, 2, 4), (1, 2, 4), (1, 2, 4), (2, 0, 0), (3, 0, 0), (4, 1, 2)]
+    assert tuples(mix.usage().select("doc_id", "size", "taken")) == [
+        (None, 2, 4), (1, 2, 4), (1, 2, 4), (2, 0, 0), (3, 0, 0), (4, 1, 2)
+    ]
     assert Counter(tuples(mix.documents())) == {rows[0]: 4, rows[2]: 2, rows[5]: 2}
 
 
 def test_the_job_meets_its_targets(spark, medium_dir):
-    usage, documents = to_pandas(jobs.source_mix_usage(spark, medium_dir), "doc_id"), stored(medium_dir, "documents", "doc_id")
+    usage = to_pandas(jobs.source_mix_usage(spark, medium_dir), "doc_id")
+    documents = stored(medium_dir, "documents", "doc_id")
     sizes = documents.text.map(words_of).map(len)
     by_source = sizes.groupby(documents.source).sum()
     targets = reshared(by_source, np.resize([5, 2, 1], len(by_source)), 1.5 * sizes.sum())

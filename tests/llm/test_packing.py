@@ -19,7 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_clashing_colum
 from tests.support import settings as spark_settings
 from tests.support import stored, to_pandas, tuples
 
-AWKWARD = [" ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\x85", "\x1c", "'s", "'", "é", "ß", "я", "😀", "語", "a", "the", "7", ".", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\r", "\u00a0", "\u2003", "\x85", "\x1c"]
+AWKWARD = [*SPACES, "'s", "'", "é", "ß", "я", "😀", "語", "a", "the", "7", ".", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,9 @@ def encoder(tokenizer_file):
 def topical_texts(n_topics, n_each):
     """Text ``i`` is about topic ``i % n_topics``."""
     random = np.random.default_rng(0)
-    return [" ".join(prose(random, 15) + [f"topic{i % n_topics}{x}" for x in "aaabc"]) for i in range(n_topics * n_each)]
+    return [
+        " ".join(prose(random, 15) + [f"topic{i % n_topics}{x}" for x in "aaabc"]) for i in range(n_topics * n_each)
+    ]
 
 
 def assert_gapless(pieces, window):
@@ -72,7 +75,9 @@ def test_scores_follow_the_bm25_formula_with_the_counts_of_the_whole_corpus(spar
         return rarity * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
 
     index = ShardIndex(pa.array(texts[:20]), CorpusStatistics.of(texts_table(spark, texts)))
-    np.testing.assert_allclose(index.scores(19, 99)[:19], [sum(weight(term, own) for term in counts[19]) for own in counts[:19]], rtol=1e-5)
+    np.testing.assert_allclose(
+        index.scores(19, 99)[:19], [sum(weight(term, own) for term in counts[19]) for own in counts[:19]], rtol=1e-5
+    )
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_a_cut_document_seeds_the_next_window(spark):
@@ -94,7 +99,9 @@ def test_related_documents_meet_across_shards_in_any_row_order(spark, tokenizer_
 
 
 def test_odd_rows_come_back_from_the_padded_sequences(spark, tokenizer_file, ids_of):
-    rows = [*enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (20, "other"), (None, "no id"), (21, "very long " * 60_000)]
+    rows = [
+        *enumerate(ODD_TEXTS), (20, "twice"), (20, "twice"), (20, "other"), (None, "no id"), (21, "very long " * 60_000)
+    ]
     documents = with_clashing_columns(local_table(spark, rows, "doc_id bigint, text string"))
     packed = pack(documents, tokenizer_file, PackSettings(end_id=1, window=500))
     pieces, sequences = to_pandas(packed), to_pandas(assemble(packed, 500, pad_id=7), "sequence_id")
@@ -106,7 +113,8 @@ def test_odd_rows_come_back_from_the_padded_sequences(spark, tokenizer_file, ids
 
 
 def test_the_job_places_every_id_once_with_little_padding(spark, medium_dir, ids_of):
-    pieces, ids = to_pandas(jobs.packed_pieces(spark, medium_dir)), stored(medium_dir, "documents", "doc_id").text.map(ids_of)
+    pieces = to_pandas(jobs.packed_pieces(spark, medium_dir))
+    ids = stored(medium_dir, "documents", "doc_id").text.map(ids_of)
     assert_gapless(pieces, 2048)
     pieces = pieces.sort_values(["doc_id", "start"])
     assert (pieces.groupby("doc_id").length.cumsum() == pieces.start + pieces.length).all()

@@ -74,7 +74,9 @@ def test_statistics_by_hand_and_of_odd_texts(spark):
 def test_degenerate_training_sets(spark, rows, expected):
     model = QualityClassifier.fit(local_table(spark, rows, SCHEMA))
     asked = spark.createDataFrame([([1.0, 2.0], None), (None, None)], SCHEMA)
-    assert [row[0] for row in asked.select(model.score("statistics")).collect()] == [pytest.approx(expected, abs=0.1), None]
+    assert [row[0] for row in asked.select(model.score("statistics")).collect()] == [
+        pytest.approx(expected, abs=0.1), None
+    ]
 
 
 def test_held_out_accuracy_of_the_job(spark, medium_dir):

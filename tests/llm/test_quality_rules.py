@@ -36,7 +36,10 @@ def planted(spark, seed, noise):
 
 def test_counts_equal_brute_force(spark, capsys):
     random = np.random.default_rng(0)
-    texts = ["".join(random.choice(["a ", "b ", "a\n", "é#\t", "\n", "😀\r\n"], n, p=[0.6, 0.2, 0.1, 0.04, 0.03, 0.03])) for n in range(150)]
+    texts = [
+        "".join(random.choice(["a ", "b ", "a\n", "é#\t", "\n", "😀\r\n"], n, p=[0.6, 0.2, 0.1, 0.04, 0.03, 0.03]))
+        for n in range(150)
+    ]
     long_text = " ".join(f"w{i % 150_000}" for i in range(200_000))
     texts += [*ODD_TEXTS, "a " * 8, "a " * 9, "<a>|&\n<a>|&\n \n \n<a>|& ", long_text, "a " * 100_000]
     counted = texts_table(spark, texts).repartition(4).select("doc_id", text_counts(F.col("text")).alias("counts"))
@@ -52,7 +55,9 @@ def test_planted_rules_are_recovered_from_noisy_labels(spark):
         frozenset({"x > 5.5", "y <= 1.5"}),
     }
     kept = learned.rejected_by(statistics()).isNull()
-    assert planted(spark, 2, noise=0).where((kept != (F.col("label") == 1)) | (kept != F.expr(learned.to_sql()))).isEmpty()
+    assert planted(spark, 2, noise=0).where(
+        (kept != (F.col("label") == 1)) | (kept != F.expr(learned.to_sql()))
+    ).isEmpty()
     assert DecisionList.learn(planted(spark, 1, noise=0.05).repartition(9), statistics()) == learned
 
 

@@ -41,7 +41,9 @@ def test_forward_backward_equals_the_sum_over_all_taggings(coupling):
     weights = np.exp(taggings @ fields + coupling * n_pairs)
     marginals, expected_pairs, log_partition = forward_backward(fields, coupling, is_first)
     np.testing.assert_allclose(marginals, weights @ taggings / weights.sum(), rtol=1e-6)
-    np.testing.assert_allclose([expected_pairs, log_partition], [weights @ n_pairs / weights.sum(), np.log(weights.sum())], rtol=1e-6)
+    np.testing.assert_allclose(
+        [expected_pairs, log_partition], [weights @ n_pairs / weights.sum(), np.log(weights.sum())], rtol=1e-6
+    )
 
 
 def test_spans_point_at_the_insults_in_code_points(spark, trained):
@@ -73,7 +75,9 @@ def test_annotated_phrases_are_learned_as_one_span(spark):
         phrase = ["wet sock", "wet ba", "de sock"][i % 3]
         span = {"start": len(before) + 1, "end": len(before) + 9}
         rows.append((f"{before} {phrase} {after}", [span] if i % 3 == 0 else None))
-    model = ToxicityTagger.from_spans(local_table(spark, rows, "text string, spans array<struct<start: int, end: int>>"))
+    model = ToxicityTagger.from_spans(
+        local_table(spark, rows, "text string, spans array<struct<start: int, end: int>>")
+    )
     insult, apart = tagged(spark, model, ["fi wet sock go", "fi wet go ku sock la"])
     assert [(span.start, span.end) for span in insult.spans] == [(3, 11)] and insult.score > 0.9
     assert not apart.spans and apart.score < 0.5
