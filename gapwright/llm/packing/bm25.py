@@ -66,7 +66,8 @@ class CorpusStatistics:
         """The BM25 weight of each term in each text of a slice."""
         owners, terms, counts = term_counts(texts)
         damping = K1 * (1 - B + B * np.bincount(owners, counts) / self.mean_length)
-        return Postings(owners, terms, (self.rarities[terms] * counts * (K1 + 1) / (counts + damping[owners])).astype("f4"))
+        weights = self.rarities[terms] * counts * (K1 + 1) / (counts + damping[owners])
+        return Postings(owners, terms, weights.astype(np.float32))
 
     def key_terms(self, texts: pa.Array) -> pa.StructArray:
         """Each text's most telling ``term``, with the ``n_documents`` that might choose it.
@@ -91,18 +92,18 @@ class ShardIndex:
         parts, self.size = [], 0
         for part in text_slices(texts):
             owners, terms, weights = statistics.weighted(part)
-            parts.append((owners + self.size, terms, weights))
+            parts.append(((owners + self.size).astype(np.int32), terms.astype(np.int32), weights))
             self.size += len(part)
         owners, terms, weights = map(np.concatenate, zip(*parts, strict=True))
 
-        self._lengths = np.bincount(terms, minlength=1)
+        self._lengths = np.bincount(terms, minlength=1).astype(np.int32)
         # A term of one text alone finds no neighbour.
         self._lengths[self._lengths == 1] = 0
         shared = self._lengths[terms] > 0
         owners, self._terms, self._weights = owners[shared], terms[shared], weights[shared]
         self._bounds = np.searchsorted(owners, np.arange(self.size + 1)).tolist()
-        by_term = np.sort(self._terms << 32 | np.arange(len(owners))) & (2**32 - 1)
-        self._starts = self._lengths.cumsum() - self._lengths
+        by_term = np.sort(self._terms.astype(np.int64) << 32 | np.arange(len(owners))) & (2**32 - 1)
+        self._starts = self._lengths.cumsum(dtype=np.int32) - self._lengths
         self._posted_texts, self._posted_weights = owners[by_term], self._weights[by_term]
 
     def scores(self, seed: int, n_terms: int) -> np.ndarray:

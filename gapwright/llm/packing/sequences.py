@@ -28,6 +28,7 @@ MIN_LANES, MIN_LANE_BYTES = 8, 2**20
 # The documents that might choose one key term are split into cells of at most about this many.
 CELL_DOCUMENTS = 512
 LANE_BITS = 40
+PIECES_PER_BATCH = 500
 PIECES_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, record long"
 
 
@@ -64,20 +65,18 @@ def pack(documents: DataFrame, tokenizer_file: str, settings: PackSettings) -> D
     statistics = broadcast(texts.sparkSession, corpus)
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n_ids, n_records = Encoder(vocabulary.value), 0, 0
+        lane = _Lane(Encoder(vocabulary.value), statistics.value, settings)
         for shard in _shards(batches, settings.shard_bytes):
-            ids, bounds = encoder.encode(shard["text"], settings.end_id)
-            index = ShardIndex(shard["text"], statistics.value)
-            order = fill_order(index, np.diff(bounds), shard["digest"].to_numpy(), n_ids, settings)
-            yield _pieces(shard, ids, bounds, order, n_ids, n_records, settings.window)
-            n_ids, n_records = n_ids + len(ids), n_records + len(order)
+            yield from lane.pieces_of(shard).to_batches(PIECES_PER_BATCH)
+            # Arrow would otherwise hold on to a shard's memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     schema = f"doc_id {texts.schema[0].dataType.simpleString()}, {PIECES_SCHEMA}"
     return _lanes(texts, statistics, _n_lanes(corpus, settings)).mapInArrow(pack_lane, schema)
 
 
 def assemble(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` padded to the window, ``n_tokens`` before that, and its ``documents``."""
+    """One row per ``sequence_id``: ``ids`` padded to the window, ``n_tokens`` before that, and ``documents``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
@@ -138,34 +137,46 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         n_bytes += sizes.sum()
         for rows in runs(numbers):
             if numbers[rows.start] != current:
-                yield pa.concat_batches(waiting)
-                waiting, current = [], numbers[rows.start]
+                shard, waiting, current = pa.concat_batches(waiting), [], numbers[rows.start]
+                yield shard
             waiting.append(batch[rows])
     if waiting:
         yield pa.concat_batches(waiting)
 
 
-def _pieces(
-    shard: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, order: np.ndarray, n_ids: int, n_records: int, window: int
-) -> pa.RecordBatch:
-    """Cut the documents wherever a window ends, when they follow ``n_ids`` earlier ones of their lane in this order."""
-    sizes, begins = np.diff(bounds), np.empty(len(order), np.int64)
-    begins[order] = n_ids + sizes[order].cumsum() - sizes[order]
-    n_pieces = (begins + sizes - 1) // window - begins // window + 1
-    rows, windows = np.repeat(np.arange(len(order)), n_pieces), ranges(begins // window, n_pieces)
-    begin = np.maximum(begins[rows], windows * window)
-    lengths = np.minimum((begins + sizes)[rows], (windows + 1) * window) - begin
-    offsets = pa.py_buffer(np.append(0, lengths.cumsum() * ID_BYTES).astype(np.int32))
-    lane = shard["lane"][0].as_py() << LANE_BITS
-    return pa.record_batch(
-        {
+@dataclass
+class _Lane:
+    """The running state of one task: a sequence that one shard leaves open goes on with the next."""
+
+    encoder: Encoder
+    statistics: CorpusStatistics
+    settings: PackSettings
+    n_ids: int = 0
+    n_records: int = 0
+
+    def pieces_of(self, shard: pa.RecordBatch) -> pa.Table:
+        """Order the shard's documents, and cut them wherever a window ends."""
+        ids, bounds = self.encoder.encode(shard["text"], self.settings.end_id)
+        sizes, begins, window = np.diff(bounds), np.empty(len(shard), np.int64), self.settings.window
+        index = ShardIndex(shard["text"], self.statistics)
+        order = fill_order(index, sizes, shard["digest"].to_numpy(), self.n_ids, self.settings)
+        begins[order] = self.n_ids + sizes[order].cumsum() - sizes[order]
+
+        n_pieces = (begins + sizes - 1) // window - begins // window + 1
+        rows, windows = np.repeat(np.arange(len(shard)), n_pieces), ranges(begins // window, n_pieces)
+        begin = np.maximum(begins[rows], windows * window)
+        lengths = np.minimum((begins + sizes)[rows], (windows + 1) * window) - begin
+        buffers = np.append(0, lengths.cumsum() * ID_BYTES).astype(np.int32), ids.astype("<u4", copy=False)
+        lane = shard["lane"][0].as_py() << LANE_BITS
+        pieces = {
             "doc_id": shard[0].take(rows),
             "start": begin - begins[rows],
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(ids.astype("<u4", copy=False))]),
+            "ids": pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, buffers)]),
             "doc_tokens": sizes[rows],
             "sequence_id": lane + windows,
             "offset": begin - windows * window,
-            "record": lane + n_records + rows,
+            "record": lane + self.n_records + rows,
         }
-    )
+        self.n_ids, self.n_records = self.n_ids + len(ids), self.n_records + len(shard)
+        return pa.table(pieces)

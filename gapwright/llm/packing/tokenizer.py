@@ -47,7 +47,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         ranks, special = vocabulary.ranks, vocabulary.special
-        self._encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._widths = np.zeros(self._encoding.n_vocab, np.int64)
         self._widths[[*ranks.values(), *special.values()]] = [*map(len, ranks), *(len(x.encode()) for x in special)]
 
@@ -57,15 +57,9 @@ class Encoder:
         No token spans the end of a word and the white space after it, so texts are cut there. A chunk between two
         cuts encodes the same in any company, which lets all distinct ones share a single call.
         """
-        raw = [(text or b"").decode(errors="replace").encode() for text in texts.cast(pa.large_binary()).to_pylist()]
-        data, edges = b"".join(raw), np.cumsum([0, *map(len, raw)])
-        cuts = _word_ends(np.frombuffer(data, np.uint8))
-        cuts[edges] = True
-        cuts = np.flatnonzero(cuts)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-
+        chunks, n_chunks = _chunks(texts)
         encoded = self._encode_distinct(chunks.dictionary).take(chunks.indices)
-        ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, edges[1:])]
+        ends = encoded.offsets.to_numpy()[n_chunks]
         return np.insert(encoded.values.to_numpy(), ends, end_id), np.append(0, ends + np.arange(1, len(ends) + 1))
 
     def _encode_distinct(self, chunks: pa.LargeStringArray) -> pa.ListArray:
@@ -82,6 +76,17 @@ class Encoder:
         return self._encoding.encode_to_numpy(text, allowed_special="all")
 
 
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks of all texts in a row, and how many there are up to the end of each text."""
+    raw = [(text or b"").decode(errors="replace").encode() for text in texts.cast(pa.large_binary()).to_pylist()]
+    data, edges = pa.py_buffer(b"".join(raw)), np.cumsum([0, *map(len, raw)])
+    is_cut = _word_ends(np.frombuffer(data, np.uint8))
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return chunks.dictionary_encode(), np.searchsorted(cuts, edges[1:])
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Marks each space or line break after visible ASCII or a character from U+00C0 to U+07FF, with one spare mark."""
     in_word = (data > 0x20) & (data < 0x7F)
