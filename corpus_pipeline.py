@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of the corpus.
-All but the last return the columns of ``documents``, and ignore any others.
+All but the last return the columns of ``documents``, and ignore any others. The stages that hand text to Python
+lower the session's Arrow batch size.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from gapwright.llm.surrogates import with_surrogates
 from gapwright.sources.outputs import Outputs
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Executors keep the buffers of their largest batch, and all stages share the executors. Spark's default is 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what the tagger, trained on the corpus's labels, rejects. Null and empty texts and repeats stay."""
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return jobs.toxicity_tagger(spark, sf_dir).without_toxic(docs.select(COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies, and one of repeated rows. A text without words is in no group."""
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return without_near_duplicates(docs.select(COLUMNS))
 
 
@@ -45,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, and return the pieces with their token ids. A null text counts as empty."""
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return jobs.with_checksums(jobs.packed(docs))
 
 
