@@ -49,11 +49,6 @@ class Variables:
         """The positions of the variables that have gaps."""
         return [i for i, n_observed in enumerate(self.n_observed) if n_observed < self.n_rows]
 
-    @property
-    def n_gaps(self) -> int:
-        """The number of cells to fill."""
-        return self.n_rows * len(self.names) - sum(self.n_observed)
-
 
 def _rounded(figure: float, spread: float) -> float:
     """The figure to about a thousandth of the spread. The odd unit keeps round figures away from a rounding edge."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -28,11 +29,15 @@ def run_until_caught_up(writer: DataStreamWriter, outputs: Outputs) -> None:
 
 
 class _Segment(NamedTuple):
-    """A folder with the latest rows that the batches from ``first`` to ``last`` brought."""
+    """A folder with the latest rows that the batches from ``first`` to ``last`` brought.
+
+    Every attempt writes to a folder of its own, named by the time at which it ``started``, so nothing is overwritten.
+    """
 
     first: int
     last: int
     n_merges: int
+    started: int
 
 
 class KeyedTable:
@@ -62,10 +67,10 @@ class KeyedTable:
         """Replace the rows of every key in ``new_rows()``, which may read this table as it was before the batch."""
         segments = self._segments()
         if not segments or segments[-1].last < batch_id:
-            segments.append(_Segment(batch_id, batch_id, 0))
+            segments.append(_Segment(batch_id, batch_id, 0, time.time_ns()))
             self._write(segments[-1], new_rows().withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         while len(due := [x for x in segments if x.n_merges == segments[-1].n_merges]) >= SEGMENTS_PER_MERGE:
-            segments[-len(due) :] = [_Segment(due[0].first, due[-1].last, due[0].n_merges + 1)]
+            segments[-len(due) :] = [_Segment(due[0].first, due[-1].last, due[0].n_merges + 1, time.time_ns())]
             self._write(segments[-1], self._latest(self._scan(due).repartitionByRange(self._key)))
 
     def _segments(self) -> list[_Segment]:
@@ -81,8 +86,7 @@ class KeyedTable:
         return f"{self._path}/{'-'.join(map(str, segment))}"
 
     def _write(self, segment: _Segment, rows: DataFrame) -> None:
-        writer = rows.sortWithinPartitions(self._key).write.option(SUCCESS_MARK_OPTION, "true")
-        writer.mode("overwrite").parquet(self._folder(segment))
+        rows.sortWithinPartitions(self._key).write.option(SUCCESS_MARK_OPTION, "true").parquet(self._folder(segment))
 
     def _scan(self, segments: list[_Segment]) -> DataFrame:
         if not segments:

@@ -113,14 +113,14 @@ def test_readers_see_whole_batches_through_failures_and_merges(spark, tmp_path,
     store(0)
     early_reader = table.read()
     # A batch that was cut off after writing one made-up file.
-    (tmp_path / "t/1-1-0").mkdir()
+    (tmp_path / "t/1-1-0-0").mkdir()
     pq.write_table(
-        pa.table({"id": [5], "v": pa.array([99], pa.int32()), "batch_id": [1]}), tmp_path / "t/1-1-0/part.parquet"
+        pa.table({"id": [5], "v": pa.array([99], pa.int32()), "batch_id": [1]}), tmp_path / "t/1-1-0-0/part.parquet"
     )
     assert tuples(table.read()) == as_of(0)
     for batch_id in (1, 2, 3, 3, 4):
         store(batch_id)
         assert tuples(table.read()) == as_of(batch_id)
     assert tuples(early_reader) == as_of(0)
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0-3-2", "4-4-0"}
+    assert {path.split("/")[-2][:5] for path in table.read().inputFiles()} == {"0-3-2", "4-4-0"}
     assert all(tuples(table.rows_of(spark.range(n))) == as_of(4)[: 2 * n] for n in (0, 2, 7))
