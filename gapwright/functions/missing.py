@@ -36,6 +36,15 @@ def null_pattern(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(f"concat({', '.join(marks)})")
 
 
+def pattern_has(pattern: Column, mark: str) -> Column:
+    """Whether a ``null_pattern`` has a mark, in a form that is safe to filter by however many columns it covers.
+
+    Spark restates a plain filter for every combination of the computed columns in it, so that planning never ends
+    for two dozen of them. It draws no such conclusions from a condition that reads the task's number.
+    """
+    return F.when(F.spark_partition_id() >= 0, pattern.contains(mark))
+
+
 def gap_count(df: DataFrame, columns: Sequence[str]) -> Column:
     """How many of the columns are missing in the row."""
     return F.expr(" + ".join(["0", *(f"int({missing_sql(df.schema[name])})" for name in columns)]))

@@ -75,6 +75,7 @@ _JOBS = (
     flight_imputation.flight_mice_complete,
     flight_imputation.flight_imputed_distributions,
     flight_imputation.flight_knn_fill_approx,
+    flight_imputation.flight_knn_complete,
     flight_imputation.flight_regression_noise_fill,
     flight_imputation.flight_imputation_comparison,
     quake_exploration.quake_eda_report,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gapwright.plans.flights import etl, exploration, imputation, sql
 from gapwright.plans.flights.imputation import TARGET
 from gapwright.sources.csv_files import read_csv
-from tests.brute_force import gap_distances, least_squares, rmse
+from tests.brute_force import gap_distances, knn_filled, least_squares, rmse
 from tests.support import (
     assert_completes,
     assert_normal,
@@ -136,6 +136,13 @@ def test_most_approximate_donors_are_true_neighbours(spark, data_dir, numbers):
     assert len(hits) == 5 * len(result) and np.mean(hits) > 0.9
 
 
+def test_every_numeric_column_is_completed_from_its_nearest_donors(spark, small_dir):
+    filled = to_pandas(imputation.flight_knn_complete(spark, small_dir), "row_id")
+    numbers = stored(small_dir, "flights", "row_id").select_dtypes("number").astype(float)
+    assert numbers.shape[1] == 24 and (filled.n_missing == numbers.isna().sum(axis=1)).all()
+    np.testing.assert_allclose(filled[numbers.columns], knn_filled(numbers.to_numpy(), 5), atol=1e-9)
+
+
 def test_all_methods_are_scored_on_the_one_mask(spark, data_dir, is_given, flights, tmp_path):
     mask = to_pandas(imputation.flight_holdout_mask(spark, data_dir), "row_id")
     truth, median = flights[TARGET], flights[TARGET].median()
