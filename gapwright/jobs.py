@@ -95,6 +95,7 @@ _JOBS = (
     passenger_single.passenger_knn_category_fill,
     passenger_single.passenger_age_histograms,
     passenger_multiple.passenger_mice_datasets,
+    passenger_multiple.passenger_boosted_datasets,
     passenger_multiple.passenger_pmm_pooled,
     passenger_multiple.passenger_pooled_correlations,
     passenger_multiple.passenger_imputed_distributions,

@@ -1,4 +1,4 @@
-"""The model of each column: ridge regression on the products of the other columns up to some degree.
+"""The default model of a column: ridge regression on the products of the other columns up to some degree.
 
 One pass sums the cross products of all terms, and the model of every column and dataset is solved from those sums.
 """

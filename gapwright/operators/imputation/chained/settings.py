@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
+
+MAX_DEPTH, MIN_TRAINING_ROWS = 10, 100
 
 
 @dataclass(frozen=True)
@@ -14,6 +17,29 @@ class ModelSettings:
     ridge: float = 1e-5
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """Boosted trees that split at ``n_bins`` quantiles of each input and keep at least ``leaf_rows`` in a leaf.
+
+    They learn from all rows where the column was observed, or from a random sample of about ``training_rows`` of them,
+    drawn anew in every step, if there are more. Every observed value is a donor either way.
+    """
+
+    n_trees: int = 30
+    depth: int = 4
+    learning_rate: float = 0.2
+    n_bins: int = 256
+    leaf_rows: int = 20
+    training_rows: int = 250_000
+    degree: ClassVar[int] = 1
+
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.depth, self.n_bins - 1, self.leaf_rows) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError("Trees need sizes of at least 1, two bins, and a learning rate above 0 and at most 1.")
+        if self.depth > MAX_DEPTH or self.training_rows < MIN_TRAINING_ROWS:
+            raise ValueError(f"Trees have at most {MAX_DEPTH} levels and at least {MIN_TRAINING_ROWS} training rows.")
+
+
 @dataclass(frozen=True)
 class ChainSettings:
     """How many datasets to complete, in how many sweeps, and among how many closest donors a gap draws.
@@ -25,13 +51,13 @@ class ChainSettings:
     n_sweeps: int = 10
     n_candidates: int = 5
     seed: int = 42
-    model: ModelSettings = ModelSettings()
-    column_models: Mapping[str, ModelSettings] = field(default_factory=dict)
+    model: ModelSettings | TreeSettings = ModelSettings()
+    column_models: Mapping[str, ModelSettings | TreeSettings] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if min(self.n_datasets, self.n_sweeps, self.n_candidates) < 1:
             raise ValueError("The numbers of datasets, sweeps and candidates must be at least 1.")
 
-    def model_of(self, column: str) -> ModelSettings:
+    def model_of(self, column: str) -> ModelSettings | TreeSettings:
         """The settings of the model that predicts a column."""
         return self.column_models.get(column, self.model)

@@ -33,6 +33,18 @@ def class_gap(ages, classes):
     return ages[classes == 1].mean() - ages[classes == 3].mean()
 
 
+def test_boosted_datasets_keep_observed_values_and_the_age_gap_between_classes(spark, medium_dir):
+    numbers = stored(medium_dir, "ship_passengers", "row_id")[list(NUMBERS)]
+    stacked = to_pandas(multiple.passenger_boosted_datasets(spark, medium_dir), "dataset_no", "row_id")
+    assert len(stacked) == 4 * len(numbers) and not stacked.loc[0].equals(stacked.loc[1])
+    for name, observed in numbers.items():
+        values = stacked[name].unstack(0)
+        assert values.isin(observed.dropna().tolist()).all(axis=None)
+        assert values[observed.notna()].eq(observed.dropna(), axis=0).all(axis=None)
+    fills = stacked[stacked.age_was_missing]
+    assert class_gap(fills.age, fills.pclass) == pytest.approx(class_gap(numbers.age, numbers.pclass), rel=0.25)
+
+
 def test_noise_fills_keep_the_mean_and_the_spread(spark, data_dir, numbers):
     result = to_pandas(single.passenger_age_noise_fill(spark, data_dir), "dataset_no", "row_id")
     ages, missing = numbers.age, numbers.age.isna()
