@@ -7,6 +7,7 @@ JOBS = (
     jobs.maxscore_neighbours,
     jobs.toxicity_scores,
     jobs.near_duplicate_components,
+    jobs.near_duplicate_link_counts,
     jobs.quality_scores,
     jobs.source_mix_usage,
     jobs.formatted_conversations,

@@ -1,13 +1,14 @@
 """An exact Jaccard join on word n-grams, as a blocked sparse product of the document by n-gram matrix with itself.
 
 ``matrix`` builds the incidence matrix, ``tiles`` lays its rows out in blocks and finds the pairs of blocks that can
-hold a link, ``product`` multiplies those, and ``components`` joins the links up.
+hold a link, ``product`` multiplies those, and ``components`` joins the links up. ``links`` lists or counts them.
 
 The size and position bounds are those of Xiao, Wang, Lin and Yu (2008), Efficient similarity joins for near duplicate
 detection.
 """
 
 from gapwright.llm.jaccard.join import jaccard_components, without_near_duplicates
+from gapwright.llm.jaccard.links import JaccardLinks
 from gapwright.llm.jaccard.similarity import Similarity
 
-__all__ = ["Similarity", "jaccard_components", "without_near_duplicates"]
+__all__ = ["JaccardLinks", "Similarity", "jaccard_components", "without_near_duplicates"]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwright.llm.jaccard.components import component_labels, relabelled
-from gapwright.llm.jaccard.matrix import incidence_matrix, shingle_sets
+from gapwright.llm.jaccard.matrix import incidence_matrix, record, shingle_sets
 from gapwright.llm.jaccard.product import multiply
 from gapwright.llm.jaccard.similarity import Similarity
 from gapwright.llm.jaccard.tiles import families, group_pairs
@@ -33,18 +33,13 @@ def without_near_duplicates(documents: DataFrame, similarity: Similarity = Simil
     Of rows with the same id and text one stays, even if they have no words.
     """
     leaders = _grouped(documents, similarity).where("record = leader.record").select("leader")
-    keyed = documents.select(F.struct("doc_id", _record()).alias("leader"), F.struct("*").alias("document"))
+    keyed = documents.select(F.struct("doc_id", record()).alias("leader"), F.struct("*").alias("document"))
     return keyed.dropDuplicates(["leader"]).join(leaders, "leader", "semi").select("document.*")
 
 
-def _record() -> Column:
-    """Tells rows apart even if their ids are null or repeat."""
-    return F.xxhash64("doc_id", "text").alias("record")
-
-
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``record`` and ``size``, and the id and record of its component's ``leader``."""
-    texts = documents.select("doc_id", _record(), "text")
+    texts = documents.select("doc_id", record(), "text")
     with releasing_shuffles(documents.sparkSession):
         sets = shingle_sets(texts, similarity)
         matrix = incidence_matrix(texts, sets, similarity)

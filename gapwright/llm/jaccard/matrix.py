@@ -13,6 +13,11 @@ from gapwright.runtime import checkpoint
 SCREEN_DIVISOR = 12
 
 
+def record() -> Column:
+    """Tells rows apart even if their ids are null or repeat."""
+    return F.xxhash64("doc_id", "text").alias("record")
+
+
 def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``doc_id`` and ``record`` of each text, with the matrix ``row`` that it shares with all its exact copies."""
     sets = texts.select("doc_id", "record", similarity.shingle_set("text", lambda size: 0).alias("set"))

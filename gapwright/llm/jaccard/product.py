@@ -21,9 +21,24 @@ PANEL_COLUMNS = 2048
 def multiply(matrix: DataFrame, members: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Find the links between the rows of each pair of groups, ``left`` and ``right``.
 
-    ``members`` puts each ``row`` of some ``size`` in a ``group``, and names the ``node`` that stands for it in the
-    result. Groups of any size are cut into blocks. No tile emits its pairs: it ties each linked ``node`` to the
-    ``first`` one of the tile that it can reach, which is a node of the left group.
+    ``members`` names the ``node`` that stands for each row in the result. No tile emits its pairs: it ties each
+    linked ``node`` to the ``first`` one of the tile that it can reach, which is a node of the left group.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile, left, right, _ = linked_rows(tile, similarity)
+        nodes = tile["node"].to_numpy()
+        first = nodes[_first_reachable(len(nodes), left, right)]
+        return pa.table({"node": nodes[nodes != first], "first": first[nodes != first]})
+
+    return tiled(matrix, members, pairs, ["row", "node"]).applyInArrow(link, "node long, first long")
+
+
+def tiled(matrix: DataFrame, members: DataFrame, pairs: DataFrame, carried: list[str]) -> GroupedData:
+    """The rows of each tile, with their ``side``, ``size`` and ``grams`` and the ``carried`` columns of ``members``.
+
+    ``members`` puts each ``row`` of some ``size`` in a ``group``. Groups of any size are cut into blocks, and each two
+    blocks of a pair of groups meet once. A pair's ``left`` group must not come after its ``right`` one.
     """
     weight = F.sum(F.col("size") + ROW_ENTRIES)
     groups = measure(members.groupBy("group").agg(F.least(F.ceil(weight / BLOCK_ENTRIES), F.count("*")).alias("n")))
@@ -34,25 +49,23 @@ def multiply(matrix: DataFrame, members: DataFrame, pairs: DataFrame, similarity
         tiles = blocks.withColumn(side, F.struct("group", "number")).select("left", "right")
 
     tile = F.xxhash64("left", "right").alias("tile")
-    places = tiles.select(tile, F.posexplode(F.array("left", "right")).alias("side", "block"))
+    places = tiles.where("left <= right").select(tile, F.posexplode(F.array("left", "right")).alias("side", "block"))
     block = F.struct("group", F.pmod("row", "n").alias("number")).alias("block")
-    seats = lookup(members, groups, ["group"]).select("row", "node", block).join(places, "block").drop("block")
-    rows = seats.join(matrix.select("row", "size", "grams"), "row").drop("row")
-
-    def link(rows: pa.Table) -> pa.Table:
-        return _spanning_links(rows.sort_by([("side", "ascending"), ("node", "ascending")]), similarity)
-
-    by_tile = rows.repartition(compute_tasks(matrix.sparkSession), "tile").groupBy("tile")
-    return by_tile.applyInArrow(link, "node long, first long")
+    seats = lookup(members, groups, ["group"]).select(*carried, block).join(places, "block").drop("block")
+    rows = seats.join(matrix.select("row", "size", "grams"), "row")
+    return rows.repartition(compute_tasks(matrix.sparkSession), "tile").groupBy("tile")
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
-    n_left = len(nodes) - tile["side"].to_numpy().sum()
+def linked_rows(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The tile in order, the left and right places in it of each two different rows that link, and their overlap."""
+    tile = tile.sort_by([("side", "ascending"), ("row", "ascending")])
+    rows, sizes = tile["row"].to_numpy(), tile["size"].to_numpy()
+    n_left = len(rows) - tile["side"].to_numpy().sum()
     overlaps = overlap_counts(tile["grams"].combine_chunks(), n_left)
-    left, right = np.nonzero(similarity.links(overlaps, sizes[:n_left, None], sizes[n_left:]))
-    first = nodes[_first_reachable(len(nodes), left, right + n_left)]
-    return pa.table({"node": nodes[nodes != first], "first": first[nodes != first]})
+    is_link = similarity.links(overlaps, sizes[:n_left, None], sizes[n_left:])
+    is_diagonal = np.array_equal(rows[:n_left], rows[n_left:])
+    left, right = np.nonzero(np.triu(is_link, 1) if is_diagonal else is_link)
+    return tile, left, right if is_diagonal else right + n_left, overlaps[left, right]
 
 
 def overlap_counts(rows: pa.ListArray, n_left: int) -> np.ndarray:

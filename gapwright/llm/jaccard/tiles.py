@@ -39,11 +39,12 @@ def families(matrix: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def group_pairs(matrix: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def group_pairs(matrix: DataFrame, members: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
     """Every pair of groups, ``left`` and ``right``, that the bounds leave a chance of holding a new link.
 
     Two rows that link share a first column. It is in both prefixes, and the smaller row *leads* there: the rest of
-    it would do for a partner of its own size.
+    it would do for a partner of its own size. With ``every_link``, those between rows that their anchor already
+    connects count as well.
     """
     grouped = lookup(matrix.select("row", "size", "grams"), members.select("row", "group"), ["row"])
     columns = checkpoint(
@@ -58,7 +59,7 @@ def group_pairs(matrix: DataFrame, members: DataFrame, similarity: Similarity) -
         .select("gram", F.struct("anchor", "part").alias("group"), "size", "rest", "leads", "n_rows")
     )
     one, other = F.col("one.group"), F.col("other.group")
-    is_open = (one != other) | ((one["part"] != SETTLED) & (F.col("one.n_rows") > 1))
+    is_open = (one != other) | (((one["part"] != SETTLED) | every_link) & (F.col("one.n_rows") > 1))
     in_reach = similarity.links(F.least("one.rest", "other.rest"), F.col("one.size"), F.col("other.size"))
     meetings = columns.where("leads").alias("one").join(columns.alias("other"), "gram").where(is_open & in_reach)
     return meetings.select(F.least(one, other).alias("left"), F.greatest(one, other).alias("right")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapwright.llm.chat import ChatTemplate, best_branches, turns_as_replies
 from gapwright.llm.corpus import is_held_out, read_corpus, settled_labels
-from gapwright.llm.jaccard import jaccard_components
+from gapwright.llm.jaccard import JaccardLinks, jaccard_components
 from gapwright.llm.language_id import LanguageIdentifier
 from gapwright.llm.maxscore import top_k
 from gapwright.llm.mixing import Mix, MixSettings, repeating_weights
@@ -67,6 +67,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_corpus(spark, data_dir, "documents"))
 
 
+def near_duplicate_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the number of others whose five-word shingles have a similarity of 75% with its own."""
+    return JaccardLinks.of(read_corpus(spark, data_dir, "documents")).counts()
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A third of the documents is held out of training."""
     documents = read_corpus(spark, data_dir, "documents")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwright.llm import jobs, sql
-from gapwright.llm.jaccard import Similarity, jaccard_components, product, without_near_duplicates
+from gapwright.llm.jaccard import JaccardLinks, Similarity, jaccard_components, product, without_near_duplicates
 from gapwright.llm.jaccard.components import component_labels
 from gapwright.llm.jaccard.matrix import incidence_matrix, shingle_sets
 from gapwright.llm.jaccard.tiles import families, group_pairs
@@ -18,10 +18,13 @@ from tests.support import assert_same_rows, tuples
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def brute_force(texts, n_words=5, percent=75):
+def sets_of(texts, n_words=5):
     words = [words_of((text or "").translate(TO_LOWER)) for text in texts]
-    sets = [{tuple(own[i : i + n_words]) for i in range(max(len(own) - n_words + 1, 1))} - {()} for own in words]
-    components = list(range(len(texts)))
+    return [{tuple(own[i : i + n_words]) for i in range(max(len(own) - n_words + 1, 1))} - {()} for own in words]
+
+
+def brute_force(texts, n_words=5, percent=75):
+    sets, components = sets_of(texts, n_words), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         overlap = len(sets[a] & sets[b])
         if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap):
@@ -54,6 +57,27 @@ def test_components_equal_brute_force(spark, either_plan, monkeypatch):
     assert tuples(jaccard_components(with_clashing_columns(texts_table(spark, texts)))) == brute_force(texts)
 
 
+def test_pairs_classes_and_link_counts_equal_brute_force(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(product, "BLOCK_ENTRIES", 1500)
+    texts = tangled_texts(np.random.default_rng(3))
+    sets, links = sets_of(texts), JaccardLinks.of(with_clashing_columns(texts_table(spark, texts)))
+    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    pairs = [(a, b, overlap, overlap / union) for a, b, overlap, union in sizes if overlap and 4 * overlap >= 3 * union]
+    firsts = [sets.index(own) if own else None for own in sets]
+
+    assert tuples(links.membership().drop("class_id")) == list(enumerate(firsts))
+    assert tuples(links.pairs().drop("class_a", "class_b")) == [pair for pair in pairs if set(pair[:2]) <= set(firsts)]
+    assert tuples(links.counts()) == [(i, sum(i in pair[:2] for pair in pairs)) for i in range(len(texts))]
+
+
+def test_links_of_odd_rows_and_of_none(spark):
+    rows = [(None, "a b"), (7, "A B"), (7, "A B"), (7, "c"), (3, None), (3, None), (4, "")]
+    documents = local_table(spark, rows, "doc_id bigint, text string")
+    links, no_links = JaccardLinks.of(documents), JaccardLinks.of(documents.limit(0))
+    assert tuples(links.counts()) == [(None, 2), (3, 0), (3, 0), (4, 0), (7, 0), (7, 2), (7, 2)]
+    assert all(table.isEmpty() for table in (links.pairs(), no_links.pairs(), no_links.counts(), no_links.membership()))
+
+
 @pytest.mark.parametrize(("n_words", "percent"), [(1, 60), (2, 34)])
 def test_other_settings_on_a_tiny_vocabulary(spark, n_words, percent):
     random = np.random.default_rng(percent)
