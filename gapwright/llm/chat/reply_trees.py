@@ -2,6 +2,7 @@
 
 Each self-join doubles the distance that a message's pointer reaches, so a tree of depth d takes about log2(d) rounds
 on narrow rows. The pointers carry the score of what they skip, which ranks every branch before any is spelled out.
+The joins are salted, so a message with a great many replies fills no task.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from gapwright.runtime import checkpoint
+from gapwright.operators.joins import lookup
+from gapwright.runtime import checkpoint, measure
 
 
 def turns_as_replies(turns: DataFrame) -> DataFrame:
@@ -41,8 +43,7 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
 
     parent_id = F.col("parent_id").cast(messages.select("message_id").schema[0].dataType)
     replies = nodes.select("node", F.col("node").withField("message_id", parent_id).alias("parent"), "score")
-    known = nodes.select(F.col("node").alias("ancestor"))
-    links = replies.join(known, F.col("parent") == F.col("ancestor"), "left")
+    links = lookup(replies, nodes.selectExpr("node AS parent", "node AS ancestor"), ["parent"])
     levels = _pointer_levels(links.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length")))
 
     parents = levels[0].selectExpr("ancestor AS node").distinct()
@@ -68,13 +69,13 @@ def _pointer_levels(pointers: DataFrame) -> list[DataFrame]:
     levels, n_open_before = [], None
     while True:
         progress = Observation()
-        levels.append(checkpoint(pointers.observe(progress, F.count("ancestor").alias("n_open"))))
+        level = measure(pointers.observe(progress, F.count("ancestor").alias("n_open")))
+        levels.append(level.frame)
         # In a tree some pointer passes the root in every round. Those that are left go round in cycles.
         if progress.get["n_open"] in (0, n_open_before):
             return levels
         n_open_before = progress.get["n_open"]
-        near, far = levels[-1].alias("near"), levels[-1].alias("far")
-        doubled = near.join(far, F.col("near.ancestor") == F.col("far.node")).selectExpr(
-            "near.node", "far.ancestor", "near.score + far.score AS score", "near.length + far.length AS length"
+        far = level._replace(frame=level.frame.select(F.struct("*").alias("far"), F.col("node").alias("ancestor")))
+        pointers = lookup(level.frame, far, ["ancestor"], needed=F.isnotnull("ancestor")).selectExpr(
+            "node", "far.ancestor", *(f"{name} + coalesce(far.{name}, 0) AS {name}" for name in ("score", "length"))
         )
-        pointers = doubled.union(levels[-1].where("ancestor IS NULL"))

@@ -44,7 +44,7 @@ def read_back(formatted):
     }
 
 
-def test_the_best_branches_equal_brute_force(spark):
+def test_the_best_branches_equal_brute_force(spark, either_plan):
     random = np.random.default_rng(0)
     messages = [
         (
@@ -62,7 +62,12 @@ def test_the_best_branches_equal_brute_force(spark):
     assert paths_of(branches) == best_paths_by_hand(messages, 3)
 
 
-def test_orphans_cycles_nulls_and_repeated_ids(spark):
+def test_a_message_with_half_of_all_replies(spark, either_plan):
+    messages = [(1, i, max(i - 300, 0) if i else None, "user", f"m{i}", float(i % 17)) for i in range(600)]
+    assert paths_of(best_branches(local_table(spark, messages, MESSAGES), 4)) == best_paths_by_hand(messages, 4)
+
+
+def test_orphans_cycles_nulls_and_repeated_ids(spark, either_plan):
     messages = [
         *[(1, 1, 99, "user", "orphan", None), (1, 2, 1, None, None, NAN), (1, None, 2, "user", "no id", 9.0)],
         *[(2, 1, 2, "user", "cycle", 9.0), (2, 2, 1, "user", "cycle", 9.0), (2, 3, 2, "user", "hangs on it", 9.0)],
