@@ -2,7 +2,7 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of the corpus.
 All but the last return the columns of ``documents``, and ignore any others. The stages that hand text to Python
-lower the session's Arrow batch size.
+lower the session's Arrow batch size, and ``run`` puts it back.
 """
 
 from __future__ import annotations
@@ -66,6 +66,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each is written as Parquet below ``out_dir`` and read again."""
     outputs, docs = Outputs(spark, "corpus_pipeline", out_dir), read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = outputs.write(name, stage(spark, docs, sf_dir))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = outputs.write(name, stage(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
     return docs

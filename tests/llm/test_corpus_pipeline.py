@@ -6,7 +6,7 @@ from gapwright.llm import jobs
 from gapwright.llm.corpus import SCHEMAS, read_corpus
 from gapwright.runtime import local_table
 from tests.llm.corpora import in_fold, insulting, prose, with_clashing_columns, words_of, write_corpus
-from tests.support import to_pandas, tuples
+from tests.support import settings, to_pandas, tuples
 
 # A made-up address.
 ADDRESS = "someone@example.org"
@@ -40,7 +40,9 @@ def corpus_dir(spark, tables, tmp_path_factory):
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir, tmp_path):
-    pieces = to_pandas(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)))
+    with settings(spark, {corpus_pipeline.BATCH_BYTES_SETTING: "48m"}):
+        pieces = to_pandas(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)))
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES_SETTING) == "48m"
     stages = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.schema == read_corpus(spark, corpus_dir, "documents").schema for stage in stages)
     clean, distinct, private, mixed = map(tuples, stages)
