@@ -7,6 +7,8 @@ The joins are salted, so a message with a great many replies fills no task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     levels = _pointer_levels(links.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length")))
 
     parents = levels[0].selectExpr("ancestor AS node").distinct()
-    leaves = levels[-1].where("ancestor IS NULL").join(parents, "node", "anti")
+    leaves = _past_the_root(levels).join(parents, "node", "anti")
     scored = leaves.withColumn("score", F.col("score") / F.col("length"))
     best_first = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
@@ -65,8 +67,11 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
 
 
 def _pointer_levels(pointers: DataFrame) -> list[DataFrame]:
-    """Level k has each node's ``ancestor`` at distance 2**k, or null, with the ``score`` and ``length`` below it."""
-    levels, n_open_before = [], None
+    """Level k has a node's ``ancestor`` at distance 2**k, or null, with the ``score`` and ``length`` below it.
+
+    A node whose pointer has passed the root is in no later level, so only the deep nodes are stored again.
+    """
+    levels, all_nodes, n_open_before = [], None, None
     while True:
         progress = Observation()
         level = measure(pointers.observe(progress, F.count("ancestor").alias("n_open")))
@@ -74,8 +79,14 @@ def _pointer_levels(pointers: DataFrame) -> list[DataFrame]:
         # In a tree some pointer passes the root in every round. Those that are left go round in cycles.
         if progress.get["n_open"] in (0, n_open_before):
             return levels
-        n_open_before = progress.get["n_open"]
-        far = level._replace(frame=level.frame.select(F.struct("*").alias("far"), F.col("node").alias("ancestor")))
-        pointers = lookup(level.frame, far, ["ancestor"], needed=F.isnotnull("ancestor")).selectExpr(
-            "node", "far.ancestor", *(f"{name} + coalesce(far.{name}, 0) AS {name}" for name in ("score", "length"))
+        all_nodes, n_open_before = all_nodes or level, progress.get["n_open"]
+        near = level.frame.where("ancestor IS NOT NULL")
+        # This is one pointer for each node, and so as large as the first level.
+        far = near.union(_past_the_root(levels)).select(F.struct("*").alias("far"), F.col("node").alias("ancestor"))
+        pointers = lookup(near, all_nodes._replace(frame=far), ["ancestor"]).selectExpr(
+            "node", "far.ancestor", "score + far.score AS score", "length + far.length AS length"
         )
+
+
+def _past_the_root(levels: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, levels).where("ancestor IS NULL")
