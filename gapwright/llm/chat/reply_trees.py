@@ -49,18 +49,22 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     levels = _pointer_levels(links.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length")))
 
     parents = levels[0].selectExpr("ancestor AS node").distinct()
-    leaves = _past_the_root(levels).join(parents, "node", "anti")
+    leaves = checkpoint(_past_the_root(levels)).join(parents, "node", "anti")
     scored = leaves.withColumn("score", F.col("score") / F.col("length"))
     best_first = Window.partitionBy("node.tree_id").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = scored.withColumn("branch", F.row_number().over(best_first)).where(F.col("branch") <= n_branches)
 
     # Every distance from the leaf is one sum of powers of two, so each message of a path is reached exactly once.
-    paths = chosen.select("node", "branch", "score", (F.col("length") - 1).alias("position"))
+    # A path enters at the longest jump that fits it, and so skips the joins that only deeper trees need.
+    ends = checkpoint(chosen.select("node", "branch", "score", (F.col("length") - 1).alias("position")))
+    paths = ends.limit(0)
     for power, level in reversed(list(enumerate(levels[:-1]))):
+        paths = paths.unionByName(ends.where(F.shiftright("position", power) == 1))
         above = F.struct(F.col("ancestor").alias("node"), (F.col("position") - 2**power).alias("position"))
         pointed = paths.join(level.select("node", "ancestor").where("ancestor IS NOT NULL"), "node", "left")
         paths = pointed.select("branch", "score", F.inline(F.array(F.struct("node", "position"), above)))
         paths = paths.where("position >= 0")
+    paths = paths.unionByName(ends.where("position = 0"))
     return paths.join(nodes.select("node", "role", "text"), "node").select(
         "node.tree_id", "branch", "score", "position", "node.message_id", "role", "text"
     )
