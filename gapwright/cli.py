@@ -30,24 +30,25 @@ def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
         command.add_argument("--out-dir", help="folder for the job's tables; its result is stored there as 'result'")
         command.add_argument("--no-result", action="store_true", help="store only the job's own tables, not 'result'")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N result rows (default: 20)")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "data_dir", "out_dir"):
+        _session, _folder, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            if parameter.name != "out_dir":
                 _add_option(command, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, out_dir, n_shown = options.pop("job"), options.pop("out_dir"), options.pop("show")
-    no_result = options.pop("no_result")
+    data_dir, no_result = options.pop("data_dir"), options.pop("no_result")
     if "out_dir" in inspect.signature(jobs[name]).parameters:
         options["out_dir"] = out_dir
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gapwright").setLevel(logging.INFO)
 
     spark = build_session(f"gapwright {name}")
-    result = jobs[name](spark, **options)
+    result = jobs[name](spark, data_dir, **options)
     if out_dir and not no_result:
         result = Outputs(spark, name, out_dir).write("result", result)
     if n_shown:
@@ -56,9 +57,10 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     required = parameter.default is parameter.empty
+    type_name = getattr(parameter.annotation, "__name__", str(parameter.annotation))
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), str),
+        type=OPTION_TYPES.get(type_name.removesuffix(" | None"), str),
         nargs="+" if isinstance(parameter.default, tuple) else None,
         required=required,
         default=None if required else parameter.default,

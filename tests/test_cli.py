@@ -26,3 +26,12 @@ def test_a_job_stores_its_result_beside_its_other_tables(spark, small_dir, tmp_p
 def test_a_job_that_stores_its_rows_needs_no_second_copy(spark, small_dir, tmp_path):
     main(["flight_features_table", "--data-dir", small_dir, "--out-dir", str(tmp_path), "--no-result", "--show", "0"])
     assert [path.name for path in tmp_path.iterdir()] == ["flights"]
+
+
+def test_another_set_of_jobs_can_be_served(spark, tmp_path):
+    def numbers(spark, data_dir, n_rows: int = 1):
+        """Some numbers."""
+        return spark.range(n_rows)
+
+    main(["numbers", "--data-dir", "d", "--out-dir", str(tmp_path), "--n-rows", "3"], {"numbers": numbers})
+    assert sorted(pd.read_parquet(tmp_path / "result").id) == [0, 1, 2]
