@@ -7,17 +7,20 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # What the standard library raises on cut-off, corrupted, encrypted or wrongly encoded archives.
 READ_ERRORS = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError,
 )
-CHARACTERS_PER_BATCH = 32 * 1024 * 1024
+PART_BYTES = 16 * 1024 * 1024
+PART_FIELDS = "content string, records_before bigint, problem string"
+EMPTY_LINES = ("", "\r")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -25,35 +28,61 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
 
 
-def unzip_texts(archives: DataFrame, file_key: str) -> DataFrame:
-    """The UTF-8 text of the one file in each archive of the binary column ``content``.
+def unzip_texts(archives: DataFrame, file_key: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The UTF-8 text of the one CSV file in each archive of the binary column ``content``.
 
-    An archive that can't be read whole has a null ``content`` and says why in ``problem``.
+    A file is unpacked as a stream, in parts of whole lines and about ``part_bytes``, so it may have any size. Each
+    part begins with the header, and ``records_before`` counts the records of the earlier ones. An archive that can't
+    be read whole gives only one row, which has a null ``content`` and says why in ``problem``.
     """
+    part_fields = T.StructType.fromDDL(PART_FIELDS)
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([batch.schema.field(file_key), ("content", pa.string()), ("problem", pa.string())])
+            schema = to_arrow_schema(part_fields).insert(0, batch.schema.field(file_key))
             rows, n_characters = [], 0
             for key, archive in zip(batch[file_key], batch["content"], strict=True):
-                text, problem = _read_archive(archive.as_py())
-                rows.append({file_key: key.as_py(), "content": text, "problem": problem})
-                n_characters += len(text or "")
-                if n_characters >= CHARACTERS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, n_characters = [], 0
+                for part in _read_archive(archive.as_py(), part_bytes):
+                    rows.append({file_key: key.as_py(), **part})
+                    n_characters += len(part.get("content", ""))
+                    if n_characters >= part_bytes:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, n_characters = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    result = T.StructType([archives.schema[file_key]]).add("content", "string").add("problem", "string")
+    result = T.StructType([archives.schema[file_key], *part_fields])
     return archives.select(file_key, "content").mapInArrow(unzip, result)
 
 
-def _read_archive(content: bytes | None) -> tuple[str | None, str | None]:
+def _read_archive(content: bytes | None, part_bytes: int) -> Iterator[dict]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             members = [member for member in archive.infolist() if not member.is_dir()]
             if len(members) != 1:
-                return None, f"archive holds {len(members)} files instead of 1"
-            return archive.read(members[0]).decode("utf-8"), None
+                yield {"problem": f"archive holds {len(members)} files instead of 1"}
+                return
+            if members[0].file_size > part_bytes:
+                # Damage may show only at the end, and by then no part must have been handed on.
+                for _ in _blocks(archive, members[0], part_bytes):
+                    pass
+            yield from _headed(_blocks(archive, members[0], part_bytes))
     except READ_ERRORS as error:
-        return None, f"unreadable archive: {error}"
+        yield {"problem": f"unreadable archive: {error}"}
+
+
+def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, n_bytes: int) -> Iterator[str]:
+    with archive.open(member) as file:
+        while block := file.read(n_bytes) + file.readline():
+            yield block.decode("utf-8")
+
+
+def _headed(blocks: Iterable[str]) -> Iterator[dict]:
+    """The blocks of one file, each with the file's first line that isn't empty put before it."""
+    header, n_lines = "", 0
+    for number, block in enumerate(blocks):
+        yield {"content": header + block, "records_before": max(n_lines - 1, 0)}
+        text = block if number else block.removeprefix("\ufeff")
+        lines = [line for line in text.split("\n") if line not in EMPTY_LINES]
+        if lines and not header:
+            header = lines[0] + "\n"
+        n_lines += len(lines)

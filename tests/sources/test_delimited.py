@@ -1,6 +1,7 @@
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gapwright.sources.archives import read_archives, unzip_texts
@@ -73,6 +74,23 @@ def test_archives_that_cannot_be_read_whole_give_no_records(spark):
     assert "CRC" in reasons[1][2] and "2 files" in reasons[3][2]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 50, 9000])
+def test_an_archive_unpacked_in_parts_gives_the_records_of_the_whole_file(spark, part_bytes):
+    records = "".join(f'"é,😀",{i}\r\n' + ["", "\n", "\r\n", "short\n", "\r\r\n"][i % 5] for i in range(1200))
+    texts = ["\ufeff\r\n\nName,N\r\n" + records + "last,0", "\ufeffName,N\n" + records, "Name,N", ""]
+    archives = spark.createDataFrame([(i, zipped(text)) for i, text in enumerate(texts)], "id long, content binary")
+    parts = unzip_texts(archives, "id", part_bytes)
+    assert parts.agg(F.max(F.octet_length("content"))).first()[0] < part_bytes + 40
+    assert tuples(parse_files(parts, "id", COLUMNS)) == tuples(parse(spark, *texts))
+
+
+def test_damage_at_the_end_of_a_long_archive_holds_back_all_its_parts(spark):
+    text = b"N,Name\n" + b"1,a\n" * 5000
+    broken = [zipped(text + b"2,\xff"), zipped(text + b"2,b").replace(b"2,b", b"3,b")]
+    parts = unzip_texts(spark.createDataFrame(list(enumerate(broken)), "id long, content binary"), "id", 100)
+    assert tuples(parts.select("id", "content", F.isnotnull("problem"))) == [(0, None, True), (1, None, True)]
+
+
 def test_archives_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "filing.zip").write_bytes(zipped("Name,N\na,1\n"))
     (tmp_path / "notes.txt").write_text("not an archive")
