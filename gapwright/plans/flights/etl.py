@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gapwright.functions.units import decimal_hours, per_hour, positive_part, weekday_name
 from gapwright.operators.profile import shape
 from gapwright.runtime import checkpoint
-from gapwright.sources.csv_files import write_csv
 from gapwright.sources.delimited import CsvColumn, accepted, parse_files, parse_path, set_aside
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table, value_types
@@ -69,7 +68,7 @@ def flight_etl(
         parsed = checkpoint(parse_flight_files(read_table(spark, data_dir, "flight_files")))
     loaded = accepted(parsed)
     flights = with_features(loaded)
-    write_csv(flights, outputs.path("flights"))
+    outputs.export("flights", flights)
     outputs.write_all(set_aside=set_aside(parsed, "file_id"), shape=shape(loaded.drop("file_id", "record_no")))
     return flights
 

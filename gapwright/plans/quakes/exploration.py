@@ -11,7 +11,7 @@ from gapwright.operators.frequencies import Frequencies
 from gapwright.operators.missingness import missing_report
 from gapwright.operators.normality import normality_test
 from gapwright.operators.profile import describe_all, duplicate_rows, numeric_columns
-from gapwright.sources.csv_files import explore_csv, write_csv
+from gapwright.sources.csv_files import explore_csv
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table
 
@@ -45,10 +45,9 @@ def quake_inferred_types(
     """
     if not csv_path:
         quakes = read_table(spark, data_dir, "quakes")
-        csv_path = Outputs(spark, "quake_inferred_types", out_dir).path("quakes")
         # Every record stays on one line, so that a file of any size can be split over tasks.
         flat = {name: F.translate(F.col(name).cast("string"), "\r\n", "  ") for name in quakes.columns}
-        write_csv(quakes.withColumns(flat), csv_path)
+        csv_path = Outputs(spark, "quake_inferred_types", out_dir).export("quakes", quakes.withColumns(flat))
     found = explore_csv(spark, csv_path)
     return missing_report(found, found.columns).select("column_name", "data_type", "n_rows", "n_missing")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.operators.search.encoders import Encoder, TokenVectorEncoder, TransformerEncoder
 from gapwright.runtime import spread
-from gapwright.sources.csv_files import read_csv, write_csv
+from gapwright.sources.csv_files import read_csv
 from gapwright.sources.outputs import Outputs
 from gapwright.sources.tables import read_table
 
@@ -47,6 +47,5 @@ def product_transformer_embeddings(
 def product_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the catalogue as CSV and return what a recipient would load. Only empty text changes, to null."""
     products = read_table(spark, data_dir, "products")
-    path = Outputs(spark, "product_csv_roundtrip", out_dir).path("products")
-    write_csv(products, path)
+    path = Outputs(spark, "product_csv_roundtrip", out_dir).export("products", products)
     return read_csv(spark, path, products.schema)

@@ -24,9 +24,9 @@ DIALECT = {
 INFERRED_TYPES = ("bigint", "double", "timestamp_ntz", "string")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write one CSV file per partition into the folder ``path``, in place of an earlier export."""
-    df.write.mode("overwrite").options(**DIALECT).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one CSV file per partition into the folder ``path``. By default, a folder that exists is refused."""
+    df.write.mode(mode).options(**DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwright.runtime import map_concurrently, new_folder
+from gapwright.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
 
@@ -15,7 +16,7 @@ Report = DataFrame | Callable[[], DataFrame]
 
 
 class Outputs:
-    """One Parquet table per name below ``out_dir``; a rerun with the same folder replaces them.
+    """One table per name below ``out_dir``; a rerun with the same folder replaces them.
 
     Without ``out_dir`` each run gets a new folder below ``spark.checkpoint.dir``.
     """
@@ -38,6 +39,11 @@ class Outputs:
         stored = self._spark.read.schema(table.schema).parquet(self.path(name))
         return stored.select(table.columns) if partition_by else stored
 
+    def export(self, name: str, table: DataFrame) -> str:
+        """Write a table as CSV files, and return their folder."""
+        write_csv(table, self.path(name), "overwrite")
+        return self.path(name)
+
     def write_all(self, **reports: Report) -> dict[str, DataFrame]:
         """Write several tables side by side. Pass a function for one that runs jobs while it is built."""
         return map_concurrently(self._spark, lambda name: self.write(name, reports[name]), reports)

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gapwright.runtime import Scratch, measure, shared_folder
 from gapwright.sources.csv_files import explore_csv, read_csv, write_csv
@@ -22,6 +23,13 @@ def test_csv_gives_back_every_combination_of_awkward_text(spark, tmp_path):
     assert back == {i: (text or None, i, price, text or None) for text, i, price, _ in rows}
 
 
+def test_csv_is_not_written_over_a_folder_that_exists(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_csv(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_undeclared_columns_get_the_narrowest_type_that_loses_nothing(spark, tmp_path):
     lines = ["n,x,at,a.code,unused", '"0951",1e3,2025-09-01 10:00:00,7,a', 'NA,2.5,,"6d, ""b""",b', "-6.00,nan,null,,c"]
     (tmp_path / "made_up.csv").write_text("\r\n".join(lines))
