@@ -21,6 +21,7 @@ from gapwright.functions.draws import random_bits
 from gapwright.llm.corpus import SPACE, WORD, word_count
 from gapwright.llm.expressions import constant, let
 from gapwright.operators.joins import lookup
+from gapwright.operators.ranking import with_running_total
 from gapwright.runtime import checkpoint
 from gapwright.session import tasks_for
 
@@ -227,7 +228,8 @@ def _shard_ranges(spark: SparkSession, sources: list[dict], settings: MixSetting
     """For each ``shard`` and source ``number``, the source's draws from ``first`` to before ``stop``.
 
     Every slot picks a source with the probability of its share, which makes a shard's counts multinomial. Their
-    running totals are then stretched, by about one part in the root of the draws, to end exactly on the quota.
+    running totals are then stretched, by about one part in the root of the draws, to end exactly on the quota. A
+    large source is in every shard, so its totals are taken in slices.
     """
     edges = list(accumulate((source["n_draws"] for source in sources), initial=0))
     slots = spark.range(edges[-1], numPartitions=tasks_for(spark, edges[-1]))
@@ -248,11 +250,10 @@ def _shard_ranges(spark: SparkSession, sources: list[dict], settings: MixSetting
     spares = spark.range(len(sources)).select(any_shard, F.col("id").cast("int"))
     counts = picks.drop("ticket").union(spares).groupBy("shard", "number").count()
 
-    by_source = Window.partitionBy("number")
-    n_draws = _figures(sources, "n_draws: decimal(19, 0)")[F.col("number")]["n_draws"]
-    so_far, total = F.sum("count").over(by_source.orderBy("shard")), F.sum("count").over(by_source)
-    first, stop = (_floor_div(n * n_draws, total) for n in (so_far - F.col("count"), so_far))
-    return counts.select("shard", "number", first.alias("first"), stop.alias("stop")).where("first < stop")
+    running = with_running_total(counts, ["number"], ["shard"], F.col("count"), {"total": F.col("count")})
+    n_draws, earlier = _figures(sources, "n_draws: decimal(19, 0)")[F.col("number")]["n_draws"], F.col("preceding")
+    first, stop = (_floor_div(n * n_draws, F.col("total")) for n in (earlier, earlier + F.col("count")))
+    return running.select("shard", "number", first.alias("first"), stop.alias("stop")).where("first < stop")
 
 
 def _drawn_blocks(spark: SparkSession, sources: list[dict], settings: MixSettings) -> DataFrame:

@@ -82,7 +82,7 @@ def test_blocks_and_documents_hold_the_words_that_the_plan_takes(mix, rows):
     assert all(text == rows[i][1] for i, text in texts if len(words_of(text)) == len(words_of(rows[i][1])))
 
 
-def test_the_plan_ignores_the_order_of_the_rows(spark, mix, rows):
+def test_the_plan_ignores_the_order_of_the_rows_and_the_size_limits(spark, mix, rows, either_plan):
     again = Mix.plan(local_table(spark, rows[::-1], SCHEMA).repartition(7), repeating_weights(5, 2, 1), SETTINGS)
     assert tuples(again.pieces.drop("row")) == tuples(mix.pieces.drop("row"))
 
