@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwright.functions.quoting import identifier
 from gapwright.llm.expressions import first_match
 from gapwright.runtime import measure
 from gapwright.session import tasks_for
@@ -43,6 +44,11 @@ class Condition:
         met = value > self.threshold if self.above else value <= self.threshold
         return (met & ~F.isnan(value)).eqNullSafe(True)
 
+    def to_sql(self) -> str:
+        """As ``holds``, over the column of the statistic's name. Left alone, NaN would be above every threshold."""
+        name = identifier(self.statistic)
+        return f"nanvl({name}, NULL) > {self.threshold!r}" if self.above else f"{name} <= {self.threshold!r}"
+
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold!r}"
 
@@ -97,7 +103,8 @@ class DecisionList:
 
     def to_sql(self) -> str:
         """Whether a row is kept, as Spark SQL over columns named after the statistics."""
-        cases = "".join(f"WHEN {rule} THEN false " for rule in self.rules)
+        conjunctions = (" AND ".join(map(Condition.to_sql, rule.conditions)) for rule in self.rules)
+        cases = "".join(f"WHEN {conjunction} THEN false " for conjunction in conjunctions)
         return f"CASE {cases}ELSE true END" if cases else "true"
 
 

@@ -66,8 +66,9 @@ def test_ties_go_to_the_first_statistic_and_missing_values_meet_no_condition(spa
     missing = [(None, None, None, 1), (NAN, NAN, None, 1), (50.0, 50.0, None, None)]
     examples = local_table(spark, rows + missing, "x double, y double, z double, label int")
     learned = DecisionList.learn(examples, statistics())
-    assert learned.to_sql() == "CASE WHEN x > 20.0 THEN false ELSE true END"
+    assert learned.to_sql() == "CASE WHEN nanvl(`x`, NULL) > 20.0 THEN false ELSE true END"
     assert examples.where(learned.rejected_by(statistics()).isNotNull()).count() == 21
+    assert examples.where(~F.expr(learned.to_sql())).count() == 21
 
 
 @pytest.mark.parametrize("kept_rows", ["false", "label = 0", "label = 1"])
