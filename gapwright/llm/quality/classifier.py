@@ -83,7 +83,10 @@ class QualityClassifier:
         return cls(features, weights, *_calibration(training, unseen("statistics", "fold")))
 
     def score(self, statistics: Column | str) -> Column:
-        """The probability of the label 1. It is null for a null array; a null element counts as the mean."""
+        """The probability of the label 1, which is null for a null array.
+
+        As in fitting, a null or NaN element counts as the mean, and an infinite one as the most extreme score.
+        """
         statistics = F.col(statistics) if isinstance(statistics, str) else statistics
         if self.features is None:
             return F.when(statistics.isNotNull(), 0.5)
@@ -106,7 +109,8 @@ def isotonic(scores: np.ndarray, counts: np.ndarray, positives: np.ndarray) -> t
 
 def _moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     cells = training.select(F.posexplode("statistics").alias("position", "x"))
-    moments = cells.groupBy("position").agg(F.avg("x"), F.stddev_pop("x")).collect()
+    finite = F.when(F.abs("x") < np.inf, F.col("x"))
+    moments = cells.groupBy("position").agg(F.avg(finite), F.stddev_pop(finite)).collect()
     _, means, spreads = np.nan_to_num(np.array(sorted(moments), float)).T
     return means, np.where(spreads > 1e-9, spreads, 1.0)
 

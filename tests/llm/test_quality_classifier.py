@@ -39,6 +39,15 @@ def test_partition_sums_give_the_ridge_solution_and_scores_are_calibrated(spark)
     assert unseen.score.between(0, 1).all() and (unseen.score - unseen.chance).abs().mean() < 0.04
 
 
+def test_a_statistic_that_is_not_finite_does_not_spoil_the_scaling(spark):
+    odd_rows = [([np.nan, np.inf], 1), ([-np.inf, None], 0)]
+    rows = [([1000.0 + 50 * i, 1e6 * (i % 2)], int(i < 20)) for i in range(40)]
+    model = QualityClassifier.fit(local_table(spark, rows + odd_rows, SCHEMA))
+    finite = np.array([statistics for statistics, _ in rows])
+    np.testing.assert_allclose([model.features.means, model.features.spreads], [finite.mean(0), finite.std(0)])
+    assert np.isfinite(model.weights).all()
+
+
 def test_isotonic_regression_equals_its_minimax_definition():
     random = np.random.default_rng(3)
     counts = random.integers(1, 9, 30)
