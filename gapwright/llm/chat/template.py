@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwright.llm.expressions import substrings
+
 ESCAPE = "\\"
 
 
@@ -74,7 +76,7 @@ class ChatTemplate:
 
     def loss_texts(self, text: Column, loss_spans: Column) -> Column:
         """The original texts under the loss mask of a formatted conversation."""
-        return F.transform(loss_spans, lambda x: self.unescape(F.substr(text, x["start"] + 1, x["end"] - x["start"])))
+        return F.transform(substrings(text, loss_spans), lambda written: self.unescape(written))
 
     def audit(self, conversations: DataFrame) -> DataFrame:
         """Counts and SHA-256 digests, read back from the output of ``format``, to compare with the source."""

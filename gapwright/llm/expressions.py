@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTF32_BYTES = 4
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``.
@@ -34,3 +37,18 @@ def constant(value: list | dict, data_type: str) -> Column:
 def interleaved(gaps: Column, fillers: Column) -> Column:
     """The text made of the first gap, the first filler, the second gap and so on, until both arrays are used up."""
     return F.array_join(F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
+
+
+def substrings(text: Column, spans: Column) -> Column:
+    """The text under each span of ``start`` and ``end``, in code points from 0.
+
+    ``substr`` counts characters from the beginning each time, which is quadratic for a long text with many spans. In
+    an encoding of fixed width, a span is found at once.
+    """
+
+    def cut(encoded: Column, span: Column) -> Column:
+        part = F.substr(encoded, UTF32_BYTES * span["start"] + 1, UTF32_BYTES * (span["end"] - span["start"]))
+        # The decoder drops one leading byte-order mark, which must not be the span's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
+    return let(F.encode(text, "UTF-32"), lambda encoded: F.transform(spans, lambda span: cut(encoded, span)))

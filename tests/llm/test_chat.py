@@ -117,6 +117,13 @@ def test_odd_turns_are_all_kept_in_a_defined_order(spark):
     }
 
 
+def test_the_mask_of_a_conversation_with_very_many_turns_is_read_back_whole(spark):
+    texts = [["\ufeff", "😀", "\ufffe", ""][i % 4] + "é word" * (i % 20) for i in range(60_000)]
+    turns = local_table(spark, enumerate(texts), "position bigint, text string")
+    path = turns.selectExpr("1 AS tree_id", "1 AS branch", "0 AS score", "'assistant' AS role", "*")
+    assert read_back(TEMPLATE.format(path))[1][1] == texts
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError):
         ChatTemplate(turn_end="<<end>>")
