@@ -24,7 +24,7 @@ from gapwright.llm.quality import (
     rule_statistics,
     text_counts,
 )
-from gapwright.llm.surrogates import with_surrogates
+from gapwright.llm.surrogates import GIVEN_NAMES, with_more_names, with_surrogates
 from gapwright.llm.toxicity.tagger import TOXIC_SCORE, ToxicityTagger
 from gapwright.runtime import checkpoint
 
@@ -90,9 +90,14 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_turns(read_corpus(spark, data_dir, "conversations"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with surrogates in place of its personal data, and the places of those."""
-    return with_surrogates(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), surrogate_secret(spark))
+def pseudonymised_documents(spark: SparkSession, data_dir: str, names_path: str | None = None) -> DataFrame:
+    """Each document's text with surrogates in place of its personal data, and the places of those.
+
+    ``names_path`` is a Parquet table of further given names to look for, with ``name``, ``script`` and ``gender``.
+    """
+    name_lists = with_more_names(spark.read.parquet(names_path)) if names_path else GIVEN_NAMES
+    texts = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return with_surrogates(texts, surrogate_secret(spark), name_lists)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

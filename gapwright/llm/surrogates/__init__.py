@@ -4,6 +4,7 @@
 across the corpus and rewrites the texts.
 """
 
+from gapwright.llm.surrogates.names import GIVEN_NAMES, with_more_names
 from gapwright.llm.surrogates.replacement import with_surrogates
 
-__all__ = ["with_surrogates"]
+__all__ = ["GIVEN_NAMES", "with_more_names", "with_surrogates"]

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapwright.llm.expressions import first_match, let
-from gapwright.llm.surrogates.names import GIVEN_NAMES, TITLES
+from gapwright.llm.surrogates.dates import DATE, iso_date
+from gapwright.llm.surrogates.names import NAME_WORD, STREET_TYPES, TITLES
 
-ALL_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
 NUMERIC_KINDS = ("card", "ssn", "phone")
 # The prefixes by which issuers mark their access keys.
 KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abps]-"
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+_CAPITALISED = r"\p{Lu}(?:['’]?\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # Tried in this order. Every repetition that can fail is bounded, so matching is linear in the length of a text.
 PATTERNS = {
@@ -29,45 +30,45 @@ PATTERNS = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
     "secret": rf"(?:{KEY_PREFIX})[A-Za-z\d][A-Za-z\d_-]{{15,}}+",
+    "street": rf"\d{{1,5}}+ (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
 }
 # A value with a digit that is assigned to a name like these. Only its place tells it from other text.
 _ASSIGNED_SECRET = (
     r"""(?=[^\s"'\d]{0,63}+\d)(?<=(?i:password|passwd|secret|token|api_key|apikey)["']? ?[=:] ?["']?)"""
     r"""[^\s"',;]{5,255}[^\s"',;.]"""
 )
+# A date is personal only after words like these.
+_BIRTH_DATE = rf"(?=\d)(?<=(?i:born|born on|birth|birthday|birth date|\bDOB):? )(?:{DATE})"
 # None of these is a short word of letters, and saying so first spares most words the other tests.
-_FORMATTED = rf"(?!\p{{L}}{{1,15}}+[,.]?\s)(?:{'|'.join([*PATTERNS.values(), _ASSIGNED_SECRET])})"
+_FORMATTED = rf"(?!\p{{L}}{{1,15}}+[,.]?\s)(?:{'|'.join([*PATTERNS.values(), _BIRTH_DATE, _ASSIGNED_SECRET])})"
 # Each of them has one of these characters, or is a key with one of these prefixes.
 _TELLTALE, _PLAIN_KEY_PREFIXES = r"[\d@:_-]", ("AKIA", "ASIA")
 
-_CAPITALISED = r"\p{Lu}(?:['’]?\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_GIVEN = "|".join(ALL_GIVEN_NAMES)
-_FULL_NAME = rf"(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN})(?: (?:{_GIVEN}|\p{{Lu}}\.)){{0,2}} {_CAPITALISED}"
-
 
-def has_mention(text: Column) -> Column:
+def has_mention(text: Column, given_names: Sequence[str]) -> Column:
     """Whether a text has any personal data. False for null. Most texts are cleared without the long patterns."""
     is_suspect = reduce(or_, map(text.contains, _PLAIN_KEY_PREFIXES), text.rlike(_TELLTALE))
     has_formatted = is_suspect & text.rlike(f"{_START}{_FORMATTED}{_END}")
-    return (has_formatted | (_full_names(text) != "")).eqNullSafe(True)
+    return (has_formatted | (_full_names(text, given_names) != "")).eqNullSafe(True)
 
 
-def mention_pattern(text: Column) -> Column:
+def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     """The regular expression for all mentions in this text.
 
     A person is recognised by a title or a known given name before a capitalised word. Each word of such a name is
     then a mention wherever it stands in the text, also on its own.
     """
-    words = F.array_except(F.regexp_extract_all(_full_names(text), F.lit(_CAPITALISED), 0), F.lit(TITLES))
+    words = F.array_except(F.regexp_extract_all(_full_names(text, given_names), F.lit(_CAPITALISED), 0), F.lit(TITLES))
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_FORMATTED), words), F.lit(f"){_END}"))
 
 
-def entity(mention: Column) -> Column:
+def entity(mention: Column, given_names: Sequence[str]) -> Column:
     """The ``kind`` of a mention, and an ``identity`` that all its spellings share. Null for null."""
     kind = first_match(
         [
             *((mention.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()),
-            (mention.isin(ALL_GIVEN_NAMES), "given_name"),
+            (mention.rlike(f"^(?:{DATE})$") & iso_date(mention).isNotNull(), "birth_date"),
+            (mention.isin(*given_names), "given_name"),
             (mention.rlike(f"^{_CAPITALISED}$"), "surname"),
         ],
         default="secret",
@@ -78,6 +79,8 @@ def entity(mention: Column) -> Column:
             F.when(kind.isin(*NUMERIC_KINDS), F.regexp_replace(mention, r"\D", ""))
             .when(kind == "iban", F.replace(mention, F.lit(" ")))
             .when(kind.isin("email", "ipv6", "surname"), F.lower(mention))
+            .when(kind == "street", F.regexp_replace(mention, r" \S+$", ""))
+            .when(kind == "birth_date", iso_date(mention))
             .otherwise(mention)
         )
         return F.struct(kind.alias("kind"), identity.alias("identity"))
@@ -85,8 +88,20 @@ def entity(mention: Column) -> Column:
     return F.when(mention.isNotNull(), let(kind, identified))
 
 
-def _full_names(text: Column) -> Column:
-    """The names in a text, joined by spaces. They are only looked for if a word that opens one precedes a capital."""
-    openers = F.regexp_extract_all(text, F.lit(r"(\p{Lu}\p{Ll}{1,30}+)\.? (?=\p{Lu})"), 1)
-    names = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 0), " ")
-    return F.when(F.exists(openers, lambda word: word.isin(*TITLES, *ALL_GIVEN_NAMES)), names).otherwise("")
+def _full_names(text: Column, given_names: Sequence[str]) -> Column:
+    """The names in a text, joined by spaces.
+
+    They are only looked for if a word that opens one precedes a capital. The pattern lists just those words of this
+    text, so a long list of given names doesn't slow it down.
+    """
+    before_capitals = F.array_distinct(F.regexp_extract_all(text, F.lit(rf"({NAME_WORD})\.? (?=\p{{Lu}})"), 1))
+
+    def opened_by(openers: Column) -> Column:
+        given = F.concat_ws("|", F.lit("(?!)"), F.array_except(openers, F.lit(TITLES)))
+        pattern = F.concat(
+            *(F.lit(rf"{_START}(?=\p{{Lu}})(?:(?:{'|'.join(TITLES)})\.?|"), given, F.lit(")(?: (?:"), given),
+            F.lit(rf"|\p{{Lu}}\.)){{0,2}} {_CAPITALISED}{_END}"),
+        )
+        return F.when(F.size(openers) > 0, F.array_join(F.regexp_extract_all(text, pattern, 0), " ")).otherwise("")
+
+    return let(F.filter(before_capitals, lambda word: word.isin(*TITLES, *given_names)), opened_by)

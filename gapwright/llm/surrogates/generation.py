@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hmac
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gapwright.llm.expressions import constant, first_match, interleaved, let
+from gapwright.llm.surrogates.dates import interchangeable_days, moved_within_year, written_like
 from gapwright.llm.surrogates.entities import KEY_PREFIX, NUMERIC_KINDS
-from gapwright.llm.surrogates.names import ALPHABETS, GENDERED_ENDINGS, GIVEN_NAMES
+from gapwright.llm.surrogates.names import ALPHABETS, GENDERED_ENDINGS, NameLists
 
 # After each so many collisions a format counts as full, and the surrogate gets one more character.
 ATTEMPTS_PER_LENGTH = 16
@@ -19,13 +21,16 @@ KEPT_HEADS = {"card": r"^\d", "phone": r"^\d", "secret": f"^(?:{KEY_PREFIX})", "
 KEPT_TAILS = {"email": r"\.[^.]+$", "surname": f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"}
 
 
-def given_name_surrogates(secret: str) -> Column:
-    """A map in which every given name has another one of its script and gender, and no two have the same."""
-    surrogates = {}
-    for names in GIVEN_NAMES.values():
-        ring = sorted(names, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
-        surrogates |= dict(zip(ring, ring[1:] + ring[:1], strict=True))
-    return constant(surrogates, "map<string, string>")
+def traded(entity: Column, secret: str, name_lists: NameLists) -> Column:
+    """The surrogate of a given name or a date of birth, and null for any other entity.
+
+    A large corpus has every plausible value of these kinds, so they trade places: a name with another one of its
+    list, and a date with another day of its year. No value stays, and no two get the same.
+    """
+    kind, identity = entity["kind"], entity["identity"]
+    other_name = _successors(name_lists.values(), secret)[identity]
+    other_day = moved_within_year(identity, _successors(interchangeable_days(), secret))
+    return F.when(kind == "given_name", other_name).when(kind == "birth_date", other_day)
 
 
 def candidate(entity: Column, attempt: Column, secret: str) -> Column:
@@ -41,10 +46,11 @@ def candidate(entity: Column, attempt: Column, secret: str) -> Column:
         body = F.substr(identity, F.length(head) + 1, F.length(identity) - F.length(head) - F.length(tail))
         longer = F.concat(F.repeat(F.regexp_extract(body, r"[\p{L}\d]", 0), n_extra), body)
         scrambled = F.concat(head, let(longer, lambda x: _scrambled(x, kind, seed)), tail)
-        return F.when(kind == "ip", _address(identity, seed, n_extra > 0)).otherwise(let(scrambled, with_check_digits))
+        return F.when(kind == "ip", _address(identity, seed, n_extra > 0)).otherwise(let(scrambled, well_formed))
 
-    def with_check_digits(value: Column) -> Column:
-        return F.when(kind == "card", _with_luhn(value)).when(kind == "iban", _with_mod_97(value)).otherwise(value)
+    def well_formed(value: Column) -> Column:
+        mended = {"card": _with_luhn(value), "iban": _with_mod_97(value), "street": F.regexp_replace(value, "^0", "1")}
+        return first_match(((kind == name, x) for name, x in mended.items()), value)
 
     message = F.concat_ws(":", kind, attempt.cast("string"), identity)
     return let(F.sha2(F.concat(F.lit(secret), F.sha2(F.concat(F.lit(secret), message), 256)), 256), made_up)
@@ -57,10 +63,22 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     return (
         F.when(kind.isin(*NUMERIC_KINDS, "iban"), interleaved(F.split(mention, r"[A-Z\d]"), characters))
         .when(kind.isin("email", "ipv6", "surname"), cased)
+        .when(kind == "street", F.concat_ws(" ", surrogate, F.substring_index(mention, " ", -1)))
+        .when(kind == "birth_date", written_like(mention, surrogate))
         .otherwise(surrogate)
     )
 
 
+def _successors(lists: Iterable[Sequence[str]], secret: str) -> Column:
+    """A map from each value to the next in a keyed ring of its list. A value that is alone in its list has none."""
+    successors = {}
+    for values in lists:
+        ring = sorted(values, key=lambda value: hmac.digest(secret.encode(), value.encode(), "sha256"))
+        if len(ring) > 1:
+            successors |= dict(zip(ring, ring[1:] + ring[:1], strict=True))
+    return constant(successors, "map<string, string>")
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 

@@ -1,5 +1,21 @@
 """The word lists behind names and scripts."""
 
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapwright.errors import UnsuitableDataError
+
+NameLists = Mapping[tuple[str, str], Sequence[str]]
+
+# Given names become part of the query plan. More than this many are refused.
+MAX_GIVEN_NAMES = 20_000
+NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
+
 # Common given names by script and gender. A name is only ever replaced by another one of its own list.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Amanda Barbara Camille Carmen Charlotte Claudia Elizabeth Emily Emma Fatima Isabel
@@ -17,6 +33,9 @@ GIVEN_NAMES = {
 # Forms of address that announce a name. They stay as they are, and with them the gender that they show.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# The last words of street addresses. They stay as they are.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street Terrace".split()
+
 # Endings that show the gender of a surname's bearer, and that its surrogate therefore keeps.
 GENDERED_ENDINGS = "dóttir eva ova ová ska ski ев ева ин ина ов ова ская ский ας ης ος ου".split()
 
@@ -37,3 +56,23 @@ ALPHABETS = {
     r"\p{IsHangul}": "김이박최정강조윤민서준지현수영",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+
+
+def with_more_names(table: DataFrame) -> NameLists:
+    """The common given names, and those of a table of ``name``, ``script`` and ``gender``.
+
+    Names that are listed under several genders form lists of their own. Rows with a null, and names that aren't one
+    capitalised word, are left out.
+    """
+    usable = table.select("name", "script", "gender").dropna().where(F.col("name").rlike(rf"\A{NAME_WORD}\z"))
+    rows = usable.distinct().take(MAX_GIVEN_NAMES + 1)
+    if len(rows) > MAX_GIVEN_NAMES:
+        raise UnsuitableDataError(f"There are more than {MAX_GIVEN_NAMES} given names.")
+    common = [(name, script, gender) for (script, gender), names in GIVEN_NAMES.items() for name in names]
+    scripts, genders, lists = {}, defaultdict(set), defaultdict(list)
+    for name, script, gender in common + sorted(rows):
+        scripts.setdefault(name, script)
+        genders[name].add(gender)
+    for name in sorted(scripts):
+        lists[scripts[name], " or ".join(sorted(genders[name]))].append(name)
+    return dict(lists)

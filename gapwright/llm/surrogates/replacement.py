@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gapwright.errors import UnsuitableDataError
 from gapwright.llm.expressions import let
 from gapwright.llm.surrogates.entities import entity, has_mention, mention_pattern
-from gapwright.llm.surrogates.generation import ATTEMPTS_PER_LENGTH, candidate, given_name_surrogates, in_format_of
+from gapwright.llm.surrogates.generation import ATTEMPTS_PER_LENGTH, candidate, in_format_of, traded
+from gapwright.llm.surrogates.names import GIVEN_NAMES, NameLists
 from gapwright.operators.joins import lookup
 from gapwright.runtime import checkpoint
 
@@ -19,13 +22,14 @@ ROUNDS = [range(2), range(2, ATTEMPTS_PER_LENGTH)] + [
 ]
 
 
-def with_surrogates(documents: DataFrame, secret: str) -> DataFrame:
+def with_surrogates(documents: DataFrame, secret: str, name_lists: NameLists = GIVEN_NAMES) -> DataFrame:
     """Every row with the personal data in ``text`` replaced, and the places of the replacements in ``surrogates``.
 
-    This covers e-mail and IP addresses, phone, card, bank and social security numbers, access keys, passwords and
-    names. All mentions of an entity get one surrogate, each in its own spelling. No two entities share one, and none
-    is a real value found in the corpus, except that given names trade places. The same corpus and ``secret`` give the
-    same result; without the secret a surrogate can't be traced back.
+    This covers e-mail, IP and street addresses, phone, card, bank and social security numbers, access keys, passwords,
+    dates of birth and names; ``with_more_names`` extends the ``name_lists``. All mentions of an entity get one
+    surrogate, each in its own spelling. No two entities share one, and none is a real value found in the corpus,
+    except that given names trade places, as do the days of a year. The same corpus and ``secret`` give the same
+    result; without the secret a surrogate can't be traced back.
 
     A span has ``start`` and ``end`` in code points from 0 of the new text, and the ``kind``. A null or empty text, or
     one without personal data, is unchanged, has no spans and isn't shuffled. Texts are read whole. Other columns, null
@@ -34,23 +38,24 @@ def with_surrogates(documents: DataFrame, secret: str) -> DataFrame:
     if not secret:
         raise ValueError("The secret must not be empty.")
     rows = documents.select(F.struct("*").alias("document"), "text")
-    pieces = checkpoint(_pieces(rows.where(has_mention(F.col("text")))))
-    surrogates = assign_surrogates(pieces.select("entity").where("entity IS NOT NULL"), secret)
+    given_names = [name for names in name_lists.values() for name in names]
+    is_personal = has_mention(F.col("text"), given_names)
+    pieces = checkpoint(_pieces(rows.where(is_personal), given_names))
+    surrogates = assign_surrogates(pieces.select("entity").where("entity IS NOT NULL"), secret, name_lists)
     rewritten = _rewritten(lookup(pieces, surrogates, ["entity"])).drop("row")
-    untouched = rows.where(~has_mention(F.col("text"))).withColumn("spans", F.array().cast(SPANS_TYPE))
+    untouched = rows.where(~is_personal).withColumn("spans", F.array().cast(SPANS_TYPE))
     document = F.col("document").withField("text", F.col("text")).withField("surrogates", F.col("spans"))
     return untouched.unionByName(rewritten).select(document.alias("document")).select("document.*")
 
 
-def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, secret: str, name_lists: NameLists) -> DataFrame:
     """Each distinct ``entity`` with the identity of its ``surrogate``.
 
     Entities bid for candidates. A value goes to the bid with the lowest attempt and identity, unless it is a real
     value or already given away. Those that win nothing bid again.
     """
     kind, identity = F.col("entity.kind"), F.col("entity.identity")
-    traded = F.when(kind == "given_name", given_name_surrogates(secret)[identity])
-    table = entities.distinct().withColumn("surrogate", traded)
+    table = entities.distinct().withColumn("surrogate", traded(F.col("entity"), secret, name_lists))
     for attempts in ROUNDS:
         taken = table.select(
             "entity", F.lit(-1).alias("attempt"), F.explode(F.array(identity, "surrogate")).alias("value")
@@ -69,11 +74,11 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise UnsuitableDataError("There are more entities of one kind than unused values to replace them with.")
 
 
-def _pieces(rows: DataFrame) -> DataFrame:
+def _pieces(rows: DataFrame, given_names: Sequence[str]) -> DataFrame:
     """Each text cut into numbered pieces: a ``gap`` and the ``mention`` after it. The first has the other columns."""
     text = F.col("text")
     cut = let(
-        mention_pattern(text),
+        mention_pattern(text, given_names),
         lambda pattern: F.zip_with(
             F.split(text, pattern),
             F.regexp_extract_all(text, pattern, 0),
@@ -84,7 +89,7 @@ def _pieces(rows: DataFrame) -> DataFrame:
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), others.alias("document"), cut.alias("pieces"))
     return numbered.select("row", "document", F.posexplode("pieces").alias("position", "piece")).select(
         *("row", "position", "piece.gap", "piece.mention"),
-        entity(F.col("piece.mention")).alias("entity"),
+        entity(F.col("piece.mention"), given_names).alias("entity"),
         F.when(F.col("position") == 0, F.col("document")).alias("document"),
     )
 
