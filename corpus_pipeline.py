@@ -3,6 +3,8 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of the corpus.
 All but the last return the columns of ``documents``, and ignore any others. The stages that hand text to Python
 lower the session's Arrow batch size, and ``run`` puts it back.
+
+From the command line: ``python corpus_pipeline.py run --data-dir tables --out-dir out --no-result``.
 """
 
 from __future__ import annotations
@@ -10,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwright.cli import main
 from gapwright.llm import jobs
 from gapwright.llm.corpus import read_corpus
 from gapwright.llm.jaccard import without_near_duplicates
 from gapwright.llm.surrogates import with_surrogates
+from gapwright.runtime import finished_folders
 from gapwright.sources.outputs import Outputs
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -63,13 +67,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written as Parquet below ``out_dir`` and read again."""
-    outputs, docs = Outputs(spark, "corpus_pipeline", out_dir), read_corpus(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_after: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each is written as Parquet below ``out_dir`` and read again.
+
+    ``resume_after`` names a stage that an earlier run has finished in ``out_dir``. Only the later ones are then run.
+    """
+    outputs = Outputs(spark, "corpus_pipeline", out_dir)
+    if resume_after is None:
+        docs, stages = read_corpus(spark, sf_dir, "documents"), STAGES
+    else:
+        names = [name for name, _ in STAGES]
+        if resume_after not in names or resume_after not in finished_folders(spark, outputs.folder):
+            raise ValueError(f"{outputs.folder} holds no finished stage named {resume_after}.")
+        docs, stages = spark.read.parquet(outputs.path(resume_after)), STAGES[names.index(resume_after) + 1 :]
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
     try:
-        for name, stage in STAGES:
+        for name, stage in stages:
             docs = outputs.write(name, stage(spark, docs, sf_dir))
     finally:
         spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

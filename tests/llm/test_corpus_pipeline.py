@@ -57,6 +57,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir,
     assert pieces.record.nunique() == len(mixed) and (pieces.groupby("sequence_id").length.sum() != 2048).sum() <= 1
 
 
+def test_a_run_resumes_from_a_finished_stage_and_from_no_other(spark, corpus_dir, tmp_path):
+    mixed = local_table(spark, [document(7, "ba de fi")], SCHEMAS["documents"])
+    mixed.write.parquet(str(tmp_path / "mixing"))
+    (tmp_path / "personal_data").mkdir()
+    assert [row.doc_id for row in corpus_pipeline.run(spark, corpus_dir, str(tmp_path), "mixing").collect()] == [7]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["mixing", "packing", "personal_data"]
+    for unfinished in ("personal_data", "toxicity", "unknown"):
+        with pytest.raises(ValueError, match=unfinished):
+            corpus_pipeline.run(spark, corpus_dir, str(tmp_path), unfinished)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_ignores_other_columns_and_bears_rows_of_nulls(spark, corpus_dir, stage):
     rows = [document(1, "ba de fi"), document(1, "ba de fi"), (None,) * 5]
