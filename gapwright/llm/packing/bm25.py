@@ -19,6 +19,8 @@ from gapwright.llm.text_arrays import Characters, Words, buckets, ranges, run_st
 TERM_BITS = 20
 ROW_TERMS = 2**10
 K1, B = 1.2, 0.75
+# A term that this share of a shard's texts hold has a weight for every text, which adds up faster than postings do.
+DENSE_SHARE = 1 / 8
 
 
 class Postings(NamedTuple):
@@ -99,18 +101,26 @@ class ShardIndex:
         self._lengths = np.bincount(terms, minlength=1).astype(np.int32)
         # A term of one text alone finds no neighbour.
         self._lengths[self._lengths == 1] = 0
-        shared = self._lengths[terms] > 0
+        shared = self._lengths.take(terms) > 0
         owners, self._terms, self._weights = owners[shared], terms[shared], weights[shared]
         self._bounds = np.searchsorted(owners, np.arange(self.size + 1)).tolist()
-        by_term = np.sort(self._terms.astype(np.int64) << 32 | np.arange(len(owners))) & (2**32 - 1)
-        self._starts = self._lengths.cumsum(dtype=np.int32) - self._lengths
-        self._posted_texts, self._posted_weights = owners[by_term], self._weights[by_term]
-
-    def scores(self, seed: int, n_terms: int) -> np.ndarray:
-        """The score of every text for the query made of the seed's ``n_terms`` heaviest terms."""
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        query = self._terms[own]
-        if len(query) > n_terms:
-            query = query[self._weights[own].argpartition(-n_terms)[-n_terms:]]
-        postings = ranges(self._starts[query], self._lengths[query])
-        return np.bincount(self._posted_texts[postings], self._posted_weights[postings], self.size)
+
+        common = np.flatnonzero(self._lengths >= self.size * DENSE_SHARE)
+        self._lengths[common] = 0
+        is_posted = self._lengths.take(self._terms) > 0
+        posted, dense = np.flatnonzero(is_posted), np.flatnonzero(~is_posted)
+        by_term = np.sort(self._terms.take(posted).astype(np.int64) << 32 | posted) & (2**32 - 1)
+        self._posted_texts, self._posted_weights = owners.take(by_term), self._weights.take(by_term)
+        # Where a term's postings start, or which dense row it has.
+        self._places = self._lengths.cumsum(dtype=np.int32) - self._lengths
+        self._places[common] = np.arange(len(common))
+        self._dense = np.zeros((len(common), self.size), np.float32)
+        self._dense[self._places.take(self._terms.take(dense)), owners.take(dense)] = self._weights.take(dense)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The score of every text for the query made of all the seed's terms."""
+        query = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        places, lengths = self._places.take(query), self._lengths.take(query)
+        postings = ranges(places, lengths)
+        posted = np.bincount(self._posted_texts.take(postings), self._posted_weights.take(postings), self.size)
+        return posted + self._dense.take(places[lengths == 0], axis=0).sum(axis=0)

@@ -34,16 +34,15 @@ PIECES_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_
 
 @dataclass(frozen=True)
 class PackSettings:
-    """Sequences have ``window`` ids. A shard has ``shard_bytes`` of text, and a seed asks it for ``query_terms``."""
+    """Sequences have ``window`` ids. A shard has ``shard_bytes`` of text, and a seed asks it for all its terms."""
 
     end_id: int
     window: int = 2048
-    query_terms: int = 16
     shard_bytes: int = 8 * 2**20
 
     def __post_init__(self) -> None:
-        if min(self.window, self.query_terms, self.shard_bytes) < 1:
-            raise ValueError("The window, the query and a shard need a size of at least 1.")
+        if min(self.window, self.shard_bytes) < 1:
+            raise ValueError("The window and a shard need a size of at least 1.")
 
 
 def pack(documents: DataFrame, tokenizer_file: str, settings: PackSettings) -> DataFrame:
@@ -101,7 +100,7 @@ def fill_order(
         seed = scores = None
         for _ in range((n_copies > turn).sum()):
             if scores is None:
-                scores = barred if seed is None else index.scores(seed, settings.query_terms) + barred
+                scores = barred if seed is None else index.scores(seed) + barred
             best = int(scores.argmax())
             order.append(best)
             scores[best] = barred[best] = -np.inf

@@ -76,7 +76,7 @@ def test_scores_follow_the_bm25_formula_with_the_counts_of_the_whole_corpus(spar
 
     index = ShardIndex(pa.array(texts[:20]), CorpusStatistics.of(texts_table(spark, texts)))
     np.testing.assert_allclose(
-        index.scores(19, 99)[:19], [sum(weight(term, own) for term in counts[19]) for own in counts[:19]], rtol=1e-5
+        index.scores(19)[:19], [sum(weight(term, own) for term in counts[19]) for own in counts[:19]], rtol=1e-5
     )
 
 
@@ -87,6 +87,23 @@ def test_a_seed_takes_its_best_unused_neighbours_and_a_cut_document_seeds_the_ne
     assert order.tolist() == [0, 5, 3, 4, 2, 1]
 
 
+def test_a_seed_finds_its_neighbour_beyond_the_many_terms_that_only_its_copy_shares(spark):
+    seed = " ".join([f"rare{i}" for i in range(300)] + ["owl"])
+    texts = [seed, seed, "tax law", "tax fee", "owl sea"]
+    index = ShardIndex(pa.array(texts), CorpusStatistics.of(texts_table(spark, texts)))
+    order = fill_order(index, np.full(5, 700), np.array([0, 0, 1, 2, 3]), 0, PackSettings(end_id=1))
+    assert order.tolist() == [0, 4, 2, 3, 1]
+
+
+def test_rare_and_common_terms_of_a_long_seed_all_count(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{rank}" for rank in random.zipf(1.2, 300)) for _ in range(200)]
+    statistics = CorpusStatistics.of(texts_table(spark, texts))
+    owners, terms, weights = statistics.weighted(pa.array(texts))
+    expected = np.bincount(owners, weights * np.isin(terms, terms[owners == 0]))
+    np.testing.assert_allclose(ShardIndex(pa.array(texts), statistics).scores(0)[1:], expected[1:], rtol=1e-5)
+
+
 def test_related_documents_meet_across_shards_in_any_row_order(spark, tokenizer_file):
     documents, how = texts_table(spark, topical_texts(40, 30)), PackSettings(end_id=1, window=256, shard_bytes=60_000)
     packed = pack(documents, tokenizer_file, how)
