@@ -34,12 +34,26 @@ UNSEEN = -18.0
 
 @dataclass(frozen=True)
 class _Model:
-    """For each order, the known hashes, and their log frequency in each language."""
+    """For each order, the known hashes, and their log frequencies in just the languages where they were seen.
+
+    The entries of hash ``i`` in ``seen_in`` and ``log_frequencies`` run from ``bounds[i]`` to before ``bounds[i + 1]``.
+    """
 
     languages: list[str]
     hashes: list[pd.Index]
+    bounds: list[np.ndarray]
+    seen_in: list[np.ndarray]
     log_frequencies: list[np.ndarray]
 
+    def table(self, order: int, rows: np.ndarray) -> np.ndarray:
+        """The log frequency of some known hashes in every language."""
+        starts = self.bounds[order][rows]
+        lengths = self.bounds[order][rows + 1] - starts
+        entries, owners = ranges(starts, lengths), np.repeat(np.arange(len(rows)), lengths)
+        table = np.full((len(rows), len(self.languages)), UNSEEN, np.float32)
+        table[owners, self.seen_in[order][entries]] = self.log_frequencies[order][entries]
+        return table
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -48,12 +62,15 @@ class LanguageIdentifier:
     model: Broadcast[_Model]
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_documents: int = 2000, max_cells: int = 2**20) -> LanguageIdentifier:
+    def fit(cls, documents: DataFrame, max_documents: int = 2000, max_cells: int | None = None) -> LanguageIdentifier:
         """Count the words and n-grams of ``text`` for each non-null ``lang``.
 
         A language with more than ``max_documents`` documents is sampled down to about that many, by a hash of
-        ``doc_id``. The model keeps the most frequent features, so that features times languages stay within
-        ``max_cells``, which bounds the broadcast. Repeated rows count each time.
+        ``doc_id``. The model keeps every count of that sample, so it grows with the sample's vocabulary. Repeated rows
+        count each time.
+
+        For a smaller model give ``max_cells``. Only the most frequent features are then kept, each with its counts in
+        all languages, so that features times languages stay within it.
         """
         labelled = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL")
         sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
@@ -68,8 +85,13 @@ class LanguageIdentifier:
         counts = checkpoint(partial.groupBy("language", "order", "hash").agg(F.sum("n").alias("n")))
         totals = counts.groupBy("language", "order").agg(F.sum("n").alias("total"))
         shares = lookup(counts, totals, ["language", "order"]).withColumn("share", F.col("n") / F.col("total"))
-        kept = shares.orderBy(F.desc("share"), "language", "order", "hash").limit(max_cells // max(len(sizes), 1))
-        model = _tabulated(list(sizes), kept.drop("n", "total").toArrow().to_pandas())
+        if max_cells is not None:
+            peaks = shares.groupBy("order", "hash").agg(F.max("share").alias("peak"))
+            kept = peaks.orderBy(F.desc("peak"), "order", "hash").limit(max_cells // max(len(sizes), 1))
+            shares = shares.join(kept, ["order", "hash"], "semi")
+        log_frequency = F.greatest(F.log("share"), F.lit(UNSEEN)).cast("float").alias("log_frequency")
+        entries = shares.select(F.col("language").cast("short"), F.col("order").cast("byte"), "hash", log_frequency)
+        model = _tabulated(list(sizes), entries.toArrow().to_pandas())
         return cls(broadcast(documents.sparkSession, model))
 
     def identify(self, text: Column | str) -> Column:
@@ -120,14 +142,15 @@ def _slice_counts(texts: pa.Array) -> Iterator[pd.DataFrame]:
 
 
 def _tabulated(languages: list[str], entries: pd.DataFrame) -> _Model:
-    model = _Model(languages, [], [])
+    model = _Model(languages, [], [], [], [])
     for order in range(LONGEST_GRAM + 1):
-        own = entries[entries["order"] == order]
-        rows, hashes = pd.factorize(own["hash"])
-        table = np.full((len(hashes), len(languages)), UNSEEN, np.float32)
-        table[rows, own["language"]] = np.log(own["share"]).clip(lower=UNSEEN)
-        model.hashes.append(hashes)
-        model.log_frequencies.append(table)
+        own = entries[entries["order"] == order].sort_values("hash")
+        hashes = own["hash"].to_numpy()
+        starts = run_starts(hashes)
+        model.hashes.append(pd.Index(hashes[starts]))
+        model.bounds.append(np.append(starts, len(own)).astype(np.int32))
+        model.seen_in.append(own["language"].to_numpy())
+        model.log_frequencies.append(own["log_frequency"].to_numpy())
     return model
 
 
@@ -150,13 +173,13 @@ def _word_scores(model: _Model, vocabulary: _Vocabulary) -> np.ndarray:
     scores = np.zeros((len(vocabulary.hashes), len(model.languages)), np.float32)
     rows = model.hashes[WHOLE_WORD].get_indexer(vocabulary.hashes)
     is_open = rows < 0
-    scores[~is_open] = model.log_frequencies[WHOLE_WORD][rows[~is_open]]
+    scores[~is_open] = model.table(WHOLE_WORD, rows[~is_open])
     for length in range(LONGEST_GRAM, 0, -1):
         hashes, words = vocabulary.grams(np.flatnonzero(is_open), length)
         rows = model.hashes[length].get_indexer(hashes)
         rows, words = rows[rows >= 0], words[rows >= 0]
         starts = run_starts(words)
-        sums = np.add.reduceat(model.log_frequencies[length][rows], starts)
+        sums = np.add.reduceat(model.table(length, rows), starts)
         scores[words[starts]] = sums / np.diff(starts, append=len(words))[:, None]
         is_open[words] = False
     return scores

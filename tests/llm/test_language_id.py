@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gapwright.llm import jobs
-from gapwright.llm.language_id import UNSEEN, LanguageIdentifier
+from gapwright.llm.language_id import UNSEEN, WHOLE_WORD, LanguageIdentifier
 from gapwright.runtime import local_table
 from tests.llm.corpora import in_fold, prose, texts_table, with_clashing_columns
 from tests.support import stored, to_pandas
@@ -92,6 +92,22 @@ def test_a_small_model_stays_within_its_bound_and_still_works(spark, rows):
     assert [lang for lang, _ in identified(spark, small, [row[1] for row in rows])] == [row[2] for row in rows]
 
 
+def test_each_of_many_languages_keeps_all_its_words(spark):
+    # Made-up languages of a hundred random words each.
+    letters = np.random.default_rng(0).choice(list("abcdefgh"), (200, 100, 14))
+    words = {f"l{i:03}": list(map("".join, own)) for i, own in enumerate(letters)}
+    documents = local_table(spark, [(0, " ".join(own), lang) for lang, own in words.items()], SCHEMA)
+    many = LanguageIdentifier.fit(documents)
+    assert [lang for lang, _ in identified(spark, many, [own[-1] for own in words.values()])] == list(words)
+    assert many.model.value.log_frequencies[WHOLE_WORD].size == 200 * 100
+
+
+def test_a_small_model_keeps_a_word_also_where_it_is_rare(spark):
+    documents = local_table(spark, [(1, "a", "x"), (2, "a " + "b " * 9, "y")], SCHEMA)
+    small = LanguageIdentifier.fit(documents, max_cells=8)
+    assert identified(spark, small, ["a"]) == [("x", pytest.approx(1 / 1.1))]
+
+
 def test_held_out_accuracy_of_the_job(spark, medium_dir):
     predicted = to_pandas(jobs.language_predictions(spark, medium_dir), "doc_id")
     is_right = predicted.lang_pred == stored(medium_dir, "documents", "doc_id").lang
