@@ -32,10 +32,15 @@ PATTERNS = {
     "secret": rf"(?:{KEY_PREFIX})[A-Za-z\d][A-Za-z\d_-]{{15,}}+",
     "street": rf"\d{{1,5}}+ (?:{_CAPITALISED} ){{1,3}}(?:{'|'.join(STREET_TYPES)})",
 }
-# A value with a digit that is assigned to a name like these. Only its place tells it from other text.
+_SECRET_NAME = "(?i:password|passwd|secret|token|api_key|apikey)"
+# A value with a digit that is assigned to such a name. Only its place tells it from other text.
 _ASSIGNED_SECRET = (
-    r"""(?=[^\s"'\d]{0,63}+\d)(?<=(?i:password|passwd|secret|token|api_key|apikey)["']? ?[=:] ?["']?)"""
-    r"""[^\s"',;]{5,255}[^\s"',;.]"""
+    # Short words without a digit are spared the look back.
+    rf"""(?=[^\s"'\d]{{0,63}}+[^\s"'])(?<={_SECRET_NAME}["']? ?[=:] ?["']?)"""
+    # The search for a late digit ends at the next assignment, which has its own search, so matching stays linear.
+    rf"""(?=[^\s"'\d]{{0,63}}+(?>[^\s"'\d]*?(?:\d|{_SECRET_NAME}[=:]))(?<=\d))"""
+    # The value is taken to its end, however long, and gives back only its closing full stops.
+    r"""[^\s"',;]{5}[^\s"',;]*[^\s"',;.]"""
 )
 # A date is personal only after words like these.
 _BIRTH_DATE = rf"(?=\d)(?<=(?i:born|born on|birth|birthday|birth date|\bDOB):? )(?:{DATE})"
