@@ -2,15 +2,15 @@
 
 Each tree draws its own bootstrap of the rows, tries every threshold, and grows until its leaves are pure.
 
-A table with more distinct rows than a task should hold is first cut into cells by a top tree, which all trees share,
-and the trees go on within each cell. The forest grows with the table, so it is kept as a table too.
+A node with more distinct rows than a task should hold is split from sums that Spark takes over all of them, and each
+smaller node is a cell whose subtree grows in one task. Both follow the same rule, so the size of the table doesn't
+change the method. The forest grows with the table, so it is kept as a table too.
 
-Method: Gieseke and Igel (2018), Training big random forests with little resources.
+Method: Panda, Herbach, Basu and Bayardo (2009), PLANET: massively parallel learning of tree ensembles with MapReduce.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,21 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwright.functions.draws import uniform
-from gapwright.operators.arrays import to_lists, to_matrix
+from gapwright.functions.draws import random_bits
+from gapwright.operators.arrays import from_matrix, summed, to_lists, to_matrix
 from gapwright.operators.encoding import Levels
 from gapwright.operators.joins import lookup
+from gapwright.operators.models.top_trees import cells_of, grow_tops, in_cells
 from gapwright.operators.models.tree import Tree
 from gapwright.operators.search.blocks import Celled, search_cells
-from gapwright.runtime import Measured, checkpoint, local_table, measure
-from gapwright.session import MAX_TASKS, group_rows, parallelism
+from gapwright.runtime import checkpoint, local_table, measure
+from gapwright.session import MAX_TASKS, group_rows, parallelism, tasks_for
 
-# These bound the top tree and the sample that it is grown on. Cells that get too large are split at random.
-MAX_SAMPLE, SAMPLE_PER_CELL, MIN_SAMPLE_PER_CELL = 2**19, 2000, 16
+MIN_ROWS_PER_TASK = 5000
 TREES_PER_BLOCK = 13
 TREE_SCHEMA = """
-    cell int, part int, tree_no int, axis array<long>, threshold array<double>, left array<long>, right array<long>,
-    mean array<double>"""
+    cell int, axis array<long>, threshold array<double>, left array<long>, right array<long>, mean array<double>"""
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Forest:
 
     inputs: tuple[str, ...]
     levels: Levels
-    top: Tree | None = None
+    tops: Sequence[Tree] = ()
     trees: Celled | None = None
 
     @classmethod
@@ -69,16 +68,19 @@ class Forest:
         distinct = measure(rows.groupBy("_point", F.col(target).cast("double").alias("target")).count())
         if distinct.n_rows == 0:
             return forest
-        forest = replace(forest, top=_top_tree(distinct, cell_size, settings.seed))
-        placed = Celled.visiting(distinct.frame.withColumn("cells", forest._cells()), ["_point", "target"])
-        return replace(forest, trees=_grown(placed, 2 * cell_size, settings))
+        n_busy = min(parallelism(df.sparkSession), distinct.n_rows // MIN_ROWS_PER_TASK)
+        n_tasks = min(max(n_busy, distinct.n_rows // group_rows(df.sparkSession), 1), MAX_TASKS)
+        drawn, sizes = _bootstraps(distinct.frame.repartition(n_tasks), settings)
+        tops, means = grow_tops(drawn, sizes, cell_size)
+        trees = _grown(in_cells(drawn, tops), means, tasks_for(df.sparkSession, sum(sizes)))
+        return replace(forest, tops=tops, trees=trees)
 
     def predict(self, df: DataFrame, output: str = "predicted") -> DataFrame:
         """Add the predictions for rows that have all inputs. The trees are asked once for all equal inputs."""
         if self.trees is None:
             return df.withColumn(output, F.lit(None).cast("double"))
         rows = self._with_point(df)
-        points = Celled.visiting(rows.select("_point").distinct().withColumn("cells", self._cells()), ["_point"])
+        points = Celled.visiting(rows.select("_point").distinct().withColumn("cells", cells_of(self.tops)), ["_point"])
         schema = T.StructType.fromDDL("total double, n long, least double, greatest double").add(rows.schema["_point"])
         votes = search_cells(points, self.trees, _votes, schema, TREES_PER_BLOCK, group_rows(df.sparkSession))
         total = F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), lambda so_far, x: so_far + x)
@@ -90,69 +92,53 @@ class Forest:
         coordinates = (*(F.col(name) for name in self.inputs), F.coalesce("_point", F.lit(-1)))
         return self.levels.encode(df, "_point").withColumn("_point", F.array(*(x.cast("double") for x in coordinates)))
 
-    def _cells(self) -> Column:
-        top = self.top
-
-        def cell(points: pa.Array) -> pa.Array:
-            return pa.array(top.leaves(to_matrix(points)), pa.int32())
-
-        return F.array(F.arrow_udf(cell, "int")("_point") if len(top.axis) > 1 else F.lit(0))
-
-
-def _top_tree(distinct: Measured, cell_size: int, seed: int) -> Tree:
-    n_cells = distinct.n_rows / cell_size
-    n_drawn = min(SAMPLE_PER_CELL * math.ceil(n_cells), MAX_SAMPLE)
-    drawn = uniform(["_point", "target"], seed, "top tree") < n_drawn / distinct.n_rows
-    points, targets, _ = _in_order(distinct.frame.where(drawn).toArrow())
-    return Tree.grow(points, targets, np.ones(len(points)), max(len(points) / n_cells, MIN_SAMPLE_PER_CELL))
-
-
-def _grown(rows: Celled, part_size: int, settings: ForestSettings) -> Celled:
-    """The trees of every cell. If cells are few, several tasks share the trees of each."""
-    spark = rows.frame.sparkSession
-    n_parts = {cell: math.ceil(size / part_size) for cell, size in sorted(rows.sizes.items())}
-    firsts = np.cumsum([0, *n_parts.values()]).tolist()
-    n_teams = min(math.ceil(parallelism(spark) / firsts[-1]), settings.n_trees)
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        points, targets, counts = _in_order(table)
-        part, team = divmod(table["task"][0].as_py(), n_teams)
-        for tree_no in range(team, settings.n_trees, n_teams):
-            weights = _bootstrap(counts, np.random.default_rng([settings.seed % 2**64, part, tree_no]))
-            tree = Tree.grow(points[weights > 0], targets[weights > 0], weights[weights > 0])
-            tree = tree._replace(mean=tree.mean.clip(targets.min(), targets.max()))
-            labels = {"cell": table["cell"][0].as_py(), "part": part, "tree_no": tree_no}
-            arrays = {name: to_lists(pa.array(values), [len(values)]) for name, values in tree._asdict().items()}
-            yield pa.record_batch({name: pa.array([value], pa.int32()) for name, value in labels.items()} | arrays)
-
-    layout = local_table(spark, zip(n_parts, n_parts.values(), firsts), "cell int, n_parts int, first int")
-    tasks = (
-        rows.frame.join(F.broadcast(layout), "cell")
-        .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(n_teams - 1))))
-        .withColumn("task", (F.col("first") + F.pmod(F.hash(*rows.key), "n_parts")) * n_teams + F.col("team"))
-        .select("task", "cell", "_point", "target", "count")
-        .repartitionById(min(firsts[-1] * n_teams, MAX_TASKS), "task")
-    )
-    trees = checkpoint(tasks.groupBy("task").applyInArrow(grow, TREE_SCHEMA))
-    return Celled(trees, ["part", "tree_no"], {cell: n * settings.n_trees for cell, n in n_parts.items()})
-
-
-def _bootstrap(counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+
+def _bootstraps(distinct: DataFrame, settings: ForestSettings) -> tuple[DataFrame, list[int]]:
+    """The rows with their ``weights`` in all trees, and how many each tree drew. A tree without any draws again."""
+    attempts = np.zeros(settings.n_trees, int)
+    while True:
+        rows = checkpoint(distinct.select("_point", "target", _weights(attempts, settings.seed).alias("weights")))
+        sizes = summed(rows.selectExpr("transform(weights, x -> least(x, 1)) AS cells"), attempts.shape)
+        if sizes.all():
+            return rows, sizes.tolist()
+        attempts = attempts + (sizes == 0)
+
+
+def _weights(attempts: np.ndarray, seed: int) -> Column:
     """Every row is drawn a Poisson number of times with mean 1, so equal rows together have their count as mean."""
-    while not (weights := random.poisson(counts)).any():
-        pass
-    return weights.astype(float)
+    shape, chosen = (attempts.max() + 1, len(attempts)), (attempts, np.arange(len(attempts)))
+
+    def draw(seeds: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(seeds.to_pylist(), counts.to_pylist(), strict=True)
+        return from_matrix(np.array([np.random.default_rng(own % 2**64).poisson(n, shape)[chosen] for own, n in rows]))
+
+    return F.arrow_udf(draw, "array<long>")(random_bits(["_point", "target"], seed, "bootstrap"), "count")
+
+
+def _grown(rows: DataFrame, means: dict[int, float], n_tasks: int) -> Celled:
+    """The subtree of every cell. A cell with an entry in ``means`` is a leaf, so one row stands for all of its own."""
+
+    def grow(table: pa.Table) -> pa.Table:
+        points, targets, weights = _in_order(table)
+        tree = Tree.grow(points, targets, weights)
+        tree = tree._replace(mean=tree.mean.clip(targets.min(), targets.max()))
+        arrays = {name: to_lists(pa.array(values), [len(values)]) for name, values in tree._asdict().items()}
+        return pa.table({"cell": table["cell"][:1]} | arrays)
+
+    stand_ins = ((cell, [0.0], mean, 1) for cell, mean in means.items())
+    leaves = local_table(rows.sparkSession, stand_ins, "cell int, _point array<double>, target double, weight long")
+    bounded = rows.join(F.broadcast(leaves), "cell", "anti").unionByName(leaves)
+    trees = checkpoint(bounded.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(grow, TREE_SCHEMA))
+    return Celled(trees, ["cell"], dict.fromkeys(trees.select("cell").toArrow()["cell"].to_pylist(), 1))
 
 
 def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points, targets = to_matrix(rows["_point"]), rows["target"].to_numpy()
     order = np.lexsort([targets, *points.T])
-    return points[order], targets[order], rows["count"].to_numpy()[order]
+    return points[order], targets[order], rows["weight"].to_numpy()[order].astype(float)
 
 
 def _votes(batches: Sequence[pa.RecordBatch], rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    rows = rows.sort_by([("part", "ascending"), ("tree_no", "ascending")])
     trees = [Tree(*(rows[name][i].values.to_numpy() for name in Tree._fields)) for i in range(len(rows))]
     for batch in batches:
         points = to_matrix(batch["_point"])

@@ -9,8 +9,9 @@ from gapwright.operators.models.forest import Forest, ForestSettings
 from gapwright.operators.models.linear import LinearModel
 from gapwright.operators.models.logistic import Classifier
 from gapwright.operators.models.tree import Tree
+from gapwright.session import GROUP_ROWS_SETTING
 from tests.brute_force import rmse, tree_predictions
-from tests.support import NAN, from_columns, to_pandas, tuples
+from tests.support import NAN, from_columns, settings, to_pandas, tuples
 
 
 def test_levels_go_by_code_point_with_null_last(spark, either_plan):
@@ -88,6 +89,22 @@ def test_a_forest_learns_a_step_and_depends_on_neither_layout_nor_cores(spark, e
     assert first.equals(second)
 
 
+def test_a_forest_is_the_same_when_its_upper_nodes_are_too_large_for_a_task(spark):
+    random = np.random.default_rng(6)
+    x, level, repeats = random.uniform(0, 6, 300), np.arange(300) % 3, random.integers(1, 5, 300)
+    y = np.sin(x) + 10 * level**2 + random.normal(0, 0.1, 300)
+    x, level, y = (np.repeat(column, repeats) for column in (x, level, y))
+    table = from_columns(spark, id=np.arange(len(x)), x=x, t=level.astype(str), y=y)
+    levels, between = Levels.fit(table, "t"), table.withColumn("x", table.x + 0.02)
+
+    def predicted():
+        return to_pandas(Forest.fit(table, "y", ["x"], levels, ForestSettings(6)).predict(between), "id").predicted
+
+    expected = predicted()
+    with settings(spark, {GROUP_ROWS_SETTING: 200}):
+        np.testing.assert_allclose(predicted(), expected, atol=1e-9)
+
+
 def test_inputs_that_a_third_of_the_rows_share_are_split_over_tasks_and_all_count(spark, either_plan):
     table = spark.range(900).selectExpr(
         "if(id % 3 = 0, 500.5D, id) AS x", "string(NULL) AS t", "if(x = 500.5, 9 + id / 900, 1) AS y"
