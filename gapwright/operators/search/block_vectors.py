@@ -6,12 +6,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from gapwright.operators.arrays import to_matrix
 from gapwright.operators.search.centres import angles, could_reach, nearest_centres, rough_centres
 from gapwright.operators.search.leaderboard import Leaderboard
 
 ITEMS_PER_CLUSTER = 256
+# Bounds the angles between queries and clusters, and the scores, that a task holds at once.
+QUERIES_PER_PASS = 15_000
 # The error of an inner product of unit vectors that is computed in single precision.
 ROUGH_ERROR = 1e-5
 
@@ -20,8 +23,10 @@ class ItemBlock:
     """Items with ``item_id`` and ``vector``, in small clusters of which a query can usually skip most."""
 
     def __init__(self, items: pa.RecordBatch | pa.Table):
-        items = pa.table(items).sort_by("item_id")
-        self._ids, self._vectors = items["item_id"].combine_chunks(), to_matrix(items["vector"])
+        # The vectors stay where they are and as they are. Only the ids are sorted, whose ranks settle ties.
+        ids = pa.table(items)["item_id"].combine_chunks()
+        order = pc.sort_indices(ids).to_numpy()
+        self._ids, self._ranks, self._vectors = ids.take(order), order.argsort(), to_matrix(items["vector"], None)
         self._centres = rough_centres(self._vectors, math.ceil(len(items) / ITEMS_PER_CLUSTER))
         clusters, closeness = nearest_centres(self._vectors, self._centres)
         # A large cluster is cut into rings, each with its own widest angle to the centre.
@@ -36,20 +41,32 @@ class ItemBlock:
         """Each query's best k items that reach its score ``to_beat``, as (loss, item_id). A loss is minus a score."""
         as_bytes = queries.view(f"V{queries[0].nbytes}").ravel()
         _, firsts, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
-        queries = queries[firsts]
-        board = Leaderboard(np.full(len(queries), np.inf) if to_beat is None else -to_beat[firsts], k)
+        limits = np.full(len(queries), np.inf) if to_beat is None else -to_beat
+        # Queries of one cluster share a pass, because they need much the same rings.
+        home, _ = nearest_centres(queries[firsts], self._centres)
+        order = home.argsort()
+        parts = np.array_split(order, math.ceil(len(order) / QUERIES_PER_PASS))
+        found = [self._best(queries[firsts[part]], home[part], k, limits[firsts[part]]) for part in parts]
+        return pa.concat_arrays(found).take(order.argsort()[copies])
+
+    def _best(self, queries: np.ndarray, home: np.ndarray, k: int, limits: np.ndarray) -> pa.ListArray:
+        board = Leaderboard(limits, k)
         opposed = -queries.astype(np.float32)
-        centre_angles = angles(-self._centres.astype(np.float32) @ opposed.T)
-        home = centre_angles.argmin(axis=0)
+        centre_angles = -self._centres.astype(np.float32) @ opposed.T
+        for closeness in centre_angles:
+            closeness[:] = angles(closeness)
         # A query's own cluster comes first, because it most likely raises the score to beat.
         for at_home in (True, False):
             reach = angles(-board.limits)
             for cluster, radius, ring in self._rings:
                 is_due = (home == cluster) == at_home
                 rows = np.flatnonzero(is_due & could_reach(centre_angles[cluster], radius, reach))
+                if not len(rows):
+                    continue
                 rough = opposed[rows] @ self._vectors[ring].astype(np.float32).T
                 hopeful = rough.min(axis=1) <= board.limits[rows] + ROUGH_ERROR
                 rows, places = board.shortlist(rows[hopeful], rough[hopeful], ROUGH_ERROR)
-                board.enter(rows, ring[places], -(queries[rows] * self._vectors[ring[places]]).sum(axis=1))
+                found = ring[places]
+                board.enter(rows, self._ranks[found], -(queries[rows] * self._vectors[found]).sum(axis=1))
         _, items, losses = board.winners()
-        return board.by_query({"loss": losses, "item_id": self._ids.take(items)}).take(copies)
+        return board.by_query({"loss": losses, "item_id": self._ids.take(items)})

@@ -7,7 +7,7 @@ task holds a bounded number of queries and candidates, and every query still mee
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gapwright.operators.arrays import rebatch
 from gapwright.runtime import Measured, checkpoint, local_table
 from gapwright.session import MAX_TASKS, parallelism
 
@@ -23,7 +24,7 @@ QUERIES_PER_BATCH = 30_000
 MIN_QUERIES_PER_BLOCK = 128
 
 # Answers batches of queries from the candidates of one block.
-BlockWork = Callable[[Sequence[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
+BlockWork = Callable[[Iterable[pa.RecordBatch], pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def search_cells(
     def answer(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not (asking.num_rows and offered.num_rows):
             return pa.table({})
-        batches = asking.drop_columns("block").combine_chunks().to_batches(QUERIES_PER_BATCH)
+        batches = rebatch(asking.drop_columns("block").to_batches(QUERIES_PER_BATCH), QUERIES_PER_BATCH)
         return pa.Table.from_batches(list(work(batches, pa.concat_batches(offered.to_batches()))))
 
     blocks = in_blocks(queries, "query", "candidate").cogroup(in_blocks(candidates, "candidate", "query"))

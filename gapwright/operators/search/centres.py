@@ -46,9 +46,9 @@ def rough_centres(vectors: np.ndarray, n_centres: int) -> np.ndarray:
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each vector's nearest centre, and its inner product with that centre."""
-    rough, parts = centres.astype(np.float32).T, row_slices(len(vectors), len(centres))
+    rough, parts = centres.astype(np.float32).T, row_slices(len(vectors), max(centres.shape))
     cells = np.concatenate([(vectors[part].astype(np.float32) @ rough).argmax(axis=1) for part in parts])
-    return cells, (vectors * centres[cells]).sum(axis=1)
+    return cells, np.concatenate([(vectors[part] * centres[cells[part]]).sum(axis=1) for part in parts])
 
 
 def angles(inner_products: np.ndarray) -> np.ndarray:
@@ -67,7 +67,7 @@ def _first_centres(seeds: np.ndarray) -> np.ndarray:
 
 def _sums(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     cells, _ = nearest_centres(vectors, centres)
-    return np.column_stack([np.bincount(cells, axis, len(centres)) for axis in np.rint(vectors * GRID).T])
+    return np.column_stack([np.bincount(cells, np.rint(axis * GRID), len(centres)) for axis in vectors.T])
 
 
 def _task_sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

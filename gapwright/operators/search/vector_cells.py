@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,7 +107,7 @@ class VectorCells:
 
 
 def _answers(queries: Celled, items: Celled, k: int, items_per_block: int, queries_per_block: int) -> DataFrame:
-    def answer(batches: Sequence[pa.RecordBatch], held: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterable[pa.RecordBatch], held: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         block = ItemBlock(held)
         for batch in batches:
             matches = block.best(to_matrix(batch["vector"]), k, batch["to_beat"].to_numpy())

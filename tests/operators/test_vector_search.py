@@ -2,13 +2,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gapwright.operators.arrays import from_matrix
 from gapwright.operators.search import vector_cells
 from gapwright.operators.search.block_vectors import ItemBlock
 from gapwright.operators.search.encoders import TokenVectorEncoder, TransformerEncoder
 from gapwright.operators.search.vector_index import approximate_index, exact_index
 from gapwright.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.operators.tiny_model import write_model
-from tests.support import from_columns, settings, to_pandas, tuples
+from tests.support import from_columns, peak_megabytes, settings, to_pandas, tuples
 
 
 def clustered_vectors(n_vectors):
@@ -101,3 +102,12 @@ def test_a_transformer_gives_its_first_state_whatever_shares_the_call(spark, tmp
     states = np.array([weights[1] + weights[ids].sum(axis=0) for ids in token_ids.values()])
     assert encoded.n_tokens.tolist() == [3, 1, 256, 2, 2]
     np.testing.assert_allclose(np.stack(encoded.embedding), states / np.linalg.norm(states, axis=1)[:, None], atol=1e-5)
+
+
+def test_a_block_neither_copies_its_vectors_nor_holds_the_angles_of_all_queries():
+    turns = np.random.default_rng(11).permutation(60_000) / 10_000
+    vectors = np.tile(np.column_stack([np.cos(turns), np.sin(turns)]), 16) / 4
+    items = pa.record_batch({"item_id": np.arange(len(turns))[::-1], "vector": from_matrix(vectors)})
+    found = []
+    assert peak_megabytes(lambda: found.append(ItemBlock(items).best(vectors[:30_000], 1))) < 50
+    assert found[0].flatten().field("item_id").equals(items["item_id"][:30_000])

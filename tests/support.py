@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import tracemalloc
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -33,6 +34,16 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def peak_megabytes(work):
+    """The most memory that Python and NumPy hold at once during a call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def from_columns(spark, **columns):
     """A DataFrame from NumPy arrays or lists. NaN stays NaN and None becomes null."""
     return spark.createDataFrame(pa.table(columns))
