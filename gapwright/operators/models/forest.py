@@ -11,27 +11,29 @@ Method: Panda, Herbach, Basu and Bayardo (2009), PLANET: massively parallel lear
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gapwright.functions.draws import random_bits
-from gapwright.operators.arrays import from_matrix, summed, to_lists, to_matrix
+from gapwright.operators.arrays import block_lengths, from_blocks, from_matrix, summed, to_blocks, to_lists, to_matrix
 from gapwright.operators.encoding import Levels
 from gapwright.operators.joins import lookup
-from gapwright.operators.models.top_trees import cells_of, grow_tops, in_cells
+from gapwright.operators.models.top_trees import blocks_by_cell, cells_of, grow_tops, in_cells
 from gapwright.operators.models.tree import Tree
-from gapwright.operators.search.blocks import Celled, search_cells
-from gapwright.runtime import checkpoint, local_table, measure
+from gapwright.runtime import Measured, checkpoint, local_table, measure
 from gapwright.session import MAX_TASKS, group_rows, parallelism, tasks_for
 
 MIN_ROWS_PER_TASK = 5000
-TREES_PER_BLOCK = 13
+# These bound the votes that a task counts at once, and the points that it takes through one subtree.
+VOTES_PER_LOT, LOTS_PER_GROUP = 2_000_000, 100
+BLOCK_SCHEMA = "cell int, rows binary, lot int"
 TREE_SCHEMA = """
     cell int, axis array<long>, threshold array<double>, left array<long>, right array<long>, mean array<double>"""
 
@@ -51,7 +53,7 @@ class Forest:
     inputs: tuple[str, ...]
     levels: Levels
     tops: Sequence[Tree] = ()
-    trees: Celled | None = None
+    trees: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -71,8 +73,8 @@ class Forest:
         n_busy = min(parallelism(df.sparkSession), distinct.n_rows // MIN_ROWS_PER_TASK)
         n_tasks = min(max(n_busy, distinct.n_rows // group_rows(df.sparkSession), 1), MAX_TASKS)
         drawn, sizes = _bootstraps(distinct.frame.repartition(n_tasks), settings)
-        tops, means = grow_tops(drawn, sizes, cell_size)
-        trees = _grown(in_cells(drawn, tops), means, tasks_for(df.sparkSession, sum(sizes)))
+        tops, means = grow_tops(drawn, len(inputs) + 1, sizes, cell_size, n_tasks)
+        trees = _grown(in_cells(drawn, tops), len(inputs) + 1, means, tasks_for(df.sparkSession, sum(sizes)))
         return replace(forest, tops=tops, trees=trees)
 
     def predict(self, df: DataFrame, output: str = "predicted") -> DataFrame:
@@ -80,13 +82,8 @@ class Forest:
         if self.trees is None:
             return df.withColumn(output, F.lit(None).cast("double"))
         rows = self._with_point(df)
-        points = Celled.visiting(rows.select("_point").distinct().withColumn("cells", cells_of(self.tops)), ["_point"])
-        schema = T.StructType.fromDDL("total double, n long, least double, greatest double").add(rows.schema["_point"])
-        votes = search_cells(points, self.trees, _votes, schema, TREES_PER_BLOCK, group_rows(df.sparkSession))
-        total = F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), lambda so_far, x: so_far + x)
-        # Rounding must not lead outside the range of the votes.
-        mean = F.least(F.greatest(total / F.sum("n"), F.min("least")), F.max("greatest"))
-        return lookup(rows, votes.groupBy("_point").agg(mean.alias(output)), ["_point"]).drop("_point")
+        means = _mean_votes(measure(rows.select("_point").distinct()), len(self.inputs) + 1, self.tops, self.trees)
+        return lookup(rows, means.toDF("_point", output), ["_point"]).drop("_point")
 
     def _with_point(self, df: DataFrame) -> DataFrame:
         coordinates = (*(F.col(name) for name in self.inputs), F.coalesce("_point", F.lit(-1)))
@@ -115,38 +112,68 @@ def _weights(attempts: np.ndarray, seed: int) -> Column:
     return F.arrow_udf(draw, "array<long>")(random_bits(["_point", "target"], seed, "bootstrap"), "count")
 
 
-def _grown(rows: DataFrame, means: dict[int, float], n_tasks: int) -> Celled:
+def _grown(rows: DataFrame, n_axes: int, means: dict[int, float], n_tasks: int) -> DataFrame:
     """The subtree of every cell. A cell with an entry in ``means`` is a leaf, so one row stands for all of its own."""
 
     def grow(table: pa.Table) -> pa.Table:
-        points, targets, weights = _in_order(table)
+        points, targets, weights = _in_order(from_blocks(table["rows"], n_axes + 2))
         tree = Tree.grow(points, targets, weights)
         tree = tree._replace(mean=tree.mean.clip(targets.min(), targets.max()))
         arrays = {name: to_lists(pa.array(values), [len(values)]) for name, values in tree._asdict().items()}
         return pa.table({"cell": table["cell"][:1]} | arrays)
 
-    stand_ins = ((cell, [0.0], mean, 1) for cell, mean in means.items())
-    leaves = local_table(rows.sparkSession, stand_ins, "cell int, _point array<double>, target double, weight long")
+    stand_ins = ((cell, np.array([0.0] * n_axes + [mean, 1]).tobytes()) for cell, mean in means.items())
+    leaves = local_table(rows.sparkSession, stand_ins, "cell int, rows binary")
     bounded = rows.join(F.broadcast(leaves), "cell", "anti").unionByName(leaves)
-    trees = checkpoint(bounded.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(grow, TREE_SCHEMA))
-    return Celled(trees, ["cell"], dict.fromkeys(trees.select("cell").toArrow()["cell"].to_pylist(), 1))
+    return checkpoint(bounded.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(grow, TREE_SCHEMA))
 
 
-def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    points, targets = to_matrix(rows["_point"]), rows["target"].to_numpy()
+def _in_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    points, targets, weights = rows[:, :-2], rows[:, -2], rows[:, -1]
     order = np.lexsort([targets, *points.T])
-    return points[order], targets[order], rows["weight"].to_numpy()[order].astype(float)
-
-
-def _votes(batches: Sequence[pa.RecordBatch], rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    trees = [Tree(*(rows[name][i].values.to_numpy() for name in Tree._fields)) for i in range(len(rows))]
-    for batch in batches:
-        points = to_matrix(batch["_point"])
-        votes = np.array([tree.mean[tree.leaves(points)] for tree in trees])
-        figures = {
-            "total": sum(votes),
-            "n": np.full(len(points), len(trees)),
-            "least": votes.min(axis=0),
-            "greatest": votes.max(axis=0),
-        }
-        yield pa.record_batch(figures | {"_point": batch["_point"]})
+    return points[order], targets[order], weights[order]
+
+
+def _mean_votes(points: Measured, n_axes: int, tops: Sequence[Tree], trees: DataFrame) -> DataFrame:
+    """Each ``_point`` with the ``mean`` of all trees. Points go to the cells in lots, one block for each."""
+    n_lots = max(math.ceil(points.n_rows * len(tops) / VOTES_PER_LOT), 1)
+    n_tasks = tasks_for(trees.sparkSession, points.n_rows * len(tops))
+
+    def numbered(lot: pa.Table) -> pa.ChunkedArray:
+        return lot["_point"].take(np.lexsort(to_matrix(lot["_point"]).T))
+
+    def ask(lot: pa.Table) -> pa.Table:
+        matrix = to_matrix(numbered(lot))
+        rows = np.column_stack([matrix, np.arange(len(matrix))])
+        blocks = pa.Table.from_batches([blocks_by_cell(cells_of(tops, i, matrix), rows) for i in range(len(tops))])
+        return blocks.append_column("lot", pa.repeat(lot["lot"][0], len(blocks)))
+
+    def vote(asking: pa.Table, held: pa.Table) -> pa.Table:
+        if not asking.num_rows:
+            return pa.table({})
+        tree = Tree(*(held[name][0].values.to_numpy() for name in Tree._fields))
+        rows = from_blocks(asking["rows"], n_axes + 1)
+        votes = np.column_stack([rows[:, -1], tree.mean[tree.leaves(rows[:, :-1])]])
+        blocks = to_blocks(votes, block_lengths(asking["rows"], n_axes + 1))
+        return pa.table({"cell": asking["cell"], "rows": blocks, "lot": asking["lot"]})
+
+    def count(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        numbers, values = from_blocks(answers["rows"], 2).T
+        voters = np.repeat(answers["cell"].to_numpy() % len(tops), block_lengths(answers["rows"], 2))
+        votes = np.full((len(lot), len(tops)), np.nan)
+        votes[numbers.astype(int), voters] = values
+        votes.sort()
+        # Rounding must not lead outside the range of the votes.
+        return pa.table({"_point": numbered(lot), "mean": (sum(votes.T) / len(tops)).clip(votes[:, 0], votes[:, -1])})
+
+    def by_lot(df: DataFrame) -> GroupedData:
+        return df.repartitionById(min(n_tasks, n_lots), "lot").groupBy("lot")
+
+    def by_cell(df: DataFrame, salt: str) -> GroupedData:
+        return df.withColumn("salt", F.expr(salt)).repartition(n_tasks, "cell", "salt").groupBy("cell", "salt")
+
+    lots = by_lot(points.frame.withColumn("lot", F.pmod(F.hash("_point"), F.lit(n_lots))))
+    asking = by_cell(lots.applyInArrow(ask, BLOCK_SCHEMA), f"int(lot div {LOTS_PER_GROUP})")
+    voting = by_cell(trees, f"explode(sequence(0, {(n_lots - 1) // LOTS_PER_GROUP}))")
+    answers = by_lot(asking.cogroup(voting).applyInArrow(vote, BLOCK_SCHEMA))
+    return lots.cogroup(answers).applyInArrow(count, T.StructType(list(points.frame.schema)).add("mean", "double"))

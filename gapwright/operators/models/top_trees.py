@@ -7,22 +7,28 @@ A row has its ``_point``, its ``target``, and its ``weights`` in all trees. Node
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gapwright.operators.arrays import from_matrix, to_matrix
+from gapwright.operators.arrays import rebatch, to_blocks, to_matrix
 from gapwright.operators.models.tree import LEAF, Tree
-from gapwright.runtime import checkpoint, local_table
+from gapwright.runtime import checkpoint
 
 # Targets are summed as whole steps of their range, as fine as a double, so no split depends on the order of the rows.
-TARGET_STEPS = 2**52
+TARGET_STEPS, HALF_STEPS = 2**52, 2**26
+ROWS_PER_BATCH = 50_000
+SUMS_SCHEMA = """
+    cell int, axis long, slice long, value double, n long, weight long, high long, low long, least double,
+    greatest double"""
 
 
-def grow_tops(rows: DataFrame, sizes: Sequence[int], cell_size: int) -> tuple[list[Tree], dict[int, float]]:
+def grow_tops(
+    rows: DataFrame, n_axes: int, sizes: Sequence[int], cell_size: int, n_tasks: int
+) -> tuple[list[Tree], dict[int, float]]:
     """Split every node of more than ``cell_size`` rows, in trees whose bootstraps have ``sizes`` rows.
 
     Also gives the mean target of each cell that stays larger, because its targets or its points are all equal.
@@ -35,13 +41,16 @@ def grow_tops(rows: DataFrame, sizes: Sequence[int], cell_size: int) -> tuple[li
 
     if not (large := [cell for cell, size in enumerate(sizes) if size > cell_size]):
         return tops(), means
-    least, greatest, n_axes = rows.agg(F.min("target"), F.max("target"), F.max(F.size("_point"))).first()
+    axes = [F.col("_point")[i] for i in range(n_axes)]
+    least, greatest, *n_values = rows.agg(F.min("target"), F.max("target"), *map(F.approx_count_distinct, axes)).first()
     step = (greatest - least) / TARGET_STEPS or 1.0
-    steps = ((F.col("target") - least) / step).cast("long").cast("decimal(16, 0)")
-    rows = checkpoint(rows.withColumns({"steps": steps, "slices": _slices(rows, n_axes, max(sizes) // cell_size + 1)}))
+    steps, edges = ((F.col("target") - least) / step).cast("long"), _edges(rows, axes, max(sizes) // cell_size + 1)
+    # Rows that share a value of the finest axis lie together, so that a task can sum them before any shuffle.
+    finest = axes[np.argmax(n_values)]
+    ordered = rows.repartitionByRange(n_tasks, finest, F.xxhash64("_point", "target")).sortWithinPartitions(finest)
+    rows = checkpoint(ordered.withColumn("steps", steps))
     while large:
-        wanted = F.broadcast(local_table(rows.sparkSession, zip(large), "cell int"))
-        splits, large = _best_splits(in_cells(rows, tops()).join(wanted, "cell"), n_axes - 1), []
+        splits, large = _best_splits(_sums_by_value(rows, tops(), large, edges), n_axes - 1), []
         for split in sorted(splits):
             if split.gain is None or split.is_pure:
                 means[split.cell] = min(max(least + split.mean_steps * step, split.least), split.greatest)
@@ -54,46 +63,80 @@ def grow_tops(rows: DataFrame, sizes: Sequence[int], cell_size: int) -> tuple[li
     return tops(), means
 
 
-def cells_of(tops: Sequence[Tree]) -> Column:
-    """The cell of ``_point`` in each tree."""
-    if all(len(top.axis) == 1 for top in tops):
-        return F.sequence(F.lit(0), F.lit(len(tops) - 1))
+def cells_of(tops: Sequence[Tree], tree_no: int, points: np.ndarray) -> np.ndarray:
+    """The cell of each point in one tree."""
+    return (tops[tree_no].leaves(points) * len(tops) + tree_no).astype(np.int32)
 
-    def cells(points: pa.Array) -> pa.Array:
-        matrix = to_matrix(points)
-        nodes = np.column_stack([top.leaves(matrix) for top in tops])
-        return from_matrix((nodes * len(tops) + np.arange(len(tops))).astype(np.int32))
 
-    return F.arrow_udf(cells, "array<int>")("_point")
+def blocks_by_cell(cells: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+    """Each ``cell`` with its ``rows`` of a matrix as one block."""
+    distinct, lengths = np.unique(cells, return_counts=True)
+    return pa.record_batch({"cell": distinct, "rows": to_blocks(matrix[cells.argsort()], lengths)})
 
 
 def in_cells(rows: DataFrame, tops: Sequence[Tree]) -> DataFrame:
-    """Each row once for every tree that drew it, with its ``cell`` and ``weight`` there."""
-    visits = rows.withColumn("cells", cells_of(tops)).select("*", F.posexplode("cells").alias("tree_no", "cell"))
-    weighted = visits.withColumn("weight", F.get("weights", "tree_no")).where("weight > 0")
-    return weighted.drop("cells", "weights", "tree_no")
-
-
-def _slices(rows: DataFrame, n_axes: int, n_slices: int) -> Column:
-    """The range of values in which ``_point`` lies on each axis. Ranges only share out the work of a node."""
-    axes = rows.select(*(F.col("_point")[i].alias(f"x{i}") for i in range(n_axes)))
-    edges = axes.approxQuantile(axes.columns, [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)
-
-    def slices(points: pa.Array) -> pa.Array:
-        return from_matrix(np.column_stack(list(map(np.searchsorted, edges, to_matrix(points).T))))
-
-    return F.arrow_udf(slices, "array<long>")("_point")
-
-
-def _best_splits(rows: DataFrame, category_axis: int) -> list[Row]:
+    """Each row once for every tree that drew it, as point, target and weight in ``blocks_by_cell``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, ROWS_PER_BATCH):
+            points, targets = to_matrix(batch["_point"]), batch["target"].to_numpy()
+            for drawn, weights, cells in _draws(batch, tops):
+                yield blocks_by_cell(cells, np.column_stack([points[drawn], targets[drawn], weights]))
+
+    return rows.mapInArrow(deal, "cell int, rows binary")
+
+
+def _draws(batch: pa.RecordBatch, tops: Sequence[Tree]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tree that drew any rows of a batch: their numbers, weights and cells."""
+    points = to_matrix(batch["_point"])
+    for tree_no, weights in enumerate(to_matrix(batch["weights"], None).T.copy()):
+        if len(drawn := np.flatnonzero(weights)):
+            yield drawn, weights[drawn], cells_of(tops, tree_no, points[drawn])
+
+
+def _edges(rows: DataFrame, axes: Sequence[Column], n_slices: int) -> list[list[float]]:
+    """The values that cut each axis into slices. Slices only share out the work of a node."""
+    named = rows.select(*(axis.alias(f"x{i}") for i, axis in enumerate(axes)))
+    return named.approxQuantile(named.columns, [i / n_slices for i in range(1, n_slices)], 0.25 / n_slices)
+
+
+def _sums_by_value(rows: DataFrame, tops: Sequence[Tree], wanted: list[int], edges: list[list[float]]) -> DataFrame:
+    """Partial sums for each wanted cell, axis and value. Steps are summed in two halves, which can't overflow."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, ROWS_PER_BATCH):
+            axes = [np.unique(x, return_inverse=True) for x in to_matrix(batch["_point"]).T]
+            targets, (high, low) = batch["target"].to_numpy(), np.divmod(batch["steps"].to_numpy(), HALF_STEPS)
+            for drawn, weights, cells in _draws(batch, tops):
+                if not (is_wanted := np.isin(cells, wanted)).any():
+                    continue
+                drawn, weights, cells = drawn[is_wanted], weights[is_wanted], cells[is_wanted]
+                sums = {"weight": weights, "high": weights * high[drawn], "low": weights * low[drawn]}
+                for axis, (values, codes) in enumerate(axes):
+                    groups = cells.astype(np.int64) * len(values) + codes[drawn]
+                    order = groups.argsort()
+                    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+                    own_values, own_targets = values[codes[drawn[order[starts]]]], targets[drawn[order]]
+                    yield pa.record_batch({
+                        "cell": cells[order[starts]],
+                        "axis": np.full(len(starts), axis),
+                        "slice": np.searchsorted(edges[axis], own_values),
+                        "value": own_values,
+                        "n": np.diff(starts, append=len(order)),
+                        **{name: np.add.reduceat(x[order], starts) for name, x in sums.items()},
+                        "least": np.minimum.reduceat(own_targets, starts),
+                        "greatest": np.maximum.reduceat(own_targets, starts),
+                    })
+
+    total = F.expr(f"CAST(high AS decimal(19, 0)) * {HALF_STEPS} + low")
+    return rows.mapInArrow(add_up, SUMS_SCHEMA).withColumn("total", total)
+
+
+def _best_splits(parts: DataFrame, category_axis: int) -> list[Row]:
     """Each cell's split with the highest ``gain``, which is null if it has none. Ties go as in ``Tree.grow``."""
     line, sums, value = ["cell", "axis"], ["n", "weight", "total"], F.col("value")
     figures = [*(F.sum(x).alias(x) for x in sums), F.min("least").alias("least"), F.max("greatest").alias("greatest")]
-    coordinates = rows.select("*", F.posexplode("_point").alias("axis", "value")).selectExpr(
-        *(*line, "slices[axis] AS slice", "value", "1 AS n", "weight", "weight * steps AS total"),
-        *("target AS least", "target AS greatest"),
-    )
-    values = coordinates.groupBy(*line, "slice", "value").agg(*figures)
+    values = checkpoint(parts.groupBy(*line, "slice", "value").agg(*figures))
 
     whole = Window.partitionBy(*line)
     earlier_slices = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,7 @@ import pytest
 from gapwright.errors import UnsuitableDataError
 from gapwright.operators.encoding import Levels
 from gapwright.operators.models import forest as forest_module
+from gapwright.operators.models import top_trees
 from gapwright.operators.models.forest import Forest, ForestSettings
 from gapwright.operators.models.linear import LinearModel
 from gapwright.operators.models.logistic import Classifier
@@ -128,3 +129,17 @@ def test_the_classifier_ends_where_the_gradient_vanishes_or_fails(spark):
     np.testing.assert_allclose(gradient, 0, atol=1e-4)
     with pytest.raises(UnsuitableDataError, match="didn't converge"):
         Classifier.fit(table, "label", ["x", "y"], max_passes=2)
+
+
+def test_upper_splits_and_subtrees_get_sums_and_blocks_instead_of_a_row_per_tree(spark, monkeypatch):
+    n_sums, n_blocks, split, grow = [], [], top_trees._best_splits, forest_module._grown
+    monkeypatch.setattr(top_trees, "_best_splits", lambda df, *rest: n_sums.append(df.count()) or split(df, *rest))
+    monkeypatch.setattr(forest_module, "_grown", lambda df, *rest: n_blocks.append(df.count()) or grow(df, *rest))
+    monkeypatch.setattr(forest_module, "VOTES_PER_LOT", 20)
+    monkeypatch.setattr(forest_module, "LOTS_PER_GROUP", 2)
+    table = spark.range(4000).selectExpr("id", "id % 20 AS x", "'a' AS t", "if(x > 9, 9, 1) + id / 1e9 AS y")
+    with settings(spark, {GROUP_ROWS_SETTING: 8000}):
+        forest = Forest.fit(table, "y", ["x"], Levels.fit(table, "t"), ForestSettings(n_trees=5))
+    predicted = to_pandas(forest.predict(table), "id")
+    np.testing.assert_allclose(predicted.predicted, predicted.y, atol=1e-5)
+    assert n_sums == [5 * (20 + 1)] and n_blocks == [5 * 2]
