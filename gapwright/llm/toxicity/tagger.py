@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapwright.llm.corpus import settled_labels
 from gapwright.llm.text_arrays import text_function
@@ -46,9 +48,12 @@ class ToxicityTagger:
         """Train on ``text`` and its toxic ``spans``, an array of ``start`` and ``end``. Null means no span."""
         drawn = examples.select("text", "spans", F.xxhash64("text", "spans").alias("draw"))
         sample = _within_chars(drawn.orderBy("draw").limit(max_documents), [], max_chars)
-        tokens = Tokens.of_sample(sample["text"].combine_chunks())
-        field = Field.fit(tokens.chains(), tokens.tags_from_spans(sample["spans"].to_pylist()), penalty)
-        return cls(broadcast(examples.sparkSession, field), Calibration())
+
+        def fit(rows: pa.Table) -> Field:
+            tokens = Tokens.of_sample(rows["text"].combine_chunks())
+            return Field.fit(tokens.chains(), tokens.tags_from_spans(rows["spans"].to_pylist()), penalty)
+
+        return cls(broadcast(examples.sparkSession, _fitted_in_task(sample, fit)), Calibration())
 
     @classmethod
     def from_labels(
@@ -70,8 +75,11 @@ class ToxicityTagger:
         texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
         # An id may have any number of texts, so the bound is applied again.
         sample = _within_chars(texts.orderBy("draw", "text").limit(max_documents), ["label"], max_chars // 2)
-        is_toxic = sample["label"].to_numpy() == 1
-        field, calibration = _fitted_to_labels(sample["text"].combine_chunks(), is_toxic, penalty)
+
+        def fit(rows: pa.Table) -> tuple[Field, Calibration]:
+            return _fitted_to_labels(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, penalty)
+
+        field, calibration = _fitted_in_task(sample, fit)
         return cls(broadcast(documents.sparkSession, field), calibration)
 
     def tag(self, text: Column | str) -> Column:
@@ -88,13 +96,26 @@ class ToxicityTagger:
         return documents.where(self.tag("text")["score"] < threshold)
 
 
-def _within_chars(sample: DataFrame, by: list[str], max_chars: int) -> pa.Table:
+def _within_chars(sample: DataFrame, by: list[str], max_chars: int) -> DataFrame:
     """The first texts of each group of a bounded sample that have at most ``max_chars`` characters together."""
     in_order = Window.partitionBy(*by).orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
     short_enough = sample.where(F.length("text") <= max_chars)
     counted = short_enough.withColumn("n_chars", F.sum(F.length("text")).over(in_order))
-    collected = counted.where(F.col("n_chars") <= max_chars).toArrow()
-    return collected.sort_by([("draw", "ascending"), ("text", "ascending")])
+    return counted.where(F.col("n_chars") <= max_chars)
+
+
+def _fitted_in_task[Model](sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a bounded sample on an executor and collect only the model. Fitting takes many times the sample's memory."""
+    empty = to_arrow_schema(sample.schema).empty_table()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts) if (parts := list(batches)) else empty
+        model = fit(rows.sort_by([("draw", "ascending"), ("text", "ascending")]))
+        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
+    # Spark starts no task for a sample without rows.
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return cloudpickle.loads(fitted[0].model) if fitted else fit(empty)
 
 
 def _tagged(field: Field, calibration: Calibration, texts: pa.Array) -> pa.StructArray:

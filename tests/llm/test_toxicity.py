@@ -8,7 +8,7 @@ from gapwright.llm.toxicity import ToxicityTagger, tagger
 from gapwright.llm.toxicity.crf import forward_backward
 from gapwright.runtime import local_table
 from tests.llm.corpora import INSULTS, ODD_TEXTS, in_fold, insulting, plan_of, prose, texts_table, with_clashing_columns
-from tests.support import stored, to_pandas
+from tests.support import peak_megabytes, stored, to_pandas
 
 LABELS = "doc_id bigint, label int"
 
@@ -113,3 +113,11 @@ def test_held_out_accuracy_of_the_job(spark, medium_dir):
     assert (scored.held_out == in_fold(scored.index, 3, 1)).all() and (scored.predicted == (scored.score >= 0.7)).all()
     judged = scored[scored.held_out].join(stored(medium_dir, "labels", "doc_id"), how="inner")
     assert judged.predicted[judged.toxic == 1].mean() > 0.8 and judged.predicted[judged.toxic == 0].mean() < 0.02
+
+
+def test_training_costs_the_calling_process_little_more_than_the_model(spark):
+    # The texts and their insults are made up for the test.
+    random = np.random.default_rng(7)
+    texts = [" ".join(insulting(random, prose(random, 1500)) if i % 2 else prose(random, 1500)) for i in range(300)]
+    documents, labels = texts_table(spark, texts), local_table(spark, [(i, i % 2) for i in range(300)], LABELS)
+    assert peak_megabytes(lambda: ToxicityTagger.from_labels(documents, labels)) < 30
