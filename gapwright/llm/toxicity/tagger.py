@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapwright.llm.corpus import settled_labels
 from gapwright.llm.text_arrays import text_function
@@ -49,11 +49,12 @@ class ToxicityTagger:
         drawn = examples.select("text", "spans", F.xxhash64("text", "spans").alias("draw"))
         sample = _within_chars(drawn.orderBy("draw").limit(max_documents), [], max_chars)
 
-        def fit(rows: pa.Table) -> Field:
-            tokens = Tokens.of_sample(rows["text"].combine_chunks())
-            return Field.fit(tokens.chains(), tokens.tags_from_spans(rows["spans"].to_pylist()), penalty)
+        def fit() -> tuple:
+            tokens = Tokens.of_sample(sample["text"].combine_chunks())
+            return astuple(Field.fit(tokens.chains(), tokens.tags_from_spans(sample["spans"].to_pylist()), penalty))
 
-        return cls(broadcast(examples.sparkSession, _fitted_in_task(sample, fit)), Calibration())
+        field = Field(*_in_task(examples.sparkSession, fit))
+        return cls(broadcast(examples.sparkSession, field), Calibration())
 
     @classmethod
     def from_labels(
@@ -75,11 +76,8 @@ class ToxicityTagger:
         texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id").distinct()
         # An id may have any number of texts, so the bound is applied again.
         sample = _within_chars(texts.orderBy("draw", "text").limit(max_documents), ["label"], max_chars // 2)
-
-        def fit(rows: pa.Table) -> tuple[Field, Calibration]:
-            return _fitted_to_labels(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1, penalty)
-
-        field, calibration = _fitted_in_task(sample, fit)
+        sampled, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+        field, calibration = _fitted_to_labels(sampled, is_toxic, penalty, documents.sparkSession)
         return cls(broadcast(documents.sparkSession, field), calibration)
 
     def tag(self, text: Column | str) -> Column:
@@ -96,26 +94,13 @@ class ToxicityTagger:
         return documents.where(self.tag("text")["score"] < threshold)
 
 
-def _within_chars(sample: DataFrame, by: list[str], max_chars: int) -> DataFrame:
+def _within_chars(sample: DataFrame, by: list[str], max_chars: int) -> pa.Table:
     """The first texts of each group of a bounded sample that have at most ``max_chars`` characters together."""
     in_order = Window.partitionBy(*by).orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
     short_enough = sample.where(F.length("text") <= max_chars)
     counted = short_enough.withColumn("n_chars", F.sum(F.length("text")).over(in_order))
-    return counted.where(F.col("n_chars") <= max_chars)
-
-
-def _fitted_in_task[Model](sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
-    """Fit a bounded sample on an executor and collect only the model. Fitting takes many times the sample's memory."""
-    empty = to_arrow_schema(sample.schema).empty_table()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(parts) if (parts := list(batches)) else empty
-        model = fit(rows.sort_by([("draw", "ascending"), ("text", "ascending")]))
-        yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
-
-    # Spark starts no task for a sample without rows.
-    fitted = sample.repartition(1).mapInArrow(run, "model binary").collect()
-    return cloudpickle.loads(fitted[0].model) if fitted else fit(empty)
+    collected = counted.where(F.col("n_chars") <= max_chars).toArrow()
+    return collected.sort_by([("draw", "ascending"), ("text", "ascending")])
 
 
 def _tagged(field: Field, calibration: Calibration, texts: pa.Array) -> pa.StructArray:
@@ -126,7 +111,24 @@ def _tagged(field: Field, calibration: Calibration, texts: pa.Array) -> pa.Struc
     return pa.StructArray.from_arrays([scores, offending_spans(tokens, marginals, len(texts))], ["score", "spans"])
 
 
-def _fitted_to_labels(texts: pa.Array, is_toxic: np.ndarray, penalty: float) -> tuple[Field, Calibration]:
+def _in_task[Numbers](spark: SparkSession, fit: Callable[[], Numbers]) -> Numbers:
+    """Run the fit of a bounded sample on an executor, because it takes many times the sample's memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"numbers": [pickle.dumps(fit())]})
+
+    return pickle.loads(spark.range(0, 1, numPartitions=1).mapInArrow(run, "numbers binary").collect()[0].numbers)
+
+
+def _fitted_to_labels(
+    texts: pa.Array, is_toxic: np.ndarray, penalty: float, spark: SparkSession
+) -> tuple[Field, Calibration]:
+    field, calibration = _in_task(spark, lambda: [astuple(part) for part in _learned(texts, is_toxic, penalty)])
+    return Field(*field), Calibration(*calibration)
+
+
+def _learned(texts: pa.Array, is_toxic: np.ndarray, penalty: float) -> tuple[Field, Calibration]:
     tokens = Tokens.of_sample(texts)
     tags = tokens.tags_from_labels(is_toxic)
     is_explained = ~is_toxic | (np.bincount(tokens.owners[tags], minlength=len(texts)) > 0)
