@@ -5,4 +5,5 @@ Method: van Buuren (2018), Flexible Imputation of Missing Data, sections 3.4 and
 A chain is a series of ``steps``, each of which refits one column on the current values of the others and redraws its
 gaps from the exactly closest ``donors`` of the whole table. ``chains`` runs the steps over the table's ``shards``.
 On a large table those stay in ``lots``, and only what passes the ``screen`` travels to the ``ranges`` that match it.
+``passes`` has what the tasks do with their lots.
 """
