@@ -21,6 +21,8 @@ from gapwright.session import group_rows
 
 # Bounds the centres that every task holds. Cells that get too large are salted.
 MAX_CELLS = 16_384
+# Bounds the vectors on either side of a block, however long and precise they are.
+BYTES_PER_SIDE = 64 * 1024 * 1024
 QUERY_COLUMNS = ("query_id", "vector", "to_beat")
 
 
@@ -75,23 +77,28 @@ class VectorCells:
         """``query_id`` with the best k ``matches`` that reach ``to_beat``, from each block of a query's ``cells``."""
         visiting = Celled.visiting(queries.select(*QUERY_COLUMNS, "cells"), ["query_id"])
         # A block may have to score all its pairs, so it gets fewer rows than other groups.
-        limit = group_rows(queries.sparkSession)
-        return _answers(visiting, self.items, k, max(limit // 4, 1), max(limit // 8, 1))
+        return _answers(visiting, self.items, k, self._block_rows(4), self._block_rows(8))
 
     @property
     def n_large_blocks(self) -> int:
         """The number of copies that ``answers_from_all`` makes of a query."""
-        return math.ceil(sum(self.items.sizes.values()) / group_rows(self.items.frame.sparkSession))
+        return math.ceil(sum(self.items.sizes.values()) / self._block_rows())
 
     def answers_from_all(self, queries: DataFrame, k: int) -> DataFrame:
         """As ``answers``, from all items: a product of blocks that are equally large on both sides."""
         asking = Celled.single(measure(queries.select(*QUERY_COLUMNS)), ["query_id"])
-        limit = group_rows(queries.sparkSession)
+        limit = self._block_rows()
         everything = Celled(
             self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: sum(self.items.sizes.values())}
         )
         return _answers(asking, everything, k, limit, limit)
 
+    def _block_rows(self, blocks_per_group: int = 1) -> int:
+        """The most vectors on either side of a block."""
+        frame = self.items.frame
+        width = self.centres.shape[1] * (4 if frame.schema["vector"].dataType.elementType == T.FloatType() else 8)
+        return max(min(group_rows(frame.sparkSession) // blocks_per_group, BYTES_PER_SIDE // width), 1)
+
     def _chosen(self, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], figure: Column) -> Column:
         """The cells that ``choose`` marks, given the closeness of queries to all centres and one figure per query."""
         centres = self.centres

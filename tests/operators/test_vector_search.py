@@ -111,3 +111,14 @@ def test_a_block_neither_copies_its_vectors_nor_holds_the_angles_of_all_queries(
     found = []
     assert peak_megabytes(lambda: found.append(ItemBlock(items).best(vectors[:30_000], 1))) < 50
     assert found[0].flatten().field("item_id").equals(items["item_id"][:30_000])
+
+
+def test_blocks_are_bounded_by_the_bytes_of_their_vectors(spark, monkeypatch):
+    vectors, limits, answers = np.random.default_rng(9).normal(size=(800, 64)), [], vector_cells._answers
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    monkeypatch.setattr(vector_cells, "BYTES_PER_SIDE", vectors[:200].nbytes)
+    monkeypatch.setattr(vector_cells, "_answers", lambda *given: limits.extend(given[3:]) or answers(*given))
+    with settings(spark, {GROUP_ROWS_SETTING: 1000, BROADCAST_BYTES_SETTING: 0}):
+        found = to_pandas(neighbours(spark, exact_index, vectors, 3), "query_id", "rank")
+    np.testing.assert_array_equal(found.item_id.unstack(), np.argsort(-all_scores(vectors), axis=1)[:, :3])
+    assert max(limits) == 200
