@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -50,6 +51,17 @@ class Celled:
         return cls(visits, key, dict(visits.groupBy("cell").count().collect()))
 
 
+def block_sides(n_candidates: int, n_queries: int, limit: int, cores: int) -> tuple[int, int]:
+    """The candidates and queries per block, at most ``limit``, with which all pairs meet for the fewest copied rows.
+
+    Each side is copied once for every slice of the other. The blocks make whole waves, which leave no core idle.
+    """
+    fewest = math.ceil(n_candidates / limit), math.ceil(n_queries / limit)
+    grids = (grid for grid in product(*(range(n, n + cores) for n in fewest)) if math.prod(grid) % cores == 0)
+    candidate_slices, query_slices = min(grids, key=lambda grid: grid[0] * n_queries + grid[1] * n_candidates)
+    return math.ceil(n_candidates / candidate_slices), math.ceil(n_queries / query_slices)
+
+
 def search_cells(
     queries: Celled,
     candidates: Celled,
@@ -61,7 +73,7 @@ def search_cells(
     """Let every query meet all candidates of its cell. It gets one answer from each block that the cell needs."""
     spark = queries.frame.sparkSession
     cells = sorted(queries.sizes.keys() & candidates.sizes.keys())
-    n_queries = sum(queries.sizes[cell] for cell in cells)
+    n_queries = sum(queries.sizes[cell] * math.ceil(candidates.sizes[cell] / candidates_per_block) for cell in cells)
     fair_share = math.ceil(n_queries / parallelism(spark))
     queries_per_block = max(min(fair_share, queries_per_block), MIN_QUERIES_PER_BLOCK)
 
@@ -74,7 +86,7 @@ def search_cells(
         n_blocks += query_salts * candidate_salts
         n_candidates += query_salts * candidates.sizes[cell]
     layout = F.broadcast(local_table(spark, grids, "cell int, first_block int, query_salts int, candidate_salts int"))
-    n_tasks = max(parallelism(spark), n_queries // queries_per_block, n_candidates // candidates_per_block)
+    n_tasks = max(parallelism(spark), round(n_queries / queries_per_block), n_candidates // candidates_per_block)
 
     def in_blocks(side: Celled, own: str, other: str) -> GroupedData:
         # Both sides often stem from one table. New aliases let Spark tell their columns apart.

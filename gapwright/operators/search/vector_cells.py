@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from gapwright.operators.arrays import row_slices, to_lists, to_matrix
 from gapwright.operators.search.block_vectors import ItemBlock
-from gapwright.operators.search.blocks import Celled, search_cells
+from gapwright.operators.search.blocks import Celled, block_sides, search_cells
 from gapwright.operators.search.centres import angles, could_reach, nearest_centres, train_centres
 from gapwright.runtime import Measured, checkpoint, measure
-from gapwright.session import group_rows
+from gapwright.session import group_rows, parallelism
 
 # Bounds the centres that every task holds. Cells that get too large are salted.
 MAX_CELLS = 16_384
@@ -81,17 +81,15 @@ class VectorCells:
 
     @property
     def n_large_blocks(self) -> int:
-        """The number of copies that ``answers_from_all`` makes of a query."""
+        """The fewest copies that ``answers_from_all`` makes of a query."""
         return math.ceil(sum(self.items.sizes.values()) / self._block_rows())
 
     def answers_from_all(self, queries: DataFrame, k: int) -> DataFrame:
-        """As ``answers``, from all items: a product of blocks that are equally large on both sides."""
-        asking = Celled.single(measure(queries.select(*QUERY_COLUMNS)), ["query_id"])
-        limit = self._block_rows()
-        everything = Celled(
-            self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: sum(self.items.sizes.values())}
-        )
-        return _answers(asking, everything, k, limit, limit)
+        """As ``answers``, from all items: a product of blocks that copies both sides as little as it can."""
+        asking, n_items = measure(queries.select(*QUERY_COLUMNS)), sum(self.items.sizes.values())
+        everything = Celled(self.items.frame.withColumn("cell", F.lit(0)), self.items.key, {0: n_items})
+        sides = block_sides(n_items, max(asking.n_rows, 1), self._block_rows(), parallelism(queries.sparkSession))
+        return _answers(Celled.single(asking, ["query_id"]), everything, k, *sides)
 
     def _block_rows(self, blocks_per_group: int = 1) -> int:
         """The most vectors on either side of a block."""

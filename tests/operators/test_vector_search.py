@@ -1,12 +1,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from gapwright.operators.arrays import from_matrix
 from gapwright.operators.search import vector_cells
 from gapwright.operators.search.block_vectors import ItemBlock
+from gapwright.operators.search.blocks import Celled, block_sides, search_cells
 from gapwright.operators.search.encoders import TokenVectorEncoder, TransformerEncoder
 from gapwright.operators.search.vector_index import approximate_index, exact_index
+from gapwright.runtime import measure
 from gapwright.session import BROADCAST_BYTES_SETTING, GROUP_ROWS_SETTING
 from tests.operators.tiny_model import write_model
 from tests.support import from_columns, peak_megabytes, settings, to_pandas, tuples
@@ -122,3 +125,15 @@ def test_blocks_are_bounded_by_the_bytes_of_their_vectors(spark, monkeypatch):
         found = to_pandas(neighbours(spark, exact_index, vectors, 3), "query_id", "rank")
     np.testing.assert_array_equal(found.item_id.unstack(), np.argsort(-all_scores(vectors), axis=1)[:, :3])
     assert max(limits) == 200
+
+
+def test_items_are_not_copied_once_for_every_core(spark):
+    def sizes(batches, items):
+        yield pa.record_batch({"n_queries": [sum(map(len, batches))], "n_items": [len(items)]})
+
+    queries, items = (Celled.single(measure(spark.range(n)), ["id"]) for n in (3000, 5000))
+    schema, sides = T.StructType.fromDDL("n_queries bigint, n_items bigint"), block_sides(5000, 3000, 2500, 4)
+    blocks = to_pandas(search_cells(queries, items, sizes, schema, *sides))
+    assert (blocks.n_queries * blocks.n_items).sum() == 3000 * 5000
+    assert len(blocks) == 4 and blocks.sum().tolist() == [2 * 3000, 2 * 5000]
+    assert block_sides(500_000, 300_000, 250_000, 12) == (125_000, 100_000)
