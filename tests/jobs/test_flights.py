@@ -164,3 +164,17 @@ def test_all_methods_are_scored_on_the_one_mask(spark, data_dir, is_given, fligh
     assert scores.correlation.dropna().to_dict() == pytest.approx(fills[["knn", "mice"]].corrwith(hidden).to_dict())
     if is_given:
         assert scores.rmse[["knn", "mice"]].between(0, scores.rmse.constant / 2, inclusive="neither").all()
+
+
+def test_the_comparison_scans_the_flights_with_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    earlier = spark.conf.get(setting)
+
+    def stop(*_):
+        raise InterruptedError(spark.conf.get(setting))
+
+    monkeypatch.setattr(imputation, "missing_report", stop)
+    monkeypatch.setattr(imputation, "null_patterns", stop)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        imputation.flight_imputation_comparison(spark, small_dir)
+    assert spark.conf.get(setting) == earlier
