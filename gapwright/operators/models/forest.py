@@ -12,7 +12,7 @@ Method: Panda, Herbach, Basu and Bayardo (2009), PLANET: massively parallel lear
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -95,12 +95,18 @@ def _bootstraps(distinct: DataFrame, settings: ForestSettings) -> tuple[DataFram
     attempts = np.zeros(settings.n_trees, int)
     while True:
         rows = checkpoint(distinct.select("_point", "target", _weights(attempts, settings.seed).alias("weights")))
-        sizes = summed(rows.selectExpr("transform(weights, x -> least(x, 1)) AS cells"), attempts.shape)
+        sizes = summed(rows.select("weights").mapInArrow(_count_drawn, "cells array<long>"), attempts.shape)
         if sizes.all():
             return rows, sizes.tolist()
         attempts = attempts + (sizes == 0)
 
 
+def _count_drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        counts = np.count_nonzero(to_matrix(batch["weights"], None), axis=0, keepdims=True)
+        yield pa.record_batch({"cells": from_matrix(counts)})
+
+
 def _weights(attempts: np.ndarray, seed: int) -> Column:
     """Every row is drawn a Poisson number of times with mean 1, so equal rows together have their count as mean."""
     shape, chosen = (attempts.max() + 1, len(attempts)), (attempts, np.arange(len(attempts)))

@@ -10,6 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = -1
+# Where a point goes from its node. One that stays in a leaf has 0.
+LEFT, RIGHT = 1, 2
 
 
 class Tree(NamedTuple):
@@ -28,70 +30,79 @@ class Tree(NamedTuple):
         All nodes of a level are split at once. For each axis the points are kept sorted by node and coordinate.
         """
         axes, levels, n_nodes, n_earlier = np.ascontiguousarray(points.T), [], 1, 0
-        orders, nodes = list(axes.argsort(axis=1, kind="stable")), np.zeros(len(points), int)
+        orders, sizes = list(axes.argsort(axis=1, kind="stable")), np.array([len(points)])
+        # A point's weight and weighted residual make one complex number, which is fetched and summed in one go.
+        pulls, sides = weights.astype(complex), np.empty(len(points), np.int8)
         while n_nodes:
-            rows, starts = orders[0], np.searchsorted(nodes, np.arange(n_nodes))
-            totals = np.add.reduceat(weights[rows], starts)
-            means = np.add.reduceat(weights[rows] * targets[rows], starts) / totals
+            rows, starts, nodes = orders[0], sizes.cumsum() - sizes, np.arange(n_nodes).repeat(sizes)
+            own_weights, own_targets = weights.take(rows), targets.take(rows)
+            totals = np.add.reduceat(own_weights, starts)
+            means = np.add.reduceat(own_weights * own_targets, starts) / totals
+            pulls.imag[rows] = own_weights * (own_targets - means.take(nodes))
             options = [
-                _best_splits(
-                    x[order], weights[order], targets[order] - means[nodes], nodes, starts, totals, i == len(axes) - 1
-                )
+                _best_splits(x.take(order), pulls.take(order), nodes, starts, totals, i == len(axes) - 1)
                 for i, (x, order) in enumerate(zip(axes, orders, strict=True))
             ]
             gains, thresholds = np.array(options).transpose(1, 0, 2)
             axis = gains.argmax(axis=0)
             threshold = thresholds[axis, np.arange(n_nodes)]
-            is_mixed = np.maximum.reduceat(targets[rows], starts) > np.minimum.reduceat(targets[rows], starts)
+            is_mixed = np.logical_or.reduceat(own_targets != own_targets.take(starts).take(nodes), starts)
             splits = is_mixed & (totals > leaf_weight) & (gains.max(axis=0) >= 0)
 
             # All left children come first and then all right ones, so two filters keep every order sorted.
             numbers, n_splits, n_earlier = splits.cumsum() - 1, splits.sum(), n_earlier + n_nodes
             left = n_earlier + numbers
             levels.append((np.where(splits, axis, LEAF), threshold, left, left + n_splits, means))
-            sides = np.empty(len(points), np.int8)
-            sides[rows] = np.where(splits[nodes], ~_goes_left(axes, rows, axis[nodes], threshold[nodes]), LEAF)
-            nodes = np.concatenate([side * n_splits + numbers[nodes[sides[rows] == side]] for side in (0, 1)])
-            orders = [np.concatenate([order[sides[order] == side] for side in (0, 1)]) for order in orders]
+            goes_left = _goes_left(axes, rows, axis.take(nodes), threshold.take(nodes))
+            sides[rows] = (RIGHT - goes_left.view(np.int8)) * splits.take(nodes)
+            n_left = np.add.reduceat(goes_left, starts, dtype=int).compress(splits)
+            sizes = np.append(n_left, sizes.compress(splits) - n_left)
+            orders = [_parted(order, sides.take(order)) for order in orders]
             n_nodes = 2 * n_splits
         return cls(*map(np.concatenate, zip(*levels, strict=True)))
 
     def leaves(self, points: np.ndarray) -> np.ndarray:
         """The node in which each point ends."""
-        reached, rows = np.zeros(len(points), int), np.arange(len(points))
-        while len(rows := rows[self.axis[reached[rows]] != LEAF]):
-            nodes = reached[rows]
-            goes_left = _goes_left(points.T, rows, self.axis[nodes], self.threshold[nodes])
-            reached[rows] = np.where(goes_left, self.left[nodes], self.right[nodes])
+        axes, children = np.ascontiguousarray(points.T), np.column_stack([self.right, self.left]).ravel()
+        reached, rows, nodes = np.zeros(len(points), int), np.arange(len(points)), np.zeros(len(points), int)
+        while len(inner := np.flatnonzero(self.axis.take(nodes) != LEAF)):
+            if len(inner) < len(rows):
+                reached[rows] = nodes
+                rows, nodes = rows.take(inner), nodes.take(inner)
+            nodes = children.take(2 * nodes + _goes_left(axes, rows, self.axis.take(nodes), self.threshold.take(nodes)))
+        reached[rows] = nodes
         return reached
 
 
 def _goes_left(axes: np.ndarray, rows: np.ndarray, axis: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    x = axes[axis, rows]
-    return np.where(axis == len(axes) - 1, x == threshold, x <= threshold)
+    x = axes.take(axis * axes.shape[1] + rows)
+    return (x == threshold) | ((x < threshold) & (axis != len(axes) - 1))
+
+
+def _parted(order: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    return np.concatenate([order.compress(sides == LEFT), order.compress(sides == RIGHT)])
 
 
 def _best_splits(
-    x: np.ndarray,
-    weights: np.ndarray,
-    residuals: np.ndarray,
-    nodes: np.ndarray,
-    starts: np.ndarray,
-    totals: np.ndarray,
-    is_category: bool,
+    x: np.ndarray, pulls: np.ndarray, nodes: np.ndarray, starts: np.ndarray, totals: np.ndarray, is_category: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's highest gain on one axis, which is -1 if the axis is constant there, and the threshold for it."""
-    ends = np.flatnonzero(np.append((x[1:] != x[:-1]) | (nodes[1:] != nodes[:-1]), True)) + 1
-    owners = nodes[ends - 1]
-    begins = np.append(0, ends[:-1]) if is_category else starts[owners]
-    running_weight, running_sum = np.append(0, weights.cumsum()), np.append(0, (weights * residuals).cumsum())
-    weight, total = running_weight[ends] - running_weight[begins], running_sum[ends] - running_sum[begins]
-    balance = weight * (1 - weight / totals[owners])
-    gains = np.divide(total**2, balance, out=np.full(len(ends), -1.0), where=balance > 0)
-
-    highest = np.maximum.reduceat(gains, np.searchsorted(owners, np.arange(len(starts))))
-    winners = np.flatnonzero(gains == highest[owners])
-    best = ends[winners[np.searchsorted(owners[winners], np.arange(len(starts)))]]
-    below, above = x[best - 1], x[best.clip(max=len(x) - 1)]
+    is_edge, running = np.ones(len(x) + 1, bool), np.empty(len(x) + 1, complex)
+    np.not_equal(x[1:], x[:-1], out=is_edge[1:-1])
+    is_edge[starts], running[0] = True, 0
+    pulls.cumsum(out=running[1:])
+    edges = np.flatnonzero(is_edge)
+    owners, at_edges = nodes.take(edges[:-1]), running.take(edges)
+    left = at_edges[1:] - (at_edges[:-1] if is_category else running.take(starts).take(owners))
+    balance = left.real * (1 - left.real / totals.take(owners))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = left.imag**2 / balance
+    gains[np.flatnonzero(balance <= 0)] = -1
+
+    highest, best = np.full(len(starts), -1.0), np.full(len(starts), len(x))
+    np.maximum.at(highest, owners, gains)
+    winners = np.flatnonzero(gains == highest.take(owners))
+    np.minimum.at(best, owners.take(winners), edges.take(winners + 1))
+    below, above = x.take(best - 1), x.take(best, mode="clip")
     middle = below / 2 + above / 2
     return highest, below if is_category else np.where(middle < above, middle, below)

@@ -143,3 +143,11 @@ def test_upper_splits_and_subtrees_get_sums_and_blocks_instead_of_a_row_per_tree
     predicted = to_pandas(forest.predict(table), "id")
     np.testing.assert_allclose(predicted.predicted, predicted.y, atol=1e-5)
     assert n_sums == [5 * (20 + 1)] and n_blocks == [5 * 2]
+
+
+def test_bootstraps_are_counted_by_the_batch_instead_of_by_row_and_tree(spark, monkeypatch):
+    n_parts, summed = [], forest_module.summed
+    monkeypatch.setattr(forest_module, "summed", lambda df, shape: n_parts.append(df.count()) or summed(df, shape))
+    distinct = spark.range(0, 500, 1, 2).selectExpr("array(double(id)) AS _point", "1D AS target", "1L AS count")
+    rows, sizes = forest_module._bootstraps(distinct, ForestSettings(n_trees=4))
+    assert n_parts == [2] and sizes == np.count_nonzero([row.weights for row in rows.collect()], axis=0).tolist()
