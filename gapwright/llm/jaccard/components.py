@@ -17,13 +17,13 @@ def component_labels(edges: DataFrame) -> Measured:
     edges, rounds = measure(_undirected(edges)), []
     while edges.n_rows or not rounds:
         ends = F.explode(F.array("a", "b"))
-        neighbours = edges.frame.withColumn("node", ends).withColumn("label", ends)
+        neighbours = edges.compact().withColumn("node", ends).withColumn("label", ends)
         chosen = F.min_by("label", F.xxhash64(F.lit(len(rounds)), "label")).alias("label")
         rounds.append(measure(neighbours.groupBy("node").agg(chosen)))
-        edges = measure(_undirected(relabelled(relabelled(edges.frame, "a", rounds[-1]), "b", rounds[-1])))
+        edges = measure(_undirected(relabelled(relabelled(edges.compact(), "a", rounds[-1]), "b", rounds[-1])))
     labels = rounds.pop()
     for earlier in reversed(rounds):
-        labels = measure(relabelled(earlier.frame, "label", labels))
+        labels = measure(relabelled(earlier.compact(), "label", labels))
     return labels
 
 
